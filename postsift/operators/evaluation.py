@@ -201,7 +201,9 @@ def _fit_scales(counts: DataFrame, models: list[str]) -> dict[str, float]:
             step = (slope + scale - 1) / (curvature + 1)
             bounds[model][step > 0] = scale
             low, high = bounds[model]
-            if min(abs(step), high - low) > _SCALE_TOLERANCE:
+            if abs(step) <= _SCALE_TOLERANCE:
+                scales[model] = scale - step
+            elif high - low > _SCALE_TOLERANCE:
                 scales[model] = scale - step if low < scale - step < high else (low + high) / 2
                 unsettled.append(model)
     return scales
