@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pathlib import Path
-
 import numpy as np
-from pyspark import SparkFiles, TaskContext
+from pyspark import TaskContext
 
 from postsift.models.batched import BatchModel, Predict
 from postsift.models.vocabulary import MODEL_TOKENS
+from postsift.sources.storage import open_folder
 
 MODEL_FILE = "model.onnx"
 TOKENIZER_FILE = "tokenizer.json"
@@ -19,8 +18,8 @@ _PREFERRED_PROVIDERS = ("CUDAExecutionProvider", "CPUExecutionProvider")
 def transformer_model(folder: str, batch_size: int = 32, max_tokens: int = MODEL_TOKENS) -> BatchModel:
     """The classifier whose ``model.onnx`` and ``tokenizer.json`` lie in ``folder``.
 
-    The folder is an absolute path that every executor can open, or the name of one shipped with
-    ``--archives`` or ``addFile``. Merge a low-rank adapter into the model before exporting it.
+    The folder is a URI or an absolute path that every executor can open; tasks read the model from
+    there themselves. Merge a low-rank adapter into the model before exporting it.
     """
     return BatchModel(lambda: load_transformer(folder, max_tokens), batch_size)
 
@@ -30,8 +29,11 @@ def load_transformer(folder: str, max_tokens: int = MODEL_TOKENS) -> Predict:
     import onnxruntime
     from tokenizers import Tokenizer
 
-    path = Path(folder) if Path(folder).is_absolute() else Path(SparkFiles.get(folder))
-    tokenizer = Tokenizer.from_file(str(path / TOKENIZER_FILE))
+    def read(name: str) -> bytes:
+        with open_folder(folder).open_input_file(name) as file:
+            return file.read()
+
+    tokenizer = Tokenizer.from_buffer(read(TOKENIZER_FILE))
     tokenizer.enable_truncation(max_tokens)
     tokenizer.no_padding()
     pad_id = tokenizer.token_to_id(_PAD_TOKEN) or 0
@@ -40,7 +42,7 @@ def load_transformer(folder: str, max_tokens: int = MODEL_TOKENS) -> Predict:
     task = TaskContext.get()
     options.intra_op_num_threads = task.cpus() if task else 1
     providers = [name for name in _PREFERRED_PROVIDERS if name in onnxruntime.get_available_providers()]
-    session = onnxruntime.InferenceSession(str(path / MODEL_FILE), options, providers=providers)
+    session = onnxruntime.InferenceSession(read(MODEL_FILE), options, providers=providers)
     wanted = [model_input.name for model_input in session.get_inputs()]
 
     def predict(texts: list[str]) -> np.ndarray:

@@ -88,3 +88,9 @@ EPISODES = f"""
            count(*) AS reports, count(DISTINCT id) AS posts, max(confidence) AS max_confidence
     FROM numbered GROUP BY disaster_type, place_id, episode
 """
+
+INCIDENT_POINTS = f"""
+    WITH {_PLACED}
+    SELECT DISTINCT disaster_type, day, place_id, latitude, longitude, id
+    FROM placed WHERE is_listed AND latitude IS NOT NULL AND longitude IS NOT NULL
+"""

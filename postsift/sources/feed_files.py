@@ -8,14 +8,13 @@ from datetime import date
 from pathlib import PurePosixPath
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsift.functions.times import Days
 from postsift.functions.urls import percent_decode
 from postsift.operators.csv_files import FILE_PREFIX, date_in_name, file_records, posts_in
-from postsift.sources.storage import ANY_FILE_AGE, exists, full_uri, no_rows
+from postsift.sources.storage import ANY_FILE_AGE, exists, make_folder, no_rows, open_folder
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -58,17 +57,17 @@ class FeedFiles:
 
         A retried task writes the same bytes to the same paths.
         """
-        root = full_uri(self.spark, self.folder).replace("s3a://", "s3://", 1)
+        root = make_folder(self.spark, self.folder)
 
         def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            file_system, folder = FileSystem.from_uri(root)
+            folder = open_folder(root)
             for batch in batches:
                 for file_path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
                     relative = PurePosixPath(file_path)
                     if relative.is_absolute() or ".." in relative.parts:
                         raise ValueError(f"{file_path!r} would leave the folder.")
-                    file_system.create_dir(str(folder / relative.parent))
-                    with file_system.open_output_stream(str(folder / relative), compression=None) as stream:
+                    folder.create_dir(str(relative.parent))
+                    with folder.open_output_stream(file_path, compression=None) as stream:
                         stream.write(content.as_buffer())
                 yield batch.select(["file_path"])
 

@@ -10,6 +10,7 @@ import tempfile
 import uuid
 from typing import Any
 
+from pyarrow.fs import FileSystem, SubTreeFileSystem
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -82,10 +83,17 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def full_uri(spark: SparkSession, location: str) -> str:
-    """The location with the scheme of the file system that Spark would use for it."""
+def make_folder(spark: SparkSession, location: str) -> str:
+    """Create the folder if need be. Returns its full URI, which means the same on every machine."""
     path, file_system = _locate(spark, location)
-    return file_system.makeQualified(path).toUri().toString()
+    file_system.mkdirs(path)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
+def open_folder(location: str) -> FileSystem:
+    """Access from inside a task to the files under an absolute path or a URI."""
+    file_system, path = FileSystem.from_uri(re.sub(r"\As3a:", "s3:", location))
+    return SubTreeFileSystem(path, file_system)
 
 
 def _locate(spark: SparkSession, location: str) -> tuple[Any, Any]:

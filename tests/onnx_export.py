@@ -4,22 +4,20 @@ This gives the tests a real ONNX model with known answers. The ``onnx`` package
 few Protocol Buffers messages are encoded here, keyed by their field numbers in ``onnx.proto``.
 """
 
-from pathlib import Path
-
 import numpy as np
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers, processors
 
 from postsift.models.adapter import END, START, UNKNOWN
 from postsift.models.transformer import MODEL_FILE, TOKENIZER_FILE
+from postsift.sources.storage import open_folder
 
 INT64, DOUBLE = 7, 11
 
 
 def export_network(network, folder):
-    folder = Path(folder)
-    folder.mkdir(parents=True, exist_ok=True)
-    _tokenizer(network).save(str(folder / TOKENIZER_FILE))
-    (folder / MODEL_FILE).write_bytes(_model(network))
+    for name, content in ((TOKENIZER_FILE, _tokenizer(network).to_str().encode()), (MODEL_FILE, _model(network))):
+        with open_folder(str(folder)).open_output_stream(name) as file:
+            file.write(content)
     return str(folder)
 
 

@@ -77,3 +77,22 @@ def test_on_the_sample_tables(spark, data_dir, query):
 @each_query
 def test_on_odd_rows(spark, odd_dir, query):
     assert_matches_sql(query(spark, odd_dir), STATEMENTS[query], odd_dir)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        classification.classifier_drift,
+        classification.compare_classifiers,
+        extraction.dictionary_extraction,
+        reports.stage_counts,
+        reports.append_new_reports,
+        reports.retry_failed_extractions,
+        analytics.place_rollup,
+        analytics.incident_episodes,
+        streams.stream_disaster_alerts,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_with_tables_too_large_to_broadcast(spark, odd_dir, no_broadcasts, query):
+    assert_matches_sql(query(spark, odd_dir), STATEMENTS[query], odd_dir)
