@@ -1,4 +1,10 @@
-"""Strict JSON parsing. By itself ``from_json`` accepts single quotes and ignores trailing prose."""
+"""Strict JSON parsing. By itself ``from_json`` accepts single quotes and ignores trailing prose.
+
+A text is parsed as the first item of a list whose second item holds a checksum of the text. Only a
+single complete value leaves the checksum in second place, and a text cannot supply its own.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,16 +16,25 @@ _STRICT = {
 }
 
 
+def one_json_object(text: Column, members: str) -> Column:
+    """A struct with the ``members``, given as DDL, or null unless the text is exactly one JSON object."""
+    item_type = f"struct<{members}, checksum string>"
+    return _checked_items(text, item_type, '{"checksum":"%s"}', lambda item: item["checksum"])[0]
+
+
 def is_one_json_value(text: Column) -> Column:
-    """True if the text is exactly one strict JSON value of any shape.
+    """True if the text is exactly one JSON value of any shape."""
+    return _checked_items(text, "string", '"%s"', lambda item: item).isNotNull()
 
-    The text is parsed as the first item of a list whose second item is a checksum of the text.
-    Only a single complete value leaves the checksum in second place, and a text cannot supply
-    its own.
-    """
+
+def _checked_items(text: Column, item_type: str, second_item: str, checksum_in: Callable[[Column], Column]) -> Column:
     checksum = F.xxhash64(text).cast("string")
-    document = F.concat(F.lit('{"items":['), text, F.lit(',"'), checksum, F.lit('"]}'))
-    parsed = F.from_json(document, "items array<string>, broken string", _STRICT)
-    return F.exists(
-        F.array(parsed), lambda found: found.broken.isNull() & F.get(found["items"], 1).eqNullSafe(checksum)
-    )
+    before, after = second_item.split("%s")
+    document = F.concat(F.lit('{"items":['), text, F.lit(f",{before}"), checksum, F.lit(f"{after}]}}"))
+    parsed = F.from_json(document, f"items array<{item_type}>, broken string", _STRICT)
+
+    def if_intact(found: Column) -> Column:
+        return F.when(found["broken"].isNull() & (checksum_in(F.get(found["items"], 1)) == checksum), found["items"])
+
+    # Going through an array of one gives the parsed document a name, so that it is parsed only once.
+    return F.transform(F.array(parsed), if_intact)[0]

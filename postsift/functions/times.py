@@ -42,6 +42,9 @@ class Days:
     def of(cls, days: date | Days) -> Days:
         return days if isinstance(days, Days) else cls(days, days)
 
+    def without_last(self) -> Days:
+        return Days(self.first, self.last - timedelta(1))
+
     def dates(self) -> list[date]:
         return [self.first + timedelta(offset) for offset in range((self.last - self.first).days + 1)]
 

@@ -21,7 +21,7 @@ from postsift.operators.messages import decode_messages, encode_messages
 from postsift.operators.pages import SEARCH_RESULTS
 from postsift.operators.reports import Extractor, reported_posts, to_reports
 from postsift.sources.daily_csv import DailyCsv
-from postsift.sources.tables import Table, append_counted
+from postsift.sources.tables import Table
 from postsift.sources.topics import Topic
 
 log = logging.getLogger(__name__)
@@ -67,13 +67,13 @@ class DailyRun:
 
     def _publish(self, files: DailyCsv, days: Days) -> int:
         unsent = missing_rows(encode_messages(files.records(days)), self.topic.read(days))
-        return append_counted(self.topic, unsent)
+        return self.topic.append(unsent)
 
     def _report(self, days: Days) -> int:
         posts = decode_messages(self.topic.read(days)).select("id", "text", "msg_timestamp")
         reported = reported_posts(self.table.read()).where(days.hold_instant(F.col("msg_timestamp")))
         unreported = positives(missing_rows(posts, reported), self.classifier)
-        return append_counted(self.table, to_reports(self.extractor.extract(unreported)))
+        return self.table.append(to_reports(self.extractor.extract(unreported)))
 
     def _with_one_retry(self, name: str, step: Callable[[], Result]) -> Result:
         try:

@@ -13,9 +13,8 @@ from postsift.operators.bags import repeat_rows, shortfall
 from postsift.operators.csv_files import FILE_PREFIX
 from postsift.operators.messages import decode_messages, encode_messages, post_record
 from postsift.sources.daily_csv import DailyCsv
-from postsift.sources.feed_files import FeedFiles
+from postsift.sources.feed_files import FeedFiles, many_small_files
 from postsift.sources.storage import materialize
-from postsift.sources.tables import append_counted
 from postsift.sources.topics import Topic
 
 
@@ -31,20 +30,30 @@ def publish(spark: SparkSession, folder: str, topic: Topic, day: date | None = N
     """
     crawled = DailyCsv(spark, folder)
     files = crawled if crawled.dates() else FeedFiles(spark, folder, prefix)
-    sent = append_counted(topic, encode_messages(files.records(day and Days.of(day))))
+    records = files.records(day and Days.of(day))
+    if files is not crawled and not day:
+        # Each task reads small files of all days, and would leave as many in the log.
+        records = records.select("run_date", "record").hint("rebalance", "run_date")
+    with many_small_files(spark):
+        sent = topic.append(encode_messages(records))
     if day and not sent and not files.has_day(day):
         raise MissingDayError(f"{folder} has no file for {day}.")
     return sent
 
 
-def republish_lost(posts: DataFrame, messages: DataFrame, resend_to: Topic) -> DataFrame:
-    """Send again the crawled posts that are not among the ``messages`` of their day.
+def publish_posts(posts: DataFrame, topic: Topic) -> int:
+    """Send one message per row of ``id``, ``text`` and ``run_date``, and return how many were sent."""
+    return topic.append(encode_messages(posts.withColumn("record", post_record())))
+
+
+def republish_lost(posts: DataFrame, topic: Topic, resend_to: Topic) -> DataFrame:
+    """Send again the crawled posts that are not among the topic's messages of their day.
 
     ``resend_to`` is a separate log, and what it already holds counts as delivered, so a repeated
     run sends nothing. Returns each lost post with its counts ``crawled``, ``delivered`` and ``missing``.
     """
     crawled = posts.where(is_filled(F.col("text"))).select("run_date", "id", "text")
-    delivered = decode_messages(messages.unionByName(resend_to.read()))
+    delivered = decode_messages(topic.read().unionByName(resend_to.read()))
     lost = materialize(shortfall(crawled, delivered.withColumn("run_date", utc_date(F.col("msg_timestamp")))))
-    resend_to.append(encode_messages(repeat_rows(lost, "missing").withColumn("record", post_record())))
+    publish_posts(repeat_rows(lost, "missing"), resend_to)
     return lost.withColumnsRenamed({"wanted": "crawled", "present": "delivered"})

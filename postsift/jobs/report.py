@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsift.functions.text import is_filled
+from postsift.functions.times import Days
 from postsift.operators.bags import missing_rows
 from postsift.operators.classify import Classifier, positives
 from postsift.operators.messages import decode_messages
@@ -19,27 +20,30 @@ from postsift.operators.reports import (
     to_reports,
 )
 from postsift.sources.storage import stage
-from postsift.sources.tables import Sink, Table, append_counted
+from postsift.sources.tables import Table
+from postsift.sources.topics import Topic
 from postsift.sources.versioned import VersionedTable
 
 
-def append_reports(messages: DataFrame, classifier: Classifier, extractor: Extractor, table: Sink) -> int:
-    """Append a report for every disaster message in the log, and return how many there were.
+def append_reports(
+    topic: Topic, classifier: Classifier, extractor: Extractor, table: Table, days: Days | None = None
+) -> int:
+    """Append a report for every disaster message in the topic, or on ``days``. Returns their number.
 
     The table has no key: a message that is read again is reported again.
     """
-    return append_counted(table, build_reports(messages, classifier, extractor))
+    return table.append(build_reports(topic.read(days), classifier, extractor))
 
 
 def append_new_reports(
-    messages: DataFrame, classifier: Classifier, extractor: Extractor, table: Table, without_id: Table
+    topic: Topic, classifier: Classifier, extractor: Extractor, table: Table, without_id: Table
 ) -> tuple[int, int]:
     """Append the earliest report of each post that ``table`` lacks. Returns both tables' new rows.
 
     Reports that have no id cannot be matched and go to ``without_id``, once per message. What the
     tables already hold is ruled out before extraction, so a repeated run makes no calls.
     """
-    posts = stage(positives(decode_messages(messages), classifier))
+    posts = stage(positives(decode_messages(topic.read()), classifier))
     has_id = is_filled(F.col("id"))
 
     earliest = first_per_group(posts.where(has_id), ["id"], ["msg_timestamp", "msg_partition", "msg_offset"])
@@ -47,10 +51,7 @@ def append_new_reports(
     anonymous = missing_rows(
         posts.where(~has_id).select("id", "text", "msg_timestamp", "confidence"), reported_posts(without_id.read())
     )
-    return (
-        append_counted(table, to_reports(extractor.extract(new))),
-        append_counted(without_id, to_reports(extractor.extract(anonymous))),
-    )
+    return table.append(to_reports(extractor.extract(new))), without_id.append(to_reports(extractor.extract(anonymous)))
 
 
 def merge_reports(reports: DataFrame, table: VersionedTable) -> None:

@@ -54,7 +54,7 @@ def train_type_classifier(labels: DataFrame, folder: str) -> HoldoutResult:
 def train_location_tagger(labels: DataFrame, folder: str) -> HoldoutResult:
     """Train a ``PlaceTagger``. Its accuracy counts a text without a place as right if none is found."""
     disasters = typed_disasters(labels)
-    PlaceTagger.train(_training(disasters)).save(folder)
+    PlaceTagger.train(_training(disasters)).save(labels.sparkSession, folder)
     predicted = PlaceTagger.load(labels.sparkSession, folder).predict(disasters.where("holdout"))
     predictions = materialize(predicted.select("label_id", "place_name", "predicted_place"))
     accuracy = _share(F.lower("predicted_place").eqNullSafe(F.lower("place_name")))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from postsift.functions.text import letter_runs
 from postsift.models.regression import Regression
-from postsift.models.saving import load_settings, load_vectors, save_model
+from postsift.models.saving import load_settings, load_vectors, save_model, vector_table
 from postsift.models.vocabulary import TEXT_TOKENS, Vocabulary
 
 DEFAULT_BIAS = -0.5
@@ -36,8 +36,9 @@ class LinearModel:
     def train(cls, examples: DataFrame, regression: Regression = DISASTER_REGRESSION) -> LinearModel:
         """Learn from rows of ``text`` and ``is_disaster``. The model reads whole texts."""
         rows = examples.select(letter_runs(F.col("text")).alias("features"), F.col("is_disaster").alias("label"))
-        weights, biases = regression.fit(rows, classes=2)
-        return cls(Vocabulary(weights.withColumn("vector", F.slice("vector", 2, 1)), width=1), biases[1], None)
+        tokens, weights, biases = regression.fit_named(rows, classes=2)
+        vocabulary = Vocabulary(vector_table(examples.sparkSession, tokens, weights[:, 1:]), width=1)
+        return cls(vocabulary, float(biases[1]), max_tokens=None)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LinearModel:

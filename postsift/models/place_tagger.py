@@ -4,82 +4,82 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsift.functions.text import digest, strip
-from postsift.models.regression import Regression
-from postsift.models.saving import load_settings, load_vectors, save_model
+from postsift.functions.text import strip
+from postsift.models.regression import Regression, bucket_of
+from postsift.models.saving import load_settings, load_vectors, save_model, vector_table
 from postsift.operators.columns import with_column_once
-from postsift.operators.lookup import Lookup
-from postsift.sources.storage import materialize
 
-TAGGER_REGRESSION = Regression(penalty=0.1)
+TAGGER_REGRESSION = Regression(penalty=0.1, features=1 << 17)
 
-# A token is a word or any other single visible character.
+# A token is a word or any other single visible character. The match also takes the space after it.
 _TOKEN = r"(?U)([\p{L}\p{M}\p{Nd}]++|\S)\s*+"
-# Each feature is made of the lower-cased tokens at these distances from the token being tagged.
+# The features of a token: the lower-cased tokens at each of these sets of distances from it, the
+# endings of itself and of the next token, and its use of capitals.
 _CONTEXTS = ((0,), (-1,), (1,), (-2, -1), (1, 2), (-1, 1), (-3, -2), (2, 3))
 _ENDING_LENGTH = 3
+_FEATURES_PER_TOKEN = len(_CONTEXTS) + 3
 
 
 @dataclass(frozen=True)
 class PlaceTagger:
     """Gives each token the log-odds of being part of the place, and picks the best run of tokens.
 
-    Context, capitals and word endings carry over to places that it has never seen.
+    Context, capitals and word endings carry over to places that it has never seen. Features are
+    hashed into a fixed number of weights, so the model does not grow with the labels.
     """
 
-    weights: DataFrame
+    weights: np.ndarray
     bias: float
 
     @classmethod
     def train(cls, examples: DataFrame, regression: Regression = TAGGER_REGRESSION) -> PlaceTagger:
         """Learn from rows of ``text`` and ``place_name``, which is null if the text names no place."""
-        length = F.array_size("_place")
-        tokenized = with_column_once(_tokenized(examples), "_place", _tokens(F.lower("place_name")))
-        matches = F.transform("_words", lambda _, start: F.slice("_words", start + 1, length) == F.col("_place"))
-        located = with_column_once(tokenized, "_start", F.array_position(matches, True) - 1)
-        start = F.col("_start")
-        inside = (start >= 0) & F.col("_position").between(start, start + length - 1)
-        rows = _token_features(located).withColumn("label", F.when(inside, 1).otherwise(0))
-        weights, biases = regression.fit(rows, classes=2)
-        return cls(weights, biases[1])
+        start, length = F.col("_start"), F.array_size("_place")
+        texts = with_column_once(_tokenized(examples), "_place", _tokens(F.lower("place_name")))
+        matches = F.transform("_words", lambda _, index: F.slice("_words", index + 1, length) == F.col("_place"))
+        texts = with_column_once(texts, "_start", F.array_position(matches, True) - 1)
+
+        position = F.col("position")
+        inside = (start >= 0) & position.between(start, start + length - 1)
+        tokens = texts.select("*", F.posexplode("_written").alias("position", "token")).select(
+            _features(F.col("token"), position).alias("features"), F.when(inside, 1).otherwise(0).alias("label")
+        )
+        weights, biases = regression.fit_hashed(tokens, classes=2)
+        return cls(weights[:, 1], float(biases[1]))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> PlaceTagger:
-        return cls(load_vectors(spark, folder), **load_settings(spark, folder))
+        return cls(np.array(load_vectors(spark, folder).first().vector), **load_settings(spark, folder))
 
-    def save(self, folder: str) -> None:
-        save_model(folder, self.weights, {"bias": self.bias})
+    def save(self, spark: SparkSession, folder: str) -> None:
+        save_model(folder, vector_table(spark, ["weights"], self.weights[None]), {"bias": self.bias})
 
     def predict(self, posts: DataFrame, name: str = "predicted_place") -> DataFrame:
         """Add the place in each row's ``text``, as it is written there, or null if there is none."""
-        posts = materialize(posts.withColumn("_text_key", digest(F.col("text"))))
-        features = _token_features(_tokenized(posts.select("_text_key", "text").distinct())).select(
-            "_text_key", "_position", F.explode("features").alias("token")
-        )
-        weights = Lookup(self.weights.select("token", F.col("vector")[1].alias("weight")), "token")
-        likely_tokens = (
-            weights.attach(features, "inner")
-            .groupBy("_text_key", "_position")
-            .agg((F.sum("weight") + self.bias).alias("odds"))
-            .where(F.col("odds") > 0)
-            .groupBy("_text_key")
-            .agg(F.sort_array(F.collect_list(F.struct("_position", "odds"))).alias("likely"))
-        )
-        # Within a run of neighbouring tokens, position minus rank is the same.
-        best_runs = (
-            likely_tokens.select("_text_key", F.posexplode("likely").alias("rank", "token"))
-            .groupBy("_text_key", F.col("token._position") - F.col("rank"))
-            .agg(F.sum("token.odds").alias("odds"), F.min("token._position").alias("start"), F.count("*").alias("length"))
-            .groupBy("_text_key")
-            .agg(F.min(F.struct(-F.col("odds"), "start", "length")).alias("_run"))
-        )
-        spaced_tokens = F.regexp_extract_all("text", F.lit(_TOKEN), 0)
-        place = strip(F.array_join(F.slice(spaced_tokens, F.col("_run.start") + 1, F.col("_run.length").cast("int")), ""))
-        found = Lookup(best_runs, "_text_key").attach(posts)
-        return found.withColumn(name, F.nullif(place, F.lit(""))).drop("_text_key", "_run")
+        weights, bias = self.weights, self.bias
+
+        @F.arrow_udf("array<int>")
+        def best_run(texts: pa.Array) -> pa.Array:
+            per_text = (weights[buckets.values.to_numpy()].reshape(-1, _FEATURES_PER_TOKEN) for buckets in texts)
+            return pa.array([_best_run(tokens.sum(axis=1) + bias) for tokens in per_text], pa.list_(pa.int32()))
+
+        features = F.coalesce(F.flatten(F.transform("_written", _features)), F.array())
+        run = best_run(F.transform(features, lambda feature: bucket_of(feature, len(weights))))
+        tagged = with_column_once(_tokenized(posts), "_run", run)
+        pieces = F.slice(F.regexp_extract_all("text", F.lit(_TOKEN), 0), F.col("_run")[0] + 1, F.col("_run")[1])
+        return tagged.select(*posts.columns, F.nullif(strip(F.array_join(pieces, "")), F.lit("")).alias(name))
+
+
+def _best_run(odds: np.ndarray) -> tuple[int, int]:
+    """Start and length of the run of positive odds with the largest sum. Without one the length is 0."""
+    edges = np.flatnonzero(np.diff(odds > 0, prepend=False, append=False))
+    start, end = max(zip(edges[::2], edges[1::2]), key=lambda run: odds[slice(*run)].sum(), default=(0, 0))
+    return start, end - start
 
 
 def _tokens(text: Column) -> Column:
@@ -91,19 +91,11 @@ def _tokenized(posts: DataFrame) -> DataFrame:
     return with_column_once(written, "_words", F.transform("_written", lambda token: F.lower(token)))
 
 
-def _token_features(tokenized: DataFrame) -> DataFrame:
-    """One row per token, with its ``_position`` and its ``features``."""
-
-    def word(distance: int) -> Column:
-        return F.coalesce(F.get("_words", F.col("_position") + distance), F.lit(""))
-
-    written = F.col("_token")
-    shape = F.when(written == word(0), "lower").when(written == F.upper(written), "upper").otherwise("mixed")
-    features = [
-        *(F.concat_ws(" ", F.lit(",".join(map(str, context))), *map(word, context)) for context in _CONTEXTS),
-        F.concat(F.lit("shape "), shape),
-        F.concat(F.lit("ending "), F.right(word(0), F.lit(_ENDING_LENGTH))),
-        F.concat(F.lit("next ending "), F.right(word(1), F.lit(_ENDING_LENGTH))),
+def _features(token: Column, position: Column) -> Column:
+    nearby = {distance: F.get("_words", position + distance) for context in _CONTEXTS for distance in context}
+    parts = [
+        *([nearby[distance] for distance in context] for context in _CONTEXTS),
+        *([F.substring(nearby[distance], -_ENDING_LENGTH, _ENDING_LENGTH)] for distance in (0, 1)),
+        [token == nearby[0], token == F.upper(token)],
     ]
-    tokens = tokenized.select("*", F.posexplode("_written").alias("_position", "_token"))
-    return tokens.withColumn("features", F.array(*features))
+    return F.array(*(F.hash(F.lit(kind), *values) for kind, values in enumerate(parts)))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from postsift.functions.text import NONE, digest
 from postsift.operators.lookup import Lookup
 from postsift.operators.replies import FIELDS, parse_replies
+from postsift.session import default_settings
 
 
 class RecordedReplies:
@@ -16,12 +17,11 @@ class RecordedReplies:
     """
 
     def __init__(self, replies: DataFrame):
-        first_answers = (
-            parse_replies(replies)
-            .groupBy(digest(F.col("sentence")).alias("_text_key"))
-            .agg(F.min_by(F.struct("outcome", *FIELDS), "reply_id").alias("first"))
-        )
-        self._answers = Lookup(first_answers.select("_text_key", "first.*"), "_text_key")
+        per_text = replies.groupBy(digest(F.col("sentence")).alias("_text_key"))
+        first_calls = per_text.agg(F.min_by(F.struct("status", "body"), "reply_id").alias("call"))
+        # Parsing costs more than the rows' size suggests, so small partitions are not worth merging.
+        with default_settings(replies.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}):
+            self._answers = Lookup(parse_replies(first_calls, "call.status", "call.body").drop("call"), "_text_key")
 
     def extract(self, posts: DataFrame) -> DataFrame:
         never_asked = F.col("outcome").isNull()

@@ -1,66 +1,77 @@
-"""Logistic regression over named features, fitted by Spark ML and returned as a table of weights."""
+"""Logistic regression by Spark ML, with the weights handed back in a form that needs no ML model."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import CountVectorizer, HashingTF
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postsift.models.saving import VECTORS
-from postsift.sources.storage import Tally, materialize, no_rows
+from postsift.sources.storage import Tally, materialize
 
 # Weights are kept as multiples of this. Their sums are then exact in any order, and the noise that
 # the order of a distributed sum leaves in a fit does not reach the predictions.
 _WEIGHT_STEP = 2.0**-12
 
 
+def bucket_of(feature: Column, buckets: int) -> Column:
+    """The row of the weights that ``Regression.fit_hashed`` gives to an integer feature."""
+    return F.pmod(F.hash(feature), buckets)
+
+
 @dataclass(frozen=True)
 class Regression:
-    """Settings of a fit. The penalty is set against the summed loss, so it fades as data grows."""
+    """Settings of a fit. The penalty is set against the summed loss, so it fades as data grows.
+
+    Examples are rows of ``features``, an array, and ``label``, from 0 to ``classes - 1``. Weights have
+    a row per feature. They and the biases have one logit per class, that of class 0 being zero.
+    """
 
     penalty: float = 1.0
     l1_share: float = 0.0
     iterations: int = 20
-    min_examples: int = 2
-    max_features: int = 1 << 18
-
-    def fit(self, examples: DataFrame, classes: int) -> tuple[DataFrame, list[float]]:
-        """Learn from rows of ``features``, an array of names, and ``label``, from 0 to ``classes - 1``.
-
-        Returns a table of ``token`` and ``vector``, and the biases. Both give one logit per class;
-        that of class 0 is always zero.
-        """
-        spark = examples.sparkSession
-        tally = Tally(sizes=F.array(*(F.count_if(F.col("label") == label) for label in range(classes))))
-        examples = materialize(tally.over(examples.select("features", "label")))
-        sizes = np.array(tally["sizes"])
-
-        vectorizer = CountVectorizer(
-            inputCol="features", outputCol="present", binary=True, minDF=self.min_examples, vocabSize=self.max_features
-        )
-        vectorized = vectorizer.fit(examples) if np.count_nonzero(sizes) > 1 else None
-        names = vectorized.vocabulary if vectorized else []
-        if not names:
-            return no_rows(spark, VECTORS), _against_first(np.log(sizes + 1)).tolist()
-
-        fitted = LogisticRegression(
-            featuresCol="present",
-            family="binomial" if classes == 2 else "multinomial",
-            regParam=self.penalty / sizes.sum(),
-            elasticNetParam=self.l1_share,
-            maxIter=self.iterations,
-            standardization=False,
-        ).fit(vectorized.transform(examples))
-        logits = np.vstack([fitted.interceptVector.toArray(), fitted.coefficientMatrix.toArray().T])
-        biases, *vectors = _against_first(np.pad(logits, ((0, 0), (classes - logits.shape[1], 0))))
-        table = spark.createDataFrame(pa.table({"token": names, "vector": vectors}), VECTORS)
-        return table.where(F.exists("vector", lambda weight: weight != 0)), biases.tolist()
-
-
-def _against_first(logits: np.ndarray) -> np.ndarray:
-    return np.rint((logits - logits[..., :1]) / _WEIGHT_STEP) * _WEIGHT_STEP
+    features: int = 1 << 18
+
+    def fit_named(self, examples: DataFrame, classes: int) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The commonest feature names that occur in more than one example, their weights and the biases."""
+        examples, sizes = _with_class_sizes(examples.withColumn("count", F.lit(1)), classes)
+        names = []
+        if sizes.any():
+            counter = CountVectorizer(inputCol="features", outputCol="present", binary=True, minDF=2)
+            vocabulary = counter.setVocabSize(self.features).fit(examples)
+            names, examples = vocabulary.vocabulary, vocabulary.transform(examples)
+        return names, *self._fit(examples, len(names), sizes)
+
+    def fit_hashed(self, examples: DataFrame, classes: int) -> tuple[np.ndarray, np.ndarray]:
+        """The weights of hashed integer features, and the biases. Equal examples are folded into one."""
+        examples, sizes = _with_class_sizes(examples.groupBy("features", "label").count(), classes)
+        hasher = HashingTF(inputCol="features", outputCol="present", numFeatures=self.features)
+        return self._fit(hasher.transform(examples), self.features, sizes)
+
+    def _fit(self, examples: DataFrame, width: int, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        logits = np.zeros((1 + width, len(sizes)))
+        if width and np.count_nonzero(sizes) > 1:
+            fitted = LogisticRegression(
+                featuresCol="present",
+                weightCol="count",
+                regParam=self.penalty / sizes.sum(),
+                elasticNetParam=self.l1_share,
+                maxIter=self.iterations,
+                standardization=False,
+            ).fit(examples)
+            # With two classes Spark returns only the logit of the second.
+            found = np.vstack([fitted.interceptVector.toArray(), fitted.coefficientMatrix.toArray().T])
+            logits[:, -found.shape[1] :] = found
+        else:
+            logits[0] = np.log(sizes + 1)
+        logits = np.rint((logits - logits[:, :1]) / _WEIGHT_STEP) * _WEIGHT_STEP
+        return logits[1:], logits[0]
+
+
+def _with_class_sizes(examples: DataFrame, classes: int) -> tuple[DataFrame, np.ndarray]:
+    sizes = (F.zeroifnull(F.sum(F.when(F.col("label") == label, F.col("count")))) for label in range(classes))
+    tally = Tally(sizes=F.array(*sizes))
+    return materialize(tally.over(examples.select("features", "label", "count"))), np.array(tally["sizes"])

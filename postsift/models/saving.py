@@ -5,12 +5,20 @@ from __future__ import annotations
 import json
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VECTORS = "token string, vector array<double>"
 
 
+def vector_table(spark: SparkSession, tokens: list[str], vectors: np.ndarray) -> DataFrame:
+    """A table with each token and its row of ``vectors``."""
+    columns = {"token": pa.array(tokens, pa.string()), "vector": pa.array(list(vectors), pa.list_(pa.float64()))}
+    return spark.createDataFrame(pa.table(columns), VECTORS)
+
+
 def save_model(folder: str, vectors: DataFrame, settings: dict[str, Any]) -> None:
     """Write to a folder that holds no model yet. The settings come last and mark it as complete."""
     vectors.write.parquet(f"{folder}/vectors")

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsift.operators.replies import RequestSettings, parse_replies, render_request
+from postsift.session import task_count
 from postsift.sources.storage import materialize
 
 # Every executor asks the service on its own machine, so capacity grows with the cluster.
@@ -71,9 +72,10 @@ def _hang_up(line: socket.socket) -> None:
 class LiveService:
     """Sends one request per row through ``transport``, ``concurrency`` at a time in each task.
 
-    A call that raises is not repeated; its row gets the outcome ``no_answer``. ``extract`` makes the
-    calls right away and keeps the replies in the shared folder, so that neither a second action nor
-    a later loss of an executor asks again. In a stream, use it inside ``foreachBatch``.
+    A call that raises is not repeated; its row gets the outcome ``no_answer``. ``extract`` deals the
+    rows out evenly, makes the calls right away and keeps the replies in the shared folder, so that
+    neither a second action nor a later loss of an executor asks again. Only a task that is lost
+    while it runs repeats its calls. In a stream, use it inside ``foreachBatch``.
     """
 
     transport: Transport = HttpTransport()
@@ -98,5 +100,6 @@ class LiveService:
 
         text = F.col("text")
         request = F.when(text.isNotNull(), render_request(text, self.settings))
-        asked = materialize(posts.withColumn("_reply", call_service.asNondeterministic()(request)))
+        dealt_out = posts.repartition(task_count(posts.sparkSession))
+        asked = materialize(dealt_out.withColumn("_reply", call_service.asNondeterministic()(request)))
         return parse_replies(asked, "_reply.status", "_reply.body").drop("_reply")

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from postsift.functions.text import letter_runs
 from postsift.models.regression import Regression
-from postsift.models.saving import load_settings, load_vectors, save_model
+from postsift.models.saving import load_settings, load_vectors, save_model, vector_table
 from postsift.models.vocabulary import Vocabulary
 
 TYPE_REGRESSION = Regression(penalty=1.0, l1_share=0.9)
+MAX_TYPES = 256
 
 
 @dataclass(frozen=True)
@@ -26,12 +27,14 @@ class TypeModel:
     @classmethod
     def train(cls, examples: DataFrame, regression: Regression = TYPE_REGRESSION) -> TypeModel:
         """Learn from rows of ``text`` and ``disaster_type``. Without any, the model predicts null."""
-        types = sorted(examples.agg(F.collect_set("disaster_type")).first()[0]) or [None]
+        types = sorted(name for (name,) in examples.select("disaster_type").distinct().take(MAX_TYPES + 1)) or [None]
+        if len(types) > MAX_TYPES:
+            raise ValueError(f"The labels have over {MAX_TYPES} types. Map them to a fixed list first.")
         label = F.array_position(F.lit(types).cast("array<string>"), F.col("disaster_type")) - 1
-        weights, biases = regression.fit(
+        tokens, weights, biases = regression.fit_named(
             examples.select(letter_runs(F.col("text")).alias("features"), label.alias("label")), len(types)
         )
-        return cls(Vocabulary(weights, len(types)), types, biases)
+        return cls(Vocabulary(vector_table(examples.sparkSession, tokens, weights), len(types)), types, biases.tolist())
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TypeModel:
@@ -44,5 +47,6 @@ class TypeModel:
     def predict(self, posts: DataFrame, name: str = "predicted_type") -> DataFrame:
         """Add the most likely type of each row's ``text``."""
         logits = F.zip_with("_sums.total", F.lit(self.biases), lambda weight, bias: weight + bias)
-        best = F.get(F.lit(self.types).cast("array<string>"), F.array_position(logits, F.array_max(logits)).cast("int") - 1)
+        position = F.array_position(logits, F.array_max(logits)).cast("int")
+        best = F.element_at(F.lit(self.types).cast("array<string>"), position)
         return self.vocabulary.with_sums(posts, F.col("text"), "_sums").withColumn(name, best).drop("_sums")

@@ -59,7 +59,12 @@ class TokenVectors:
         return self.vectors[self.tokens.to_pylist().index(token)]
 
     def sums(self, texts: pa.Array, max_tokens: int | None, distinct: bool) -> dict[str, np.ndarray]:
-        """The fields that ``Vocabulary.with_sums`` describes, one entry per text."""
+        """The fields that ``Vocabulary.with_sums`` describes, one entry per text. Repeats cost nothing."""
+        encoded = texts.dictionary_encode(null_encoding="encode")
+        sums = self._sums(encoded.dictionary, max_tokens, distinct)
+        return {name: values[encoded.indices.to_numpy()] for name, values in sums.items()}
+
+    def _sums(self, texts: pa.Array, max_tokens: int | None, distinct: bool) -> dict[str, np.ndarray]:
         runs = split_letter_runs(texts)
         run_counts = pc.list_value_length(runs).fill_null(0).to_numpy().astype(np.int64)
         row = np.repeat(np.arange(len(texts)), run_counts)

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postsift.session import task_count
+
 COPIES_PER_CHUNK = 10_000
 
 
@@ -30,13 +32,13 @@ def shortfall(wanted: DataFrame, present: DataFrame) -> DataFrame:
 def repeat_rows(rows: DataFrame, count_column: str, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     """Each row as many times as its count says, without the count.
 
-    Large counts are cut into chunks that are dealt out to all cores before they are expanded.
+    Large counts are cut into chunks that are dealt out to many tasks before they are expanded.
     """
     copies = F.col(count_column)
     chunks = (
         rows.where(copies > chunk)
         .withColumn("_start", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(chunk))))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "_start", *rows.columns)
+        .repartition(task_count(rows.sparkSession), "_start", *rows.columns)
         .withColumn(count_column, F.least(copies - F.col("_start"), F.lit(chunk)))
         .drop("_start")
     )

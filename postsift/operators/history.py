@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postsift.functions.text import filled_or_null, is_filled
 from postsift.functions.times import utc_date
+from postsift.session import task_count
 from postsift.sources.storage import materialize
 
 OFFSETS_PER_BLOCK = 100_000
@@ -22,10 +23,11 @@ def text_versions(posts: DataFrame, chunks: int | None = None) -> DataFrame:
     """One row per run of consecutive messages of a post with the same text, with its validity.
 
     One post may have a large share of all messages, so no window covers a whole post. The ordered
-    messages are cut into chunks of even size, Spark's choice unless ``chunks`` is given, and runs
-    are found within each. Only a chunk's first and last run can continue in another chunk, so just
-    those are stitched together per post; the runs between them only need their numbers.
+    messages are cut into ``chunks`` of even size and runs are found within each. Only a post's first
+    and last run in a chunk can continue in another, so just those are stitched together; the runs
+    between them only need their numbers.
     """
+    chunks = chunks or task_count(posts.sparkSession)
     runs = materialize(_runs_within_chunks(posts.where(is_filled(F.col("id"))), chunks))
     is_edge = (F.col("run") == 1) | F.col("valid_to").isNull()
 
@@ -47,13 +49,14 @@ def text_versions(posts: DataFrame, chunks: int | None = None) -> DataFrame:
     return stitched.unionByName(inner.select(stitched.columns)).withColumn("version_no", F.col("version_no").cast("int"))
 
 
-def _runs_within_chunks(posts: DataFrame, chunks: int | None) -> DataFrame:
+def _runs_within_chunks(posts: DataFrame, chunks: int) -> DataFrame:
     """Runs of equal text per post and chunk, numbered from 1. The last one has no ``valid_to``."""
-    ranges = posts.repartitionByRange(*filter(None, [chunks]), "id", *_MESSAGE_ORDER)
     in_chunk = Window.partitionBy("id", "chunk")
     in_order = in_chunk.orderBy(*_MESSAGE_ORDER)
     return (
-        ranges.withColumn("chunk", F.spark_partition_id())
+        posts.repartitionByRange(chunks, "id", *_MESSAGE_ORDER)
+        .withColumn("chunk", F.spark_partition_id())
+        .repartitionById(chunks, "chunk")
         .withColumn("changed", ~F.col("text").eqNullSafe(F.lag("text").over(in_order)))
         .withColumn("run", F.count_if("changed").over(in_order))
         .groupBy("id", "chunk", "run", "text")

@@ -58,22 +58,32 @@ class Layout:
     link: Selector | None = None
     step: int = 1
 
-    def roles(self, tag: str, attribute_text: str) -> tuple[bool, bool, bool, bool, str | None]:
-        """Whether a start tag opens a wrapper, a piece, a block and a link, and its ``href``."""
-        attributes: dict[str, str] = {}
-        for name, *value in _ATTRIBUTE.findall(attribute_text):
-            attributes.setdefault(name.lower(), unescape("".join(value)))
-        classes = set(_CLASS_NAME.findall(attributes.get("class", "")))
+    def roles(self, tag: str, class_list: str) -> tuple[bool, ...]:
+        """Whether an element is a wrapper, a piece, a block and a link."""
+        classes = set(_CLASS_NAME.findall(class_list))
         selectors = (self.wrapper, self.piece, self.block, self.link)
-        return *(each is not None and each.matches(tag, classes) for each in selectors), attributes.get("href")
+        return tuple(each is not None and each.matches(tag, classes) for each in selectors)
 
 
 def wrapper_finder(layout: Layout) -> Callable[[str | None], list[dict]]:
     """A function from a page to its wrappers in document order, each with ``href`` and ``spans``."""
-    roles = lru_cache(_REMEMBERED_TAGS)(layout.roles)
+    # A site repeats the same start tags over and over, or at least the same lists of classes.
+    class_roles = lru_cache(_REMEMBERED_TAGS)(layout.roles)
+
+    @lru_cache(_REMEMBERED_TAGS)
+    def roles(tag: str, attributes: str) -> tuple[bool, ...]:
+        return class_roles(tag, _attribute(attributes, "class") or "")
+
     return lambda html: _PageScan(roles, needs_block=layout.block is not None).run(html or "")
 
 
+def _attribute(attributes: str, wanted: str) -> str | None:
+    for name, *value in _ATTRIBUTE.findall(attributes):
+        if name.lower() == wanted:
+            return unescape("".join(value))
+    return None
+
+
 class _PageScan:
     """One pass over a page. A piece is a ``[start, end]`` range of the text chunks seen so far."""
 
@@ -103,12 +113,15 @@ class _PageScan:
             if tag and not is_end:
                 self.open(tag, attributes)
         return [
-            {"href": links[0] if links else None, "spans": ["".join(self.chunks[a:b]) for a, b in pieces]}
+            {
+                "href": _attribute(links[0], "href") if links else None,
+                "spans": ["".join(self.chunks[start:end]) for start, end in pieces],
+            }
             for links, pieces in self.wrappers
         ]
 
     def open(self, tag: str, attributes: str) -> None:
-        is_wrapper, is_piece, is_block, is_link, href = self.roles(tag, attributes)
+        is_wrapper, is_piece, is_block, is_link = self.roles(tag, attributes)
         _, _, around, taking, owner = self.stack[-1]
         piece = None
         if is_piece:
@@ -119,7 +132,7 @@ class _PageScan:
                 self.paragraph, self.paragraph_owner, piece = piece, owner, None
         if is_link:
             for links, _ in around:
-                links.append(href)
+                links.append(attributes)
         if is_block:
             taking = around
         if is_wrapper:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postsift.functions.strict_json import is_one_json_value
+from postsift.functions.strict_json import is_one_json_value, one_json_object
 from postsift.functions.text import NONE, stated, strip
 from postsift.functions.times import utc_date, utc_hour_start
 from postsift.operators.columns import with_column_once
@@ -29,6 +29,7 @@ Write "None" for a field that the post gives no answer to.
 Your whole reply must be one bare JSON object, {"location": "...", "disaster": "..."}, with no \
 code fence and no other text."""
 
+_MEMBERS = ", ".join(f"{name} string" for name in FIELDS)
 _FENCE = "```"
 _QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
@@ -76,15 +77,16 @@ def parse_replies(replies: DataFrame, status_column: str = "status", body_column
     outcome that says how. A valid answer that lacks a member has null there.
     """
     status, body = F.col(status_column), F.col(body_column)
-    response, answer, parsed = F.col("_response"), F.col("_answer"), F.col("_parsed")
+    answer, parsed = F.col("_answer"), F.col("_parsed")
 
-    member = F.when((status == 200) & is_one_json_value(body), F.from_json(body, "response variant").response)
-    replies = with_column_once(replies, "_response", member)
-    is_text = F.schema_of_variant(response) == "STRING"
-    replies = with_column_once(replies, "_answer", F.when(is_text, strip(response.cast("string"))))
+    replies = with_column_once(replies, "_answer", F.when(status == 200, one_json_object(body, "response variant")))
+    is_text = F.schema_of_variant(answer.response) == "STRING"
+    replies = with_column_once(replies, "_answer", F.when(is_text, strip(answer.response.cast("string"))))
     replies = with_column_once(replies, "_answer", strip_fence(answer))
-    members = F.from_json(answer, ", ".join(f"{name} string" for name in FIELDS))
-    replies = with_column_once(replies, "_parsed", F.when(is_one_json_value(answer), F.array(members)))
+    # Valid JSON that is no object has no members, just like the empty object.
+    as_object = F.when(answer.rlike(r"\A\s*\{"), answer).when(is_one_json_value(answer), "{}")
+    replies = with_column_once(replies, "_object", as_object)
+    replies = with_column_once(replies, "_parsed", one_json_object(F.col("_object"), _MEMBERS))
 
     outcome = (
         F.when(status.isNull(), "no_answer")
@@ -93,8 +95,8 @@ def parse_replies(replies: DataFrame, status_column: str = "status", body_column
         .when(parsed.isNull(), "invalid_json")
         .otherwise("ok")
     )
-    fields = {name: F.when(parsed.isNull(), NONE).otherwise(parsed[0][name]) for name in FIELDS}
-    return replies.withColumns({"outcome": outcome, **fields}).drop("_response", "_answer", "_parsed")
+    fields = {name: F.when(parsed.isNull(), NONE).otherwise(parsed[name]) for name in FIELDS}
+    return replies.withColumns({"outcome": outcome, **fields}).drop("_answer", "_object", "_parsed")
 
 
 def service_health(replies: DataFrame) -> DataFrame:

@@ -61,7 +61,7 @@ def calibrate_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The texts in the topic that would change class if the candidate model went live."""
     data = Inputs(spark, data_dir)
-    return evaluation.disagreements(decode_messages(data.messages()), data.live_model(), data.candidate_model())
+    return evaluation.disagreements(decode_messages(data.topic().read()), data.live_model(), data.candidate_model())
 
 
 def classifier_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,4 +79,4 @@ def suggest_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hashtags in at least one percent of the topic's disaster posts."""
     data = Inputs(spark, data_dir)
-    return hashtags.frequent_hashtags(positives(decode_messages(data.messages()), data.live_model()))
+    return hashtags.frequent_hashtags(positives(decode_messages(data.topic().read()), data.live_model()))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postsift.models.offline import WithFallback, WordLists
 from postsift.models.service import DEFAULT_URL, HttpTransport, LiveService
 from postsift.operators import extraction_quality, replies
 from postsift.operators.columns import with_column_once
@@ -45,6 +46,13 @@ def dictionary_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_word_lists(data.positive_posts(), data.table("disaster_terms"), data.table("places"))
 
 
+def extract_fields_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recorded answers, with the word lists filling in wherever a call failed."""
+    data = Inputs(spark, data_dir)
+    word_lists = WordLists(data.table("disaster_terms"), data.table("places"))
+    return WithFallback(data.recorded_replies(), word_lists).extract(data.positive_posts())
+
+
 def extractor_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures and response times of the service hour by hour, in which outages show."""
     return replies.service_health(Inputs(spark, data_dir).texts("extractor_replies"))

@@ -45,6 +45,15 @@ WORD_LIST_MATCHES = f"""
     SELECT * FROM flagged LEFT JOIN best_term USING (text) LEFT JOIN best_place USING (text)
 """
 
+FIELDS_WITH_FALLBACK = f"""
+    WITH answers AS ({EXTRACTED_FIELDS}),
+    matches AS (SELECT DISTINCT text, place_name, disaster_type FROM ({WORD_LIST_MATCHES}))
+    SELECT id, text, run_date, outcome,
+           if(outcome = 'ok', location, coalesce(place_name, 'None')) AS location,
+           if(outcome = 'ok', disaster, coalesce(disaster_type, 'None')) AS disaster
+    FROM answers JOIN matches USING (text)
+"""
+
 SERVICE_HEALTH = f"""
     WITH {PARSED_REPLIES}
     SELECT date_trunc('hour', {utc("requested_at")}) AS hour_start, count(*) AS calls,

@@ -26,7 +26,7 @@ class Inputs(Dataset):
         return AdapterNetwork.from_tables(self.table("model_vocab"), self.table("model_layers"))
 
     def recorded_replies(self) -> RecordedReplies:
-        return RecordedReplies(self.texts("extractor_replies"))
+        return RecordedReplies(self.table("extractor_replies"))
 
     def disaster_types(self) -> DisasterTypes:
         return DisasterTypes(self.table("disaster_terms"))

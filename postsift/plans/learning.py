@@ -1,8 +1,15 @@
-"""Queries that fit models. Those that learn from labels return their predictions for the holdout."""
+"""Queries that fit models. Those that train or tune one return its predictions for the holdout."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from postsift.jobs import training
+from postsift.models.linear import LinearModel
+from postsift.models.offline import TrainedModels
+from postsift.models.place_tagger import PlaceTagger
+from postsift.models.type_model import TypeModel
+from postsift.operators.evaluation import judged
+from postsift.operators.extraction_quality import typed_disasters
+from postsift.operators.reports import build_reports
 from postsift.operators.themes import find_themes
 from postsift.plans.inputs import Inputs
 from postsift.sources.storage import new_folder
@@ -32,6 +39,14 @@ def fine_tune_adapter(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.tune_adapter(data.table("post_labels"), data.adapter_network(), folder).predictions
 
 
+def self_trained_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic's reports from models trained on the labels alone, with no supplied weights or service."""
+    data = Inputs(spark, data_dir)
+    labels = data.texts("post_labels")
+    extractor = TrainedModels(TypeModel.train(typed_disasters(labels)), PlaceTagger.train(typed_disasters(labels)))
+    return build_reports(data.topic().read(), LinearModel.train(judged(labels)), extractor)
+
+
 def cluster_untyped_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the reports without a listed type by their texts, to find new types and false alarms."""
     data = Inputs(spark, data_dir)

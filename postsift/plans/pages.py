@@ -13,36 +13,36 @@ from postsift.sources.storage import new_folder
 
 def page_wrappers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post wrapper on the result pages, with its link and the texts of its spans."""
-    return pages.find_wrappers(Inputs(spark, data_dir).texts("search_pages").select("page_id", "html"))
+    return pages.find_wrappers(Inputs(spark, data_dir).pages().select("page_id", "html"))
 
 
 def extract_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id and text of every post on the result pages, with the day of the crawl."""
-    posts = pages.extract_posts(Inputs(spark, data_dir).texts("search_pages"))
+    posts = pages.extract_posts(Inputs(spark, data_dir).pages())
     return posts.select("page_id", "pos", utc_date(F.col("fetched_at")).alias("run_date"), "id", "text")
 
 
 def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paragraphs of each article on general web pages: the same extraction with another layout."""
-    articles = pages.extract_posts(Inputs(spark, data_dir).texts("pages"), pages.ARTICLES)
+    articles = pages.extract_posts(Inputs(spark, data_dir).pages("pages"), pages.ARTICLES)
     return articles.select("page_id", "pos", "text")
 
 
 def page_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wrappers and posts per page, to notice when the site has changed its markup."""
-    return pages.page_yield(Inputs(spark, data_dir).texts("search_pages"))
+    return pages.page_yield(Inputs(spark, data_dir).pages())
 
 
 def search_term_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each search term brings in, to decide which terms are worth crawling."""
     data = Inputs(spark, data_dir)
-    return pages.search_term_yield(data.texts("search_pages"), data.live_model())
+    return pages.search_term_yield(data.pages(), data.live_model())
 
 
 def crawl_to_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crawl all pages into daily CSV files, crawl the latest day again, and read the files back."""
     data = Inputs(spark, data_dir)
-    stored_pages, folder = data.texts("search_pages"), new_folder(spark, "daily-files")
+    stored_pages, folder = data.pages(), new_folder(spark, "daily-files")
     crawl(stored_pages, folder)
     if days := data.days("search_pages", "fetched_at"):
         crawl(stored_pages, folder, days.last)

@@ -1,12 +1,10 @@
 """Queries that fill and maintain the report table. Each returns the table as it is afterwards."""
 
 import uuid
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsift.functions.times import Days, utc_instant
 from postsift.jobs import report, upkeep
 from postsift.jobs.daily import DailyRun
 from postsift.operators import reports
@@ -24,7 +22,7 @@ def _new_report_table(spark: SparkSession) -> CatalogTable:
 def disaster_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report every message about a real disaster, with its type and place, into a new table."""
     data, table = Inputs(spark, data_dir), _new_report_table(spark)
-    report.append_reports(data.messages(), data.live_model(), data.recorded_replies(), table)
+    report.append_reports(data.topic(), data.live_model(), data.recorded_replies(), table)
     return table.read()
 
 
@@ -33,9 +31,9 @@ def append_reports_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     data, table = Inputs(spark, data_dir), _new_report_table(spark)
     table.append(data.reports())
     if days := data.days("topic_messages", "msg_timestamp"):
-        messages, classifier, extractor = data.messages(), data.live_model(), data.recorded_replies()
-        for retained in (messages.where(F.col("msg_timestamp") < utc_instant(F.lit(days.last))), messages):
-            report.append_reports(retained, classifier, extractor, table)
+        classifier, extractor = data.live_model(), data.recorded_replies()
+        for retained in (days.without_last(), days):
+            report.append_reports(data.topic(), classifier, extractor, table, retained)
     return table.read()
 
 
@@ -44,9 +42,9 @@ def append_new_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     data, table = Inputs(spark, data_dir), _new_report_table(spark)
     table.append(data.reports())
     without_id = FileTable(spark, new_folder(spark, "reports-without-id"))
-    messages, classifier, extractor = data.messages(), data.live_model(), data.recorded_replies()
+    classifier, extractor = data.live_model(), data.recorded_replies()
     for _ in range(2):
-        report.append_new_reports(messages, classifier, extractor, table, without_id)
+        report.append_new_reports(data.topic(), classifier, extractor, table, without_id)
     return table.read()
 
 
@@ -54,7 +52,7 @@ def upsert_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the current report of each post: load the history, then merge the topic's reports twice."""
     data = Inputs(spark, data_dir)
     table = VersionedTable(spark, new_folder(spark, "current-reports"), key=["ID"])
-    incoming = stage(reports.build_reports(data.messages(), data.live_model(), data.recorded_replies()))
+    incoming = stage(reports.build_reports(data.topic().read(), data.live_model(), data.recorded_replies()))
     for delivery in (data.reports(), incoming, incoming):
         report.merge_reports(delivery, table)
     return table.read()
@@ -65,9 +63,9 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     data, folder = Inputs(spark, data_dir), new_folder(spark, "daily-run")
     table, topic = FileTable(spark, f"{folder}/reports"), FileTopic(spark, f"{folder}/log")
     if days := data.days("search_pages", "fetched_at"):
-        pages = data.texts("search_pages")
+        pages = data.pages()
         job = DailyRun(f"{folder}/daily-files", topic, data.live_model(), data.recorded_replies(), table)
-        for due in (Days(days.first, days.last - timedelta(1)), days.last, days.last):
+        for due in (days.without_last(), days.last, days.last):
             job.run(pages, due)
     return table.read()
 
@@ -100,4 +98,4 @@ def rescore_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how many messages survive each stage of the report job."""
     data = Inputs(spark, data_dir)
-    return reports.stage_counts(data.messages(), data.live_model(), data.recorded_replies())
+    return reports.stage_counts(data.topic().read(), data.live_model(), data.recorded_replies())

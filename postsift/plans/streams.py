@@ -43,7 +43,7 @@ def stream_pages_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     data, table = Inputs(spark, data_dir), FileTable(spark, new_folder(spark, "reports"), PAGE_REPORTS)
     pages = FileTable(spark, new_folder(spark, "pages"), schemas.SEARCH_PAGES)
     classifier, extractor = data.live_model(), data.recorded_replies()
-    replay(data.texts("search_pages"), pages.append, lambda: report_new_pages(pages.path, classifier, extractor, table))
+    replay(data.pages(), pages.append, lambda: report_new_pages(pages.path, classifier, extractor, table))
     return table.read()
 
 

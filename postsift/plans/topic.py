@@ -3,34 +3,41 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsift.jobs import summaries
-from postsift.jobs.publish import republish_lost
+from postsift.jobs import publish, summaries
 from postsift.operators import history, messages
 from postsift.plans.inputs import Inputs
 from postsift.sources.storage import new_folder
 from postsift.sources.topics import FileTopic
 
 
+def publish_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the posts that feeds keep as a table to a new log, and show the messages in it."""
+    topic = FileTopic(spark, new_folder(spark, "log"))
+    publish.publish_posts(Inputs(spark, data_dir).table("daily_posts"), topic)
+    return messages.describe_messages(topic.read())
+
+
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The post in each readable message that has text."""
-    return messages.decode_messages(Inputs(spark, data_dir).messages())
+    return messages.decode_messages(Inputs(spark, data_dir).topic().read())
 
 
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the topic into accepted posts and a quarantine table, and list what was quarantined."""
-    _, quarantine = summaries.quarantine_messages(Inputs(spark, data_dir).messages(), new_folder(spark, "checked"))
+    log = Inputs(spark, data_dir).topic().read()
+    _, quarantine = summaries.quarantine_messages(log, new_folder(spark, "checked"))
     return quarantine.read().withColumn("value_bytes", F.octet_length("msg_value")).drop("msg_value")
 
 
 def republish_lost_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the crawled posts that never reached the topic to a new log, and list them."""
-    data = Inputs(spark, data_dir)
-    return republish_lost(data.table("daily_posts"), data.messages(), FileTopic(spark, new_folder(spark, "resent")))
+    data, resent = Inputs(spark, data_dir), FileTopic(spark, new_folder(spark, "resent"))
+    return publish.republish_lost(data.table("daily_posts"), data.topic(), resent)
 
 
 def post_text_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each post's successive texts with the time span for which each was current."""
-    return summaries.store_text_versions(Inputs(spark, data_dir).messages(), new_folder(spark, "versions")).read()
+    return summaries.store_text_versions(Inputs(spark, data_dir).topic().read(), new_folder(spark, "versions")).read()
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,5 +47,5 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of each day's post ids, and estimate distinct posts per day and week from them."""
-    sketches = summaries.store_post_sketches(Inputs(spark, data_dir).messages(), new_folder(spark, "sketches"))
+    sketches = summaries.store_post_sketches(Inputs(spark, data_dir).topic().read(), new_folder(spark, "sketches"))
     return history.distinct_post_estimates(sketches.read())

@@ -9,16 +9,8 @@ from pyspark.sql import functions as F
 
 from postsift import schemas
 from postsift.functions.times import Days, utc_date
-from postsift.sources.topics import DEFAULT_TOPIC
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan out to all cores if it has too few splits to keep half of them busy.
-
-    Spark sizes splits by bytes, not by the work per row. Large inputs are never shuffled here.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
+from postsift.sources.storage import ROW_GROUP_BYTES, spread
+from postsift.sources.topics import FileTopic
 
 
 @dataclass(frozen=True)
@@ -35,17 +27,21 @@ class Dataset:
         return self.spark.read.schema(schemas.TABLES[name]).parquet(self.path(name))
 
     def texts(self, name: str) -> DataFrame:
-        """A table whose rows are about to be parsed or scored, which is worth every core."""
-        return spread(self.table(name))
+        """A table whose rows are about to be parsed or scored."""
+        return spread(self.table(name), self.path(name))
 
-    def days(self, name: str, time_column: str) -> Days | None:
-        """The UTC days that a table spans, or None if it is empty."""
-        first, last = self.table(name).agg(utc_date(F.min(time_column)), utc_date(F.max(time_column))).first()
-        return first and Days(first, last)
+    def pages(self, name: str = "search_pages") -> DataFrame:
+        """A table of HTML. Scanning a page costs far more than moving it, so no core should idle."""
+        return spread(self.table(name), self.path(name), ROW_GROUP_BYTES)
 
-    def messages(self, topic: str = DEFAULT_TOPIC) -> DataFrame:
-        return self.texts("topic_messages").where(F.col("topic") == topic)
+    def topic(self) -> FileTopic:
+        return FileTopic(self.spark, self.path("topic_messages"))
 
     def reports(self) -> DataFrame:
         """The report history under the column names that the report jobs write."""
         return self.table("report_history").toDF(*schemas.REPORT_COLUMNS)
+
+    def days(self, name: str, time_column: str) -> Days | None:
+        """The UTC days that a table spans, or None if it is empty."""
+        first, last = self.table(name).agg(utc_date(F.min(time_column)), utc_date(F.max(time_column))).first()
+        return first and Days(first, last)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import date
 from pathlib import PurePosixPath
@@ -14,11 +15,26 @@ from pyspark.sql import functions as F
 from postsift.functions.times import Days
 from postsift.functions.urls import percent_decode
 from postsift.operators.csv_files import FILE_PREFIX, date_in_name, file_records, posts_in
+from postsift.session import default_settings, task_count
 from postsift.sources.storage import ANY_FILE_AGE, exists, make_folder, no_rows, open_folder
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+def many_small_files(spark: SparkSession) -> AbstractContextManager:
+    """Settings for crawlers' files of a few kilobytes.
+
+    By default Spark lists each path in a task of its own and gives a reading task only 32 files.
+    """
+    return default_settings(
+        spark,
+        {
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark)),
+            "spark.sql.files.openCostInBytes": "128k",
+        },
+    )
+
+
 @dataclass(frozen=True)
 class FeedFiles:
     """The files ``<folder>/<feed>/<prefix>YYYY-MM-DD.csv``. Files with other names are never opened.
@@ -38,7 +54,8 @@ class FeedFiles:
         """One row per file that is not empty: ``file_path``, from the feed on, and ``content``."""
         if not exists(self.spark, self.folder):
             return no_rows(self.spark, "file_path string, content string")
-        return self._named(self.spark.read.format("binaryFile").options(**self._options(days)).load(self.folder))
+        with many_small_files(self.spark):
+            return self._named(self.spark.read.format("binaryFile").options(**self._options(days)).load(self.folder))
 
     def records(self, days: Days | None = None) -> DataFrame:
         return file_records(self.files(days), self.prefix)

@@ -1,10 +1,12 @@
 """The folder that all executors share, and intermediate results kept in it.
 
-Everything here survives the loss of an executor. Nothing is ever deleted by this package.
+Results kept there survive the loss of an executor. This package does not delete them, so give the
+folder an expiry rule.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import tempfile
 import uuid
@@ -13,9 +15,14 @@ from typing import Any
 from pyarrow.fs import FileSystem, SubTreeFileSystem
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from postsift.session import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # By default a file stream ignores files that were last changed a week before the newest one.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
+# Spark splits a scan no finer than the first of these, and never inside a Parquet row group.
+SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="postsift-")
     if context.getCheckpointDir() is None:
@@ -71,6 +78,19 @@ class Tally:
         return self._observation.get[name]
 
 
+def spread(scan: DataFrame, location: str, bytes_per_core: int = SMALLEST_SPLIT_BYTES // 2) -> DataFrame:
+    """Deal out the rows read from ``location`` if it has too few files and bytes to occupy all cores.
+
+    Spark sizes splits by bytes, not by the work per row. A large table is never shuffled here.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    path, file_system = _locate(scan.sparkSession, location)
+    files, occupied = file_system.listFiles(path, True), 0
+    while occupied < cores and files.hasNext():
+        occupied += math.ceil(files.next().getLen() / bytes_per_core)
+    return scan if occupied >= cores else scan.repartition(cores)
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a glob, on whichever file system holds it."""
     escaped = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)

@@ -2,32 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postsift import schemas
-from postsift.sources.storage import Tally, exists, no_rows
+from postsift.sources.storage import Tally, exists, materialize, no_rows
 
+_FILE_FORMATS = ("parquet", "orc", "json", "csv")
 
-class Sink(Protocol):
-    def append(self, rows: DataFrame) -> None:
-        """Add the rows and leave the existing ones untouched."""
 
-
-class Table(Sink, Protocol):
+class Table(Protocol):
     def read(self) -> DataFrame:
         """The rows that the table holds now."""
 
+    def append(self, rows: DataFrame) -> int:
+        """Add the rows, leave the existing ones untouched, and return how many were added."""
+
 
-def append_counted(target: Sink, rows: DataFrame) -> int:
-    """Append the rows and return their number, computing them only once."""
+def append_counted(rows: DataFrame, target_format: str, save: Callable[[DataFrameWriter], None]) -> int:
+    """Append the rows through ``save`` and return their number, computing them only once."""
     tally = Tally(rows=F.count("*"))
-    target.append(tally.over(rows))
+    counted = tally.over(rows)
+    if target_format not in _FILE_FORMATS:
+        # A connector may run the plan in a way of its own, which Spark cannot observe.
+        counted = materialize(counted)
+    save(counted.write.format(target_format).mode("append"))
     return tally["rows"]
 
 
@@ -44,8 +48,8 @@ class FileTable:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path).select(StructType.fromDDL(self.schema).names)
 
-    def append(self, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self.path)
+    def append(self, rows: DataFrame) -> int:
+        return append_counted(rows, "parquet", lambda writer: writer.save(self.path))
 
     def replace_partitions(self, rows: DataFrame, column: str) -> None:
         """Keep the rows apart by ``column``, replacing the values they cover and no others."""
@@ -75,15 +79,16 @@ class CatalogTable:
             return no_rows(self.spark, self.schema)
         return self.spark.table(self.name)
 
-    def append(self, rows: DataFrame) -> None:
-        rows.write.format(self.format).options(**self.options).mode("append").saveAsTable(self.name)
+    def append(self, rows: DataFrame) -> int:
+        return append_counted(rows, self.format, lambda writer: writer.options(**self.options).saveAsTable(self.name))
 
 
 @dataclass(frozen=True)
 class ConnectorTable:
     """A named table in a database or warehouse, reached through JDBC or the vendor's Spark format.
 
-    ``options`` are the connector's own settings, such as its address and credentials.
+    ``options`` are the connector's own settings, such as its address and credentials. Jobs that read
+    the table before they append to it need it to exist.
     """
 
     spark: SparkSession
@@ -92,7 +97,11 @@ class ConnectorTable:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self) -> DataFrame:
-        return self.spark.read.format(self.format).options(**self.options, dbtable=self.name).load()
+        return self.spark.read.format(self.format).options(**self._settings).load()
+
+    def append(self, rows: DataFrame) -> int:
+        return append_counted(rows, self.format, lambda writer: writer.options(**self._settings).save())
 
-    def append(self, rows: DataFrame) -> None:
-        rows.write.format(self.format).options(**self.options, dbtable=self.name).mode("append").save()
+    @property
+    def _settings(self) -> dict[str, str]:
+        return {**self.options, "dbtable": self.name}

@@ -12,7 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from postsift import schemas
 from postsift.functions.times import Days, utc_date
-from postsift.sources.storage import ANY_FILE_AGE, exists, no_rows
+from postsift.sources.storage import ANY_FILE_AGE, exists, no_rows, spread
+from postsift.sources.tables import append_counted
 
 DEFAULT_TOPIC = "disaster-posts"
 
@@ -40,8 +41,8 @@ class Topic(Protocol):
     def read_stream(self) -> DataFrame:
         """The same as a stream."""
 
-    def append(self, messages: DataFrame) -> None:
-        """Send keyless messages. A failed write raises."""
+    def append(self, messages: DataFrame) -> int:
+        """Send keyless messages and return their number. A failed write raises."""
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         """A writer, not yet started, that sends a stream of messages."""
@@ -49,7 +50,7 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FileTopic:
-    """A log kept as Parquet. What is appended is filed by day, so reading one day skips the others.
+    """A log kept as Parquet. ``append`` files messages by day, so reading one day skips the others.
 
     Partitions and offsets are given out by a broker, so messages appended here have none.
     ``max_bytes_per_batch`` cuts a large backlog into several batches of a stream.
@@ -68,7 +69,7 @@ class FileTopic:
             filed_under = F.col("msg_date")
             log = log.where(filed_under.isNull() | days.hold_date(filed_under))
             log = log.where(days.hold_instant(F.col("msg_timestamp")))
-        return log.where(F.col("topic") == self.name).drop("msg_date")
+        return spread(log.where(F.col("topic") == self.name).drop("msg_date"), self.path)
 
     def read_stream(self) -> DataFrame:
         reader = self.spark.readStream.schema(schemas.MESSAGES).option("recursiveFileLookup", True)
@@ -76,11 +77,12 @@ class FileTopic:
             reader = reader.option("maxBytesPerTrigger", self.max_bytes_per_batch)
         return reader.options(**ANY_FILE_AGE).parquet(self.path).where(F.col("topic") == self.name)
 
-    def append(self, messages: DataFrame) -> None:
-        self._entries(messages).write.mode("append").partitionBy("msg_date").parquet(self.path)
+    def append(self, messages: DataFrame) -> int:
+        filed = self._entries(messages).withColumn("msg_date", utc_date(F.col("msg_timestamp")))
+        return append_counted(filed, "parquet", lambda writer: writer.partitionBy("msg_date").save(self.path))
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
-        return self._entries(messages).writeStream.format("parquet").partitionBy("msg_date").option("path", self.path)
+        return self._entries(messages).writeStream.format("parquet").option("path", self.path)
 
     def _entries(self, messages: DataFrame) -> DataFrame:
         return messages.select(
@@ -89,7 +91,6 @@ class FileTopic:
             "msg_value",
             "msg_timestamp",
             F.lit(_SENDER_TIME).alias("timestamp_type"),
-            utc_date(F.col("msg_timestamp")).alias("msg_date"),
         )
 
 
@@ -113,8 +114,9 @@ class KafkaTopic:
     def read_stream(self) -> DataFrame:
         return self._renamed(self.spark.readStream.format("kafka").options(**self._read_options()).load())
 
-    def append(self, messages: DataFrame) -> None:
-        self._records(messages).write.format("kafka").mode("append").options(**self._write_options()).save()
+    def append(self, messages: DataFrame) -> int:
+        options = self._write_options()
+        return append_counted(self._records(messages), "kafka", lambda writer: writer.options(**options).save())
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         return self._records(messages).writeStream.format("kafka").options(**self._write_options())

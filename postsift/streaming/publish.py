@@ -1,7 +1,7 @@
 """Publish daily files as they appear."""
 
 from postsift.operators.messages import encode_messages
-from postsift.sources.feed_files import FeedFiles
+from postsift.sources.feed_files import FeedFiles, many_small_files
 from postsift.sources.topics import Topic
 from postsift.streaming.runs import RunSummary, run_available
 
@@ -12,4 +12,5 @@ def publish_new_files(files: FeedFiles, topic: Topic, checkpoint: str) -> RunSum
     A ``FileTopic`` receives each message exactly once and must have no other writer. The summary's
     ``rows_read`` counts files.
     """
-    return run_available(files.spark, topic.stream_writer(encode_messages(files.record_stream())), checkpoint)
+    with many_small_files(files.spark):
+        return run_available(files.spark, topic.stream_writer(encode_messages(files.record_stream())), checkpoint)

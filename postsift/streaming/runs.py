@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from postsift.session import SHUFFLE_PARTITIONS, default_settings, task_count
+
 log = logging.getLogger(__name__)
 
 _STREAM_SETTINGS = {
@@ -31,7 +32,7 @@ class RunSummary:
 
 def run_available(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> RunSummary:
     """Process everything that has arrived since the last run with this checkpoint, then end."""
-    with _stream_defaults(spark):
+    with default_settings(spark, {**_STREAM_SETTINGS, SHUFFLE_PARTITIONS: str(task_count(spark))}):
         query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
@@ -64,17 +65,3 @@ def replay(
         deliver(delivery)
         summaries.append(run())
     return summaries
-
-
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the session leaves unset, just while a stream takes its copy of them."""
-    defaults = {**_STREAM_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -17,6 +17,8 @@ from postsift.models.linear import LinearModel
 from postsift.models.recorded import RecordedReplies
 from postsift.models.service import LiveService
 from postsift.operators.replies import RequestSettings
+from postsift.sources.storage import new_folder
+from postsift.sources.topics import FileTopic
 
 
 def at(day, hour=0, minute=0, second=0, microsecond=0):
@@ -107,6 +109,13 @@ def message_rows(posts, first_offset=0):
     ]
 
 
+def topic_of(spark, posts):
+    """A new log that holds the ``(id, text, timestamp)`` triples."""
+    path = new_folder(spark, "log")
+    frame(spark, "topic_messages", message_rows(posts)).write.parquet(path)
+    return FileTopic(spark, path)
+
+
 def reply_body(location, disaster):
     return json.dumps({"response": json.dumps({"location": location, "disaster": disaster})})
 

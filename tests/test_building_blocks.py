@@ -10,6 +10,7 @@ from postsift.operators.bags import missing_rows, repeat_rows
 from postsift.operators.graphs import connected_components, fold_to_roots
 from postsift.operators.lookup import Lookup
 from postsift.operators.ranking import first_per_group, nulls_last, top_per_group
+from postsift.session import task_count
 from tests import brute_force
 from tests.helpers import assert_rows, frame, rows_of
 
@@ -56,7 +57,7 @@ def test_many_copies_of_a_row_are_made_by_many_tasks(spark):
     counts = {"none": 0, "one": 1, "chunk": 100, "over": 101, "hot": 20_050}
     copies = repeat_rows(frame(spark, "name string, copies bigint", counts.items()), "copies", chunk=100)
     assert_rows(copies, [(name,) for name in Counter(counts).elements()])
-    assert largest_task_share(copies) < 2 / spark.sparkContext.defaultParallelism
+    assert largest_task_share(copies) < 2 / task_count(spark)
 
 
 def test_the_first_row_of_a_group_is_whole_and_nulls_come_last(spark):

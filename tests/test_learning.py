@@ -19,7 +19,7 @@ from postsift.operators.evaluation import judged
 from postsift.operators.themes import find_themes
 from postsift.plans import analytics_sql, learning
 from postsift.plans.inputs import Inputs
-from tests.helpers import assert_rows, frame, read_table, rows_of, run_sql
+from tests.helpers import assert_rows, at, frame, message_rows, read_table, rows_of, run_sql, write_tables
 
 
 def holdout_texts(data_dir, typed_only=False):
@@ -102,6 +102,19 @@ def test_with_nothing_to_learn_from_the_commonest_label_wins(spark, examples, pr
     assert PlaceTagger.train(labels).predict(post).first().predicted_place is None
 
 
+def test_self_trained_reports_agree_with_labels_that_were_held_back(spark, data_dir, tmp_path):
+    labels = read_table(data_dir, "post_labels")
+    unseen = {str(label_id): judgement for label_id, _, *judgement, holdout in labels if holdout}
+    messages = message_rows((key, text, at(1)) for key, (text, *_) in unseen.items())
+    folder = write_tables(tmp_path, {"post_labels": [row for row in labels if not row[-1]], "topic_messages": messages})
+    reported = {key: (kind, place) for key, _, kind, place, *_ in rows_of(learning.self_trained_reports(spark, folder))}
+
+    assert mean((key in reported) == label for key, (_, label, *_) in unseen.items() if label is not None) >= 0.8
+    pairs = [(reported[key], (kind, place)) for key, (_, _, kind, place) in unseen.items() if kind and key in reported]
+    assert mean(found[0] == true[0] for found, true in pairs) >= 0.7
+    assert mean(found[1].lower() == str(true[1]).lower() for found, true in pairs) >= 0.7
+
+
 def test_adapter_gradients_match_finite_differences(spark, odd_dir):
     network, random = Inputs(spark, odd_dir).adapter_network(), np.random.default_rng(0)
     x, adapter_x, y = random.normal(size=(9, 16)) / 20, random.normal(size=(9, 16)) / 20, random.integers(2, size=9)

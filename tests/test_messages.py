@@ -1,5 +1,6 @@
 """Decoding, auditing and repairing the log. The corrupted messages are made up for the tests."""
 
+import json
 from datetime import date
 
 import pytest
@@ -11,7 +12,7 @@ from postsift.operators.messages import decode_messages
 from postsift.plans import topic, topic_sql
 from postsift.sources.dataset import Dataset
 from postsift.sources.topics import FileTopic
-from tests.helpers import assert_matches_sql, assert_rows, at, frame, message_rows, rows_of, run_sql
+from tests.helpers import assert_matches_sql, assert_rows, at, frame, message_rows, read_table, rows_of, run_sql, topic_of
 
 ACCEPTED = [
     (b'{"id": 7, "text": "x", "z": 1}', "7", "x"),
@@ -45,10 +46,16 @@ def test_every_message_is_either_accepted_or_quarantined(spark, tmp_path):
     assert_rows(quarantined.read().select("msg_value", "reason"), REJECTED)
 
 
+def test_posts_come_back_from_the_log_unchanged(spark, each_dir):
+    log = rows_of(topic.publish_posts(spark, each_dir))
+    assert all(json.loads(document) == {"id": key, "text": text} for _, _, document, _, key, text in log)
+    assert_rows([(key, text, time.date()) for _, time, _, _, key, text in log], read_table(each_dir, "daily_posts"))
+
+
 def test_lost_posts_are_sent_once(spark, tmp_path):
     day = date(2025, 5, 1)
     posts = frame(spark, "daily_posts", [(None, "é", day)] * 3 + [("", "é", day), ("a", "x", day), ("b", "", day)])
-    log = frame(spark, "topic_messages", message_rows([(None, "é", at(1)), ("", "é", at(1, 23)), ("a", "x", at(2))]))
+    log = topic_of(spark, [(None, "é", at(1)), ("", "é", at(1, 23)), ("a", "x", at(2))])
     resent = FileTopic(spark, str(tmp_path / "resent"))
 
     assert_rows(republish_lost(posts, log, resent), [(day, None, "é", 3, 1, 2), (day, "a", "x", 1, 0, 1)])
@@ -60,7 +67,7 @@ def test_lost_posts_are_sent_once(spark, tmp_path):
 
 @pytest.mark.parametrize("chunks", [2, 37, 400])
 def test_versions_do_not_depend_on_where_chunks_are_cut(spark, each_dir, chunks):
-    posts = decode_messages(Dataset(spark, each_dir).messages())
+    posts = decode_messages(Dataset(spark, each_dir).topic().read())
     assert_matches_sql(history.text_versions(posts, chunks), topic_sql.TEXT_VERSIONS, each_dir)
 
 

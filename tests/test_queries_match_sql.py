@@ -41,6 +41,7 @@ STATEMENTS = {
     extraction.parse_replies: extraction_sql.REPLY_FIELDS,
     extraction.extract_fields: extraction_sql.EXTRACTED_FIELDS,
     extraction.dictionary_extraction: extraction_sql.WORD_LIST_MATCHES,
+    extraction.extract_fields_with_fallback: extraction_sql.FIELDS_WITH_FALLBACK,
     extraction.extractor_health: extraction_sql.SERVICE_HEALTH,
     extraction.reply_consensus: extraction_sql.CONSENSUS,
     extraction.evaluate_extraction: extraction_sql.EXTRACTION_MEASURES,

@@ -20,7 +20,7 @@ from postsift.sources.tables import CatalogTable, FileTable
 from postsift.sources.topics import FileTopic
 from postsift.sources.versioned import VersionedTable
 from tests import brute_force
-from tests.helpers import CallLog, assert_rows, at, flood_model, frame, message_rows, read_table, reply_body, rows_of
+from tests.helpers import CallLog, assert_rows, at, flood_model, frame, message_rows, read_table, reply_body, rows_of, topic_of
 from tests.odd_tables import post_markup
 
 MAY_1, MAY_2 = date(2025, 5, 1), date(2025, 5, 2)
@@ -56,7 +56,7 @@ def daily(spark, tmp_path, calls):
 
 
 def test_the_report_job_appends_to_a_named_table(spark, calls):
-    log = frame(spark, "topic_messages", message_rows([(None, "flood Ash", at(1, 7)), ("b", "picnic", at(1))]))
+    log = topic_of(spark, [(None, "flood Ash", at(1, 7)), ("b", "picnic", at(1))])
     table = CatalogTable(spark, "appended_reports")
     assert table.read().isEmpty()
     assert [append_reports(log, flood_model(spark), calls.service(), table) for _ in range(2)] == [1, 1]
@@ -114,7 +114,7 @@ def test_only_new_posts_are_extracted_and_appended(spark, tmp_path, calls):
     table.append(frame(spark, schemas.REPORTS, [("old", "flood", None, "Oak", 0.5, at(1))]))
     posts = [("old", "flood Oak", at(2)), ("new", "flood Later", at(3)), ("new", "flood Ash", at(2))]
     posts += [(None, "flood Elm", at(2)), (None, "flood Elm", at(2)), ("", "flood Elm", at(2))]
-    job = (frame(spark, "topic_messages", message_rows(posts)), flood_model(spark), calls.service(), table, without_id)
+    job = (topic_of(spark, posts), flood_model(spark), calls.service(), table, without_id)
 
     assert [append_new_reports(*job), append_new_reports(*job)] == [(1, 3), (0, 0)]
     assert calls.texts() == ["flood Ash"] + ["flood Elm"] * 3
