@@ -50,7 +50,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = _parser().parse_args(arguments)
     if options.command == "list":
         for name, query in QUERIES.items():
-            print(f"{name:28}{inspect.getdoc(query)}")
+            print(f"{name:28} {inspect.getdoc(query)}")
         return
     logging.basicConfig()
     logging.getLogger("postsift").setLevel(logging.INFO)
@@ -71,7 +71,7 @@ def _publish(spark: SparkSession, options: Options) -> object:
 
 def _report(spark: SparkSession, options: Options) -> object:
     """Append a report for every disaster post that the topic retains."""
-    count = append_reports(_topic(spark, options).read(), *_models(spark, options), _table(spark, options))
+    count = append_reports(_topic(spark, options), *_models(spark, options), _table(spark, options))
     return f"{count} reports appended"
 
 

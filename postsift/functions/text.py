@@ -9,7 +9,7 @@ NONE = "None"
 # Any character except Unicode white space and the separators U+001C to U+001F. Spark's own trim
 # only knows the space character.
 _VISIBLE = r"[^\p{IsWhite_Space}\x1c-\x1f]"
-WORD_CHARACTERS = r"\p{L}\p{Nd}"
+_WORD_CHARACTERS = r"\p{L}\p{Nd}"
 
 
 def strip(text: Column) -> Column:
@@ -60,12 +60,12 @@ def letter_runs(text: Column) -> Column:
 
 def words(text: Column) -> Column:
     """The runs of letters and digits, in any script, of the lower-cased text."""
-    return F.regexp_extract_all(F.lower(text), F.lit(f"[{WORD_CHARACTERS}]+"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(f"[{_WORD_CHARACTERS}]+"), 0)
 
 
 def hashtags(text: Column) -> Column:
     """The distinct hashtags of the lower-cased text, without the ``#``."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(f"#([{WORD_CHARACTERS}_]+)"), 1))
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(f"#([{_WORD_CHARACTERS}_]+)"), 1))
 
 
 def digest(text: Column) -> Column:

@@ -9,6 +9,7 @@ from postsift.functions.text import is_filled
 from postsift.functions.times import Days
 from postsift.operators.bags import missing_rows
 from postsift.operators.classify import Classifier, positives
+from postsift.operators.lookup import Lookup
 from postsift.operators.messages import decode_messages
 from postsift.operators.ranking import first_per_group
 from postsift.operators.reports import (
@@ -56,7 +57,7 @@ def append_new_reports(
 
 def merge_reports(reports: DataFrame, table: VersionedTable) -> None:
     """Merge reports into a table keyed by ``ID``, writing only the rows that are new or newer."""
-    incoming = current_reports(reports)
-    stored = table.read().select("ID", F.struct(newest_first()).alias("_stored"))
+    incoming = Lookup(current_reports(reports), "ID")
+    stored = incoming.prefilter(table.read()).select("ID", F.struct(newest_first()).alias("_stored"))
     takes_precedence = F.col("_stored").isNull() | (F.struct(newest_first()) < F.col("_stored"))
-    table.upsert(incoming.join(stored, "ID", "left").where(takes_precedence).drop("_stored"))
+    table.upsert(incoming.table.join(stored, "ID", "left").where(takes_precedence).drop("_stored"))

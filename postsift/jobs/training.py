@@ -47,7 +47,8 @@ def train_type_classifier(labels: DataFrame, folder: str) -> HoldoutResult:
     TypeModel.train(_training(disasters)).save(folder)
     predicted = TypeModel.load(labels.sparkSession, folder).predict(disasters.where("holdout"))
     predictions = materialize(predicted.select("label_id", "disaster_type", "predicted_type"))
-    recall = predictions.groupBy("disaster_type").agg(_share(F.col("predicted_type").eqNullSafe(F.col("disaster_type"))))
+    is_right = F.col("predicted_type").eqNullSafe(F.col("disaster_type"))
+    recall = predictions.groupBy("disaster_type").agg(_share(is_right))
     return _logged(folder, predictions, dict(sorted(recall.collect())))
 
 

@@ -127,7 +127,8 @@ def _mixed_epoch(network: AdapterNetwork, shards: DataFrame, tuning: Tuning, epo
             for shard, x, y in zip(*batch.columns):
                 labels = y.values.to_numpy()
                 random = np.random.default_rng([tuning.seed, epoch, shard.as_py()])
-                tuned = _adam_pass(network, x.values.flatten().to_numpy().reshape(len(labels), -1), labels, tuning, random)
+                inputs = x.values.flatten().to_numpy().reshape(len(labels), -1)
+                tuned = _adam_pass(network, inputs, labels, tuning, random)
                 cells = [getattr(tuned, name).ravel() for name in TUNED_LAYERS]
                 yield pa.record_batch({"layer": TUNED_LAYERS, "cells": cells, "rows": [len(labels)] * len(cells)})
 

@@ -47,9 +47,10 @@ class Regression:
 
     def fit_hashed(self, examples: DataFrame, classes: int) -> tuple[np.ndarray, np.ndarray]:
         """The weights of hashed integer features, and the biases. Equal examples are folded into one."""
-        examples, sizes = _with_class_sizes(examples.groupBy("features", "label").count(), classes)
         hasher = HashingTF(inputCol="features", outputCol="present", numFeatures=self.features)
-        return self._fit(hasher.transform(examples), self.features, sizes)
+        folded = hasher.transform(examples.groupBy("features", "label").count())
+        examples, sizes = _with_class_sizes(folded.drop("features"), classes)
+        return self._fit(examples, self.features, sizes)
 
     def _fit(self, examples: DataFrame, width: int, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         logits = np.zeros((1 + width, len(sizes)))
@@ -74,4 +75,4 @@ class Regression:
 def _with_class_sizes(examples: DataFrame, classes: int) -> tuple[DataFrame, np.ndarray]:
     sizes = (F.zeroifnull(F.sum(F.when(F.col("label") == label, F.col("count")))) for label in range(classes))
     tally = Tally(sizes=F.array(*sizes))
-    return materialize(tally.over(examples.select("features", "label", "count"))), np.array(tally["sizes"])
+    return materialize(tally.over(examples)), np.array(tally["sizes"])

@@ -72,6 +72,8 @@ def _hang_up(line: socket.socket) -> None:
 class LiveService:
     """Sends one request per row through ``transport``, ``concurrency`` at a time in each task.
 
+    Set ``tasks`` to limit the load on a service that the whole cluster shares.
+
     A call that raises is not repeated; its row gets the outcome ``no_answer``. ``extract`` deals the
     rows out evenly, makes the calls right away and keeps the replies in the shared folder, so that
     neither a second action nor a later loss of an executor asks again. Only a task that is lost
@@ -81,6 +83,7 @@ class LiveService:
     transport: Transport = HttpTransport()
     settings: RequestSettings = RequestSettings()
     concurrency: int = 4
+    tasks: int | None = None
 
     def extract(self, posts: DataFrame) -> DataFrame:
         transport, concurrency = self.transport, self.concurrency
@@ -100,6 +103,6 @@ class LiveService:
 
         text = F.col("text")
         request = F.when(text.isNotNull(), render_request(text, self.settings))
-        dealt_out = posts.repartition(task_count(posts.sparkSession))
+        dealt_out = posts.repartition(self.tasks or task_count(posts.sparkSession))
         asked = materialize(dealt_out.withColumn("_reply", call_service.asNondeterministic()(request)))
         return parse_replies(asked, "_reply.status", "_reply.body").drop("_reply")

@@ -34,6 +34,7 @@ class Gazetteer:
         }
         self.places = fold_to_roots(forest, F.concat).withColumns(derived).drop("node", "value")
         place = F.struct(*most_populous_first(), "place_name", "kind", "latitude", "longitude", *derived)
+        # A list holds the places that share a name. Its size has nothing to do with the reports.
         by_name = self.places.groupBy(F.lower("place_name").alias("_name"))
         self._namesakes = Lookup(by_name.agg(F.sort_array(F.collect_list(place)).alias("_namesakes")), "_name")
 

@@ -49,7 +49,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         if not tally["edges"]:
             return labelled
         forest = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"), F.min("b").alias("value"))
-        roots = Lookup(fold_to_roots(forest, lambda _, higher: higher).select("node", "value").toDF("_node", "_root"), "_node")
+        trees = fold_to_roots(forest, lambda _, higher: higher)
+        roots = Lookup(trees.withColumnsRenamed({"node": "_node", "value": "_root"}), "_node")
         edges = _to_roots(_to_roots(edges, "a", roots), "b", roots)
         labelled = _to_roots(labelled, "component", roots)
 

@@ -29,24 +29,32 @@ def text_versions(posts: DataFrame, chunks: int | None = None) -> DataFrame:
     """
     chunks = chunks or task_count(posts.sparkSession)
     runs = materialize(_runs_within_chunks(posts.where(is_filled(F.col("id"))), chunks))
-    is_edge = (F.col("run") == 1) | F.col("valid_to").isNull()
+    run = F.col("run")
+    is_edge = (run == 1) | F.col("valid_to").isNull()
 
-    in_order = Window.partitionBy("id").orderBy("chunk", "run")
-    starts_version = ~F.col("text").eqNullSafe(F.lag("text").over(in_order))
-    versions_passed = F.when(F.col("run") > 1, F.col("run") - 1).otherwise(starts_version.cast("int"))
-    edges = (
-        runs.where(is_edge)
-        .withColumns({"passed": versions_passed, "valid_to": F.coalesce("valid_to", F.lead("valid_from").over(in_order))})
-        .withColumn("version_no", F.sum("passed").over(in_order))
-    )
+    edges = _number_edge_runs(runs.where(is_edge))
+    is_closed = F.bool_and(F.col("valid_to").isNotNull())
     stitched = edges.groupBy("id", "version_no", "text").agg(
         F.min("valid_from").alias("valid_from"),
-        F.when(F.count("valid_to") == F.count("*"), F.max("valid_to")).alias("valid_to"),
+        F.when(is_closed, F.max("valid_to")).alias("valid_to"),
         F.sum("messages").alias("messages"),
     )
-    numbering = edges.where(F.col("run") > 2).select("id", "chunk", (F.col("version_no") - F.col("run")).alias("base"))
-    inner = runs.where(~is_edge).join(numbering, ["id", "chunk"]).withColumn("version_no", F.col("base") + F.col("run"))
-    return stitched.unionByName(inner.select(stitched.columns)).withColumn("version_no", F.col("version_no").cast("int"))
+    offsets = edges.where(run > 2).select("id", "chunk", (F.col("version_no") - run).alias("offset"))
+    inner = runs.where(~is_edge).join(offsets, ["id", "chunk"]).withColumn("version_no", F.col("offset") + run)
+    versions = stitched.unionByName(inner.select(stitched.columns))
+    return versions.withColumn("version_no", F.col("version_no").cast("int"))
+
+
+def _number_edge_runs(edges: DataFrame) -> DataFrame:
+    """Give the first and last runs of a post's chunks their ``version_no``, and end each at the next."""
+    in_order = Window.partitionBy("id").orderBy("chunk", "run")
+    # A first run continues the version before it if the text is the same. A last run lies as many
+    # versions after its chunk's first run as its number says.
+    text_changed = ~F.col("text").eqNullSafe(F.lag("text").over(in_order))
+    advance = F.when(F.col("run") == 1, text_changed.cast("int")).otherwise(F.col("run") - 1)
+    valid_to = F.coalesce("valid_to", F.lead("valid_from").over(in_order))
+    linked = edges.withColumns({"advance": advance, "valid_to": valid_to})
+    return linked.withColumn("version_no", F.sum("advance").over(in_order))
 
 
 def _runs_within_chunks(posts: DataFrame, chunks: int) -> DataFrame:

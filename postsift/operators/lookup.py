@@ -1,4 +1,7 @@
-"""A many-to-one join that stays balanced when one key holds a large share of the rows."""
+"""A many-to-one join that stays balanced when one key holds a large share of the rows.
+
+Every broadcast join that this package asks for is made here, behind a measurement.
+"""
 
 from __future__ import annotations
 
@@ -14,7 +17,7 @@ from postsift.sources.storage import Tally, materialize, stage
 
 BROADCAST_SETTING = "spark.postsift.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-# A key is hot if it has more than one in this many rows, so there are fewer hot keys than this.
+# A key is hot if it has more than one in this many rows, so there are no more hot keys than this.
 MAX_HOT_KEYS = 10_000
 _ROWS_TO_FIND_HOT_KEYS = 1000 * MAX_HOT_KEYS
 _FIELD_BYTES = 8
@@ -25,15 +28,15 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def row_bytes(schema: T.StructType) -> Column:
-    """About how many bytes a row of this schema takes in memory."""
+def _total_bytes(schema: T.StructType) -> Column:
+    """An aggregate: about how much memory rows of this schema take."""
     size = F.lit(_FIELD_BYTES * (len(schema) + 1)).cast("bigint")
     for field in schema:
         if isinstance(field.dataType, (T.StringType, T.BinaryType)):
             size += F.zeroifnull(F.octet_length(field.name))
         elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
             size += F.zeroifnull(F.octet_length(F.to_json(field.name)))
-    return size
+    return F.zeroifnull(F.sum(size))
 
 
 class Lookup:
@@ -46,7 +49,7 @@ class Lookup:
 
     def __init__(self, table: DataFrame, key: str | Sequence[str]):
         self.key = [key] if isinstance(key, str) else list(key)
-        size = Tally(bytes=F.zeroifnull(F.sum(row_bytes(table.schema))))
+        size = Tally(bytes=_total_bytes(table.schema))
         self.table = materialize(size.over(table))
         self.is_small = size["bytes"] <= broadcast_limit(table.sparkSession)
 
@@ -55,16 +58,24 @@ class Lookup:
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.key, how)
 
-        # The rows are read three times below, and producing them may have involved a model.
-        total = Tally(rows=F.count("*"))
-        rows = stage(total.over(rows))
-        hot_keys = F.broadcast(self._hot_keys(rows, total["rows"]))
+        # The rows are read several times below, and producing them may have involved a model.
+        size = Tally(rows=F.count("*"), key_bytes=_total_bytes(rows.select(self.key).schema))
+        rows, table = stage(size.over(rows)), self.table
+        if size["key_bytes"] <= broadcast_limit(rows.sparkSession):
+            # A few rows, such as one batch of a stream, are no reason to shuffle the whole table.
+            table = materialize(table.join(F.broadcast(rows.select(self.key)), self.key, "semi"))
+
+        hot_keys = F.broadcast(self._hot_keys(rows, size["rows"]))
         is_hot = reduce(operator.and_, (F.col(name).eqNullSafe(F.col(f"_hot_{name}")) for name in self.key))
-        hot_entries = F.broadcast(self.table.join(hot_keys, is_hot, "semi"))
+        hot_entries = F.broadcast(table.join(hot_keys, is_hot, "semi"))
         hot = rows.join(hot_keys, is_hot, "semi").join(hot_entries, self.key, how)
-        others = rows.join(hot_keys, is_hot, "anti").join(self.table.hint("merge"), self.key, how)
+        others = rows.join(hot_keys, is_hot, "anti").join(table.hint("merge"), self.key, how)
         return hot.unionByName(others)
 
+    def prefilter(self, rows: DataFrame) -> DataFrame:
+        """Drop the rows whose key is not in the table, if that can be done without a shuffle."""
+        return self.attach(rows, "semi") if self.is_small else rows
+
     def _hot_keys(self, rows: DataFrame, row_count: int) -> DataFrame:
         """The keys that are frequent in a sample. They decide a row's route, never its result."""
         fraction = min(1.0, _ROWS_TO_FIND_HOT_KEYS / max(row_count, 1))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
+from pyspark.ml.feature import IDF, CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,40 +13,53 @@ from postsift.functions.text import digest, words
 from postsift.operators.lookup import Lookup
 from postsift.sources.storage import Tally, materialize
 
-_MAX_WORDS = 1 << 16
-_TERMS_PER_THEME = 8
+NO_CLUSTER = -1
+_VOCABULARY_SIZE = 1 << 16
+_TERMS_PER_CLUSTER = 8
 
 
-def find_themes(reports: DataFrame, count: int = 20, seed: int = 0) -> DataFrame:
+def find_themes(reports: DataFrame, count: int = 30, seed: int = 0) -> DataFrame:
     """Add each report's ``cluster``, that cluster's ``top_terms`` and its size, ``cluster_reports``.
 
-    K-means runs on the TF-IDF vectors of the distinct texts, so a much-repeated post does not pull a
-    cluster towards itself. A small table gets fewer than ``count`` clusters.
+    Spherical k-means runs on the TF-IDF vectors of the distinct texts, so a much-repeated post does
+    not pull a cluster towards itself. A small table gets fewer than ``count`` clusters. Texts that
+    have no word to compare them by get ``NO_CLUSTER``.
     """
-    keyed = reports.withColumn("_text_key", digest(F.col("tweet")))
-    tally = Tally(texts=F.count("*"))
     terms = F.filter(F.array_distinct(words(F.col("tweet"))), lambda word: word.rlike(r"\p{L}"))
-    texts = materialize(tally.over(keyed.groupBy("_text_key", "tweet").count().select("_text_key", "count", terms.alias("terms"))))
-    assigned, descriptions = _cluster(texts, min(count, int((tally["texts"] / 2) ** 0.5)), seed)
-    assigned = materialize(assigned.select("_text_key", "count", "cluster"))
-    sizes = Lookup(assigned.groupBy("cluster").agg(F.sum("count").alias("cluster_reports")), "cluster")
-    clustered = Lookup(sizes.attach(assigned).drop("count"), "_text_key").attach(keyed)
-    return clustered.select(*reports.columns, "cluster", F.get(F.lit(descriptions), "cluster").alias("top_terms"), "cluster_reports")
+    key = digest(F.col("tweet")).alias("_text_key")
+    tally = Tally(texts=F.count("*"))
+    texts = reports.groupBy("tweet").count().select(key, "count", terms.alias("terms"))
+    # The starting centres are drawn by position, so a fixed order makes the clusters repeatable.
+    texts = materialize(tally.over(texts.sortWithinPartitions("_text_key")))
+
+    assigned, descriptions = _cluster(texts, min(count, math.isqrt(tally["texts"] // 2)), seed)
+    clusters = Lookup(assigned.select("_text_key", "cluster", F.col("count").alias("_reports")), "_text_key")
+    sizes = Lookup(clusters.table.groupBy("cluster").agg(F.sum("_reports").alias("cluster_reports")), "cluster")
+    top_terms = F.get(F.lit(descriptions).cast("array<string>"), "cluster")
+    clustered = sizes.attach(clusters.attach(reports.select("*", key)))
+    return clustered.select(*reports.columns, "cluster", top_terms.alias("top_terms"), "cluster_reports")
 
 
 def _cluster(texts: DataFrame, count: int, seed: int) -> tuple[DataFrame, list[str]]:
     """The texts with their ``cluster``, and the heaviest words of each cluster's centre."""
-    counter = CountVectorizer(inputCol="terms", outputCol="present", binary=True, minDF=2, vocabSize=_MAX_WORDS)
-    counted = counter.fit(texts) if count > 1 else None
-    vocabulary = counted.vocabulary if counted else []
+    unclustered = texts.withColumn("cluster", F.lit(NO_CLUSTER)), []
+    if count < 2:
+        return unclustered
+    counter = CountVectorizer(inputCol="terms", outputCol="present", minDF=2, vocabSize=_VOCABULARY_SIZE).fit(texts)
+    vocabulary, present = counter.vocabulary, counter.transform(texts)
     if not vocabulary:
-        return texts.withColumn("cluster", F.lit(0)), [""]
-    present = counted.transform(texts)
-    weighted = IDF(inputCol="present", outputCol="weighted").fit(present).transform(present)
-    vectors = Normalizer(inputCol="weighted", outputCol="features").transform(weighted)
-    model = KMeans(k=count, seed=seed, predictionCol="cluster").fit(vectors)
+        return unclustered
+    weighted = IDF(inputCol="present", outputCol="features").fit(present).transform(present)
+    vectors = materialize(weighted.drop("terms", "present"))
+    has_weight = F.exists(F.unwrap_udt("features")["values"], lambda weight: weight > 0)
+    comparable = vectors.where(has_weight)
+    if comparable.isEmpty():
+        return unclustered
+
+    model = KMeans(k=count, seed=seed, distanceMeasure="cosine", predictionCol="cluster").fit(comparable)
     descriptions = []
     for centre in model.clusterCenters():
-        heaviest = sorted(zip(-centre, vocabulary))[:_TERMS_PER_THEME]
-        descriptions.append(", ".join(word for lightness, word in heaviest if lightness < 0))
-    return model.transform(vectors), descriptions
+        heaviest = sorted(zip(centre.round(9), vocabulary), reverse=True)[:_TERMS_PER_CLUSTER]
+        descriptions.append(", ".join(word for weight, word in heaviest if weight > 0))
+    rest = vectors.where(~has_weight).withColumn("cluster", F.lit(NO_CLUSTER))
+    return model.transform(comparable).unionByName(rest), descriptions

@@ -73,13 +73,16 @@ def heatmap(reports: DataFrame, types: DisasterTypes, gazetteer: Gazetteer) -> D
     # One pass finds a cell's distinct posts, its distinct places and its distinct posts per type.
     sets = [[*cell, "id"], [*cell, "place_id"], [*cell, "disaster_type", "id"]]
     distinct = mapped.groupingSets(sets, *cell, "disaster_type", "id", "place_id").agg(F.grouping_id())
-    counted = distinct.groupBy(*cell, "disaster_type").agg(F.count("id").alias("posts"), F.count("place_id").alias("places"))
-    leader = F.min(F.when(F.col("disaster_type").isNotNull(), F.struct((-F.col("posts")).alias("fewer"), "disaster_type")))
+    counted = distinct.groupBy(*cell, "disaster_type").agg(
+        F.count("id").alias("posts"), F.count("place_id").alias("places")
+    )
+    whole_cell = F.col("disaster_type").isNull()
+    leader = F.min(F.when(~whole_cell, F.struct(-F.col("posts"), "disaster_type", "posts")))
     return counted.groupBy(*cell).agg(
-        F.max("posts").alias("posts"),
-        F.max("places").alias("places"),
+        F.max(F.when(whole_cell, F.col("posts"))).alias("posts"),
+        F.max(F.when(whole_cell, F.col("places"))).alias("places"),
         leader.disaster_type.alias("top_type"),
-        (-leader.fewer).alias("top_type_posts"),
+        leader.posts.alias("top_type_posts"),
     )
 
 

@@ -19,7 +19,8 @@ def resolve_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gazetteer place and the country that each distinct reported location stands for."""
     data = Inputs(spark, data_dir)
     resolved = data.gazetteer().resolve(data.table("report_history").select("location").dropna().distinct())
-    return resolved.select("location", "candidates", "place.place_id", "place.place_name", "place.kind", "place.country")
+    described = (f"place.{name}" for name in ("place_id", "place_name", "kind", "country"))
+    return resolved.select("location", "candidates", *described)
 
 
 def daily_disaster_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from postsift.plans.inputs import Inputs
 
 TRANSFORMER_SETTING = "spark.postsift.transformerFolder"
 # What a text holds in place of a picture or another embedded object.
-_EMBEDDED_OBJECT = "￼"
+_EMBEDDED_OBJECT = "\N{OBJECT REPLACEMENT CHARACTER}"
 
 
 def classify_posts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from postsift.functions.times import Days
 from postsift.functions.urls import percent_decode
-from postsift.operators.csv_files import FILE_PREFIX, date_in_name, file_records, posts_in
+from postsift.operators.csv_files import FILE_PREFIX, file_records, posts_in
 from postsift.session import default_settings, task_count
 from postsift.sources.storage import ANY_FILE_AGE, exists, make_folder, no_rows, open_folder
 
@@ -67,7 +67,8 @@ class FeedFiles:
     def record_stream(self) -> DataFrame:
         """The records of each file as it appears, however late. Files must appear complete."""
         reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-        return file_records(self._named(reader.options(**self._options(), **ANY_FILE_AGE).load(self.folder)), self.prefix)
+        files = reader.options(**self._options(), **ANY_FILE_AGE).load(self.folder)
+        return file_records(self._named(files), self.prefix)
 
     def unpack(self, files: DataFrame) -> None:
         """Write archived rows of ``file_path`` and ``content`` out as files, from the executors.

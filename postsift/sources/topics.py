@@ -27,6 +27,7 @@ _KAFKA_COLUMNS = {
     "msg_timestamp": "timestamp",
     "timestamp_type": "timestampType",
 }
+# A send is tried three more times, and nothing waits for a broker longer than 30 seconds.
 _PRODUCER_OPTIONS = {"kafka.retries": "3", "kafka.request.timeout.ms": "30000", "kafka.max.block.ms": "30000"}
 _TIME_HEADER = "msg_timestamp_micros"
 _SENDER_TIME = 0

@@ -1,7 +1,9 @@
 """Small tables for tests, and comparisons that ignore row order. All posts in tests are made up."""
 
+import io
 import json
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -94,7 +96,9 @@ def assert_matches_sql(result, statement, data_dir):
 
 
 def plan_of(result):
-    return result._jdf.queryExecution().executedPlan().toString()
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
 
 
 def post_json(post_id, text):

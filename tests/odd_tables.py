@@ -34,7 +34,7 @@ TEXTS = [
     "x " * 510 + "flood #late Ash",
     "storm " + "x " * 600 + "Elm #late",
 ]
-DISASTERS = [None, "", "None", " none ", "flood", " Flood ", "flood", "storm surge", "STORM", "flood\t", "flood and storm"]
+DISASTERS = [None, "", "None", " none ", "flood", " Flood ", "flood", "storm surge", "STORM", "flood\t", "flood, storm"]
 LOCATIONS = [
     None,
     "",
@@ -72,8 +72,8 @@ PLACES = [
     *((level, f"Level {level}", "district", level - 1, 10.2, 20.1, 1) for level in range(15, 31)),
 ]
 TERMS = [("flood", "flood"), ("storm", "storm"), ("storm surge", "flood"), ("storm-surge", "storm"), ("quake", "quake")]
-BROKEN_MESSAGES = [None, b"", b" ", b"7", b"null", b'{"id": "a", "te', b"\x00\xfe", b'[{"text": "flood"}]', b'{"Text": "x"}']
-BROKEN_BODIES = [None, "", "<html>", '{"response": null}', '{"response": 3}', '{"response": "{}"} x', '[{"response": "{}"}]']
+BROKEN_MESSAGES = [None, b"", b" ", b"7", b"null", b'{"id": "a', b"\x00\xfe", b'[{"text": "flood"}]', b'{"Text": "x"}']
+BROKEN_BODIES = [None, "", "<p>", '{"response":null}', '{"response":3}', '{"response":"{}"} x', '[{"response":"{}"}]']
 LAX_ANSWERS = ["", "null", "[]", '{"location": "Ash",}', '```json\n{"disaster": "flood"}```', '{"location": [1, "a"]}']
 
 WRAPPER = "xw1 xw2 xw3"
@@ -89,8 +89,8 @@ def post_markup(post_id, text, inner=""):
 
 def model_tables():
     random = Random(0)
-    weights = {"[CLS]": (0, 0), "[SEP]": (0, 0), "[UNK]": (0, 0), "flood": (2, 0.25), "storm": (0.75, 7), "quake": (6, 1)}
-    weights |= {"tie": (0.5, 0.75), "joke": (-1.25, -8)}
+    weights = dict.fromkeys(["[CLS]", "[SEP]", "[UNK]"], (0, 0))
+    weights |= {"flood": (2, 0.25), "storm": (0.75, 7), "quake": (6, 1), "tie": (0.5, 0.75), "joke": (-1.25, -8)}
 
     def numbers(count):
         return [random.randint(-64, 64) / 64 for _ in range(count)]
@@ -114,7 +114,11 @@ def odd_tables(seed):
 
     def body():
         lax = json.dumps({"response": pick(LAX_ANSWERS)})
-        return pick([pick(BROKEN_BODIES), lax, reply_body(pick(LOCATIONS), pick(DISASTERS)), reply_body("Ash", "flood")])
+        sound = [reply_body(pick(LOCATIONS), pick(DISASTERS)), reply_body("Ash", "flood")]
+        return pick([pick(BROKEN_BODIES), lax, *sound])
+
+    def judgement():
+        return pick([None, 0, 1, 1, 2]), pick([None, "flood", "storm", "unknown"]), pick([None, "", " ash", "Ta'Vé"])
 
     def page():
         quoted = pick(["", post_markup(pick(IDS), pick(TEXTS))])
@@ -135,7 +139,10 @@ def odd_tables(seed):
         "places": PLACES,
         "disaster_terms": TERMS,
         "search_pages": [(number, f"https://social.example{pick(urls)}", instant(), page()) for number in range(80)],
-        "pages": [(1, None, None), (2, "", "<article><p>a<b><P>&amp;lt;<br>b</article><article></article><ARTICLE><p>c")],
+        "pages": [
+            (1, None, None),
+            (2, "", "<article><p>a<b><P>&amp;lt;<br>b</article><article></article><ARTICLE><p>c"),
+        ],
         "daily_files": [(f"{feed}/{name}", file()) for feed in feeds for name in names if random.random() < 0.8],
         "daily_posts": [(pick(IDS), pick(TEXTS), instant().date()) for _ in range(400)],
         "topic_messages": [
@@ -152,7 +159,6 @@ def odd_tables(seed):
         ]
         + [("a", text, "None", "None", 0.5, at(1)) for text in TEXTS[1:]] * 2,
         "post_labels": [
-            (number, pick(IDS), pick(TEXTS), pick([None, 0, 1, 1, 2]), *pick([(None, None), *TERMS]), pick([True, False]))
-            for number in range(300)
+            (number, pick(IDS), pick(TEXTS), *judgement(), pick([True, False])) for number in range(300)
         ],
     }

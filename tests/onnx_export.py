@@ -60,7 +60,8 @@ def _node(operator, inputs, output, **integers):
 
 
 def _tensor(name, array):
-    return _message({1: list(array.shape), 2: INT64 if array.dtype.kind == "i" else DOUBLE, 8: name, 9: array.tobytes()})
+    element_type = INT64 if array.dtype.kind == "i" else DOUBLE
+    return _message({1: list(array.shape), 2: element_type, 8: name, 9: array.tobytes()})
 
 
 def _value(name, element_type):

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from postsift.operators.bags import missing_rows, repeat_rows
 from postsift.operators.graphs import connected_components, fold_to_roots
-from postsift.operators.lookup import Lookup
+from postsift.operators.lookup import BROADCAST_SETTING, Lookup
 from postsift.operators.ranking import first_per_group, nulls_last, top_per_group
-from postsift.session import task_count
+from postsift.session import default_settings, task_count
 from tests import brute_force
 from tests.helpers import assert_rows, frame, rows_of
 
@@ -44,6 +44,15 @@ def test_a_key_with_half_of_the_rows_stays_spread_out(spark, no_broadcasts, no_a
     assert largest_task_share(joined) < 0.3
 
 
+def test_a_large_table_is_cut_down_to_the_keys_of_a_small_batch(spark):
+    table = spark.range(10_000).withColumn("value", -F.col("id"))
+    rows = frame(spark, "id bigint", [(1,), (1,), (2,), (None,), (-5,)])
+    with default_settings(spark, {BROADCAST_SETTING: "1000"}):
+        lookup = Lookup(table, "id")
+        assert not lookup.is_small
+        assert_rows(lookup.attach(rows), [(1, -1), (1, -1), (2, -2), (None, None), (-5, None)])
+
+
 def test_missing_rows_equal_except_all(spark):
     random = Random(0)
     wanted, present = (
@@ -61,14 +70,17 @@ def test_many_copies_of_a_row_are_made_by_many_tasks(spark):
 
 
 def test_the_first_row_of_a_group_is_whole_and_nulls_come_last(spark):
-    rows = frame(spark, "a string, key int, b int", [(None, 1, 0), ("é", 1, 1), ("z", 1, 3), ("z", 1, 2), (None, None, 4)])
-    assert_rows(first_per_group(rows, ["key"], nulls_last("a"), F.count("*").alias("n")), [("z", 1, 2, 4), (None, None, 4, 1)])
+    values = [(None, 1, 0), ("é", 1, 1), ("z", 1, 3), ("z", 1, 2), (None, None, 4)]
+    rows = frame(spark, "a string, key int, b int", values)
+    firsts = first_per_group(rows, ["key"], nulls_last("a"), F.count("*").alias("n"))
+    assert_rows(firsts, [("z", 1, 2, 4), (None, None, 4, 1)])
 
 
 @pytest.mark.parametrize("count", [2, 1500])
 def test_top_rows_per_group(spark, count):
     rows = spark.range(4000).withColumn("small", F.col("id") < 100)
-    expected = [(last - n, last < 100, n + 1) for last, size in ((99, 100), (3999, 3900)) for n in range(min(count, size))]
+    groups = {True: range(99, -1, -1), False: range(3999, 99, -1)}
+    expected = [(key, small, rank) for small, keys in groups.items() for rank, key in enumerate(keys[:count], 1)]
     assert_rows(top_per_group(rows, ["small"], [F.desc("id")], count, "rank"), expected)
 
 

@@ -43,7 +43,8 @@ def test_any_text_survives_the_trip_through_csv(spark, tmp_path):
     assert_rows(folder.read(), [(day, key or "", text or "") for key, text, day in posts])
     written = [brute_force.csv_rows(file.read_bytes().decode()) for file in tmp_path.glob("*/*.csv")]
     assert all(rows[0] == ["id", "text"] and len(rows) <= 101 for rows in written)
-    assert_rows([tuple(row) for rows in written for row in rows[1:]], [(key or "", text or "") for key, text, _ in posts])
+    records = [tuple(row) for rows in written for row in rows[1:]]
+    assert_rows(records, [(key or "", text or "") for key, text, _ in posts])
 
 
 def test_any_content_is_split_as_the_csv_module_splits_it(spark):
@@ -52,7 +53,8 @@ def test_any_content_is_split_as_the_csv_module_splits_it(spark):
     table = frame(spark, "daily_files", archived)
     expected = [(path, day, tuple(record.items())) for path, day, record in brute_force.file_records(archived)]
     assert_rows(file_records(table), expected)
-    assert_rows(validate_files(table), [(path, MAY_1, *brute_force.file_verdict(path, text)) for path, text in archived])
+    verdicts = [(path, MAY_1, *brute_force.file_verdict(path, content)) for path, content in archived]
+    assert_rows(validate_files(table), verdicts)
 
 
 def test_a_large_file_needs_no_deep_stack(spark):
@@ -64,7 +66,8 @@ def test_a_large_file_needs_no_deep_stack(spark):
 
 def test_reading_and_validating_match_the_csv_module(spark, each_dir):
     archived = read_table(each_dir, "daily_files")
-    posts = [(path, day, record.get("id"), record.get("text")) for path, day, record in brute_force.file_records(archived)]
+    records = brute_force.file_records(archived)
+    posts = [(path, day, record.get("id"), record.get("text")) for path, day, record in records]
     verdicts = [(path, brute_force.file_date(path), *brute_force.file_verdict(path, text)) for path, text in archived]
     assert_rows(files.read_daily_files(spark, each_dir), posts)
     assert_rows(files.validate_daily_files(spark, each_dir), verdicts)

@@ -85,8 +85,8 @@ def test_a_request_holds_the_whole_text_unescaped(spark):
     text = 'He said "{text}" \\ {0} %s\n🌊' * 2000
     settings = RequestSettings(template='Read {this}: "{text}"', model="other", temperature=0, num_predict=7)
     (body,) = frame(spark, "text string", [(text,)]).select(render_request(F.col("text"), settings)).first()
-    options = {"temperature": 0, "num_predict": 7}
-    assert json.loads(body) == {"model": "other", "prompt": f'Read {{this}}: "{text}"', "stream": False, "options": options}
+    prompt, options = f'Read {{this}}: "{text}"', {"temperature": 0, "num_predict": 7}
+    assert json.loads(body) == {"model": "other", "prompt": prompt, "stream": False, "options": options}
 
 
 def test_a_template_needs_a_place_for_the_text():
@@ -130,8 +130,8 @@ def test_calls_of_one_task_overlap(spark):
         time.sleep(0.2)
         return 200, json.dumps({"response": json.dumps({"location": threading.current_thread().name})})
 
-    posts = frame(spark, "text string", [("a",)] * 12).coalesce(1)
-    assert LiveService(transport, concurrency=3).extract(posts).select("location").distinct().count() == 3
+    posts = frame(spark, "text string", [("a",)] * 12)
+    assert LiveService(transport, concurrency=3, tasks=1).extract(posts).select("location").distinct().count() == 3
 
 
 def test_an_unreachable_service_leaves_every_row_unanswered(spark, odd_dir):

@@ -33,14 +33,14 @@ def test_clusters_need_no_broadcasts(spark, odd_dir, no_broadcasts):
     assert_rows(analytics.incident_clusters(spark, odd_dir), incidents_by_comparing_all_pairs(odd_dir))
 
 
-@pytest.mark.parametrize(("latitudes", "longitudes"), [((-4, 4), (176, 184)), ((85, 90), (0, 360)), ((31, 39), (40, 50))])
+@pytest.mark.parametrize(
+    ("latitudes", "longitudes"), [((-4, 4), (176, 184)), ((85, 90), (0, 360)), ((31, 39), (40, 50))]
+)
 def test_clusters_across_the_date_line_at_the_pole_and_askew_to_the_grid(spark, tmp_path, latitudes, longitudes):
     random = Random(0)
-    places = [
-        (number, f"P{number}", "town", None, random.uniform(*latitudes), (random.uniform(*longitudes) + 180) % 360 - 180, 1)
-        for number in range(500)
-    ]
-    reports = [(str(number % 70), "", "flood", f"P{number % 500}", 0.5, at(random.randint(1, 6))) for number in range(600)]
+    positions = [(random.uniform(*latitudes), (random.uniform(*longitudes) + 180) % 360 - 180) for _ in range(500)]
+    places = [(number, f"P{number}", "town", None, *position, 1) for number, position in enumerate(positions)]
+    reports = [(str(n % 70), "", "flood", f"P{n % 500}", 0.5, at(random.randint(1, 6))) for n in range(600)]
     folder = write_tables(tmp_path, {"places": places, "disaster_terms": TERMS, "report_history": reports})
     assert_rows(analytics.incident_clusters(spark, folder), incidents_by_comparing_all_pairs(folder))
 
@@ -48,5 +48,6 @@ def test_clusters_across_the_date_line_at_the_pole_and_askew_to_the_grid(spark,
 def test_only_a_pause_of_more_than_a_day_starts_an_episode(spark):
     times = [at(1, 6), at(1, 6), at(2, 6), at(3, 6, 0, 0, 1)]
     reports = frame(spark, "report_history", [("a", "", "flood", "Ash", 0.5, time) for time in times])
-    found = episodes(reports, DisasterTypes(frame(spark, "disaster_terms", TERMS)), Gazetteer(frame(spark, "places", PLACES)))
+    types, gazetteer = DisasterTypes(frame(spark, "disaster_terms", TERMS)), Gazetteer(frame(spark, "places", PLACES))
+    found = episodes(reports, types, gazetteer)
     assert_rows(found.select("started_at", "ended_at", "reports"), [(times[0], times[2], 3), (times[3], times[3], 1)])

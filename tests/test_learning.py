@@ -16,7 +16,7 @@ from postsift.models.place_tagger import PlaceTagger
 from postsift.models.type_model import TypeModel
 from postsift.operators.classify import classify, score
 from postsift.operators.evaluation import judged
-from postsift.operators.themes import find_themes
+from postsift.operators.themes import NO_CLUSTER, find_themes
 from postsift.plans import analytics_sql, learning
 from postsift.plans.inputs import Inputs
 from tests.helpers import assert_rows, at, frame, message_rows, read_table, rows_of, run_sql, write_tables
@@ -152,9 +152,16 @@ def test_themes_separate_texts_about_different_things(spark):
     assert all(theme.split()[-1] in terms and size == 40 for theme, _, terms, size in summary)
 
 
+@pytest.mark.parametrize("shared_word", ["", "same"])
+def test_texts_without_telling_words_are_left_unclustered(spark, shared_word):
+    found = find_themes(frame(spark, "tweet string", [(f"{shared_word} {number}",) for number in range(20)]))
+    assert_rows(found.drop("tweet"), [(NO_CLUSTER, None, 20)] * 20)
+
+
 def test_every_untyped_report_lands_in_one_cluster(spark, each_dir):
     result = learning.cluster_untyped_reports(spark, each_dir)
-    untyped = [row for row in rows_of(run_sql(analytics_sql.DISASTER_TYPES, each_dir)) if row[3] in ("unknown", "other")]
+    all_reports = rows_of(run_sql(analytics_sql.DISASTER_TYPES, each_dir))
+    untyped = [row for row in all_reports if row[3] in ("unknown", "other")]
     assert_rows(result.select("id", "processing_timestamp", "disaster", "disaster_type"), untyped)
     rows, clusters = rows_of(result.select("tweet", "cluster", "cluster_reports")), defaultdict(set)
     sizes = Counter(cluster for _, cluster, _ in rows)

@@ -12,7 +12,17 @@ from postsift.operators.messages import decode_messages
 from postsift.plans import topic, topic_sql
 from postsift.sources.dataset import Dataset
 from postsift.sources.topics import FileTopic
-from tests.helpers import assert_matches_sql, assert_rows, at, frame, message_rows, read_table, rows_of, run_sql, topic_of
+from tests.helpers import (
+    assert_matches_sql,
+    assert_rows,
+    at,
+    frame,
+    message_rows,
+    read_table,
+    rows_of,
+    run_sql,
+    topic_of,
+)
 
 ACCEPTED = [
     (b'{"id": 7, "text": "x", "z": 1}', "7", "x"),

@@ -49,7 +49,8 @@ def spans_in(html, layout=SEARCH_RESULTS):
 @given(st.lists(st.sampled_from(FRAGMENTS), min_size=8, max_size=40).map("".join))
 def test_any_tag_soup_agrees_with_a_document_tree(html):
     found = wrapper_finder(SEARCH_RESULTS)(html)
-    assert [(pos, each["href"], tuple(each["spans"])) for pos, each in enumerate(found)] == list(brute_force.wrappers(html))
+    numbered = [(pos, wrapper["href"], tuple(wrapper["spans"])) for pos, wrapper in enumerate(found)]
+    assert numbered == list(brute_force.wrappers(html))
 
 
 @pytest.mark.parametrize("tail", ["", "<sp", '<span class="x', "</spa", "<!-- <span>b</span>", "<script><span>b"])
@@ -97,7 +98,7 @@ def test_another_layout_needs_only_other_selectors(spark):
 
 
 def test_wrappers_posts_and_files_match_a_document_tree(spark, each_dir):
-    stored = [(page_id, fetched_at.date(), html) for page_id, _, fetched_at, html in read_table(each_dir, "search_pages")]
+    stored = [(page_id, fetched.date(), html) for page_id, _, fetched, html in read_table(each_dir, "search_pages")]
     wrappers = [(page_id, *wrapper) for page_id, _, html in stored for wrapper in brute_force.wrappers(html)]
     posts = [(page_id, pos, day, *post) for page_id, day, html in stored for pos, *post in brute_force.posts(html)]
     assert_rows(pages.page_wrappers(spark, each_dir), wrappers)
@@ -106,7 +107,8 @@ def test_wrappers_posts_and_files_match_a_document_tree(spark, each_dir):
 
 
 def test_articles_match_a_document_tree(spark, each_dir):
-    expected = [(page_id, *each) for page_id, _, html in read_table(each_dir, "pages") for each in brute_force.articles(html)]
+    stored = read_table(each_dir, "pages")
+    expected = [(page_id, *article) for page_id, _, html in stored for article in brute_force.articles(html)]
     assert_rows(pages.extract_articles(spark, each_dir), expected)
 
 

@@ -88,6 +88,7 @@ def test_on_odd_rows(spark, odd_dir, query):
         extraction.dictionary_extraction,
         reports.stage_counts,
         reports.append_new_reports,
+        reports.upsert_reports,
         reports.retry_failed_extractions,
         analytics.place_rollup,
         analytics.incident_episodes,

@@ -4,6 +4,7 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from postsift import schemas
@@ -20,7 +21,19 @@ from postsift.sources.tables import CatalogTable, FileTable
 from postsift.sources.topics import FileTopic
 from postsift.sources.versioned import VersionedTable
 from tests import brute_force
-from tests.helpers import CallLog, assert_rows, at, flood_model, frame, message_rows, read_table, reply_body, rows_of, topic_of
+from tests.helpers import (
+    CallLog,
+    assert_rows,
+    at,
+    flood_model,
+    frame,
+    message_rows,
+    read_table,
+    recorded,
+    reply_body,
+    rows_of,
+    topic_of,
+)
 from tests.odd_tables import post_markup
 
 MAY_1, MAY_2 = date(2025, 5, 1), date(2025, 5, 2)
@@ -64,6 +77,18 @@ def test_the_report_job_appends_to_a_named_table(spark, calls):
     assert_rows(table.read(), [(None, "flood Ash", "flood", "Ash", 0.8176, at(1, 7))] * 2)
 
 
+def test_tasks_that_die_once_change_neither_rows_nor_counts(spark, tmp_path):
+    def load():
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("The executor is gone.")
+        return lambda texts: [[0, 1]] * len(texts)
+
+    log = topic_of(spark, [(str(number), "flood", at(1)) for number in range(100)])
+    table = FileTable(spark, str(tmp_path))
+    assert append_reports(log, BatchModel(load), recorded(spark, {}), table) == 100
+    assert_rows(table.read().select("ID"), [(str(number),) for number in range(100)])
+
+
 def test_a_repeated_daily_run_does_nothing_twice_but_takes_late_pages(spark, daily, calls):
     pages = frame(spark, "search_pages", PAGES)
     assert daily.run(pages, MAY_1) == DailyCounts(wrappers=5, posts=4, messages_sent=4, reports_appended=3)
@@ -95,7 +120,7 @@ def test_reports_from_pages_equal_reports_from_the_same_posts_as_messages(spark,
     data = Inputs(spark, each_dir)
     classifier, extractor = data.live_model(), data.recorded_replies()
     stored = read_table(each_dir, "search_pages")
-    posts = [(page_id, *post, fetched_at) for page_id, _, fetched_at, html in stored for post in brute_force.posts(html)]
+    posts = [(page_id, *post, fetched) for page_id, _, fetched, html in stored for post in brute_force.posts(html)]
 
     def reported(messages):
         return rows_of(build_reports(frame(spark, "topic_messages", message_rows(messages)), classifier, extractor))
@@ -103,7 +128,8 @@ def test_reports_from_pages_equal_reports_from_the_same_posts_as_messages(spark,
     def due(time):
         return time.replace(hour=6, minute=0, second=0, microsecond=0)
 
-    assert_rows(reports.daily_run(spark, each_dir), reported((key or "", text, due(time)) for _, _, key, text, time in posts))
+    scheduled = reported((key or "", text, due(time)) for _, _, key, text, time in posts)
+    assert_rows(reports.daily_run(spark, each_dir), scheduled)
     numbered = reported((str(number), text, time) for number, (*_, text, time) in enumerate(posts))
     expected = [(*posts[int(number)][:3], *report) for number, *report in numbered]
     assert_rows(streams.stream_pages_to_reports(spark, each_dir), expected)
@@ -137,7 +163,7 @@ def test_a_second_repair_changes_nothing(spark, tmp_path):
     stored = [("1", "a", "None", "None"), ("2", "a", None, "None"), ("3", "b", "None", "None")]
     table.replace(frame(spark, table.schema, [(*row, 0.5, at(1), False) for row in stored]))
     bodies = [reply_body("Oak", "storm"), reply_body("Ash", None), reply_body("None", "")]
-    replies = frame(spark, "extractor_replies", [(number, "a", at(1), 200, 1, body) for number, body in enumerate(bodies)])
+    replies = frame(spark, "extractor_replies", [(n, "a", at(1), 200, 1, body) for n, body in enumerate(bodies)])
 
     assert [upkeep.repair_reports(table, replies), upkeep.repair_reports(table, replies)] == [True, False]
     repaired = [("1", None, "Ash", True), ("2", None, "None", False), ("3", "None", "None", False)]
@@ -146,7 +172,8 @@ def test_a_second_repair_changes_nothing(spark, tmp_path):
 
 def test_rescoring_survives_a_stop_between_its_two_writes(spark, tmp_path, monkeypatch):
     table, withdrawn = VersionedTable(spark, str(tmp_path / "reports")), FileTable(spark, str(tmp_path / "withdrawn"))
-    table.replace(frame(spark, table.schema, [(None, text, "x", "y", 0.5, at(1)) for text in ("1", "-1", "-1", " ", "?")]))
+    texts = ["1", "-1", "-1", " ", "?"]
+    table.replace(frame(spark, table.schema, [(None, text, "x", "y", 0.5, at(1)) for text in texts]))
     model = BatchModel(lambda: lambda texts: [[0, float(text)] for text in texts])
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):

@@ -103,7 +103,10 @@ def test_kafka_messages_are_keyless_and_keep_the_senders_time(spark, connector):
     assert (connector.format, connector.options["topic"]) == ("kafka", "disaster-posts")
     ((value, headers),) = connector.rows.toArrow().to_pandas().itertuples(index=False)
 
-    records = [(None, value, topic.name, 0, 7, at(9), 0, list(headers)), (None, b"theirs", topic.name, 0, 8, at(9), 0, None)]
+    records = [
+        (None, value, topic.name, 0, 7, at(9), 0, list(headers)),
+        (None, b"theirs", topic.name, 0, 8, at(9), 0, None),
+    ]
     connector.rows = frame(spark, KAFKA_RECORDS, records)
     expected = [(7, 0, topic.name, None, b"ours", at(1, 6), 0), (8, 0, topic.name, None, b"theirs", at(9), 0)]
     assert_rows(topic.read(), expected)
