@@ -23,6 +23,7 @@ ANY_FILE_AGE = {"maxFileAge": "36500d"}
 # Spark splits a scan no finer than the first of these, and never inside a Parquet row group.
 SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 ROW_GROUP_BYTES = 128 * 1024 * 1024
+_BYTES_WORTH_A_TASK = 128 * 1024
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -85,10 +86,11 @@ def spread(scan: DataFrame, location: str, bytes_per_core: int = SMALLEST_SPLIT_
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     path, file_system = _locate(scan.sparkSession, location)
-    files, occupied = file_system.listFiles(path, True), 0
-    while occupied < cores and files.hasNext():
-        occupied += math.ceil(files.next().getLen() / bytes_per_core)
-    return scan if occupied >= cores else scan.repartition(cores)
+    files, sizes = file_system.listFiles(path, True), []
+    while len(sizes) < cores and files.hasNext():
+        sizes.append(files.next().getLen())
+    tasks = min(cores, math.ceil(sum(sizes) / _BYTES_WORTH_A_TASK))
+    return scan.repartition(tasks) if len(sizes) < tasks and sum(sizes) < cores * bytes_per_core else scan
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:

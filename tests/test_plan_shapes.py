@@ -74,7 +74,10 @@ def test_one_day_of_a_file_topic_is_found_by_its_folder(data, tmp_path):
     assert re.search(r"PartitionFilters: .*msg_date", plan_of(topic.read(Days.of(date(2025, 5, 1)))))
 
 
-def test_only_a_small_scan_is_dealt_out(data):
-    scan, path = data.table("daily_posts"), data.path("daily_posts")
-    assert spread(scan, path, bytes_per_core=1) is scan
-    assert spread(scan, path).rdd.getNumPartitions() == data.spark.sparkContext.defaultParallelism
+def test_a_scan_is_dealt_out_only_if_it_is_neither_tiny_nor_large(spark, tmp_path):
+    scan, cores = spark.range(100, numPartitions=1), spark.sparkContext.defaultParallelism
+    (tmp_path / "tiny").write_bytes(bytes(100))
+    (tmp_path / "small").write_bytes(bytes(cores * 200_000))
+    assert spread(scan, str(tmp_path / "tiny")) is scan
+    assert spread(scan, str(tmp_path / "small")).rdd.getNumPartitions() == cores
+    assert spread(scan, str(tmp_path / "small"), bytes_per_core=100_000) is scan
