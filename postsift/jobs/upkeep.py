@@ -24,9 +24,9 @@ def compact_reports(reports: DataFrame, compacted: VersionedTable) -> None:
 def repair_reports(table: VersionedTable, replies: DataFrame) -> bool:
     """Fill in reports that fell back to ``None`` from calls that succeeded. True if any changed.
 
-    The table has the schema ``REPAIRABLE_REPORTS``.
+    The table has the schema ``REPAIRABLE_REPORTS``. The report jobs can keep appending to it.
     """
-    reports = table.read()
+    reports = table.read().fillna({"REPAIRED": False})
     repairs = find_repairs(reports, replies)
     if repairs.table.isEmpty():
         return False

@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
 
@@ -80,86 +80,120 @@ def wrapper_finder(layout: Layout) -> Callable[[str | None], list[dict]]:
 def _attribute(attributes: str, wanted: str) -> str | None:
     for name, *value in _ATTRIBUTE.findall(attributes):
         if name.lower() == wanted:
-            return unescape("".join(value))
+            return _decoded("".join(value))
     return None
 
 
+def _decoded(text: str) -> str:
+    try:
+        return unescape(text)
+    except ValueError:
+        # Python refuses to read a character number with thousands of digits.
+        return text
+
+
+@dataclass(slots=True)
+class _Piece:
+    """A range of the page's text chunks. Without an end it runs to the end of the page."""
+
+    start: int
+    end: int | None = None
+
+
+@dataclass(slots=True)
+class _Wrapper:
+    pieces: list[_Piece] = field(default_factory=list)
+    link_attributes: str | None = None
+
+
+@dataclass(slots=True)
+class _Element:
+    """An open element, with the wrappers ``around`` its content and those ``taking`` pieces from it."""
+
+    tag: str
+    piece: _Piece | None
+    around: tuple[_Wrapper, ...]
+    taking: tuple[_Wrapper, ...]
+    wrapper_depth: int
+
+
 class _PageScan:
-    """One pass over a page. A piece is a ``[start, end]`` range of the text chunks seen so far."""
+    """One pass over a page, with a stack of the elements that are open."""
 
     def __init__(self, roles: Callable, needs_block: bool):
         self.roles = roles
         self.needs_block = needs_block
         self.chunks: list[str] = []
-        self.wrappers: list[tuple[list, list]] = []
-        # Per open element: its tag, its piece, the wrappers around its content, those of them that
-        # take pieces from it, and the stack position of the innermost one.
-        self.stack: list[tuple] = [("", None, (), (), 0)]
-        self.positions: dict[str, list[int]] = defaultdict(list)
-        # A paragraph piece is kept off the stack, because unclosed tags around it do not end it.
-        self.paragraph: list | None = None
-        self.paragraph_owner = 0
+        self.wrappers: list[_Wrapper] = []
+        self.stack = [_Element("", None, (), (), 0)]
+        self.depths: dict[str, list[int]] = defaultdict(list)
+        # A paragraph piece is kept off the stack: of the elements around it only its wrapper ends it.
+        self.paragraph: _Piece | None = None
+        self.paragraph_wrapper_depth = 0
 
     def run(self, html: str) -> list[dict]:
         for text, _, is_end, tag, attributes in _MARKUP.findall(html):
             if text:
-                self.chunks.append(unescape(text))
+                self.chunks.append(_decoded(text))
             tag = tag.lower()
             if tag == "p":
                 self.end_paragraph()
-                self.close(tag, lowest=self.stack[-1][4])
+                self.close(tag, lowest=self.stack[-1].wrapper_depth)
             elif is_end:
                 self.close(tag)
             if tag and not is_end:
                 self.open(tag, attributes)
         return [
             {
-                "href": _attribute(links[0], "href") if links else None,
-                "spans": ["".join(self.chunks[start:end]) for start, end in pieces],
+                "href": _attribute(wrapper.link_attributes or "", "href"),
+                "spans": ["".join(self.chunks[piece.start : piece.end]) for piece in wrapper.pieces],
             }
-            for links, pieces in self.wrappers
+            for wrapper in self.wrappers
         ]
 
     def open(self, tag: str, attributes: str) -> None:
         is_wrapper, is_piece, is_block, is_link = self.roles(tag, attributes)
-        _, _, around, taking, owner = self.stack[-1]
-        piece = None
+        parent, depth = self.stack[-1], len(self.stack)
+        element = _Element(tag, None, parent.around, parent.taking, parent.wrapper_depth)
         if is_piece:
-            piece = [len(self.chunks), None]
-            for _, pieces in taking:
-                pieces.append(piece)
+            piece = _Piece(len(self.chunks))
+            for wrapper in parent.taking if self.needs_block else parent.around:
+                wrapper.pieces.append(piece)
             if tag == "p":
-                self.paragraph, self.paragraph_owner, piece = piece, owner, None
+                self.paragraph, self.paragraph_wrapper_depth = piece, parent.wrapper_depth
+            else:
+                element.piece = piece
         if is_link:
-            for links, _ in around:
-                links.append(attributes)
+            for wrapper in parent.around:
+                if wrapper.link_attributes is None:
+                    wrapper.link_attributes = attributes
         if is_block:
-            taking = around
+            element.taking = parent.around
         if is_wrapper:
-            self.wrappers.append(([], []))
-            around, owner = (*around, self.wrappers[-1]), len(self.stack)
-        self.positions[tag].append(len(self.stack))
-        self.stack.append((tag, piece, around, taking if self.needs_block else around, owner))
+            self.wrappers.append(_Wrapper())
+            element.around, element.wrapper_depth = (*parent.around, self.wrappers[-1]), depth
         if tag == "br":
             self.chunks.append("\n")
+        self.stack.append(element)
+        self.depths[tag].append(depth)
         if tag in _VOID_TAGS:
             self.close(tag)
 
     def close(self, tag: str, lowest: int = 0) -> None:
         """End the innermost open ``tag`` and whatever is still open in it. Stray end tags do nothing."""
-        positions = self.positions[tag]
-        if not positions or positions[-1] < lowest:
+        depths = self.depths[tag]
+        if not depths or depths[-1] < lowest:
             return
-        position = positions[-1]
-        while len(self.stack) > position:
+        depth = depths[-1]
+        while len(self.stack) > depth:
             element = self.stack.pop()
-            self.positions[element[0]].pop()
-            if element[1]:
-                element[1][1] = len(self.chunks)
-        if position <= self.paragraph_owner:
+            self.depths[element.tag].pop()
+            if element.piece:
+                element.piece.end = len(self.chunks)
+        if depth <= self.paragraph_wrapper_depth:
             self.end_paragraph()
 
     def end_paragraph(self) -> None:
         if self.paragraph:
-            self.paragraph[1] = len(self.chunks)
-        self.paragraph, self.paragraph_owner = None, 0
+            self.paragraph.end = len(self.chunks)
+        self.paragraph, self.paragraph_wrapper_depth = None, 0

@@ -102,14 +102,15 @@ def fell_back() -> Column:
 def find_repairs(reports: DataFrame, replies: DataFrame) -> Lookup:
     """For the texts of reports that fell back, the latest recorded answer that names something."""
     usable = (F.col("outcome") == "ok") & (is_known(F.col("location")) | is_known(F.col("disaster")))
-    needed = reports.where(fell_back()).select(digest(F.col("TWEET")).alias("_text_key")).distinct()
+    failed_texts = reports.where(fell_back()).select(digest(F.col("TWEET")).alias("_text_key"))
+    needed = Lookup(failed_texts.distinct(), "_text_key")
     repairs = (
-        parse_replies(replies)
+        parse_replies(needed.prefilter(replies.withColumn("_text_key", digest(F.col("sentence")))))
         .where(usable)
-        .groupBy(digest(F.col("sentence")).alias("_text_key"))
+        .groupBy("_text_key")
         .agg(F.max_by(F.struct("location", "disaster"), "reply_id").alias("_repair"))
     )
-    return Lookup(repairs.join(needed, "_text_key", "semi"), "_text_key")
+    return Lookup(repairs.join(needed.table, "_text_key", "semi"), "_text_key")
 
 
 def apply_repairs(reports: DataFrame, repairs: Lookup) -> DataFrame:

@@ -22,7 +22,7 @@ def classify_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_posts_adapter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same with the adapter network, which rejects posts that hold an embedded object."""
+    """Classify each crawled post with the adapter network, which rejects texts with an embedded object."""
     data = Inputs(spark, data_dir)
     network = data.adapter_network()
 
@@ -35,7 +35,7 @@ def classify_posts_adapter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_posts_transformer(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:
-    """The same with your own transformer, by default the one in ``spark.postsift.transformerFolder``."""
+    """Classify each crawled post with your transformer, by default the one in ``spark.postsift.transformerFolder``."""
     model = transformer_model(model_folder or spark.conf.get(TRANSFORMER_SETTING))
     return classify(Inputs(spark, data_dir).texts("daily_posts"), model)
 

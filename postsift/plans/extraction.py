@@ -35,7 +35,7 @@ def extract_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_fields_live(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same from the service at ``spark.postsift.serviceUrl``. While it is down, rows get ``no_answer``."""
+    """Ask the live service about each positive post. While it is down, rows get the outcome ``no_answer``."""
     service = LiveService(HttpTransport(spark.conf.get(SERVICE_SETTING, DEFAULT_URL)))
     return service.extract(Inputs(spark, data_dir).positive_posts())
 

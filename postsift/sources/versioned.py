@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsift import schemas
-from postsift.sources.storage import find, no_rows, stage
+from postsift.sources.storage import Tally, find, no_rows, stage
 
 _COMMIT_MARKER = re.compile(r"(.*/v(\d+)-\d+-(full|changes))/_SUCCESS")
 
@@ -27,9 +27,9 @@ class _Commit(NamedTuple):
 class VersionedTable:
     """Every write goes to a new numbered folder, which counts once Spark has marked it complete.
 
-    A write that stops halfway is therefore invisible. A version holds either the whole table or,
-    after ``upsert``, only the changed rows, so an update costs what it changes. Every
-    ``max_changes`` updates the table is written whole again, which keeps reads cheap.
+    A write that stops halfway is therefore invisible. A version holds either the whole table or
+    only what has changed: the rows of an ``append`` to a table without a key, or of an ``upsert`` to
+    one with a key. Every ``max_changes`` upserts the table is written whole, which keeps reads cheap.
 
     A stream passes its batch number as ``version`` and reads ``before`` it, so a replayed batch
     starts from the same rows and takes its own place. There must be one writer at a time.
@@ -50,9 +50,19 @@ class VersionedTable:
         commits = self._commits(before)
         if not commits:
             return no_rows(self.spark, self.schema)
-        whole, *changes = (self.spark.read.schema(self.schema).parquet(commit.path) for commit in commits)
+        if not self.key:
+            return self._scan(*commits)
+        whole, *changes = map(self._scan, commits)
         return self._overlay(whole, self._newest(changes)) if changes else whole
 
+    def append(self, rows: DataFrame) -> int:
+        """Add the rows and return their number."""
+        if self.key:
+            raise ValueError("A table with a key takes rows through upsert.")
+        version, tally = self.next_version(), Tally(rows=F.count("*"))
+        self._write(tally.over(rows), version, "changes" if version else "full")
+        return tally["rows"]
+
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
         self._write(rows, self.next_version() if version is None else version, "full")
@@ -68,6 +78,9 @@ class VersionedTable:
         else:
             self._write(rows, version, "changes" if layers else "full")
 
+    def _scan(self, *commits: _Commit) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*(commit.path for commit in commits))
+
     def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
         return older.join(newer, list(self.key), "anti").select(older.columns).unionByName(newer)
 

@@ -1,10 +1,11 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from postsift.operators.lookup import BROADCAST_SETTING
-from postsift.session import build_session
+from postsift.session import build_session, default_settings
 from tests.helpers import write_tables
 from tests.odd_tables import model_tables, odd_tables
 
@@ -54,12 +55,30 @@ def each_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark):
+    """Gives the Arrow result of ``query`` on the data in the fixture named ``folder``.
+
+    On small tables Spark leaves most cores idle, so the queries of all the module's selected tests
+    are run side by side.
+    """
+
+    def run(query, path):
+        return query(spark, path).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [(params["query"], params["folder"]) for params in selected]
+    with ThreadPoolExecutor(4) as pool:
+        results = {(query, folder): pool.submit(run, query, request.getfixturevalue(folder)) for query, folder in cases}
+        yield lambda query, folder: results[query, folder].result()
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def no_broadcasts(spark):
     """Makes every lookup take the way meant for tables that are too large to broadcast."""
-    spark.conf.set(BROADCAST_SETTING, "0")
-    yield
-    spark.conf.unset(BROADCAST_SETTING)
+    with default_settings(spark, {BROADCAST_SETTING: "0"}):
+        yield
 
 
 @pytest.fixture(params=["broadcast", "shuffled"])

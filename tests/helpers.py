@@ -90,7 +90,7 @@ def run_sql(statement, data_dir):
 def assert_matches_sql(result, statement, data_dir):
     """Returns the number of rows that were compared."""
     expected = run_sql(statement, data_dir)
-    assert result.columns == expected.column_names
+    assert result.schema.names == expected.schema.names
     assert_rows(result, rows_of(expected), tolerance=1e-9)
     return len(expected)
 

@@ -18,6 +18,7 @@ def transformer(spark, empty_dir, tmp_path_factory):
     spark.conf.unset(TRANSFORMER_SETTING)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == (2 if name in ONE_ROW_PER_MODEL else 0)
+@pytest.mark.parametrize("folder", ["empty_dir"])
+@pytest.mark.parametrize("query", QUERIES.values())
+def test_empty_tables_give_an_empty_result(result_of, query, folder):
+    assert len(result_of(query, folder)) == (2 if query.__name__ in ONE_ROW_PER_MODEL else 0)

@@ -69,6 +69,11 @@ def test_the_linear_model(spark, either_join):
     assert_rows(classify(texts_frame(spark, [row[0] for row in expected]), flood_model(spark)), expected)
 
 
+@pytest.mark.parametrize("texts", [[None], ["1"]])
+def test_a_batch_without_any_letters(spark, texts):
+    assert classify(texts_frame(spark, texts), flood_model(spark)).first().prediction == 0
+
+
 def test_a_failing_text_spoils_only_its_own_row(spark):
     def predict(texts):
         if not all(text.strip() for text in texts):

@@ -58,6 +58,10 @@ def test_a_page_may_end_anywhere(tail):
     assert spans_in(f"{OPEN_POST}<span>a{tail}") == [["a"]]
 
 
+def test_an_absurd_character_number_stops_nothing():
+    assert spans_in(f"&#{'9' * 5000};{OPEN_POST}<span>a") == [["a"]]
+
+
 @pytest.mark.parametrize("junk", ["<", "<a ", '<a b="', "<!--", "</i>", "<i>", "<script>", "<p>", "<a b = "])
 def test_long_runs_of_broken_markup_take_linear_time(junk):
     start = time.perf_counter()

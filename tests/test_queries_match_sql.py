@@ -67,34 +67,9 @@ STATEMENTS = {
     streams.stream_hourly_counts: streams_sql.HOURLY_COUNTS,
     streams.stream_disaster_alerts: streams_sql.ALERTS,
 }
-each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
 
-@each_query
-def test_on_the_sample_tables(spark, data_dir, query):
-    assert assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir) > 0
-
-
-@each_query
-def test_on_odd_rows(spark, odd_dir, query):
-    assert_matches_sql(query(spark, odd_dir), STATEMENTS[query], odd_dir)
-
-
-@pytest.mark.parametrize(
-    "query",
-    [
-        classification.classifier_drift,
-        classification.compare_classifiers,
-        extraction.dictionary_extraction,
-        reports.stage_counts,
-        reports.append_new_reports,
-        reports.upsert_reports,
-        reports.retry_failed_extractions,
-        analytics.place_rollup,
-        analytics.incident_episodes,
-        streams.stream_disaster_alerts,
-    ],
-    ids=lambda query: query.__name__,
-)
-def test_with_tables_too_large_to_broadcast(spark, odd_dir, no_broadcasts, query):
-    assert_matches_sql(query(spark, odd_dir), STATEMENTS[query], odd_dir)
+@pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_a_query_matches_its_sql(request, result_of, query, folder):
+    assert assert_matches_sql(result_of(query, folder), STATEMENTS[query], request.getfixturevalue(folder)) > 0

@@ -170,6 +170,16 @@ def test_a_second_repair_changes_nothing(spark, tmp_path):
     assert_rows(table.read().select("ID", "DISASTER", "LOCATION", "REPAIRED"), repaired)
 
 
+def test_appended_reports_can_be_repaired_and_appended_to_again(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), upkeep.REPAIRABLE_REPORTS)
+    job = (topic_of(spark, [("1", "flood", at(1))]), flood_model(spark), recorded(spark, {}), table)
+    replies = frame(spark, "extractor_replies", [(1, "flood", at(2), 200, 1, reply_body("Ash", "flood"))])
+    assert [append_reports(*job), append_reports(*job)] == [1, 1]
+    upkeep.repair_reports(table, replies)
+    append_reports(*job)
+    assert_rows(table.read().select("LOCATION"), [("Ash",), ("Ash",), ("None",)])
+
+
 def test_rescoring_survives_a_stop_between_its_two_writes(spark, tmp_path, monkeypatch):
     table, withdrawn = VersionedTable(spark, str(tmp_path / "reports")), FileTable(spark, str(tmp_path / "withdrawn"))
     texts = ["1", "-1", "-1", " ", "?"]
