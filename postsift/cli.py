@@ -31,6 +31,7 @@ from postsift.operators.replies import RequestSettings
 from postsift.operators.reports import Extractor
 from postsift.plans.registry import QUERIES
 from postsift.session import build_session
+from postsift.sources.storage import existing
 from postsift.sources.tables import CatalogTable, ConnectorTable, FileTable, Table
 from postsift.sources.topics import DEFAULT_TOPIC, FileTopic, KafkaTopic, Topic
 from postsift.streaming.reports import report_distinct_posts, report_new_messages
@@ -121,7 +122,8 @@ def _layout(options: Options) -> Layout:
 def _topic(spark: SparkSession, options: Options) -> Topic:
     if options.kafka:
         return KafkaTopic(spark, options.kafka, options.topic, _settings(options.kafka_options))
-    return FileTopic(spark, options.log, options.topic)
+    is_input = options.command in ("report", "stream")
+    return FileTopic(spark, existing(spark, options.log) if is_input else options.log, options.topic)
 
 
 def _models(spark: SparkSession, options: Options) -> tuple[Classifier, Extractor]:
@@ -134,7 +136,8 @@ def _models(spark: SparkSession, options: Options) -> tuple[Classifier, Extracto
     if options.replies:
         return classifier, RecordedReplies(_read(spark, "extractor_replies", options.replies))
     settings = RequestSettings(model=options.language_model, temperature=options.temperature)
-    return classifier, LiveService(HttpTransport(options.service), settings)
+    call_log = FileTable(spark, options.call_log, schemas.REPLIES) if options.call_log else None
+    return classifier, LiveService(HttpTransport(options.service), settings, call_log=call_log)
 
 
 def _table(spark: SparkSession, options: Options) -> Table:
@@ -165,12 +168,13 @@ def _topic_arguments(parser: Parser) -> None:
 
 def _model_arguments(parser: Parser) -> None:
     classifier = parser.add_mutually_exclusive_group(required=True)
-    classifier.add_argument("--transformer", help="folder with model.onnx and tokenizer.json")
+    classifier.add_argument("--transformer", help="absolute folder or URI with model.onnx and tokenizer.json")
     classifier.add_argument("--trained", help="folder written by 'train disaster'")
     classifier.add_argument("--weights", help="Parquet table of token weights")
     extractor = parser.add_mutually_exclusive_group()
     extractor.add_argument("--service", default=DEFAULT_URL, help="address of the language model service")
     extractor.add_argument("--replies", help="Parquet table of recorded calls, to answer from instead")
+    parser.add_argument("--call-log", help="Parquet table to which calls to the service are appended")
     parser.add_argument("--language-model", default=RequestSettings.model)
     parser.add_argument("--temperature", type=float, default=RequestSettings.temperature)
 

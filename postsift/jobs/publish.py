@@ -14,7 +14,7 @@ from postsift.operators.csv_files import FILE_PREFIX
 from postsift.operators.messages import decode_messages, encode_messages, post_record
 from postsift.sources.daily_csv import DailyCsv
 from postsift.sources.feed_files import FeedFiles, many_small_files
-from postsift.sources.storage import materialize
+from postsift.sources.storage import existing, materialize
 from postsift.sources.topics import Topic
 
 
@@ -28,10 +28,10 @@ def publish(spark: SparkSession, folder: str, topic: Topic, day: date | None = N
     The folder holds either the crawl job's output or files named ``<prefix>YYYY-MM-DD.csv``.
     Nothing is filtered, and running the job again sends everything again.
     """
-    crawled = DailyCsv(spark, folder)
+    crawled = DailyCsv(spark, existing(spark, folder))
     files = crawled if crawled.dates() else FeedFiles(spark, folder, prefix)
-    records = files.records(day and Days.of(day))
-    if files is not crawled and not day:
+    records = files.records(Days.of(day) if day else None)
+    if isinstance(files, FeedFiles) and not day:
         # Each task reads small files of all days, and would leave as many in the log.
         records = records.select("run_date", "record").hint("rebalance", "run_date")
     with many_small_files(spark):

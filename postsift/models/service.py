@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, suppress
 from dataclasses import dataclass
+from functools import partial
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -20,13 +21,16 @@ from pyspark.sql import functions as F
 from postsift.operators.replies import RequestSettings, parse_replies, render_request
 from postsift.session import task_count
 from postsift.sources.storage import materialize
+from postsift.sources.tables import Table
 
 # Every executor asks the service on its own machine, so capacity grows with the cluster.
 DEFAULT_URL = "http://localhost:11434/api/generate"
 TIMEOUT_SECONDS = 120
 
 Transport = Callable[[str], tuple[int, str]]
-_REPLY = pa.struct([("status", pa.int32()), ("body", pa.string())])
+_CALL = pa.struct({"requested_micros": pa.int64(), "status": pa.int32(), "latency_ms": pa.int32(), "body": pa.string()})
+# monotonically_increasing_id counts a task's rows in its lower 33 bits.
+_ROW_IDS_PER_TASK = 1 << 33
 
 
 @dataclass(frozen=True)
@@ -68,41 +72,66 @@ def _hang_up(line: socket.socket) -> None:
         line.shutdown(socket.SHUT_RDWR)
 
 
+def _call(transport: Transport, request: str | None) -> dict | None:
+    if request is None:
+        return None
+    call = {"requested_micros": time.time_ns() // 1000}
+    start = time.monotonic()
+    try:
+        call["status"], call["body"] = transport(request)
+    except Exception as error:
+        logging.getLogger(__name__).info("The service gave no answer: %r", error)
+        if not isinstance(error, TimeoutError):
+            return call
+    return {**call, "latency_ms": int((time.monotonic() - start) * 1000)}
+
+
 @dataclass(frozen=True)
 class LiveService:
-    """Sends one request per row through ``transport``, ``concurrency`` at a time in each task.
+    """Sends one request per row through ``transport``. A call that raises is not repeated.
 
-    Set ``tasks`` to limit the load on a service that the whole cluster shares.
+    Each task makes ``concurrency`` calls at a time; set ``tasks`` to limit the load on a service that
+    the whole cluster shares. With a ``call_log``, every call is appended to that table in the form
+    of ``schemas.REPLIES``, for the jobs that monitor the service or reuse its answers.
 
-    A call that raises is not repeated; its row gets the outcome ``no_answer``. ``extract`` deals the
-    rows out evenly, makes the calls right away and keeps the replies in the shared folder, so that
-    neither a second action nor a later loss of an executor asks again. Only a task that is lost
-    while it runs repeats its calls. In a stream, use it inside ``foreachBatch``.
+    ``extract`` makes the calls right away and keeps the replies in the shared folder, so that neither
+    a second action nor a later loss of an executor asks again. Only a task that is lost while it
+    runs repeats its calls. In a stream, use it inside ``foreachBatch``.
     """
 
     transport: Transport = HttpTransport()
     settings: RequestSettings = RequestSettings()
     concurrency: int = 4
     tasks: int | None = None
+    call_log: Table | None = None
 
     def extract(self, posts: DataFrame) -> DataFrame:
-        transport, concurrency = self.transport, self.concurrency
-
-        def ask(request: str | None) -> tuple[int, str] | None:
-            try:
-                return None if request is None else transport(request)
-            except Exception as error:
-                logging.getLogger(__name__).info("The service gave no answer: %r", error)
-                return None
+        ask, concurrency = partial(_call, self.transport), self.concurrency
 
-        @F.arrow_udf("struct<status: int, body: string>")
+        @F.arrow_udf("struct<requested_micros: bigint, status: int, latency_ms: int, body: string>")
         def call_service(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             with ThreadPoolExecutor(concurrency) as pool:
                 for requests in batches:
-                    yield pa.array(list(pool.map(ask, requests.to_pylist())), _REPLY)
+                    yield pa.array(list(pool.map(ask, requests.to_pylist())), _CALL)
 
-        text = F.col("text")
+        text, tasks = F.col("text"), self.tasks or task_count(posts.sparkSession)
         request = F.when(text.isNotNull(), render_request(text, self.settings))
-        dealt_out = posts.repartition(self.tasks or task_count(posts.sparkSession))
-        asked = materialize(dealt_out.withColumn("_reply", call_service.asNondeterministic()(request)))
-        return parse_replies(asked, "_reply.status", "_reply.body").drop("_reply")
+        asked = materialize(posts.repartition(tasks).withColumn("_call", call_service.asNondeterministic()(request)))
+        if self.call_log:
+            self._record(asked.where(text.isNotNull()), tasks)
+        return parse_replies(asked, "_call.status", "_call.body").drop("_call")
+
+    def _record(self, asked: DataFrame, tasks: int) -> None:
+        """Log the calls under new ids. The tasks take turns at the ids, which needs no global order."""
+        last_id = self.call_log.read().agg(F.max("reply_id")).first()[0] or 0
+        row_in_task = F.monotonically_increasing_id() % _ROW_IDS_PER_TASK
+        self.call_log.append(
+            asked.select(
+                (last_id + 1 + row_in_task * tasks + F.spark_partition_id()).alias("reply_id"),
+                F.col("text").alias("sentence"),
+                F.timestamp_micros("_call.requested_micros").alias("requested_at"),
+                "_call.status",
+                "_call.latency_ms",
+                "_call.body",
+            )
+        )

@@ -6,6 +6,7 @@ MESSAGES = (
     "msg_offset bigint, msg_partition int, topic string, msg_key binary, msg_value binary, "
     "msg_timestamp timestamp, timestamp_type int"
 )
+REPLIES = "reply_id bigint, sentence string, requested_at timestamp, status int, latency_ms int, body string"
 REPORTS = (
     "ID string, TWEET string, DISASTER string, LOCATION string, CONFIDENCE float, "
     "PROCESSING_TIMESTAMP timestamp"
@@ -19,9 +20,7 @@ TABLES = {
     "daily_files": "file_path string, content string",
     "daily_posts": DAILY_POSTS,
     "topic_messages": MESSAGES,
-    "extractor_replies": (
-        "reply_id bigint, sentence string, requested_at timestamp, status int, latency_ms int, body string"
-    ),
+    "extractor_replies": REPLIES,
     "report_history": REPORTS.lower(),
     "post_labels": (
         "label_id bigint, id string, text string, is_disaster int, disaster_type string, "

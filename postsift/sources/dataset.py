@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from postsift import schemas
 from postsift.functions.times import Days, utc_date
-from postsift.sources.storage import ROW_GROUP_BYTES, spread
+from postsift.sources.storage import ROW_GROUP_BYTES, existing, spread
 from postsift.sources.topics import FileTopic
 
 
@@ -35,7 +35,7 @@ class Dataset:
         return spread(self.table(name), self.path(name), ROW_GROUP_BYTES)
 
     def topic(self) -> FileTopic:
-        return FileTopic(self.spark, self.path("topic_messages"))
+        return FileTopic(self.spark, existing(self.spark, self.path("topic_messages")))
 
     def reports(self) -> DataFrame:
         """The report history under the column names that the report jobs write."""

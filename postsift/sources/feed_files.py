@@ -16,7 +16,7 @@ from postsift.functions.times import Days
 from postsift.functions.urls import percent_decode
 from postsift.operators.csv_files import FILE_PREFIX, file_records, posts_in
 from postsift.session import default_settings, task_count
-from postsift.sources.storage import ANY_FILE_AGE, exists, make_folder, no_rows, open_folder
+from postsift.sources.storage import ANY_FILE_AGE, make_folder, open_folder
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -52,8 +52,6 @@ class FeedFiles:
 
     def files(self, days: Days | None = None) -> DataFrame:
         """One row per file that is not empty: ``file_path``, from the feed on, and ``content``."""
-        if not exists(self.spark, self.folder):
-            return no_rows(self.spark, "file_path string, content string")
         with many_small_files(self.spark):
             return self._named(self.spark.read.format("binaryFile").options(**self._options(days)).load(self.folder))
 

@@ -1,4 +1,4 @@
-"""The folder that all executors share, and intermediate results kept in it.
+"""File system access, and intermediate results kept in the folder that all executors share.
 
 Results kept there survive the loss of an executor. This package does not delete them, so give the
 folder an expiry rule.
@@ -86,11 +86,13 @@ def spread(scan: DataFrame, location: str, bytes_per_core: int = SMALLEST_SPLIT_
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     path, file_system = _locate(scan.sparkSession, location)
-    files, sizes = file_system.listFiles(path, True), []
-    while len(sizes) < cores and files.hasNext():
-        sizes.append(files.next().getLen())
-    tasks = min(cores, math.ceil(sum(sizes) / _BYTES_WORTH_A_TASK))
-    return scan.repartition(tasks) if len(sizes) < tasks and sum(sizes) < cores * bytes_per_core else scan
+    listing, files, size = file_system.listFiles(path, True), 0, 0
+    while listing.hasNext():
+        files, size = files + 1, size + listing.next().getLen()
+        if files >= cores or size >= cores * bytes_per_core:
+            return scan
+    tasks = min(cores, math.ceil(size / _BYTES_WORTH_A_TASK))
+    return scan.repartition(tasks) if tasks > files else scan
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
@@ -105,6 +107,13 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def existing(spark: SparkSession, location: str) -> str:
+    """The location of a job's input. A mistyped one must not pass for one without data."""
+    if not exists(spark, location):
+        raise FileNotFoundError(location)
+    return location
+
+
 def make_folder(spark: SparkSession, location: str) -> str:
     """Create the folder if need be. Returns its full URI, which means the same on every machine."""
     path, file_system = _locate(spark, location)

@@ -135,7 +135,7 @@ def recorded(spark, answers):
     return RecordedReplies(frame(spark, "extractor_replies", rows))
 
 
-class CallLog:
+class FakeService:
     """A stand-in for the language model service that notes every text it is asked about.
 
     It names a text's last word as the place of a flood, unless that word is timeout or overloaded.

@@ -46,6 +46,19 @@ def test_a_layout_file_replaces_the_selectors(run, tmp_path):
     assert counts == "CrawlCounts(wrappers=0, posts=0)"
 
 
+@pytest.mark.parametrize(
+    "line",
+    [
+        "publish --files {out}/mistyped --log {out}/log",
+        "report --log {out}/mistyped --weights {data}/model_vocab.parquet --output {out}/reports",
+        "query decode_messages --data {out}/mistyped",
+    ],
+)
+def test_a_missing_input_is_an_error_and_not_an_empty_day(run, line):
+    with pytest.raises(FileNotFoundError, match="mistyped"):
+        run(line)
+
+
 def test_queries_can_be_listed_and_run(run):
     assert [line.split()[0] for line in run("list").splitlines()] == list(QUERIES)
     assert "returning_posts" in run("query new_and_repeated_posts --data {data}")

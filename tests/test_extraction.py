@@ -7,11 +7,13 @@ import threading
 import time
 from collections import Counter, defaultdict
 from contextlib import suppress
+from dataclasses import replace
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from postsift import schemas
 from postsift.functions.strict_json import is_one_json_value
 from postsift.models.recorded import RecordedReplies
 from postsift.models.service import HttpTransport, LiveService
@@ -20,8 +22,9 @@ from postsift.operators.replies import RequestSettings, parse_replies, render_re
 from postsift.operators.reports import build_reports
 from postsift.plans import extraction, extraction_sql
 from postsift.plans.inputs import Inputs
+from postsift.sources.tables import FileTable
 from tests.helpers import (
-    CallLog,
+    FakeService,
     assert_rows,
     at,
     flood_model,
@@ -115,7 +118,7 @@ def test_the_first_recorded_call_answers_even_if_it_failed(spark, either_join):
 
 
 def test_the_service_is_asked_once_per_positive_row_and_failures_keep_their_rows(spark, tmp_path):
-    calls = CallLog(tmp_path)
+    calls = FakeService(tmp_path)
     texts = ["flood Ash", "flood Ash", "flood timeout", "flood overloaded", "picnic", " "]
     log = frame(spark, "topic_messages", message_rows(("1", text, at(1)) for text in texts))
     reports = build_reports(log, flood_model(spark), calls.service())
@@ -125,6 +128,18 @@ def test_the_service_is_asked_once_per_positive_row_and_failures_keep_their_rows
     assert calls.texts() == sorted(texts[:4])
 
 
+def test_logged_calls_can_stand_in_for_the_service(spark, tmp_path):
+    call_log = FileTable(spark, str(tmp_path / "calls"), schemas.REPLIES)
+    service = replace(FakeService(tmp_path).service(), call_log=call_log)
+    posts = frame(spark, "text string", [("flood Ash",), ("flood timeout",), ("flood overloaded",), (None,)] * 10)
+    answers = [rows_of(service.extract(posts)) for _ in range(2)]
+
+    logged = rows_of(call_log.read().select("reply_id", "latency_ms"))
+    assert len(logged) == len(dict(logged)) == 60
+    assert all(latency >= 0 for _, latency in logged)
+    assert_rows(RecordedReplies(call_log.read()).extract(posts), answers[0])
+
+
 def test_calls_of_one_task_overlap(spark):
     def transport(request):
         time.sleep(0.2)

@@ -22,7 +22,7 @@ from postsift.sources.topics import FileTopic
 from postsift.sources.versioned import VersionedTable
 from tests import brute_force
 from tests.helpers import (
-    CallLog,
+    FakeService,
     assert_rows,
     at,
     flood_model,
@@ -59,7 +59,7 @@ class StopsHalfway:
 
 @pytest.fixture
 def calls(tmp_path):
-    return CallLog(tmp_path)
+    return FakeService(tmp_path)
 
 
 @pytest.fixture

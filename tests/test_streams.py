@@ -19,7 +19,7 @@ from postsift.streaming.publish import publish_new_files
 from postsift.streaming.reports import report_distinct_posts, report_new_messages
 from postsift.streaming.runs import RunSummary
 from tests.helpers import (
-    CallLog,
+    FakeService,
     assert_matches_sql,
     assert_rows,
     at,
@@ -96,7 +96,7 @@ def test_a_backlog_can_be_cut_into_batches(spark, tmp_path, topic, deliver, mode
 
 
 def test_repeats_never_reach_the_extractor(spark, tmp_path, topic, deliver):
-    calls, table = CallLog(tmp_path), FileTable(spark, str(tmp_path / "reports"))
+    calls, table = FakeService(tmp_path), FileTable(spark, str(tmp_path / "reports"))
     deliveries = [
         [("a", "flood Ash", at(1))] * 20 + [(None, "flood Elm", at(1))],
         [("a", "flood Ash", at(30)), (None, "flood Elm", at(30))],
