@@ -9,10 +9,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _QUOTED_BODY = r'(?:[^"]++|"")*+'
-_BARE = r"(?:[^,\r\n]++|\r(?!\n))*+"
+# A carriage return is text unless it starts a line break, which the file's end may have cut in two.
+_BARE = r"(?:[^,\r\n]++|\r(?!\n|\z))*+"
 # A quote is special only at the start of a field; one that is never closed runs to the end.
 _FIELD = f'(?:"{_QUOTED_BODY}"?+)?+{_BARE}'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_RECORD = rf"(?!\r?(?:\n|\z)){_FIELD}(?:,{_FIELD})*+"
 _CLOSED_FIELD = f'(?:"{_QUOTED_BODY}"|(?!")){_BARE}'
 
 

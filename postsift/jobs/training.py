@@ -1,5 +1,8 @@
-"""Training jobs. Each learns from the labels outside the holdout, saves the model in a new folder,
-loads it from there again and tests that copy on the holdout."""
+"""Training jobs.
+
+Each learns from the labels outside the holdout, saves the model in a new folder, loads it from there
+again and tests that copy on the holdout.
+"""
 
 from __future__ import annotations
 
@@ -13,13 +16,15 @@ from postsift.models.adapter import AdapterNetwork, Tuning, fine_tune
 from postsift.models.linear import LinearModel
 from postsift.models.place_tagger import PlaceTagger
 from postsift.models.type_model import TypeModel
-from postsift.operators.classify import Classifier, classify
+from postsift.operators.classify import classify
 from postsift.operators.evaluation import judged
 from postsift.operators.extraction_quality import typed_disasters
 from postsift.sources.storage import materialize
 
 log = logging.getLogger(__name__)
 
+_VERDICT_COLUMNS = ("label_id", "is_disaster", "prediction", "confidence")
+
 
 @dataclass(frozen=True)
 class HoldoutResult:
@@ -32,13 +37,23 @@ class HoldoutResult:
 def train_disaster_classifier(labels: DataFrame, folder: str) -> HoldoutResult:
     """Train a classifier that the report job can take from ``LinearModel.load``."""
     LinearModel.train(judged(_training(labels))).save(folder)
-    return _test_classifier(labels, LinearModel.load(labels.sparkSession, folder), folder)
+    classified = classify(labels.where("holdout"), LinearModel.load(labels.sparkSession, folder))
+    return _measure_verdicts(folder, classified.select(*_VERDICT_COLUMNS))
 
 
 def tune_adapter(labels: DataFrame, network: AdapterNetwork, folder: str, tuning: Tuning = Tuning()) -> HoldoutResult:
-    """Refresh a network's adapter and head, and save its layers for ``AdapterNetwork.load_layers``."""
+    """Refresh a network's adapter and head, and save its layers for ``AdapterNetwork.load_layers``.
+
+    The predictions also hold the untuned network's verdicts and the measures its accuracy, to show
+    whether the new layers are worth using.
+    """
     fine_tune(network, judged(_training(labels)), tuning).save_layers(labels.sparkSession, folder)
-    return _test_classifier(labels, network.load_layers(labels.sparkSession, folder).classifier(), folder)
+    tuned = network.load_layers(labels.sparkSession, folder)
+    previous = {name: f"previous_{name}" for name in ("prediction", "confidence")}
+    before = classify(labels.where("holdout"), network.classifier()).withColumnsRenamed(previous)
+    predictions = classify(before, tuned.classifier()).select(*_VERDICT_COLUMNS, *previous.values())
+    was_right = F.col("previous_prediction") == F.col("is_disaster")
+    return _measure_verdicts(folder, predictions, _share(was_right).alias("previous_accuracy"))
 
 
 def train_type_classifier(labels: DataFrame, folder: str) -> HoldoutResult:
@@ -70,15 +85,14 @@ def _share(condition: Column) -> Column:
     return F.avg(condition.cast("int"))
 
 
-def _test_classifier(labels: DataFrame, classifier: Classifier, folder: str) -> HoldoutResult:
+def _measure_verdicts(folder: str, verdicts: DataFrame, *further_measures: Column) -> HoldoutResult:
     label, prediction = F.col("is_disaster"), F.col("prediction")
-    predictions = materialize(
-        classify(labels.where("holdout"), classifier).select("label_id", label, prediction, "confidence")
-    )
+    predictions = materialize(verdicts)
     measures = predictions.where(label.isin(0, 1)).agg(
         _share(prediction == label).alias("accuracy"),
         F.avg(F.when(prediction == 1, label)).alias("precision"),
         F.avg(F.when(label == 1, prediction)).alias("recall"),
+        *further_measures,
     )
     return _logged(folder, predictions, measures.first().asDict())
 

@@ -39,6 +39,7 @@ class RequestSettings:
     """What is asked of which model. Set ``temperature`` to 0 for answers that reruns agree on."""
 
     template: str = PROMPT
+    # The service's name for the model, its sampling temperature and the most tokens it may answer with.
     model: str = "gemma3:1b"
     temperature: float = 1
     num_predict: int = 100
@@ -77,16 +78,17 @@ def parse_replies(replies: DataFrame, status_column: str = "status", body_column
     outcome that says how. A valid answer that lacks a member has null there.
     """
     status, body = F.col(status_column), F.col(body_column)
-    answer, parsed = F.col("_answer"), F.col("_parsed")
-
-    replies = with_column_once(replies, "_answer", F.when(status == 200, one_json_object(body, "response variant")))
-    is_text = F.schema_of_variant(answer.response) == "STRING"
-    replies = with_column_once(replies, "_answer", F.when(is_text, strip(answer.response.cast("string"))))
-    replies = with_column_once(replies, "_answer", strip_fence(answer))
-    # Valid JSON that is no object has no members, just like the empty object.
-    as_object = F.when(answer.rlike(r"\A\s*\{"), answer).when(is_one_json_value(answer), "{}")
-    replies = with_column_once(replies, "_object", as_object)
-    replies = with_column_once(replies, "_parsed", one_json_object(F.col("_object"), _MEMBERS))
+    member, response, answer, parsed = map(F.col, ("_member", "_response", "_answer", "_parsed"))
+    steps = {
+        "_member": F.when(status == 200, one_json_object(body, "response variant").response),
+        "_response": F.when(F.schema_of_variant(member) == "STRING", strip(member.cast("string"))),
+        "_answer": strip_fence(response),
+        # Valid JSON that is no object has no members, just like the empty object.
+        "_object": F.when(answer.rlike(r"\A\s*\{"), answer).when(is_one_json_value(answer), "{}"),
+        "_parsed": one_json_object(F.col("_object"), _MEMBERS),
+    }
+    for name, value in steps.items():
+        replies = with_column_once(replies, name, value)
 
     outcome = (
         F.when(status.isNull(), "no_answer")
@@ -96,7 +98,7 @@ def parse_replies(replies: DataFrame, status_column: str = "status", body_column
         .otherwise("ok")
     )
     fields = {name: F.when(parsed.isNull(), NONE).otherwise(parsed[name]) for name in FIELDS}
-    return replies.withColumns({"outcome": outcome, **fields}).drop("_answer", "_object", "_parsed")
+    return replies.withColumns({"outcome": outcome, **fields}).drop(*steps)
 
 
 def service_health(replies: DataFrame) -> DataFrame:

@@ -49,6 +49,7 @@ def test_any_text_survives_the_trip_through_csv(spark, tmp_path):
 
 def test_any_content_is_split_as_the_csv_module_splits_it(spark):
     contents = jumbles(["id", "text", "id,text\n", ",", ",", '"', '"', "\n", "\r\n", " ", "\\", "é"], 3000, 12)
+    contents += [content[:-1] for content in contents if content.endswith("\r\n")]
     archived = [(f"{number}/posts_2025-05-01.csv", content) for number, content in enumerate(contents)]
     table = frame(spark, "daily_files", archived)
     expected = [(path, day, tuple(record.items())) for path, day, record in brute_force.file_records(archived)]
