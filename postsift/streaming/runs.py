@@ -7,6 +7,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from postsift.session import SHUFFLE_PARTITIONS, default_settings, task_count
@@ -54,14 +55,16 @@ def progress_folder(table_path: str) -> str:
 
 
 def replay(
-    rows: DataFrame, deliver: Callable[[DataFrame], None], run: Callable[[], RunSummary], deliveries: int = 2
+    rows: DataFrame, deliver: Callable[[DataFrame], object], run: Callable[[], RunSummary], deliveries: int = 2
 ) -> list[RunSummary]:
     """Feed all stored rows to a streaming job in several deliveries, running it after each.
 
-    Rows are dealt out at random, so later deliveries are full of late data.
+    A hash of its values puts every row in exactly one delivery, however the table happens to be split
+    when that delivery is read. Later deliveries are therefore full of late data.
     """
+    due_in = F.pmod(F.xxhash64(*rows.columns), deliveries)
     summaries = []
-    for delivery in rows.randomSplit([1.0] * deliveries, seed=0):
-        deliver(delivery)
+    for delivery in range(deliveries):
+        deliver(rows.where(due_in == delivery))
         summaries.append(run())
     return summaries

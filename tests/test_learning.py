@@ -33,7 +33,8 @@ def holdout_texts(data_dir, typed_only=False):
 @pytest.mark.parametrize(("scale", "accuracy"), [("sf0.01", 0.80), ("sf0.1", 0.88)])
 @pytest.mark.parametrize("query", [learning.train_disaster_classifier, learning.fine_tune_adapter])
 def test_disaster_accuracy(spark, data_root, query, scale, accuracy):
-    texts, result = holdout_texts(data_root / scale), rows_of(query(spark, str(data_root / scale)))
+    texts = holdout_texts(data_root / scale)
+    result = rows_of(query(spark, str(data_root / scale)).select("label_id", "is_disaster", "prediction", "confidence"))
     assert sorted(row[0] for row in result) == sorted(texts)
     assert mean(label == prediction for _, label, prediction, _ in result if label in (0, 1)) >= accuracy
     for label_id, _, prediction, confidence in result:
@@ -143,6 +144,14 @@ def test_tuning_lowers_the_holdout_loss_whatever_the_partitioning(spark, data_ro
     assert all(np.array_equal(getattr(tuned, name), getattr(again, name)) for name in TUNED_LAYERS)
 
 
+def test_tuning_without_training_rows_leaves_the_verdicts_as_they_were(spark, odd_dir, tmp_path):
+    data = Inputs(spark, odd_dir)
+    labels = data.table("post_labels").where("holdout")
+    result = training.tune_adapter(labels, data.adapter_network(), str(tmp_path / "adapter"))
+    assert all(row[2:4] == row[4:] for row in rows_of(result.predictions))
+    assert result.measures["accuracy"] == result.measures["previous_accuracy"] > 0
+
+
 def test_themes_separate_texts_about_different_things(spark):
     themes = ["sinkhole swallowed the road", "locusts ate the harvest", "my haircut is the worst"]
     tweets = [(f"{theme} {number}", theme) for theme in themes for number in range(20)] * 2

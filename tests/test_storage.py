@@ -1,6 +1,8 @@
 """Versioned tables, the shared folder, and what is handed to connectors."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
@@ -55,15 +57,24 @@ def test_files_without_the_completion_mark_are_ignored(spark, table, tmp_path):
     assert rows_of(table.read()) == [("a", 3)]
 
 
-def test_scratch_folders_lie_in_the_sessions_checkpoint_folder(spark):
-    assert new_folder(spark, "x").startswith(spark.conf.get(CHECKPOINT_SETTING) + "/x-")
+def session_on(master, settings):
+    return SimpleNamespace(conf=settings, sparkContext=Mock(master=master, getCheckpointDir=lambda: None))
+
+
+def test_scratch_folders_and_checkpoints_lie_in_the_folder_that_the_session_names():
+    session = session_on("yarn", {CHECKPOINT_SETTING: "hdfs:///shared/"})
+    assert new_folder(session, "x").startswith("hdfs:///shared/x-")
+    session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared/")
+
+
+def test_a_local_session_that_names_no_folder_gets_one():
+    assert Path(shared_folder(session_on("local[8]", {}))).is_dir()
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_gets_no_machine_local_folder(master):
-    session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match=CHECKPOINT_SETTING):
-        shared_folder(session)
+        shared_folder(session_on(master, {}))
 
 
 @pytest.fixture

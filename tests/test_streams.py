@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from postsift import schemas
 from postsift.plans import reports_sql, streams, streams_sql
 from postsift.plans.inputs import Inputs
+from postsift.session import default_settings
 from postsift.sources.feed_files import FeedFiles
 from postsift.sources.tables import FileTable
 from postsift.sources.topics import FileTopic
@@ -17,7 +18,7 @@ from postsift.sources.versioned import VersionedTable
 from postsift.streaming.live_tables import DisasterAlerts, HourlyCounts, LatestPosts
 from postsift.streaming.publish import publish_new_files
 from postsift.streaming.reports import report_distinct_posts, report_new_messages
-from postsift.streaming.runs import RunSummary
+from postsift.streaming.runs import RunSummary, replay
 from tests.helpers import (
     FakeService,
     assert_matches_sql,
@@ -190,6 +191,18 @@ def test_files_are_published_once_however_late_and_can_be_streamed_on(spark, tmp
     assert_rows(table.read().select("ID", "PROCESSING_TIMESTAMP"), [("a", at(20, 6)), ("c", at(1, 6))])
 
 
+def test_a_replay_delivers_every_row_once_even_if_the_splits_change_in_between(spark, data_root):
+    log, delivered = Inputs(spark, str(data_root / "sf0.1")).table("topic_messages").drop("msg_value"), []
+    split_sizes = iter(["64k", "1g", "1m"])
+
+    def deliver(rows):
+        with default_settings(spark, {"spark.sql.files.maxPartitionBytes": next(split_sizes)}):
+            delivered.extend(rows_of(rows))
+
+    assert replay(log, deliver, lambda: NOTHING_NEW, deliveries=3) == [NOTHING_NEW] * 3
+    assert_rows(log, delivered)
+
+
 def test_a_stream_leaves_the_sessions_settings_as_they_were(spark, tmp_path, topic, deliver):
     before = spark.conf.getAll
     deliver(("a", "flood", at(1)))
