@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import UTC, datetime, time
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -109,7 +110,7 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self, days: Days | None = None) -> DataFrame:
-        log = self._renamed(self.spark.read.format("kafka").options(**self._read_options()).load())
+        log = self._renamed(self.spark.read.format("kafka").options(**self._read_options(days)).load())
         return log.where(days.hold_instant(F.col("msg_timestamp"))) if days else log
 
     def read_stream(self) -> DataFrame:
@@ -122,9 +123,14 @@ class KafkaTopic:
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         return self._records(messages).writeStream.format("kafka").options(**self._write_options())
 
-    def _read_options(self) -> dict[str, str]:
-        position = {"subscribe": self.name, "startingOffsets": "earliest", "includeHeaders": "true"}
-        return {"kafka.bootstrap.servers": self.servers, **position, **self.options}
+    def _read_options(self, days: Days | None = None) -> dict[str, str]:
+        start = {"startingOffsets": "earliest"}
+        if days:
+            # No message is sent before the day that it is stamped on, so older ones need not be fetched.
+            millis = int(datetime.combine(days.first, time(), UTC).timestamp()) * 1000
+            start = {"startingTimestamp": str(millis), "startingOffsetsByTimestampStrategy": "latest"}
+        source = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "includeHeaders": "true"}
+        return {**source, **start, **self.options}
 
     def _write_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **_PRODUCER_OPTIONS, **self.options}

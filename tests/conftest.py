@@ -3,12 +3,16 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from postsift.operators.lookup import BROADCAST_SETTING
 from postsift.session import build_session, default_settings
 from tests.helpers import write_tables
 from tests.odd_tables import model_tables, odd_tables
 
+settings.register_profile("repeatable", derandomize=True, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("repeatable")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

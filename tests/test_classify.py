@@ -4,7 +4,7 @@ import sys
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
@@ -31,7 +31,6 @@ def assert_split_like_a_regex(texts, array):
     assert found == [re.findall("[a-z]+", (text or "").lower()) for text in texts]
 
 
-@settings(deadline=None, database=None)
 @given(st.lists(st.none() | st.text() | st.text("aB İ\u212aé-")), st.sampled_from([pa.string(), pa.large_string()]))
 def test_batches_are_split_into_letter_runs(texts, arrow_type):
     assert_split_like_a_regex(texts[1:], pa.array(texts, arrow_type)[1:])

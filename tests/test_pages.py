@@ -45,7 +45,7 @@ def spans_in(html, layout=SEARCH_RESULTS):
     return [wrapper["spans"] for wrapper in wrapper_finder(layout)(html)]
 
 
-@settings(max_examples=500, deadline=None, database=None)
+@settings(max_examples=500)
 @given(st.lists(st.sampled_from(FRAGMENTS), min_size=8, max_size=40).map("".join))
 def test_any_tag_soup_agrees_with_a_document_tree(html):
     found = wrapper_finder(SEARCH_RESULTS)(html)

@@ -121,5 +121,6 @@ def test_kafka_messages_are_keyless_and_keep_the_senders_time(spark, connector):
     connector.rows = frame(spark, KAFKA_RECORDS, records)
     expected = [(7, 0, topic.name, None, b"ours", at(1, 6), 0), (8, 0, topic.name, None, b"theirs", at(9), 0)]
     assert_rows(topic.read(), expected)
-    assert_rows(topic.read(Days.of(at(1).date())), expected[:1])
     assert (connector.options["subscribe"], connector.options["startingOffsets"]) == (topic.name, "earliest")
+    assert_rows(topic.read(Days.of(at(1).date())), expected[:1])
+    assert int(connector.options["startingTimestamp"]) == at(1).timestamp() * 1000
