@@ -1,25 +1,24 @@
 """A many-to-one join that stays balanced when one key holds a large share of the rows.
 
-Every broadcast join that this package asks for is made here, behind a measurement.
+Every broadcast join that this package asks for is made here, on data of a known size.
 """
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postsift.session import task_count
 from postsift.sources.storage import Tally, materialize, stage
 
 BROADCAST_SETTING = "spark.postsift.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-# A key is hot if it has more than one in this many rows, so there are no more hot keys than this.
-MAX_HOT_KEYS = 10_000
-_ROWS_TO_FIND_HOT_KEYS = 1000 * MAX_HOT_KEYS
+# A hot key is cut into slices that are each a small part of what one task gets.
+_SLICES_PER_TASK = 16
+_SAMPLED_ROWS_PER_SLICE = 100
 _FIELD_BYTES = 8
 
 
@@ -42,9 +41,9 @@ def _total_bytes(schema: T.StructType) -> Column:
 class Lookup:
     """A table with one row per key, computed and measured once, to attach to any number of frames.
 
-    Within the broadcast limit it is broadcast and the other side is not shuffled. Beyond it, only
-    the entries for the other side's hot keys are broadcast and the remaining rows, which are spread
-    evenly, meet the table in a shuffle join. Both ways give the same rows.
+    Within the broadcast limit it is broadcast and the other side is not shuffled. Beyond it, the two
+    meet in a shuffle join in which each hot key is salted in proportion to its share of the rows.
+    Both ways give the same rows.
     """
 
     def __init__(self, table: DataFrame, key: str | Sequence[str]):
@@ -55,30 +54,43 @@ class Lookup:
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join the table to ``rows`` on the key. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``."""
-        if self.is_small:
-            return rows.join(F.broadcast(self.table), self.key, how)
+        return rows.join(F.broadcast(self.table), self.key, how) if self.is_small else self._salted_join(rows, how)
 
-        # The rows are read several times below, and producing them may have involved a model.
-        size = Tally(rows=F.count("*"), key_bytes=_total_bytes(rows.select(self.key).schema))
+    def prefilter(self, rows: DataFrame) -> DataFrame:
+        """Drop the rows whose key is not in the table, if that can be done without a shuffle."""
+        return self.attach(rows, "semi") if self.is_small else rows
+
+    def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
+        key_fields = rows.select(self.key).schema
+        # The keys are read ahead of the rows, and producing the rows may have involved a model.
+        size = Tally(rows=F.count("*"), key_bytes=_total_bytes(key_fields))
         rows, table = stage(size.over(rows)), self.table
         if size["key_bytes"] <= broadcast_limit(rows.sparkSession):
             # A few rows, such as one batch of a stream, are no reason to shuffle the whole table.
-            table = materialize(table.join(F.broadcast(rows.select(self.key)), self.key, "semi"))
-
+            table = table.join(F.broadcast(rows.select(self.key)), self.key, "semi")
         hot_keys = F.broadcast(self._hot_keys(rows, size["rows"]))
-        is_hot = reduce(operator.and_, (F.col(name).eqNullSafe(F.col(f"_hot_{name}")) for name in self.key))
-        hot_entries = F.broadcast(table.join(hot_keys, is_hot, "semi"))
-        hot = rows.join(hot_keys, is_hot, "semi").join(hot_entries, self.key, how)
-        others = rows.join(hot_keys, is_hot, "anti").join(table.hint("merge"), self.key, how)
-        return hot.unionByName(others)
+        # Equal values hash alike only if they have the same type.
+        key_hash = F.xxhash64(*(F.col(field.name).try_cast(field.dataType) for field in key_fields))
 
-    def prefilter(self, rows: DataFrame) -> DataFrame:
-        """Drop the rows whose key is not in the table, if that can be done without a shuffle."""
-        return self.attach(rows, "semi") if self.is_small else rows
+        def salted(side: DataFrame, salt: Column) -> DataFrame:
+            marked = side.withColumn("_key_hash", key_hash).join(hot_keys, "_key_hash", "left")
+            return marked.withColumn("_salt", salt).drop("_key_hash", "_salts")
+
+        # A row's place in the staged files tells even equal rows apart, and is the same on a retry.
+        placed = rows.withColumn("_row_hash", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+        salts = F.coalesce("_salts", F.lit(1))
+        spread_rows = salted(placed, F.pmod("_row_hash", salts)).drop("_row_hash")
+        copied_entries = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+        return spread_rows.join(copied_entries.hint("merge"), [*self.key, "_salt"], how).drop("_salt")
 
     def _hot_keys(self, rows: DataFrame, row_count: int) -> DataFrame:
-        """The keys that are frequent in a sample. They decide a row's route, never its result."""
-        fraction = min(1.0, _ROWS_TO_FIND_HOT_KEYS / max(row_count, 1))
-        keys = rows.select(*(F.col(name).alias(f"_hot_{name}") for name in self.key))
-        counts = keys.sample(fraction, seed=0).groupBy(keys.columns).count()
-        return materialize(counts.where(F.col("count") > max(1, fraction * row_count / MAX_HOT_KEYS)).drop("count"))
+        """The hash of each key that fills more than one slice of the rows, and how many it fills.
+
+        There are fewer such keys than slices, at 16 bytes each. They are estimated from a sample,
+        which decides a row's route but never its result.
+        """
+        slices = _SLICES_PER_TASK * task_count(rows.sparkSession)
+        sample_size = max(1, min(row_count, _SAMPLED_ROWS_PER_SLICE * slices))
+        sample = rows.select(F.xxhash64(*self.key).alias("_key_hash")).sample(sample_size / max(1, row_count), seed=0)
+        filled = sample.groupBy("_key_hash").agg(F.ceil(F.count("*") * slices / sample_size).alias("_salts"))
+        return materialize(filled.where(F.col("_salts") > 1))

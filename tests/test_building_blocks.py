@@ -30,7 +30,7 @@ def no_adaptive_plans(spark):
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 def test_a_lookup_equals_a_plain_join(spark, either_join, how):
     keys = [("hot", 1)] * 9 + [(None, 1)] * 5 + [("absent", 1)] * 3 + [("cold", 1), ("cold", 2), ("cold", None)]
-    rows = frame(spark, "number int, a string, b int", [(number, *key) for number, key in enumerate(keys)])
+    rows = frame(spark, "number int, a string, b bigint", [(number, *key) for number, key in enumerate(keys)])
     table = frame(spark, "a string, b int, value int", [("hot", 1, 10), ("cold", 1, None), (None, 1, 30), ("x", 1, 40)])
     assert_rows(Lookup(table, ["a", "b"]).attach(rows, how), rows_of(rows.join(table, ["a", "b"], how)))
 
