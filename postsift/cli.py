@@ -7,7 +7,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,11 +77,12 @@ def _report(spark: SparkSession, options: Options) -> object:
 
 
 def _daily(spark: SparkSession, options: Options) -> object:
-    """Crawl, publish and report one day, by default today in UTC. It is safe to repeat."""
+    """Crawl, publish and report one day, by default today and the rest of yesterday. Safe to repeat."""
     last = options.day or datetime.now(UTC).date()
+    first = options.since or options.day or last - timedelta(1)
     topic, table = _topic(spark, options), _table(spark, options)
     job = DailyRun(options.files, topic, *_models(spark, options), table, _layout(options))
-    return job.run(_read(spark, "search_pages", options.pages), Days(options.since or last, last))
+    return job.run(_read(spark, "search_pages", options.pages), Days(first, last))
 
 
 def _stream(spark: SparkSession, options: Options) -> object:

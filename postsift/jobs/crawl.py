@@ -17,6 +17,8 @@ from postsift.sources.storage import Tally
 
 @dataclass(frozen=True)
 class CrawlCounts:
+    """The wrappers that were found, and those of them that had text and were written."""
+
     wrappers: int
     posts: int
 

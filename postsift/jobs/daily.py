@@ -30,6 +30,8 @@ Result = TypeVar("Result")
 
 @dataclass(frozen=True)
 class DailyCounts:
+    """Rows per step. What an earlier run or attempt already wrote is not counted as sent or appended."""
+
     wrappers: int
     posts: int
     messages_sent: int

@@ -9,8 +9,7 @@ from postsift.operators import history, trends
 from postsift.operators.disaster_types import DisasterTypes
 from postsift.operators.gazetteer import Gazetteer
 from postsift.operators.messages import decode_messages, inspect_messages
-from postsift.session import task_count
-from postsift.sources.tables import FileTable
+from postsift.sources.tables import DailySummary, FileTable
 from postsift.sources.versioned import VersionedTable
 
 _ACCEPTED = "msg_partition int, msg_offset bigint, id string, text string, msg_timestamp timestamp"
@@ -51,18 +50,15 @@ def store_text_versions(messages: DataFrame, path: str) -> VersionedTable:
     return table
 
 
-def store_post_sketches(messages: DataFrame, path: str) -> FileTable:
+def store_post_sketches(messages: DataFrame, path: str) -> DailySummary:
     """Store one small sketch of the post ids per day, replacing the days that the messages cover."""
-    return _store_by_day(history.daily_id_sketches(decode_messages(messages)), path, _SKETCHES)
+    table = DailySummary(messages.sparkSession, path, _SKETCHES)
+    table.replace_days(history.daily_id_sketches(decode_messages(messages)))
+    return table
 
 
-def store_daily_counts(reports: DataFrame, types: DisasterTypes, gazetteer: Gazetteer, path: str) -> FileTable:
+def store_daily_counts(reports: DataFrame, types: DisasterTypes, gazetteer: Gazetteer, path: str) -> DailySummary:
     """Store the counts by day, type and country, replacing the days that the reports cover."""
-    return _store_by_day(trends.daily_counts(reports, types, gazetteer), path, _DAILY_COUNTS)
-
-
-def _store_by_day(summary: DataFrame, path: str, schema: str) -> FileTable:
-    """A day's summary does not grow with the day's rows, so it goes into a single file."""
-    table = FileTable(summary.sparkSession, path, schema)
-    table.replace_partitions(summary.repartition(task_count(table.spark), "day"), "day")
+    table = DailySummary(reports.sparkSession, path, _DAILY_COUNTS)
+    table.replace_days(trends.daily_counts(reports, types, gazetteer))
     return table

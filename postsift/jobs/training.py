@@ -50,8 +50,8 @@ def tune_adapter(labels: DataFrame, network: AdapterNetwork, folder: str, tuning
     fine_tune(network, judged(_training(labels)), tuning).save_layers(labels.sparkSession, folder)
     tuned = network.load_layers(labels.sparkSession, folder)
     previous = {name: f"previous_{name}" for name in ("prediction", "confidence")}
-    before = classify(labels.where("holdout"), network.classifier()).withColumnsRenamed(previous)
-    predictions = classify(before, tuned.classifier()).select(*_VERDICT_COLUMNS, *previous.values())
+    before = classify(labels.where("holdout"), network).withColumnsRenamed(previous)
+    predictions = classify(before, tuned).select(*_VERDICT_COLUMNS, *previous.values())
     was_right = F.col("previous_prediction") == F.col("is_disaster")
     return _measure_verdicts(folder, predictions, _share(was_right).alias("previous_accuracy"))
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsift import schemas
@@ -59,8 +59,8 @@ class AdapterNetwork:
         hidden = np.einsum("hx,nx->nh", merged, self.encode(pa.array(texts, pa.string())))
         return np.einsum("ch,nh->nc", self.head, np.maximum(hidden, 0))
 
-    def classifier(self) -> BatchModel:
-        return BatchModel(lambda: self.logits)
+    def with_margin(self, rows: DataFrame, text: Column, name: str) -> DataFrame:
+        return BatchModel(lambda: self.logits).with_margin(rows, text, name)
 
     def save_layers(self, spark: SparkSession, folder: str) -> None:
         """Write the matrices to a new folder, as the table of layers that ``from_tables`` takes."""
@@ -85,6 +85,8 @@ def _matrices(layers: DataFrame) -> dict[str, np.ndarray]:
 
 @dataclass(frozen=True)
 class Tuning:
+    """Settings of ``fine_tune``. Rank and alpha belong to the network; dropout acts on the adapter's input."""
+
     dropout: float = 0.05
     epochs: int = 4
     learning_rate: float = 0.001

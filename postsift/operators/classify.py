@@ -12,6 +12,8 @@ from postsift.functions.text import is_blank
 
 
 class Classifier(Protocol):
+    """A two-class text model, where class 1 is a real disaster."""
+
     def with_margin(self, rows: DataFrame, text: Column, name: str) -> DataFrame:
         """Add column ``name``: the logit of class 1 minus that of class 0.
 

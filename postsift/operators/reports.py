@@ -18,6 +18,8 @@ from postsift.operators.replies import parse_replies
 
 
 class Extractor(Protocol):
+    """A backend that names the place and the kind of the disaster in a post."""
+
     def extract(self, posts: DataFrame) -> DataFrame:
         """Add ``outcome``, ``location`` and ``disaster`` for each row's ``text``.
 

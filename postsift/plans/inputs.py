@@ -13,6 +13,8 @@ from postsift.sources.dataset import Dataset
 
 
 class Inputs(Dataset):
+    """Every call prepares its model anew, so a query that needs one twice keeps it."""
+
     def live_model(self) -> LinearModel:
         return LinearModel.from_weights(self.table("model_vocab"))
 

@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postsift import schemas
+from postsift.session import task_count
 from postsift.sources.storage import Tally, exists, materialize, no_rows
 
 _FILE_FORMATS = ("parquet", "orc", "json", "csv")
 
 
 class Table(Protocol):
+    """What a job needs from its target."""
+
     def read(self) -> DataFrame:
         """The rows that the table holds now."""
 
@@ -37,7 +40,7 @@ def append_counted(rows: DataFrame, target_format: str, save: Callable[[DataFram
 
 @dataclass(frozen=True)
 class FileTable:
-    """A folder of Parquet files. It reads as empty until something has been written."""
+    """The Parquet files in a folder and below it. It reads as empty until something has been written."""
 
     spark: SparkSession
     path: str
@@ -46,22 +49,34 @@ class FileTable:
     def read(self) -> DataFrame:
         if not exists(self.spark, self.path):
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path).select(StructType.fromDDL(self.schema).names)
+        return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(self.path)
 
     def append(self, rows: DataFrame) -> int:
         return append_counted(rows, "parquet", lambda writer: writer.save(self.path))
 
-    def replace_partitions(self, rows: DataFrame, column: str) -> None:
-        """Keep the rows apart by ``column``, replacing the values they cover and no others."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(column).parquet(self.path)
-
     def append_batch(self, rows: DataFrame, batch: int) -> None:
-        """Append a numbered batch exactly once: writing the number again replaces its rows.
+        """Append a numbered batch exactly once: writing the number again replaces its rows."""
+        _replace_partitions(rows.withColumn("batch", F.lit(batch)), "batch", self.path)
+
+
+@dataclass(frozen=True)
+class DailySummary:
+    """A Parquet table with one folder per ``day``, for summaries that do not grow with a day's rows."""
+
+    spark: SparkSession
+    path: str
+    schema: str
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.path).select(StructType.fromDDL(self.schema).names)
+
+    def replace_days(self, summary: DataFrame) -> None:
+        """Replace the days that ``summary`` covers, each by a single file, and leave the others alone."""
+        _replace_partitions(summary.repartition(task_count(self.spark), "day"), "day", self.path)
+
 
-        A table is filled either this way or by ``append``, not both.
-        """
-        self.replace_partitions(rows.withColumn("batch", F.lit(batch)), "batch")
+def _replace_partitions(rows: DataFrame, column: str, path: str) -> None:
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
 
 
 @dataclass(frozen=True)

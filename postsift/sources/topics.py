@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from postsift import schemas
 from postsift.functions.times import Days, utc_date
-from postsift.sources.storage import ANY_FILE_AGE, exists, no_rows, spread
+from postsift.sources.storage import ANY_FILE_AGE, exists, find, no_rows, spread
 from postsift.sources.tables import append_counted
 
 DEFAULT_TOPIC = "disaster-posts"
@@ -80,12 +80,20 @@ class FileTopic:
         return reader.options(**ANY_FILE_AGE).parquet(self.path).where(F.col("topic") == self.name)
 
     def append(self, messages: DataFrame) -> int:
+        self._refuse_to_hide("*.parquet")
         filed = self._entries(messages).withColumn("msg_date", utc_date(F.col("msg_timestamp")))
         return append_counted(filed, "parquet", lambda writer: writer.partitionBy("msg_date").save(self.path))
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
+        if not exists(self.spark, f"{self.path}/_spark_metadata"):
+            self._refuse_to_hide("[^._]*")
         return self._entries(messages).writeStream.format("parquet").option("path", self.path)
 
+    def _refuse_to_hide(self, pattern: str) -> None:
+        """Spark reads only the day folders of a log that has any, and only what a stream wrote if one did."""
+        if find(self.spark, self.path, pattern):
+            raise ValueError(f"{self.path} was filled in another way. Writing to it would hide its messages.")
+
     def _entries(self, messages: DataFrame) -> DataFrame:
         return messages.select(
             F.lit(self.name).alias("topic"),

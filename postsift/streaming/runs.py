@@ -27,6 +27,8 @@ _STREAM_SETTINGS = {
 
 @dataclass(frozen=True)
 class RunSummary:
+    """What one run took from its source: messages, pages or files."""
+
     batches: int
     rows_read: int
 

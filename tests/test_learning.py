@@ -136,7 +136,7 @@ def test_tuning_lowers_the_holdout_loss_whatever_the_partitioning(spark, data_ro
 
     def holdout_loss(net):
         agreement = F.col("margin") * (2 * F.col("is_disaster") - 1)
-        return score(labels.where("holdout"), net.classifier()).agg(F.avg(scores.log_loss(agreement))).first()[0]
+        return score(labels.where("holdout"), net).agg(F.avg(scores.log_loss(agreement))).first()[0]
 
     tuned, again = (fine_tune(network, labels.where("NOT holdout").repartition(parts), Tuning()) for parts in (1, 5))
     assert holdout_loss(tuned) < holdout_loss(network)

@@ -88,6 +88,23 @@ def test_each_message_is_reported_exactly_once(spark, tmp_path, topic, deliver,
     assert_rows(table.read().select("ID", "PROCESSING_TIMESTAMP"), [("a", at(20)), ("a", at(20)), (None, at(1))])
 
 
+def test_a_stream_can_take_over_a_table_from_the_batch_job(spark, tmp_path, topic, deliver, models):
+    table = FileTable(spark, str(tmp_path / "reports"))
+    table.append(frame(spark, table.schema, [("old", "flood", None, None, 0.5, at(1))]))
+    deliver(("new", "flood", at(2)))
+    report_new_messages(topic, *models, table)
+    assert_rows(table.read().select("ID"), [("old",), ("new",)])
+
+
+def test_no_writer_hides_the_messages_that_a_log_already_holds(spark, tmp_path, topic, deliver):
+    deliver(("a", "flood", at(1)))
+    with pytest.raises(ValueError, match="would hide"):
+        topic.append(topic.read())
+    with pytest.raises(ValueError, match="would hide"):
+        publish_new_files(FeedFiles(spark, str(tmp_path)), topic, str(tmp_path / "progress"))
+    assert topic.read().count() == 1
+
+
 def test_a_backlog_can_be_cut_into_batches(spark, tmp_path, topic, deliver, models):
     for day in (1, 2, 3):
         deliver(("a", "flood", at(day)))
