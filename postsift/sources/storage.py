@@ -114,16 +114,27 @@ def existing(spark: SparkSession, location: str) -> str:
     return location
 
 
+def full_uri(spark: SparkSession, location: str) -> str:
+    """The form of a location that means the same on every machine."""
+    path, file_system = _locate(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def make_folder(spark: SparkSession, location: str) -> str:
-    """Create the folder if need be. Returns its full URI, which means the same on every machine."""
+    """Create the folder if need be, and return its full URI."""
     path, file_system = _locate(spark, location)
     file_system.mkdirs(path)
-    return file_system.makeQualified(path).toUri().toASCIIString()
+    return full_uri(spark, location)
+
+
+def file_system_of(location: str) -> tuple[FileSystem, str]:
+    """Access from inside a task to an absolute path or a URI: its file system and its path there."""
+    return FileSystem.from_uri(re.sub(r"\As3a:", "s3:", location))
 
 
 def open_folder(location: str) -> FileSystem:
     """Access from inside a task to the files under an absolute path or a URI."""
-    file_system, path = FileSystem.from_uri(re.sub(r"\As3a:", "s3:", location))
+    file_system, path = file_system_of(location)
     return SubTreeFileSystem(path, file_system)
 
 
