@@ -1,41 +1,115 @@
 """Each corpus operator applied to a whole table, as a function of ``(spark, data_dir)``.
 
-The folder holds ``documents``, ``labels``, ``benchmark``, ``pages`` and ``conversations`` as ``<name>.parquet``.
+The folder holds the tables of ``postsift.llm.tables``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postsift.llm.chat import format_chats
 from postsift.llm.decontamination import find_overlaps
 from postsift.llm.frames import total
 from postsift.llm.jaccard_join import similarity_classes
+from postsift.llm.license_rules import BASE_RULES
+from postsift.llm.license_scans import labels_of, scan_licenses
+from postsift.llm.packing import pack
+from postsift.llm.page_archive import archive_pages, list_archived_pages
 from postsift.llm.quality import fit_quality_model, judge_quality
+from postsift.llm.secret_scans import BASE_SIGNATURES, scan_secrets
 from postsift.llm.shingle_sets import Similarity
 from postsift.llm.substring_dedup import remove_repeats
 from postsift.llm.tables import read_table, read_texts, trusted_documents
+from postsift.llm.tokens import token_count
+from postsift.llm.url_filters import ALLOW, BLOCK, judge_urls, rule_table
+from postsift.sources.storage import new_folder
+
+URL_RULES = (
+    (ALLOW, "com", "/"),
+    (BLOCK, "example.com", "/en/"),
+    (ALLOW, "www.example.com", "/en/"),
+    (BLOCK, "net", "/es/"),
+    (BLOCK, "net", "/fr/"),
+)
+
+
+def chat_formatting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation with its roles repaired at the least cost, rendered for training."""
+    chats = format_chats(read_table(spark, data_dir, "conversations"))
+    return chats.withColumn("messages", F.array_join("messages.role", ",")).withColumnRenamed("messages", "roles")
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all pages as web archives, equal ones as revisits, and list what reading the archives back gives."""
+    folder = new_folder(spark, "archives")
+    archive_pages(read_table(spark, data_dir, "pages"), folder)
+    return list_archived_pages(spark, folder)
+
+
+def url_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which of the nested rules."""
+    judged = judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), rule_table(spark, URL_RULES))
+    return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's length and repetition, its likeness to the well-rated documents, and whether it stays."""
-    docs = read_texts(spark, data_dir, "documents").select("doc_id", "text")
+    docs = _documents(spark, data_dir)
     judged = judge_quality(docs, fit_quality_model(docs, trusted_documents(spark, data_dir)))
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *measures, "base_failed", "kept", "log_ratio")
 
 
+def license_scans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names, and where the three plainest licence phrases stand in it."""
+    base = F.filter("detections", lambda found: found.rule < len(BASE_RULES))
+    return scan_licenses(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("bigint").alias("n_base"),
+        F.array_min(base.start).alias("first_word"),
+        F.array_max(base.start).alias("last_word"),
+        F.array_join(labels_of(base), ",").alias("base_labels"),
+        F.array_join(F.sort_array(F.array_union(base.label, "licenses")), ",").alias("labels"),
+        "score",
+        F.array_join("licenses", ",").alias("standing_labels"),
+    )
+
+
+def secret_scans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document has a credential or a part of one, with counts and a digest of the three basic kinds."""
+    kinds = [signature.kind for signature in BASE_SIGNATURES]
+
+    def of_kinds(*wanted: str) -> Column:
+        return F.filter("findings", lambda found: found.kind.isin(*wanted))
+
+    def listed(findings: Column) -> Column:
+        return F.array_join(F.transform(findings, lambda at: F.concat_ws(":", at.kind, at.start, at.end)), ",")
+
+    return scan_secrets(_documents(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("findings")).alias("spans"),
+    )
+
+
+def packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch and slot of every training sequence, in the length buckets that need the least padding."""
+    return pack(_documents(spark, data_dir), token_count(spark, F.col("text")))
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in a repeated passage of 35 words, and a digest of the rest."""
-    cut = remove_repeats(read_texts(spark, data_dir, "documents").select("doc_id", "text"))
+    cut = remove_repeats(_documents(spark, data_dir))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document repeats a benchmark item, perhaps with some words replaced, and which items."""
-    docs = read_texts(spark, data_dir, "documents").select("doc_id", "text")
     items = F.sort_array(F.array_distinct("overlaps.item_id"))
-    return find_overlaps(docs, read_table(spark, data_dir, "benchmark")).select(
+    return find_overlaps(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark")).select(
         "doc_id",
         (F.size("overlaps") > 0).alias("contaminated"),
         F.size(items).cast("bigint").alias("n_items"),
@@ -48,3 +122,7 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of each document when those sharing 90 percent of their three-word shingles are linked."""
     return similarity_classes(read_table(spark, data_dir, "documents"), Similarity(words=3, percent=90))
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_texts(spark, data_dir, "documents").select("doc_id", "text")
