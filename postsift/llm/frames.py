@@ -62,19 +62,21 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return held.withColumns({field: F.col(name)[field] for field in held.schema[name].dataType.names}).drop(name)
 
 
-def attach(rows: DataFrame, key: Column, table: DataFrame) -> tuple[DataFrame, str]:
+def attach(rows: DataFrame, key: Column, table: DataFrame, expect_few: bool = True) -> tuple[DataFrame, str]:
     """Look up each row's ``key`` in a table of distinct keys and their values, in this order.
 
     Returns the rows with one more column, null where the key is missing, and the name of that column.
-    The table is broadcast if it measures small enough. Otherwise the rows are shuffled by the key,
-    which should therefore identify documents rather than groups of them.
+    A table expected to have few rows is measured, and broadcast if it is small. Otherwise the rows are
+    shuffled by the key, which should therefore identify documents rather than groups of them.
     """
     key_name, value_name = unused_name(rows, "_key"), unused_name(rows, "_value")
+    keyed, table = rows.withColumn(key_name, key), table.toDF(key_name, value_name)
     with default_settings(rows.sparkSession, _RELEASE_SHUFFLES):
-        lookup = Lookup(table.toDF(key_name, value_name), key_name)
-    keyed = rows.withColumn(key_name, key)
-    found = lookup.attach(keyed) if lookup.is_small else keyed.join(lookup.table.hint("merge"), key_name, "left")
-    return found.drop(key_name), value_name
+        lookup = Lookup(table, key_name) if expect_few else None
+    if lookup and lookup.is_small:
+        return lookup.attach(keyed).drop(key_name), value_name
+    stored = lookup.table if lookup else settle(table)
+    return keyed.join(stored.hint("merge"), key_name, "left").drop(key_name), value_name
 
 
 def settle(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ windows with one anchor form an *excerpt*, and the anchor decides its block. Equ
 anchors, so parsing an excerpt against its own block finds all that parsing against every block would.
 
 A block is indexed by a suffix array and parsed greedily, on the words themselves. An anchor too frequent
-for one block is left out of them, and its windows are matched by their digests in a plain aggregation.
+for one block is spread over several. These publish digests of their windows with that anchor, and what
+one of them leaves unmatched is looked up among those.
 """
 
 from __future__ import annotations
@@ -18,20 +19,20 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postsift.llm.arrays import Words, as_lists, bounds_of, owners, portions, ranges, starts_run
-from postsift.llm.frames import attach, indexes, let, row_key, settle, split_words, with_fields
+from postsift.llm.frames import attach, let, row_key, settle, split_words, with_fields
 from postsift.session import task_count
 from postsift.sources.storage import Tally
 
 MIN_WORDS = 35
 MAX_ANCHOR_COPIES = 1024
 _EXCERPTS_PER_BLOCK = 16_384
-_PLACE = "doc binary, doc_id bigint, start int"
-_FACTOR = f"{_PLACE}, n_words int, source_doc_id bigint, source_start int"
+_PARSED = "doc binary, doc_id bigint, start int, n_words int, source_doc_id bigint, source_start int, digest binary"
 
 
 def long_factors(docs: DataFrame, min_words: int = MIN_WORDS, max_anchor_copies: int = MAX_ANCHOR_COPIES) -> DataFrame:
@@ -57,7 +58,8 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, max_anchor_copie
     """
     factors = _factors(docs, min_words, max_anchor_copies)
     bounds = F.array("start", F.col("start") + F.col("n_words"))
-    marked, found = attach(docs, row_key(), factors.groupBy("doc").agg(F.flatten(F.collect_set(bounds))))
+    per_document = factors.groupBy("doc").agg(F.flatten(F.collect_set(bounds)))
+    marked, found = attach(docs, row_key(), per_document, expect_few=False)
 
     @F.arrow_udf("n_words bigint, n_removed bigint, spans array<struct<start: bigint, end: bigint>>, kept_text string")
     def cut_spans(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -71,26 +73,27 @@ def _factors(docs: DataFrame, min_words: int, max_anchor_copies: int) -> DataFra
     if min_words < 1:
         raise ValueError("A window needs at least one word.")
     texts = docs.select(row_key().alias("doc"), F.col("doc_id").cast("bigint"), "text")
-    marked, listed = attach(texts, F.col("doc"), _excerpts_worth_parsing(texts, min_words, max_anchor_copies))
+    worth_parsing = _excerpts_worth_parsing(texts, min_words, max_anchor_copies)
+    marked, listed = attach(texts, F.col("doc"), worth_parsing, expect_few=False)
 
-    def excerpts(in_blocks: bool) -> DataFrame:
-        wanted = F.filter(listed, lambda excerpt: excerpt.block.isNotNull() == in_blocks)
+    def cut_out(words: Column) -> Column:
+        def with_text(excerpt: Column) -> Column:
+            return excerpt.withField("text", F.array_join(F.slice(words, excerpt.start + 1, excerpt.words), " "))
 
-        def cut_out(words: Column) -> Column:
-            def with_text(excerpt: Column) -> Column:
-                return excerpt.withField("text", F.array_join(F.slice(words, excerpt.start + 1, excerpt.words), " "))
+        return F.transform(listed, with_text)
 
-            return F.transform(wanted, with_text)
-
-        having = marked.where(F.size(wanted) > 0)
-        return having.select("doc", "doc_id", F.inline(let(split_words(F.col("text")), cut_out))).drop("words")
-
-    parsed = excerpts(in_blocks=True).groupBy("block").applyInArrow(lambda block: _parse(block, min_words), _FACTOR)
-    return parsed.unionByName(_match_digests(excerpts(in_blocks=False), min_words))
+    excerpts = marked.where(F.col(listed).isNotNull())
+    excerpts = excerpts.select("doc", "doc_id", F.inline(let(split_words(F.col("text")), cut_out)))
+    parsed = settle(excerpts.groupBy("block").applyInArrow(lambda block: _parse(block, min_words), _PARSED))
+    is_factor = F.col("digest").isNull()
+    return parsed.where(is_factor).drop("digest").unionByName(_match_across_blocks(parsed.where(~is_factor), min_words))
 
 
 def _excerpts_worth_parsing(texts: DataFrame, min_words: int, max_anchor_copies: int) -> DataFrame:
-    """Per document, the ``start``, number of ``words`` and ``block`` of the excerpts that can have a match."""
+    """Per document, the excerpts that can have a match.
+
+    Each has its ``start``, number of ``words`` and ``block``, and whether its anchor ``is_spread`` over several.
+    """
 
     def list_excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,9 +104,10 @@ def _excerpts_worth_parsing(texts: DataFrame, min_words: int, max_anchor_copies:
     excerpts = settle(tally.over(texts.select("doc", "text").mapInArrow(list_excerpts, schema)))
     blocks = max(math.ceil(tally["excerpts"] / _EXCERPTS_PER_BLOCK), task_count(texts.sparkSession))
     anchors = excerpts.groupBy("anchor").agg(F.sum("sightings").alias("copies")).where(F.col("copies") > 1)
-    block = F.when(F.col("copies") <= max_anchor_copies, F.pmod("anchor", blocks)).alias("block")
-    placed = excerpts.join(anchors.select("anchor", block), "anchor")
-    return placed.groupBy("doc").agg(F.collect_set(F.struct("start", "words", "block")))
+    shares = F.ceil(F.col("copies") / max_anchor_copies)
+    block = F.pmod(F.xxhash64("anchor", F.pmod(F.xxhash64("doc", "start"), shares)), blocks)
+    placed = F.struct("start", "words", block.alias("block"), (shares > 1).alias("is_spread"))
+    return excerpts.join(anchors, "anchor").groupBy("doc").agg(F.collect_set(placed))
 
 
 def _anchor(texts: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
@@ -168,22 +172,21 @@ class _SuffixArray:
         lengths = np.argmax(self._suffixes[neighbours] != self._suffixes[suffixes], axis=2)
         return np.where(lengths[0] >= lengths[1], *neighbours), lengths.max(axis=0)
 
+    def distinct_windows(self, of_excerpts: np.ndarray, width: int) -> np.ndarray:
+        """One suffix for each different window in the marked excerpts."""
+        chosen = self._order[of_excerpts[self.excerpts[self._order]]]
+        return chosen[starts_run(*self._suffixes[chosen, :width].T)]
+
 
 def _parse(block: pa.Table, min_words: int) -> pa.Table:
-    """Factor all excerpts of a block side by side, each from left to right by longest matches."""
+    """The block's long factors, followed by its different windows with a spread anchor, which have a ``digest``."""
     block = block.sort_by([("doc", "ascending"), ("start", "ascending")])
-    index = _SuffixArray(Words.of(block["text"].combine_chunks()), min_words)
-    bounds = bounds_of(index.per_excerpt)
-    cursors, ends, factors = bounds[:-1], bounds[1:], []
-    while len(cursors):
-        sources, lengths = index.longest_matches(cursors)
-        is_long = lengths >= min_words
-        factors.append(np.stack([cursors, sources, lengths])[:, is_long])
-        # Jumping to a factor's end would miss a match that begins inside it and crosses its boundary.
-        # Parsing resumes at the first window that the factor does not hold in full.
-        cursors = cursors + np.where(is_long, lengths - min_words + 1, 1)
-        cursors, ends = cursors[cursors < ends], ends[cursors < ends]
-    targets, sources, lengths = np.concatenate(factors, axis=1)
+    words = Words.of(block["text"].combine_chunks())
+    index = _SuffixArray(words, min_words)
+    factors = _factorize(index, min_words)
+    windows = index.distinct_windows(block["is_spread"].to_numpy(), min_words)
+    digests = _digests(words, words.bounds[index.excerpts[windows]] + index.offsets[windows], min_words)
+    targets, sources, lengths = np.hstack([factors, [windows, *index.longest_matches(windows)]])
     starts = (block["start"].to_numpy()[index.excerpts] + index.offsets).astype(np.int32)
     return pa.table(
         {
@@ -193,25 +196,38 @@ def _parse(block: pa.Table, min_words: int) -> pa.Table:
             "n_words": lengths.astype(np.int32),
             "source_doc_id": block["doc_id"].take(index.excerpts[sources]),
             "source_start": starts[sources],
+            "digest": pa.array([None] * factors.shape[1] + digests, pa.binary()),
         }
     )
 
 
-def _match_digests(excerpts: DataFrame, min_words: int) -> DataFrame:
-    """A factor for each window of the excerpts whose 128-bit digest occurs more than once."""
+def _factorize(index: _SuffixArray, min_words: int) -> np.ndarray:
+    """Parse all excerpts side by side, each from left to right. Returns rows of suffixes, sources and lengths."""
+    bounds = bounds_of(index.per_excerpt)
+    cursors, ends, factors = bounds[:-1], bounds[1:], []
+    while len(cursors):
+        sources, lengths = index.longest_matches(cursors)
+        is_long = lengths >= min_words
+        factors.append(np.stack([cursors, sources, lengths])[:, is_long])
+        # Jumping to a factor's end would miss a match that begins inside it and crosses its boundary.
+        # Parsing resumes at the first window that the factor does not hold in full.
+        cursors = cursors + np.where(is_long, lengths - min_words + 1, 1)
+        cursors, ends = cursors[cursors < ends], ends[cursors < ends]
+    return np.hstack(factors)
+
 
-    def digests(words: Column) -> Column:
-        def digest(offset: Column) -> Column:
-            return F.unhex(F.left(F.sha2(F.array_join(F.slice(words, offset + 1, min_words), " "), 256), F.lit(32)))
+def _digests(words: Words, places: np.ndarray, width: int) -> list[bytes]:
+    hashes = words.gram_hashes(1) if len(places) else None
+    return [xxhash.xxh3_128_digest(hashes[place : place + width]) for place in places.tolist()]
 
-        return F.transform(indexes(F.size(words) - min_words + 1), digest)
 
-    windows = excerpts.select("*", F.posexplode(let(F.split("text", " "), digests)).alias("offset", "digest"))
-    windows = settle(windows.select("doc", "doc_id", (F.col("start") + F.col("offset")).alias("start"), "digest"))
+def _match_across_blocks(windows: DataFrame, min_words: int) -> DataFrame:
+    """A factor for each window that has no match in its own block but whose digest another block lists."""
     place = F.struct("doc_id", "start")
-    seen = windows.groupBy("digest").agg(F.count("*").alias("copies"), F.min(place).alias("first"), F.max(place).alias("last"))
-    source = F.when(place == F.col("first"), F.col("last")).otherwise(F.col("first"))
-    return windows.join(seen.where(F.col("copies") > 1), "digest").select(
+    seen = windows.groupBy("digest").agg(F.count("*"), F.min(place), F.max(place)).toDF("digest", "blocks", "one", "other")
+    source = F.when(place == F.col("one"), F.col("other")).otherwise(F.col("one"))
+    unmatched = windows.where(F.col("n_words") < min_words)
+    return unmatched.join(seen.where(F.col("blocks") > 1), "digest").select(
         "doc",
         "doc_id",
         "start",
