@@ -90,10 +90,12 @@ def _seeds(texts: DataFrame, key: str, masks: tuple[str, ...]) -> DataFrame:
     hashes, position = F.col("hashes"), F.col("position")
     hashed = with_column_once(texts, "hashes", F.transform(words(F.col("text")), lambda word: F.xxhash64(word)))
     placed = hashed.select(key, hashes, F.posexplode(hashes).alias("position", "word"))
-    seeds = [
-        F.when(position + len(mask) <= F.size(hashes), F.xxhash64(F.lit(number), *(hashes[position + at] for at in _ones(mask))))
-        for number, mask in enumerate(masks)
-    ]
+
+    def seed(number: int, mask: str) -> Column:
+        masked = F.xxhash64(F.lit(number), *(hashes[position + offset] for offset in _ones(mask)))
+        return F.when(position + len(mask) <= F.size(hashes), masked)
+
+    seeds = [seed(number, mask) for number, mask in enumerate(masks)]
     return placed.select(key, position, F.explode(F.array(*seeds)).alias("seed")).where(F.col("seed").isNotNull())
 
 

@@ -36,9 +36,17 @@ _SA = "share ?alike"
 
 _DENIALS = [
     (None, "public domain", "(?:not|never|no longer) (?:yet )?(?:in |part of )?(?:the )?public domain"),
-    (None, "gpl|lgpl|agpl", "not (?:licen[cs]ed|released|distributed|covered) (?:under|by) (?:the )?(?:gnu )?[al]?gpl(?:v?[23])?"),
+    (
+        None,
+        "gpl|lgpl|agpl",
+        "not (?:licen[cs]ed|released|distributed|covered) (?:under|by) (?:the )?(?:gnu )?[al]?gpl(?:v?[23])?",
+    ),
     (None, "general public", f"not (?:licen[cs]ed|released|distributed|covered) (?:under|by) the (?:gnu )?{_GPL}"),
-    (None, "creative commons|cc by", "not (?:licen[cs]ed|released|available|covered) (?:under|by) (?:an? |the )?(?:creative commons|cc by)"),
+    (
+        None,
+        "creative commons|cc by",
+        "not (?:licen[cs]ed|released|available|covered) (?:under|by) (?:an? |the )?(?:creative commons|cc by)",
+    ),
     (None, "not licen|not released", f"not (?:licen[cs]ed|released) under (?:an? |the )?(?:mit|bsd|apache) {_LICENSE}"),
     (None, "gpl|lgpl", "l?gpl(?:v?[23])? (?:in)?compatible"),
     (None, "compatible|incompatible", "(?:in)?compatible with (?:the )?(?:gnu )?l?gpl(?:v?[23])?"),
@@ -113,15 +121,27 @@ _SENTENCES = [
     ("beerware", "buy me a beer", "you can buy me a beer in return"),
     ("blueoak-1.0.0", "as much permission", "gives everyone as much permission to work with this software as possible"),
     ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification"),
-    ("bsd-3-clause", "neither the name", "neither the names? of (?:[^ ]+ ){1,12}nor the names of (?:its|their) contributors"),
+    (
+        "bsd-3-clause",
+        "neither the name",
+        "neither the names? of (?:[^ ]+ ){1,12}nor the names of (?:its|their) contributors",
+    ),
     ("bsd-4-clause", "advertising materials", "all advertising materials mentioning features or use of this software"),
-    ("bsl-1.0", "person or organization", "to any person or organization obtaining a copy of the software and accompanying"),
+    (
+        "bsl-1.0",
+        "person or organization",
+        "to any person or organization obtaining a copy of the software and accompanying",
+    ),
     ("busl-1.1", "change date", "effective on the change date or the fourth anniversary"),
     ("cc0", "waived all", "has waived all copyright and related or neighbou?ring rights"),
     ("cddl", "cddl", "cddl header (?:start|end)"),
     ("cecill", "cecill", f"governed by the cecill (?:[bc] )?{_LICENSE} under french law"),
     ("commons-clause", "right to sell", f"the {_LICENSE} does not grant to you the right to sell the software"),
-    ("elastic-2.0", "hosted or managed", "may not provide the software to third parties as a hosted or managed service"),
+    (
+        "elastic-2.0",
+        "hosted or managed",
+        "may not provide the software to third parties as a hosted or managed service",
+    ),
     ("fsfap", "without royalty", "are permitted in any medium without royalty provided the copyright notice"),
     ("gfdl", "invariant sections", "with no invariant sections (?:with )?no front cover texts"),
     ("gpl-1.0", "general public", f"gnu {_GPL} {_PUBLISHED} 1"),
@@ -142,11 +162,19 @@ _SENTENCES = [
     ("openssl", "openssl", "includes software developed by the openssl project"),
     ("php-3.01", "php", "this product includes php software freely available"),
     ("postgresql", "written agreement", "without fee and without a written agreement is hereby granted"),
-    ("proprietary", "unauthori", "unauthori[sz]ed (?:copying|use|reproduction) (?:[^ ]+ ){0,10}is (?:strictly )?prohibited"),
+    (
+        "proprietary",
+        "unauthori",
+        "unauthori[sz]ed (?:copying|use|reproduction) (?:[^ ]+ ){0,10}is (?:strictly )?prohibited",
+    ),
     ("psf-2.0", "python software", f"this {_LICENSE} agreement is between the python software foundation"),
     ("public-domain", "disclaims copyright", "the author disclaims copyright to this source code"),
     ("public-domain", "united states", "is a work of the united states (?:federal )?government"),
-    ("reserved", "no part of", "no part of this (?:book|publication|work|document|website) may be (?:reproduced|copied)"),
+    (
+        "reserved",
+        "no part of",
+        "no part of this (?:book|publication|work|document|website) may be (?:reproduced|copied)",
+    ),
     ("unlicense", "unencumbered", "free and unencumbered software released into the public domain"),
     ("vim", "copies of vim", "no restrictions on distributing unmodified copies of vim"),
     ("x11", "x consortium", "the name of the x consortium shall not be used in advertising"),
@@ -195,7 +223,11 @@ _EXACT_NAMES = [
     ("cc-by-nc", "atribución|reconocimiento", "(?:atribución|reconocimiento) no ?comercial"),
     ("cc-by-nd", "atribución|reconocimiento", "(?:atribución|reconocimiento) sin ?(?:obras? ?)?derivadas?"),
     ("cc-by-sa", "atribución|reconocimiento", "(?:atribución|reconocimiento) compartir ?igual"),
-    ("cc0", "cc0|cc zero|creative commons", "(?:cc0|cc zero|creative commons zero)(?: 1 0)?(?: universal)?(?: public domain dedication)?"),
+    (
+        "cc0",
+        "cc0|cc zero|creative commons",
+        "(?:cc0|cc zero|creative commons zero)(?: 1 0)?(?: universal)?(?: public domain dedication)?",
+    ),
     ("cddl-1.0", "cddl|common development", f"(?:common development and distribution {_LICENSE}|cddl) {_V}1 0"),
     ("cddl-1.1", "cddl|common development", f"(?:common development and distribution {_LICENSE}|cddl) {_V}1 1"),
     ("cdla-permissive", "cdla|community data", f"(?:community data {_LICENSE} agreement|cdla) permissive"),
@@ -295,7 +327,11 @@ _NAMES = [
     ("proprietary", "proprietary", "proprietary and confidential|confidential and proprietary"),
     ("psf", "python software", f"python software foundation {_LICENSE}"),
     ("public-domain", "public domain", "(?:released|placed|dedicated|is|are) (?:in|into|to) the public domain"),
-    ("public-domain", "gemeinfrei|domaine public|dominio público", "ist gemeinfrei|dans le domaine public|(?:de|en el) dominio público"),
+    (
+        "public-domain",
+        "gemeinfrei|domaine public|dominio público",
+        "ist gemeinfrei|dans le domaine public|(?:de|en el) dominio público",
+    ),
     ("qpl", "q public", f"q public {_LICENSE}"),
     ("ruby", "ruby", f"ruby {_LICENSE}|under the same terms as ruby"),
     ("sleepycat", "sleepycat", f"sleepycat (?:public )?{_LICENSE}"),
@@ -313,7 +349,11 @@ _HINTS = [
     ("copyright", "copyright|©", "(?:copyright (?:c |© ?)?|© ?)(?:19|20)[0-9]{2}"),
     ("no-derivatives", "derivative works", "no derivative works (?:are )?(?:allowed|permitted)"),
     ("no-redistribution", "redistribut", "(?:do not|may not be|must not be) (?:copy or |copied or )?redistributed?"),
-    ("no-training", "train", "(?:may|must|shall) not be used (?:to train|for training) (?:any )?(?:ai|machine learning|language models?)"),
+    (
+        "no-training",
+        "train",
+        "(?:may|must|shall) not be used (?:to train|for training) (?:any )?(?:ai|machine learning|language models?)",
+    ),
     ("non-commercial", "commercial|noncommercial", f"for {_NC} (?:use|purposes) only|not for commercial use"),
     ("personal-use", "personal use", "for personal use only"),
     ("research-only", "research", "for (?:academic )?research (?:use|purposes) only"),

@@ -93,7 +93,8 @@ class Scanner:
         matches = sorted(self._matches(f" {b' '.join(words).decode(errors='replace')} ")) if self._rules else []
         standing = set(self._standing(matches))
         rules = (self._rules[match.rule] for match in matches)
-        return len(words), [(*match, rule.label, rule.confidence, match not in standing) for match, rule in zip(matches, rules)]
+        found = [(*match, rule.label, rule.confidence, match not in standing) for match, rule in zip(matches, rules)]
+        return len(words), found
 
     def _matches(self, folded: str) -> Iterator[_Match]:
         for number in set().union(*{numbers for _, numbers in self._keywords.iter(folded)}):

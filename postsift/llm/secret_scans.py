@@ -69,7 +69,12 @@ SIGNATURES = (
     Signature("authorization", SECRET, rf"(?i)authorization{_IS}(?:basic|bearer) ([\w+/.=~-]{{12,}})"),
     Signature("short_secret", SECRET, rf"(?i)(?:\b|_)(?:pass(?:word|wd|phrase)?|pwd?|pin|key){_IS}{_VALUE}", False, 4),
     Signature("random_string", SECRET, r"[A-Za-z0-9+/]{32,}={0,2}", False, min_entropy=4.3),
-    Signature("account", IDENTIFIER, rf"(?i)(?:\b|_)(?:user(?:_?name|[_ ]?id)?|uid|login|account(?:_?name)?){_IS}{_VALUE}", False),
+    Signature(
+        "account",
+        IDENTIFIER,
+        rf"(?i)(?:\b|_)(?:user(?:_?name|[_ ]?id)?|uid|login|account(?:_?name)?){_IS}{_VALUE}",
+        False,
+    ),
     Signature("client_id", IDENTIFIER, rf"(?i)(?:client|app|key|account|tenant)_?s?id{_IS}{_VALUE}", False, 4),
     Signature("url_user", IDENTIFIER, r"://([\w.%+-]+):[\w.%+!$*~=-]+@", False),
     Signature("host", ENDPOINT, rf"(?i)(?:\b|_)(?:host(?:name)?|server|endpoint|url){_IS}([\w.:/-]+)", False, 4),
@@ -102,7 +107,8 @@ def scan_secrets(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES,
 
     @F.arrow_udf(from_arrow_type(_FINDINGS))
     def find_secrets(texts: pa.Array) -> pa.Array:
-        return pa.array([_findings(text, signatures, reach) if text else [] for text in _suspects(texts, signatures)], _FINDINGS)
+        found = [_findings(text, signatures, reach) if text else [] for text in _suspects(texts, signatures)]
+        return pa.array(found, _FINDINGS)
 
     return with_fields(docs, F.struct(find_secrets("text").alias("findings")))
 

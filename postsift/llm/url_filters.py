@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from postsift.llm.frames import indexes, or_empty, settle, unused_name, with_fields
 from postsift.operators.lookup import Lookup
 from postsift.session import task_count
-from postsift.sources.storage import Tally, no_rows
+from postsift.sources.storage import Tally
 
 ALLOW, BLOCK = "allow", "block"
 RULES_PER_RANGE = 20_000
@@ -31,8 +31,8 @@ _BEYOND = b"\xff"
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
     """A few rules, each a verdict, a host and a path, as the table that ``judge_urls`` takes."""
     rows = [F.struct(*map(F.lit, rule)) for rule in rules]
-    table = spark.range(0, 1, 1, 1).select(F.inline(F.array(*rows))) if rows else no_rows(spark, "v string, h string, p string")
-    return table.toDF("verdict", "host", "path")
+    listed = F.array(*rows).cast("array<struct<verdict: string, host: string, path: string>>")
+    return spark.range(1, numPartitions=1).select(F.inline(listed))
 
 
 def judge_urls(
@@ -64,7 +64,9 @@ def judge_urls(
     under_hosts = _range_join(addresses.withColumn("key", _host_key("host")), hosts, ranges)
 
     name = F.concat("host", "path")
-    entry = F.struct(F.length(name).alias("length"), F.length("host").alias("host_length"), name.alias("rule"), "verdict")
+    entry = F.struct(
+        F.length(name).alias("length"), F.length("host").alias("host_length"), name.alias("rule"), "verdict"
+    )
     paths = listed.select(_path_key("host").alias("key"), entry.alias("entry"))
     fitting = _range_join(under_hosts.select("host", "path", _path_key("entry").alias("key")), paths, ranges)
 
@@ -100,7 +102,8 @@ def _range_join(probes: DataFrame, prefixes: DataFrame, ranges: int) -> DataFram
     probes = settle(probes.withColumn("range", _range_of(F.col("key"), splitters)))
     loads = dict(probes.groupBy("range").count().collect())
     per_slice = max(1, sum(loads.values()) / task_count(probes.sparkSession))
-    slices = F.lit([math.ceil(loads.get(number, 0) / per_slice) for number in range(len(splitters) + 1)])[F.col("range")]
+    slice_counts = [math.ceil(loads.get(number, 0) / per_slice) for number in range(len(splitters) + 1)]
+    slices = F.lit(slice_counts)[F.col("range")]
 
     stacks = _stacks(prefixes, splitters).withColumn("slice", F.explode(indexes(slices)))
     dealt = probes.withColumn("slice", F.pmod(F.xxhash64(*probes.columns), slices))
@@ -115,8 +118,8 @@ def _stacks(prefixes: DataFrame, splitters: list[bytes]) -> DataFrame:
     """For each ``range``, every ``key`` at which an interval opens or closes, with the ``stack`` from there on."""
     start, end = F.col("key"), F.concat("key", F.lit(_BEYOND))
     overlapped = F.sequence(_range_of(start, splitters), _range_of(end, splitters))
-    both_ends = F.array(*(F.struct(key.alias("key"), F.lit(step).alias("step")) for key, step in ((start, 1), (end, -1))))
-    ends = prefixes.withColumn("range", F.explode(overlapped)).select("range", "entry", F.inline(both_ends))
+    both_ends = [F.struct(key.alias("key"), F.lit(step).alias("step")) for key, step in ((start, 1), (end, -1))]
+    ends = prefixes.withColumn("range", F.explode(overlapped)).select("range", "entry", F.inline(F.array(*both_ends)))
 
     so_far = Window.partitionBy("range").orderBy("key").rowsBetween(Window.unboundedPreceding, 0)
     tally = Tally(deepest=F.coalesce(F.max("depth"), F.lit(1)))
@@ -136,5 +139,7 @@ def _range_of(key: Column, splitters: list[bytes]) -> Column:
     steps = F.lit([1 << power for power in reversed(range(len(splitters).bit_length()))])
     bounds = F.array(*map(F.lit, splitters))
     return F.aggregate(
-        steps, F.lit(0), lambda passed, step: F.when(F.get(bounds, passed + step - 1) <= key, passed + step).otherwise(passed)
+        steps,
+        F.lit(0),
+        lambda passed, step: F.when(F.get(bounds, passed + step - 1) <= key, passed + step).otherwise(passed),
     )

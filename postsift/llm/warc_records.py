@@ -34,7 +34,8 @@ def compress_record(headers: Iterable[tuple[str, str | None]], block: bytes, lev
     record = b"".join([head.encode(), b"\r\n", block, b"\r\n\r\n"])
     deflated = zlib.compress(record, level, wbits=-zlib.MAX_WBITS)
     lengths = struct.pack(_PAIR, _MEMBER_HEADER_BYTES + len(deflated) + _PAIR_BYTES, len(record))
-    return b"".join([_MEMBER_START, _SKIP_FIELD, lengths, deflated, struct.pack(_PAIR, zlib.crc32(record), len(record))])
+    trailer = struct.pack(_PAIR, zlib.crc32(record), len(record))
+    return b"".join([_MEMBER_START, _SKIP_FIELD, lengths, deflated, trailer])
 
 
 def read_records(

@@ -82,7 +82,9 @@ def overlaps(text, items, window=13, substitutions=2, min_words=8):
         agreements = Counter(place - at for at, word in enumerate(item) for place in places.get(word, ()))
         for shift in (shift for shift, count in agreements.items() if count >= max(width - allowed, min_words)):
             wrong = {at: own[at + shift] != item[at] for at in range(max(0, -shift), min(len(item), len(own) - shift))}
-            good = [at for at in wrong if at + width - 1 in wrong and sum(wrong[at + i] for i in range(width)) <= allowed]
+            good = [
+                at for at in wrong if at + width - 1 in wrong and sum(wrong[at + i] for i in range(width)) <= allowed
+            ]
             if good:
                 span = range(good[0], good[-1] + width)
                 found.append((good[0] + shift, item_id, good[0], len(span), sum(wrong[at] for at in span)))

@@ -17,7 +17,9 @@ NOTICES = {
     "CC BY-NC-SA, not just CC BY": ["cc-by", "cc-by-nc-sa"],
     "Please cc by email.": [],
     "This is licensed under the GNU General Public License, version 3.": ["gpl-3.0"],
-    " * the GNU Lesser General\n * Public License as published by the Free Software Foundation; either version 2.1": ["lgpl-2.1"],
+    " * the GNU Lesser General\n * Public License as published by the Free Software Foundation; either version 2.1": [
+        "lgpl-2.1"
+    ],
     "GNU Affero General Public License": ["agpl"],
     "It is not licensed under the GPL, but GPLv3-compatible.": [],
     "// SPDX-License-Identifier: MIT-0": ["mit-0"],
@@ -53,7 +55,9 @@ def test_suppression_matches_comparing_all_pairs():
     for _ in range(200):
         _, detections = Scanner(rules).scan(" ".join(chance.choices("abc", k=25)).encode())
         standing = []
-        for start, end, rule, *_, suppressed in sorted(detections, key=lambda d: (-rules[d[2]].priority, d[0] - d[1], d[2])):
+        for start, end, rule, *_, suppressed in sorted(
+            detections, key=lambda d: (-rules[d[2]].priority, d[0] - d[1], d[2])
+        ):
             beaten = any(
                 left <= start and end <= right or priority > rules[rule].priority and left < end and start < right
                 for left, right, priority in standing
@@ -69,7 +73,8 @@ def fragments_dir(spark, tmp_path):
         re.sub(" ", lambda _: chance.choice([" ", "-", "\n", "_", " ", ". "]), " ".join(chance.choices(pieces, k=60)))
         for chance in map(random.Random, range(200))
     ]
-    documents(spark, [*enumerate([*texts, *NOTICES]), *odd_documents()]).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = [*enumerate([*texts, *NOTICES]), *odd_documents()]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     return str(tmp_path)
 
 
@@ -77,7 +82,9 @@ def fragments_dir(spark, tmp_path):
 def test_the_query_matches_brute_force(spark, request, folder):
     path = request.getfixturevalue(folder)
     found = rows_of(queries.license_scans(spark, path))
-    assert_rows([row[:6] for row in found], [(row[0], *license_phrases(row[1])) for row in read_table(path, "documents")])
+    assert_rows(
+        [row[:6] for row in found], [(row[0], *license_phrases(row[1])) for row in read_table(path, "documents")]
+    )
     assert all(set(base.split(",")) <= set(labels.split(",")) for *_, base, labels, _, _ in found if base)
     assert any(base != labels for *_, base, labels, _, _ in found)
 

@@ -22,7 +22,9 @@ def encoding():
 
 
 def padding(histogram, boundaries):
-    return sum(count * (min(top for top in boundaries if top >= length) - length) for length, count in histogram.items())
+    return sum(
+        count * (min(top for top in boundaries if top >= length) - length) for length, count in histogram.items()
+    )
 
 
 def assert_well_packed(rows, lengths, max_length, buckets, budget):

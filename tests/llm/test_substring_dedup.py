@@ -7,7 +7,16 @@ from postsift.llm import queries
 from postsift.llm.substring_dedup import long_factors, remove_repeats
 from tests.helpers import assert_rows, read_table, rows_of
 from tests.llm.brute_force import kept_text, removed_words, sha256
-from tests.llm.samples import assert_clutter_kept, documents, odd_documents, prose, records, text_of, with_clutter, words_of
+from tests.llm.samples import (
+    assert_clutter_kept,
+    documents,
+    odd_documents,
+    prose,
+    records,
+    text_of,
+    with_clutter,
+    words_of,
+)
 
 
 def corpus():
@@ -29,9 +38,17 @@ def assert_like_brute_force(spark, rows, min_words, **settings):
     for (doc_id, text), removed in zip(rows, removed_words(rows, min_words)):
         starts = sorted(place for place in removed if place - 1 not in removed)
         ends = sorted(place + 1 for place in removed if place + 1 not in removed)
-        expected[doc_id, len(words_of(text)), len(removed), tuple(zip(starts, ends)), sha256(kept_text(text, removed))] += 1
+        expected[
+            doc_id, len(words_of(text)), len(removed), tuple(zip(starts, ends)), sha256(kept_text(text, removed))
+        ] += 1
     assert expected == Counter(
-        (row["doc_id"], row["n_words"], row["n_removed"], tuple(tuple(span.values()) for span in row["spans"]), sha256(row["kept_text"]))
+        (
+            row["doc_id"],
+            row["n_words"],
+            row["n_removed"],
+            tuple(tuple(span.values()) for span in row["spans"]),
+            sha256(row["kept_text"]),
+        )
         for row in cut
     )
 

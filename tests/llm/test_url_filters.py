@@ -42,7 +42,9 @@ def assert_like_brute_force(spark, urls, rules, **settings):
 
 
 def test_odd_urls_and_rules(spark, either_join):
-    odd_rules = [("block", None, "/"), ("block", "", ""), (None, "net", "/"), ("block", "COM", None), ("allow", "net", "/es/")]
+    odd_rules = [
+        ("block", None, "/"), ("block", "", ""), (None, "net", "/"), ("block", "COM", None), ("allow", "net", "/es/")
+    ]
     assert_like_brute_force(spark, ODD_URLS * 2, [*queries.URL_RULES, *odd_rules])
 
 

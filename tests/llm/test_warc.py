@@ -137,7 +137,9 @@ def test_unwanted_blocks_are_not_decoded():
 
 def test_folded_and_repeated_header_fields():
     content = b"WARC/1.0\nNote: one\n  two\nNOTE: three\nContent-Length: 1\n\nx\n\n"
-    assert list(read_records(io.BytesIO(content), bool, True)) == [({"note": "one two, three", "content-length": "1"}, b"x")]
+    assert list(read_records(io.BytesIO(content), bool, True)) == [
+        ({"note": "one two, three", "content-length": "1"}, b"x")
+    ]
 
 
 @pytest.mark.parametrize("name", ["cut.warc", "cut.warc.gz"])
