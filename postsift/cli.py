@@ -19,6 +19,8 @@ from postsift.jobs.crawl import crawl
 from postsift.jobs.daily import DailyRun
 from postsift.jobs.publish import publish
 from postsift.jobs.report import append_reports
+from postsift.models.adapter import Adapter, adapted_model
+from postsift.models.base_model import BaseModel
 from postsift.models.linear import LinearModel
 from postsift.models.recorded import RecordedReplies
 from postsift.models.service import DEFAULT_URL, HttpTransport, LiveService
@@ -31,8 +33,8 @@ from postsift.operators.replies import RequestSettings
 from postsift.operators.reports import Extractor
 from postsift.plans.registry import QUERIES
 from postsift.session import build_session
-from postsift.sources.storage import existing
-from postsift.sources.tables import CatalogTable, ConnectorTable, FileTable, Table
+from postsift.sources.storage import existing, full_uri
+from postsift.sources.tables import CatalogTable, ConnectorTable, DatedTable, FileTable, Table
 from postsift.sources.topics import DEFAULT_TOPIC, FileTopic, KafkaTopic, Topic
 from postsift.streaming.reports import report_distinct_posts, report_new_messages
 
@@ -72,8 +74,8 @@ def _publish(spark: SparkSession, options: Options) -> object:
 
 def _report(spark: SparkSession, options: Options) -> object:
     """Append a report for every disaster post that the topic retains."""
-    count = append_reports(_topic(spark, options), *_models(spark, options), _table(spark, options))
-    return f"{count} reports appended"
+    failures = FileTable(spark, options.failures, schemas.FAILURES) if options.failures else None
+    return append_reports(_topic(spark, options), *_models(spark, options), _table(spark, options), failures=failures)
 
 
 def _daily(spark: SparkSession, options: Options) -> object:
@@ -86,9 +88,9 @@ def _daily(spark: SparkSession, options: Options) -> object:
 
 
 def _stream(spark: SparkSession, options: Options) -> object:
-    """Report only the messages that have arrived since the last run."""
+    """Report only the messages that have arrived since the last run, or that could not be scored then."""
     job = report_distinct_posts if options.distinct else report_new_messages
-    return job(_topic(spark, options), *_models(spark, options), FileTable(spark, options.output))
+    return job(_topic(spark, options), *_models(spark, options), _table(spark, options), options.progress)
 
 
 def _train(spark: SparkSession, options: Options) -> object:
@@ -96,6 +98,18 @@ def _train(spark: SparkSession, options: Options) -> object:
     return _TRAINING_JOBS[options.kind](_read(spark, "post_labels", options.labels), options.output).measures
 
 
+def _tune(spark: SparkSession, options: Options) -> object:
+    """Tune a low-rank adapter and head on a frozen base model, and test them on the labels' holdout."""
+    base = BaseModel(full_uri(spark, options.base))
+    adapter = Adapter.load(spark, options.adapter) if options.adapter else Adapter.untrained(base.load().layer)
+    return training.tune_adapter(_read(spark, "post_labels", options.labels), base, adapter, options.output).measures
+
+
+def _answers(spark: SparkSession, options: Options) -> None:
+    """Reduce recorded calls to one answer per text, for recurring runs to start from."""
+    RecordedReplies.from_calls(_read(spark, "extractor_replies", options.replies)).save(options.output)
+
+
 def _query(spark: SparkSession, options: Options) -> None:
     """Run a ready-made query over a folder of tables."""
     result = QUERIES[options.name](spark, options.data)
@@ -128,22 +142,34 @@ def _topic(spark: SparkSession, options: Options) -> Topic:
 
 
 def _models(spark: SparkSession, options: Options) -> tuple[Classifier, Extractor]:
+    return _classifier(spark, options), _extractor(spark, options)
+
+
+def _classifier(spark: SparkSession, options: Options) -> Classifier:
+    if bool(options.base) != bool(options.adapter):
+        raise SystemExit("--base and --adapter go together.")
+    if options.base:
+        return adapted_model(BaseModel(full_uri(spark, options.base)), Adapter.load(spark, options.adapter))
     if options.transformer:
-        classifier = transformer_model(options.transformer)
-    elif options.trained:
-        classifier = LinearModel.load(spark, options.trained)
-    else:
-        classifier = LinearModel.from_weights(_read(spark, "model_vocab", options.weights))
+        return transformer_model(full_uri(spark, options.transformer))
+    if options.trained:
+        return LinearModel.load(spark, options.trained)
+    return LinearModel.from_weights(_read(spark, "model_vocab", options.weights))
+
+
+def _extractor(spark: SparkSession, options: Options) -> Extractor:
     if options.replies:
-        return classifier, RecordedReplies(_read(spark, "extractor_replies", options.replies))
+        return RecordedReplies.from_calls(_read(spark, "extractor_replies", options.replies))
+    if options.answers:
+        return RecordedReplies.load(spark, options.answers)
     settings = RequestSettings(model=options.language_model, temperature=options.temperature)
     call_log = FileTable(spark, options.call_log, schemas.REPLIES) if options.call_log else None
-    return classifier, LiveService(HttpTransport(options.service), settings, call_log=call_log)
+    return LiveService(HttpTransport(options.service), settings, call_log=call_log, progress=options.call_progress)
 
 
 def _table(spark: SparkSession, options: Options) -> Table:
     if options.output:
-        return FileTable(spark, options.output)
+        return (DatedTable if options.command == "daily" else FileTable)(spark, options.output)
     if options.connector:
         return ConnectorTable(spark, options.table, options.connector, _settings(options.table_options))
     return CatalogTable(spark, options.table, options=_settings(options.table_options))
@@ -169,12 +195,16 @@ def _topic_arguments(parser: Parser) -> None:
 
 def _model_arguments(parser: Parser) -> None:
     classifier = parser.add_mutually_exclusive_group(required=True)
-    classifier.add_argument("--transformer", help="absolute folder or URI with model.onnx and tokenizer.json")
+    classifier.add_argument("--transformer", help="folder with the model.onnx and tokenizer.json of a classifier")
+    classifier.add_argument("--base", help="folder of a frozen encoder, to be served with --adapter")
     classifier.add_argument("--trained", help="folder written by 'train disaster'")
     classifier.add_argument("--weights", help="Parquet table of token weights")
+    parser.add_argument("--adapter", help="folder written by 'tune'")
     extractor = parser.add_mutually_exclusive_group()
     extractor.add_argument("--service", default=DEFAULT_URL, help="address of the language model service")
     extractor.add_argument("--replies", help="Parquet table of recorded calls, to answer from instead")
+    extractor.add_argument("--answers", help="folder written by 'answers', to answer from instead")
+    parser.add_argument("--call-progress", help="folder that lets a stopped job go on without asking again")
     parser.add_argument("--call-log", help="Parquet table to which calls to the service are appended")
     parser.add_argument("--language-model", default=RequestSettings.model)
     parser.add_argument("--temperature", type=float, default=RequestSettings.temperature)
@@ -204,15 +234,16 @@ def _parser() -> Parser:
     publisher = command("publish", _publish, _file_arguments, _topic_arguments)
     publisher.add_argument("--prefix", default=FILE_PREFIX, help="what a file's name has before its date")
 
-    command("report", _report, _topic_arguments, _model_arguments, _table_arguments)
+    report = command("report", _report, _topic_arguments, _model_arguments, _table_arguments)
+    report.add_argument("--failures", help="Parquet table to which the models' failures are appended")
 
     daily = command(
         "daily", _daily, _page_arguments, _file_arguments, _topic_arguments, _model_arguments, _table_arguments
     )
     daily.add_argument("--since", type=date.fromisoformat, help="first day of a backfill")
 
-    stream = command("stream", _stream, _topic_arguments, _model_arguments)
-    stream.add_argument("--output", required=True, help="folder of the report table, which also keeps the progress")
+    stream = command("stream", _stream, _topic_arguments, _model_arguments, _table_arguments)
+    stream.add_argument("--progress", help="folder for the stream's progress, needed with --table")
     stream.add_argument("--distinct", action="store_true", help="report each version of a post only once")
 
     train = command("train", _train)
@@ -220,6 +251,16 @@ def _parser() -> Parser:
     train.add_argument("--labels", required=True, help="Parquet table of labelled posts")
     train.add_argument("--output", required=True, help="new folder for the model")
 
+    tune = command("tune", _tune)
+    tune.add_argument("--labels", required=True, help="Parquet table of labelled posts")
+    tune.add_argument("--base", required=True, help="folder of the frozen encoder")
+    tune.add_argument("--adapter", help="folder of the adapter to start from; without it, a new one is trained")
+    tune.add_argument("--output", required=True, help="new folder for the adapter")
+
+    answers = command("answers", _answers)
+    answers.add_argument("--replies", required=True, help="Parquet table of recorded calls")
+    answers.add_argument("--output", required=True, help="new folder for the answers")
+
     query = command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("--data", required=True, help="folder with one Parquet table per name")

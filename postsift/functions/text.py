@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 # What the language model answers, and what a failed extraction stores, for a field without a value.
 NONE = "None"
+WORD_BUCKETS = 1 << 18
 
 # Any character except Unicode white space and the separators U+001C to U+001F. Spark's own trim
 # only knows the space character.
@@ -22,6 +23,11 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | ~text.rlike(_VISIBLE)
 
 
+def has_embedded_object(text: Column) -> Column:
+    """True if the text holds U+FFFC, which stands in for a picture or the like."""
+    return text.contains("\N{OBJECT REPLACEMENT CHARACTER}")
+
+
 def is_filled(value: Column) -> Column:
     """True unless the value is null or the empty string."""
     return value.isNotNull() & (value != "")
@@ -54,7 +60,7 @@ def before_comma(location: Column) -> Column:
 
 
 def letter_runs(text: Column) -> Column:
-    """The classifiers' tokens: the runs of a to z in the lower-cased text."""
+    """The supplied classifiers' tokens: the runs of a to z in the lower-cased text."""
     return F.regexp_extract_all(F.lower(text), F.lit("[a-z]+"), 0)
 
 
@@ -63,6 +69,15 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(f"[{_WORD_CHARACTERS}]+"), 0)
 
 
+def word_buckets(some_words: Column) -> Column:
+    """The hash bucket of each word, as a name. Models over these know every word and still have a fixed size."""
+    return F.transform(some_words, lambda word: F.pmod(F.hash(word), WORD_BUCKETS).cast("string"))
+
+
+def hashed_words(text: Column) -> Column:
+    return word_buckets(words(text))
+
+
 def hashtags(text: Column) -> Column:
     """The distinct hashtags of the lower-cased text, without the ``#``."""
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(f"#([{_WORD_CHARACTERS}_]+)"), 1))

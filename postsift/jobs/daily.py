@@ -5,28 +5,34 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import date
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postsift.functions.text import digest
 from postsift.functions.times import Days
 from postsift.jobs.crawl import crawl
+from postsift.jobs.report import append_classified
 from postsift.operators.bags import missing_rows
-from postsift.operators.classify import Classifier, positives
+from postsift.operators.classify import Classifier, classify
 from postsift.operators.markup import Layout
 from postsift.operators.messages import decode_messages, encode_messages
+from postsift.operators.outcomes import ReportCounts, is_positive, is_unscored
 from postsift.operators.pages import SEARCH_RESULTS
-from postsift.operators.reports import Extractor, reported_posts, to_reports
+from postsift.operators.reports import Extractor, reported_posts
 from postsift.sources.daily_csv import DailyCsv
-from postsift.sources.tables import Table
+from postsift.sources.storage import Tally, stage
+from postsift.sources.tables import DatedTable, Table
 from postsift.sources.topics import Topic
 
 log = logging.getLogger(__name__)
 Result = TypeVar("Result")
 
+_NEGATIVES = "id string, text_key binary, msg_timestamp timestamp"
+
 
 @dataclass(frozen=True)
 class DailyCounts:
@@ -36,16 +42,19 @@ class DailyCounts:
     posts: int
     messages_sent: int
     reports_appended: int
+    classifier_failures: int = 0
+    extractor_failures: int = 0
 
 
 @dataclass(frozen=True)
 class DailyRun:
     """Takes pages through CSV files in ``folder`` and messages in ``topic`` to rows of ``table``.
 
-    The run keeps no record of its own progress. Publishing and reporting each compare what the days
-    should hold with what the target does hold and write the difference, counting repeats. So a run
-    can be repeated, resumed after a partial write, or redone with late pages, and nothing is sent
-    or appended twice.
+    Publishing and reporting each compare what the days should hold with what the target does hold and
+    write the difference, counting repeats. So a run can be repeated, resumed after a partial write, or
+    redone with late pages, and nothing is sent or appended twice. Posts found to be no disaster are
+    noted in ``folder``, so a repeated run classifies only those on which the classifier failed.
+    With a ``DatedTable``, a run touches no file of any other day.
     """
 
     folder: str
@@ -62,8 +71,8 @@ class DailyRun:
         files = DailyCsv(pages.sparkSession, self.folder)
         crawled = self._with_one_retry("crawl", lambda: crawl(pages, self.folder, days, self.layout))
         sent = self._with_one_retry("publish", lambda: self._publish(files, days))
-        appended = self._with_one_retry("report", lambda: self._report(days))
-        counts = DailyCounts(crawled.wrappers, crawled.posts, sent, appended)
+        reported = self._with_one_retry("report", lambda: self._report(days))
+        counts = DailyCounts(crawled.wrappers, crawled.posts, sent, *astuple(reported))
         log.info("%s to %s: %s", days.first, days.last, counts)
         return counts
 
@@ -71,11 +80,21 @@ class DailyRun:
         unsent = missing_rows(encode_messages(files.records(days)), self.topic.read(days))
         return self.topic.append(unsent)
 
-    def _report(self, days: Days) -> int:
-        posts = decode_messages(self.topic.read(days)).select("id", "text", "msg_timestamp")
-        reported = reported_posts(self.table.read()).where(days.hold_instant(F.col("msg_timestamp")))
-        unreported = positives(missing_rows(posts, reported), self.classifier)
-        return self.table.append(to_reports(self.extractor.extract(unreported)))
+    def _report(self, days: Days) -> ReportCounts:
+        text_key = digest(F.col("text")).alias("text_key")
+        posts = decode_messages(self.topic.read(days)).select("id", text_key, "msg_timestamp", "text")
+        negatives = DatedTable(posts.sparkSession, f"{self.folder}/_negatives", _NEGATIVES, "msg_timestamp")
+        stored = self.table.read_days(days.dates()) if isinstance(self.table, DatedTable) else self.table.read()
+        reported = reported_posts(stored).where(days.hold_instant(F.col("msg_timestamp")))
+        finished = reported.select("id", text_key, "msg_timestamp").union(negatives.read_days(days.dates()))
+
+        is_negative, tally = ~is_positive() & ~is_unscored(), Tally(posts=F.count("*"))
+        classified = classify(missing_rows(posts, finished), self.classifier)
+        classified = stage(tally.over(classified.withColumn("text", F.when(~is_negative, F.col("text")))))
+        if not tally["posts"]:
+            return ReportCounts()
+        negatives.append(classified.where(is_negative).select(finished.columns))
+        return append_classified(classified, self.extractor, self.table)
 
     def _with_one_retry(self, name: str, step: Callable[[], Result]) -> Result:
         try:

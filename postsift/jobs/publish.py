@@ -25,18 +25,18 @@ class MissingDayError(FileNotFoundError):
 def publish(spark: SparkSession, folder: str, topic: Topic, day: date | None = None, prefix: str = FILE_PREFIX) -> int:
     """Send one message per record in ``folder``, or in one day of it, and return how many were sent.
 
-    The folder holds either the crawl job's output or files named ``<prefix>YYYY-MM-DD.csv``.
+    The folder holds the crawl job's output, files named ``<prefix>YYYY-MM-DD.csv``, or both.
     Nothing is filtered, and running the job again sends everything again.
     """
-    crawled = DailyCsv(spark, existing(spark, folder))
-    files = crawled if crawled.dates() else FeedFiles(spark, folder, prefix)
-    records = files.records(Days.of(day) if day else None)
-    if isinstance(files, FeedFiles) and not day:
+    days = Days.of(day) if day else None
+    crawled, feeds = DailyCsv(spark, existing(spark, folder)), FeedFiles(spark, folder, prefix)
+    from_feeds = feeds.records(days).select("run_date", "record")
+    if not day:
         # Each task reads small files of all days, and would leave as many in the log.
-        records = records.select("run_date", "record").hint("rebalance", "run_date")
+        from_feeds = from_feeds.hint("rebalance", "run_date")
     with many_small_files(spark):
-        sent = topic.append(encode_messages(records))
-    if day and not sent and not files.has_day(day):
+        sent = topic.append(encode_messages(crawled.records(days)).union(encode_messages(from_feeds)))
+    if day and not sent and not (crawled.has_day(day) or feeds.has_day(day)):
         raise MissingDayError(f"{folder} has no file for {day}.")
     return sent
 

@@ -2,57 +2,81 @@
 
 from __future__ import annotations
 
+import logging
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsift.functions.text import is_filled
 from postsift.functions.times import Days
 from postsift.operators.bags import missing_rows
-from postsift.operators.classify import Classifier, positives
+from postsift.operators.classify import Classifier, classify
 from postsift.operators.lookup import Lookup
 from postsift.operators.messages import decode_messages
+from postsift.operators.outcomes import OutcomeTally, ReportCounts, failures_in, is_positive, is_unscored, outcomes_of
 from postsift.operators.ranking import first_per_group
-from postsift.operators.reports import (
-    Extractor,
-    build_reports,
-    current_reports,
-    newest_first,
-    reported_posts,
-    to_reports,
-)
-from postsift.sources.storage import stage
+from postsift.operators.reports import Extractor, current_reports, newest_first, reported_posts, to_reports
+from postsift.sources.storage import Tally, stage
 from postsift.sources.tables import Table
 from postsift.sources.topics import Topic
 from postsift.sources.versioned import VersionedTable
 
+log = logging.getLogger(__name__)
+
 
 def append_reports(
-    topic: Topic, classifier: Classifier, extractor: Extractor, table: Table, days: Days | None = None
-) -> int:
-    """Append a report for every disaster message in the topic, or on ``days``. Returns their number.
+    topic: Topic,
+    classifier: Classifier,
+    extractor: Extractor,
+    table: Table,
+    days: Days | None = None,
+    failures: Table | None = None,
+) -> ReportCounts:
+    """Append a report for every disaster message in the topic, or on ``days``.
 
-    The table has no key: a message that is read again is reported again.
+    The table has no key: a message that is read again is reported again. The messages on which either
+    model failed are counted and, if ``failures`` is given, appended to it in the form of ``schemas.FAILURES``.
     """
-    return table.append(build_reports(topic.read(days), classifier, extractor))
+    return append_classified(classify(decode_messages(topic.read(days)), classifier), extractor, table, failures)
+
+
+def append_classified(
+    posts: DataFrame, extractor: Extractor, table: Table, failures: Table | None = None
+) -> ReportCounts:
+    """Report the positive ones among classified posts. Reports, failures and counts stem from the same model calls."""
+    tally = OutcomeTally()
+    outcomes = tally.over(outcomes_of(posts, extractor, with_faults=failures is not None))
+    if failures is not None:
+        outcomes = stage(outcomes)
+        failures.append(failures_in(outcomes))
+    table.append(to_reports(outcomes.where(is_positive())))
+    if tally.counts.classifier_failures:
+        log.warning("The classifier failed on %d posts, which are not reported.", tally.counts.classifier_failures)
+    return tally.counts
 
 
 def append_new_reports(
     topic: Topic, classifier: Classifier, extractor: Extractor, table: Table, without_id: Table
-) -> tuple[int, int]:
-    """Append the earliest report of each post that ``table`` lacks. Returns both tables' new rows.
+) -> tuple[ReportCounts, ReportCounts]:
+    """Append the earliest report of each post that ``table`` lacks. Returns the counts for both tables.
 
     Reports that have no id cannot be matched and go to ``without_id``, once per message. What the
-    tables already hold is ruled out before extraction, so a repeated run makes no calls.
+    tables already hold is ruled out before extraction, so a repeated run makes no calls. It does
+    pick up the posts on which the classifier failed before.
     """
-    posts = stage(positives(decode_messages(topic.read()), classifier))
     has_id = is_filled(F.col("id"))
+    unscored = Tally(with_id=F.count_if(is_unscored() & has_id), without_id=F.count_if(is_unscored() & ~has_id))
+    posts = stage(unscored.over(classify(decode_messages(topic.read()), classifier)).where(is_positive()))
 
     earliest = first_per_group(posts.where(has_id), ["id"], ["msg_timestamp", "msg_partition", "msg_offset"])
     new = earliest.join(reported_posts(table.read()).select("id").distinct(), "id", "anti")
-    anonymous = missing_rows(
-        posts.where(~has_id).select("id", "text", "msg_timestamp", "confidence"), reported_posts(without_id.read())
+    anonymous = posts.where(~has_id).drop("msg_partition", "msg_offset")
+    anonymous = missing_rows(anonymous, reported_posts(without_id.read()))
+    return (
+        replace(append_classified(new, extractor, table), classifier_failures=unscored["with_id"]),
+        replace(append_classified(anonymous, extractor, without_id), classifier_failures=unscored["without_id"]),
     )
-    return table.append(to_reports(extractor.extract(new))), without_id.append(to_reports(extractor.extract(anonymous)))
 
 
 def merge_reports(reports: DataFrame, table: VersionedTable) -> None:

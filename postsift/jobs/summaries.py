@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsift.operators import history, trends
+from postsift.operators.bags import missing_rows
 from postsift.operators.disaster_types import DisasterTypes
 from postsift.operators.gazetteer import Gazetteer
 from postsift.operators.messages import decode_messages, inspect_messages
+from postsift.sources.storage import find
 from postsift.sources.tables import DailySummary, FileTable
 from postsift.sources.versioned import VersionedTable
 
@@ -23,7 +25,7 @@ def quarantine_messages(messages: DataFrame, folder: str) -> tuple[FileTable, Fi
     """Append usable posts to one table and all other messages, with bytes and reason, to another.
 
     One write fills both, so the log is read once and no message can end up in both or in neither.
-    Returns the accepted and the quarantine table.
+    Messages that the tables already hold are not added again. Returns the accepted and the quarantine table.
     """
     rejected = F.col("reason").isNotNull()
     routed = inspect_messages(messages).select(
@@ -36,6 +38,11 @@ def quarantine_messages(messages: DataFrame, folder: str) -> tuple[FileTable, Fi
         F.when(rejected, F.col("msg_value")).alias("msg_value"),
         F.when(rejected, "quarantined").otherwise("accepted").alias("table"),
     )
+    if find(messages.sparkSession, folder, "table=*"):
+        (earliest,) = messages.agg(F.unix_micros(F.min("msg_timestamp"))).first()
+        stored = messages.sparkSession.read.schema(routed.schema).parquet(folder)
+        is_recent = F.col("msg_timestamp").isNull() | (F.col("msg_timestamp") >= F.timestamp_micros(F.lit(earliest)))
+        routed = missing_rows(routed, stored.where(is_recent))
     routed.write.mode("append").partitionBy("table").parquet(folder)
     return (
         FileTable(messages.sparkSession, f"{folder}/table=accepted", _ACCEPTED),

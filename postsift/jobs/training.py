@@ -12,9 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postsift.models.adapter import AdapterNetwork, Tuning, fine_tune
+from postsift.models.adapter import Adapter, adapted_model
+from postsift.models.base_model import BaseModel
 from postsift.models.linear import LinearModel
 from postsift.models.place_tagger import PlaceTagger
+from postsift.models.tuning import Tuning, fine_tune
 from postsift.models.type_model import TypeModel
 from postsift.operators.classify import classify
 from postsift.operators.evaluation import judged
@@ -41,16 +43,18 @@ def train_disaster_classifier(labels: DataFrame, folder: str) -> HoldoutResult:
     return _measure_verdicts(folder, classified.select(*_VERDICT_COLUMNS))
 
 
-def tune_adapter(labels: DataFrame, network: AdapterNetwork, folder: str, tuning: Tuning = Tuning()) -> HoldoutResult:
-    """Refresh a network's adapter and head, and save its layers for ``AdapterNetwork.load_layers``.
+def tune_adapter(
+    labels: DataFrame, base: BaseModel, adapter: Adapter, folder: str, tuning: Tuning = Tuning()
+) -> HoldoutResult:
+    """Refresh an adapter and its head on a frozen base, and save them for ``Adapter.load``.
 
-    The predictions also hold the untuned network's verdicts and the measures its accuracy, to show
-    whether the new layers are worth using.
+    The predictions also hold the old adapter's verdicts and the measures its accuracy, to show whether
+    the new one is worth using.
     """
-    fine_tune(network, judged(_training(labels)), tuning).save_layers(labels.sparkSession, folder)
-    tuned = network.load_layers(labels.sparkSession, folder)
+    fine_tune(base, adapter, judged(_training(labels)), tuning).save(labels.sparkSession, folder)
+    tuned = adapted_model(base, Adapter.load(labels.sparkSession, folder))
     previous = {name: f"previous_{name}" for name in ("prediction", "confidence")}
-    before = classify(labels.where("holdout"), network).withColumnsRenamed(previous)
+    before = classify(labels.where("holdout"), adapted_model(base, adapter)).withColumnsRenamed(previous)
     predictions = classify(before, tuned).select(*_VERDICT_COLUMNS, *previous.values())
     was_right = F.col("previous_prediction") == F.col("is_disaster")
     return _measure_verdicts(folder, predictions, _share(was_right).alias("previous_accuracy"))

@@ -1,173 +1,83 @@
-"""A small neural classifier with a low-rank adapter, and the distributed tuning of that adapter."""
+"""A low-rank adapter and head, stored apart from the frozen base model on which they are served."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+import json
+from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from postsift import schemas
-from postsift.models.batched import BatchModel
-from postsift.models.vocabulary import TEXT_TOKENS, TokenVectors
-from postsift.operators.lookup import BROADCAST_SETTING
-from postsift.sources.storage import materialize
+from postsift.models.base_model import BaseModel
+from postsift.models.batched import BatchModel, Predict
+from postsift.sources.storage import exists, full_uri, make_folder, open_folder
 
-START, END, UNKNOWN = "[CLS]", "[SEP]", "[UNK]"
-LAYERS = ("base", "down", "up", "head")
-TUNED_LAYERS = ("down", "up", "head")
+MATRICES = ("down", "up", "head")
+ADAPTER_FILE = "adapter.json"
 
 
 @dataclass(frozen=True)
-class AdapterNetwork:
-    """``head * relu((base + alpha / rank * up * down) * x)``, with ``x`` the mean token embedding."""
+class Adapter:
+    """Gives the logits ``head * relu((layer + alpha / rank * up * down) * x)`` for a base's layer and vector."""
 
-    embeddings: TokenVectors
-    special: dict[str, np.ndarray]
-    base: np.ndarray
     down: np.ndarray
     up: np.ndarray
     head: np.ndarray
     alpha: float = 32
 
     @classmethod
-    def from_tables(cls, vocabulary: DataFrame, layers: DataFrame) -> AdapterNetwork:
-        """Load the weights from a table of token embeddings and a table with a row per matrix."""
-        matrices = _matrices(layers)
-        embeddings = TokenVectors.fetch(vocabulary.withColumnRenamed("embedding", "vector"), matrices["base"].shape[1])
-        if embeddings is None:
-            raise ValueError(f"The embeddings exceed {BROADCAST_SETTING}. Load them in the tasks with a BatchModel.")
-        return cls(embeddings, {token: embeddings.vector(token) for token in (START, END, UNKNOWN)}, **matrices)
+    def untrained(cls, layer: np.ndarray, rank: int = 8, seed: int = 0) -> Adapter:
+        """An adapter that leaves the layer as it is, under a head that favours neither class."""
+        outputs, inputs = layer.shape
+        down = np.random.default_rng(seed).normal(scale=inputs**-0.5, size=(rank, inputs))
+        return cls(down, np.zeros((outputs, rank)), np.zeros((2, outputs)))
 
-    @property
-    def scaling(self) -> float:
-        return self.alpha / len(self.down)
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Adapter:
+        with open_folder(full_uri(spark, folder)).open_input_file(ADAPTER_FILE) as file:
+            stored = json.loads(file.read())
+        adapter = cls(*(np.array(stored[name], np.float64) for name in MATRICES), stored["alpha"])
+        if stored["rank"] != adapter.rank:
+            raise ValueError(f"The adapter in {folder} states rank {stored['rank']} but has rank {adapter.rank}.")
+        return adapter
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the settings and the three matrices to a folder that holds no adapter yet."""
+        if exists(spark, f"{folder}/{ADAPTER_FILE}"):
+            raise FileExistsError(f"{folder} already holds an adapter.")
+        stored = {"rank": self.rank, "alpha": self.alpha, **{name: getattr(self, name).tolist() for name in MATRICES}}
+        with open_folder(make_folder(spark, folder)).open_output_stream(ADAPTER_FILE) as file:
+            file.write(json.dumps(stored).encode())
 
-    def encode(self, texts: pa.Array) -> np.ndarray:
-        """One row per text: the mean embedding of its tokens, the start and end marks included."""
-        sums = self.embeddings.sums(texts, TEXT_TOKENS, distinct=False)
-        unknown = np.outer(sums["tokens"] - sums["known"], self.special[UNKNOWN])
-        return (sums["total"] + unknown + self.special[START] + self.special[END]) / (sums["tokens"] + 2)[:, None]
+    @property
+    def rank(self) -> int:
+        return len(self.down)
 
-    def logits(self, texts: list[str]) -> np.ndarray:
-        # Unlike a matrix product, einsum adds in the same order whatever else is in the batch.
-        merged = self.base + self.scaling * self.up @ self.down
-        hidden = np.einsum("hx,nx->nh", merged, self.encode(pa.array(texts, pa.string())))
-        return np.einsum("ch,nh->nc", self.head, np.maximum(hidden, 0))
+    @property
+    def scaling(self) -> float:
+        return self.alpha / self.rank
 
-    def with_margin(self, rows: DataFrame, text: Column, name: str) -> DataFrame:
-        return BatchModel(lambda: self.logits).with_margin(rows, text, name)
+    def merged_with(self, layer: np.ndarray) -> np.ndarray:
+        """The layer with this adapter's correction. Raises if the two do not fit."""
+        outputs, inputs = layer.shape
+        shapes = [getattr(self, name).shape for name in MATRICES]
+        if shapes != [(self.rank, inputs), (outputs, self.rank), (2, outputs)]:
+            raise ValueError(f"An adapter of shapes {shapes} does not fit a base layer of shape {layer.shape}.")
+        return layer + self.scaling * self.up @ self.down
 
-    def save_layers(self, spark: SparkSession, folder: str) -> None:
-        """Write the matrices to a new folder, as the table of layers that ``from_tables`` takes."""
-        matrices = [getattr(self, name) for name in LAYERS]
-        columns = {
-            "layer": LAYERS,
-            "n_rows": [matrix.shape[0] for matrix in matrices],
-            "n_cols": [matrix.shape[1] for matrix in matrices],
-            "cells": [matrix.ravel() for matrix in matrices],
-        }
-        spark.createDataFrame(pa.table(columns), schemas.MODEL_LAYERS).write.parquet(folder)
 
-    def load_layers(self, spark: SparkSession, folder: str) -> AdapterNetwork:
-        """This network's embeddings with the matrices saved in ``folder``."""
-        return replace(self, **_matrices(spark.read.schema(schemas.MODEL_LAYERS).parquet(folder)))
+def adapted_model(base: BaseModel, adapter: Adapter, batch_size: int = 32) -> BatchModel:
+    """The classifier made of a base and an adapter. A job fails if one cannot be loaded or they do not fit."""
 
+    def load() -> Predict:
+        encode, layer = base.load()
+        merged = adapter.merged_with(layer)
 
-def _matrices(layers: DataFrame) -> dict[str, np.ndarray]:
-    rows = layers.where(F.col("layer").isin(*LAYERS)).take(len(LAYERS))
-    return {row.layer: np.reshape(row.cells, (row.n_rows, row.n_cols)) for row in rows}
+        def predict(texts: list[str]) -> np.ndarray:
+            # Unlike a matrix product, einsum adds in the same order whatever else is in the batch.
+            hidden = np.einsum("hx,nx->nh", merged, encode(texts))
+            return np.einsum("ch,nh->nc", adapter.head, np.maximum(hidden, 0))
 
+        return predict
 
-@dataclass(frozen=True)
-class Tuning:
-    """Settings of ``fine_tune``. Rank and alpha belong to the network; dropout acts on the adapter's input."""
-
-    dropout: float = 0.05
-    epochs: int = 4
-    learning_rate: float = 0.001
-    batch_size: int = 32
-    rows_per_shard: int = 2048
-    seed: int = 0
-
-
-def fine_tune(network: AdapterNetwork, examples: DataFrame, tuning: Tuning = Tuning()) -> AdapterNetwork:
-    """Tune the adapter and the head on rows of ``label_id``, ``text`` and ``is_disaster``.
-
-    Embeddings and base layer stay frozen, so each text is encoded once. The examples are hashed into
-    shards of bounded size. In each epoch every shard runs Adam from the shared weights and Spark
-    averages the results (iterative parameter mixing). The outcome does not depend on how the input
-    is ordered or partitioned.
-    """
-    total = examples.count()
-    if not total:
-        return network
-    shards = materialize(_encoded_shards(network, examples, math.ceil(total / tuning.rows_per_shard)))
-    for epoch in range(tuning.epochs):
-        network = _mixed_epoch(network, shards, tuning, epoch)
-    return network
-
-
-def _encoded_shards(network: AdapterNetwork, examples: DataFrame, shard_count: int) -> DataFrame:
-    @F.arrow_udf("array<double>")
-    def encode(texts: pa.Array) -> pa.Array:
-        return pa.array(list(network.encode(texts)), pa.list_(pa.float64()))
-
-    position = F.xxhash64("label_id")
-    rows = examples.select(position.alias("position"), encode("text").alias("x"), F.col("is_disaster").alias("y"))
-    shards = rows.groupBy(F.pmod("position", F.lit(shard_count)).alias("shard"))
-    return shards.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("rows")).select("shard", "rows.x", "rows.y")
-
-
-def _mixed_epoch(network: AdapterNetwork, shards: DataFrame, tuning: Tuning, epoch: int) -> AdapterNetwork:
-    def train_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for shard, x, y in zip(*batch.columns):
-                labels = y.values.to_numpy()
-                random = np.random.default_rng([tuning.seed, epoch, shard.as_py()])
-                inputs = x.values.flatten().to_numpy().reshape(len(labels), -1)
-                tuned = _adam_pass(network, inputs, labels, tuning, random)
-                cells = [getattr(tuned, name).ravel() for name in TUNED_LAYERS]
-                yield pa.record_batch({"layer": TUNED_LAYERS, "cells": cells, "rows": [len(labels)] * len(cells)})
-
-    averaged = (
-        shards.mapInArrow(train_shards, "layer string, cells array<double>, rows bigint")
-        .select("layer", "rows", F.posexplode("cells").alias("position", "cell"))
-        .groupBy("layer", "position")
-        .agg(F.bround(F.sum(F.col("cell") * F.col("rows")) / F.sum("rows"), 9))
-    )
-    mixed = {name: np.empty_like(getattr(network, name)) for name in TUNED_LAYERS}
-    for layer, position, cell in averaged.collect():
-        mixed[layer].flat[position] = cell
-    return replace(network, **mixed)
-
-
-def gradients(network: AdapterNetwork, x: np.ndarray, adapter_x: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
-    """Of the mean cross-entropy, per tuned layer. ``adapter_x`` is ``x`` after the adapter's dropout."""
-    narrow = adapter_x @ network.down.T
-    hidden = np.maximum(x @ network.base.T + network.scaling * narrow @ network.up.T, 0)
-    logits = hidden @ network.head.T
-    error = (np.exp(logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)) - np.eye(2)[y]) / len(y)
-    at_adapter = network.scaling * (error @ network.head) * (hidden > 0)
-    return {"down": (at_adapter @ network.up).T @ adapter_x, "up": at_adapter.T @ narrow, "head": error.T @ hidden}
-
-
-def _adam_pass(
-    network: AdapterNetwork, x: np.ndarray, y: np.ndarray, tuning: Tuning, random: np.random.Generator
-) -> AdapterNetwork:
-    mean, square = dict.fromkeys(TUNED_LAYERS, 0.0), dict.fromkeys(TUNED_LAYERS, 0.0)
-    batches = np.array_split(random.permutation(len(y)), math.ceil(len(y) / tuning.batch_size))
-    for step, rows in enumerate(batches, start=1):
-        kept = (random.random(x[rows].shape) >= tuning.dropout) / (1 - tuning.dropout)
-        updated = {}
-        for name, gradient in gradients(network, x[rows], x[rows] * kept, y[rows]).items():
-            mean[name] = 0.9 * mean[name] + 0.1 * gradient
-            square[name] = 0.999 * square[name] + 0.001 * gradient**2
-            direction = mean[name] / (1 - 0.9**step) / (np.sqrt(square[name] / (1 - 0.999**step)) + 1e-8)
-            updated[name] = getattr(network, name) - tuning.learning_rate * direction
-        network = replace(network, **updated)
-    return network
+    return BatchModel(load, batch_size)

@@ -3,36 +3,45 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postsift.models.resident import Resident
 from postsift.operators.columns import with_column_once
 
 Predict = Callable[[list[str]], np.ndarray]
+# Native runtimes report a lack of memory as an ordinary error with such words.
+_OUT_OF_MEMORY = r"(?i)out of memory|failed to allocate|bad.alloc"
 
 
 @dataclass(frozen=True)
 class BatchModel:
     """A classifier made from ``load``, which returns a function from texts to rows of two logits.
 
-    ``load`` runs once per task, and if it fails so does the job. An error in the function itself
-    spoils only the texts that cause it.
+    ``load`` runs once per worker process, and if it fails so does the job. An error in the function
+    itself spoils only the texts that cause it, unless the machine is at fault: then the task fails.
     """
 
     load: Callable[[], Predict]
     batch_size: int = 256
 
+    @cached_property
+    def _loaded(self) -> Resident:
+        return Resident(self.load)
+
     def with_margin(self, rows: DataFrame, text: Column, name: str) -> DataFrame:
-        load, batch_size = self.load, self.batch_size
+        loaded, batch_size = self._loaded, self.batch_size
 
         @F.arrow_udf("double")
         def model_margin(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            predict = load()
+            predict = loaded.get()
             for texts in batches:
                 margins = score_texts(predict, texts.to_pylist(), batch_size)
                 yield pa.array(margins, pa.float64(), from_pandas=True)
@@ -41,25 +50,44 @@ class BatchModel:
 
 
 def score_texts(predict: Predict, texts: list[str | None], batch_size: int) -> list[float | None]:
-    """The margin of each text, or None where the text is None or the model fails on it.
+    """The margin of each text, or None where the text is None or the model fails on it."""
+    outputs = apply_to_texts(predict, texts, batch_size)
+    if any(logits is not None and len(logits) != 2 for logits in outputs):
+        raise ValueError("Expected two logits for each text.")
+    return [logits and logits[1] - logits[0] for logits in outputs]
+
+
+def apply_to_texts(model: Predict, texts: list[str | None], batch_size: int) -> list[list[float] | None]:
+    """The model's row of numbers for each text, or None where the text is None or the model fails on it.
 
-    Repeated texts are scored once. Texts of similar length share a batch, which keeps padding
-    small. A batch that fails is halved until the texts at fault stand alone.
+    Repeated texts are run once. Texts of similar length share a batch, which keeps padding small.
+    A batch that fails is halved until the texts at fault stand alone.
     """
     distinct = sorted({text for text in texts if text is not None}, key=lambda text: (len(text), text))
     waiting = [distinct[start : start + batch_size] for start in range(0, len(distinct), batch_size)]
-    margins: dict[str, float] = {}
+    outputs, errors = {}, []
     while waiting:
         batch = waiting.pop()
         try:
-            logits = np.asarray(predict(batch), dtype=np.float64)
+            rows = np.asarray(model(batch), dtype=np.float64)
         except Exception as error:
+            if _lacks_resources(error):
+                raise
             if len(batch) > 1:
                 waiting += [batch[: len(batch) // 2], batch[len(batch) // 2 :]]
             else:
-                logging.getLogger(__name__).info("The model failed on one text: %r", error)
+                errors.append(repr(error))
             continue
-        if logits.shape != (len(batch), 2):
-            raise ValueError(f"Expected two logits for each of {len(batch)} texts, got shape {logits.shape}.")
-        margins.update(zip(batch, (logits[:, 1] - logits[:, 0]).tolist()))
-    return [margins.get(text) for text in texts]
+        if rows.ndim != 2 or len(rows) != len(batch):
+            raise ValueError(f"Expected a row of numbers for each of {len(batch)} texts, got shape {rows.shape}.")
+        outputs.update(zip(batch, rows.tolist()))
+    if errors:
+        logging.getLogger(__name__).warning("The model failed on %d texts, first with %s", len(errors), errors[0])
+    return [outputs.get(text) for text in texts]
+
+
+def _lacks_resources(error: Exception) -> bool:
+    if isinstance(error, (ValueError, LookupError)):
+        # These often quote the text, which may say anything.
+        return False
+    return isinstance(error, (MemoryError, OSError)) or re.search(_OUT_OF_MEMORY, str(error)) is not None

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsift.functions.text import letter_runs
+from postsift.functions.text import hashed_words
 from postsift.models.regression import Regression
 from postsift.models.saving import load_settings, load_vectors, save_model, vector_table
 from postsift.models.vocabulary import TEXT_TOKENS, Vocabulary
@@ -34,18 +34,21 @@ class LinearModel:
 
     @classmethod
     def train(cls, examples: DataFrame, regression: Regression = DISASTER_REGRESSION) -> LinearModel:
-        """Learn from rows of ``text`` and ``is_disaster``. The model reads whole texts."""
-        rows = examples.select(letter_runs(F.col("text")).alias("features"), F.col("is_disaster").alias("label"))
-        tokens, weights, biases = regression.fit_named(rows, classes=2)
-        vocabulary = Vocabulary(vector_table(examples.sparkSession, tokens, weights[:, 1:]), width=1)
+        """Learn from rows of ``text`` and ``is_disaster``. The model reads all words of whole texts."""
+        rows = examples.select(hashed_words(F.col("text")).alias("features"), F.col("is_disaster").alias("label"))
+        tokens, weights, biases = regression.fit_words(rows, classes=2)
+        vocabulary = Vocabulary(vector_table(examples.sparkSession, tokens, weights[:, 1:]), width=1, hashed=True)
         return cls(vocabulary, float(biases[1]), max_tokens=None)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LinearModel:
-        return cls(Vocabulary(load_vectors(spark, folder), width=1), **load_settings(spark, folder))
+        settings = load_settings(spark, folder)
+        vocabulary = Vocabulary(load_vectors(spark, folder), width=1, hashed=settings.pop("hashed", False))
+        return cls(vocabulary, **settings)
 
     def save(self, folder: str) -> None:
-        save_model(folder, self.vocabulary.table, {"bias": self.bias, "max_tokens": self.max_tokens})
+        settings = {"bias": self.bias, "max_tokens": self.max_tokens, "hashed": self.vocabulary.hashed}
+        save_model(folder, self.vocabulary.table, settings)
 
     def with_margin(self, rows: DataFrame, text: Column, name: str) -> DataFrame:
         return self.with_details(rows, text, name, "_sums").drop("_sums")

@@ -11,16 +11,17 @@ from postsift.functions.text import NONE
 from postsift.models.place_tagger import PlaceTagger
 from postsift.models.type_model import TypeModel
 from postsift.operators.dictionary import match_word_lists
-from postsift.operators.replies import FIELDS
+from postsift.operators.replies import FAULTS, FIELDS
 from postsift.operators.reports import Extractor
 
 
-def _answered(found: DataFrame, kept: list[str], location_column: str, disaster_column: str) -> DataFrame:
+def _answered(found: DataFrame, kept: list[str], location: str, disaster: str, with_faults: bool) -> DataFrame:
     return found.select(
         *kept,
         F.lit("ok").alias("outcome"),
-        F.coalesce(location_column, F.lit(NONE)).alias("location"),
-        F.coalesce(disaster_column, F.lit(NONE)).alias("disaster"),
+        F.coalesce(location, F.lit(NONE)).alias("location"),
+        F.coalesce(disaster, F.lit(NONE)).alias("disaster"),
+        *(F.lit(None).cast(kind).alias(name) for name, kind in FAULTS.items() if with_faults),
     )
 
 
@@ -31,8 +32,9 @@ class WordLists:
     terms: DataFrame
     places: DataFrame
 
-    def extract(self, posts: DataFrame) -> DataFrame:
-        return _answered(match_word_lists(posts, self.terms, self.places), posts.columns, "place_name", "disaster_type")
+    def extract(self, posts: DataFrame, with_faults: bool = False) -> DataFrame:
+        found = match_word_lists(posts, self.terms, self.places)
+        return _answered(found, posts.columns, "place_name", "disaster_type", with_faults)
 
 
 @dataclass(frozen=True)
@@ -42,9 +44,9 @@ class TrainedModels:
     type_model: TypeModel
     tagger: PlaceTagger
 
-    def extract(self, posts: DataFrame) -> DataFrame:
+    def extract(self, posts: DataFrame, with_faults: bool = False) -> DataFrame:
         found = self.tagger.predict(self.type_model.predict(posts, "_type"), "_place")
-        return _answered(found, posts.columns, "_place", "_type")
+        return _answered(found, posts.columns, "_place", "_type", with_faults)
 
 
 @dataclass(frozen=True)
@@ -57,11 +59,14 @@ class WithFallback:
     primary: Extractor
     backup: Extractor
 
-    def extract(self, posts: DataFrame) -> DataFrame:
+    def extract(self, posts: DataFrame, with_faults: bool = False) -> DataFrame:
         first = F.col("_first")
         failed = first.outcome != "ok"
-        tried = self.primary.extract(posts).select(F.struct("*").alias("_first"))
+        answered = self.primary.extract(posts, with_faults)
+        tried = answered.select(F.struct("*").alias("_first"))
         return self.backup.extract(tried.withColumn("text", F.when(failed, first.text))).select(
-            *(first[name].alias(name) for name in (*posts.columns, "outcome")),
-            *(F.when(failed, F.col(name)).otherwise(first[name]).alias(name) for name in FIELDS),
+            [
+                (F.when(failed, F.col(name)).otherwise(first[name]) if name in FIELDS else first[name]).alias(name)
+                for name in answered.columns
+            ]
         )

@@ -1,32 +1,50 @@
 """An extractor that answers from recorded calls instead of asking the service again."""
 
-from pyspark.sql import DataFrame
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsift.functions.text import NONE, digest
 from postsift.operators.lookup import Lookup
-from postsift.operators.replies import FIELDS, parse_replies
+from postsift.operators.replies import FAULTS, FIELDS, parse_replies
 from postsift.session import default_settings
 
 
+@dataclass(frozen=True)
 class RecordedReplies:
     """A text gets the reply of the first call about exactly that text, even if that call failed.
 
-    The calls are reduced to one short row per text when this object is made, so it can serve many
-    batches. A text that was never asked about has the outcome ``no_answer``.
+    ``answers`` has one short row per text. A text that was never asked about has the outcome ``no_answer``.
     """
 
-    def __init__(self, replies: DataFrame):
+    answers: Lookup
+
+    @classmethod
+    def from_calls(cls, replies: DataFrame) -> RecordedReplies:
+        """Reduce a table of calls, once, to what any number of batches need."""
         per_text = replies.groupBy(digest(F.col("sentence")).alias("_text_key"))
         first_calls = per_text.agg(F.min_by(F.struct("status", "body"), "reply_id").alias("call"))
+        parsed = parse_replies(first_calls, "call.status", "call.body", with_faults=True).drop("call")
         # Parsing costs more than the rows' size suggests, so small partitions are not worth merging.
         with default_settings(replies.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}):
-            self._answers = Lookup(parse_replies(first_calls, "call.status", "call.body").drop("call"), "_text_key")
+            return cls(Lookup(parsed, "_text_key"))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> RecordedReplies:
+        return cls(Lookup(spark.read.parquet(folder), "_text_key"))
+
+    def save(self, folder: str) -> None:
+        """Write the answers to a new folder, so that recurring runs need not group and parse all calls."""
+        self.answers.table.write.parquet(folder)
 
-    def extract(self, posts: DataFrame) -> DataFrame:
+    def extract(self, posts: DataFrame, with_faults: bool = False) -> DataFrame:
         never_asked = F.col("outcome").isNull()
-        return self._answers.attach(posts.withColumn("_text_key", digest(F.col("text")))).select(
+        return self.answers.attach(posts.withColumn("_text_key", digest(F.col("text")))).select(
             *posts.columns,
             F.coalesce("outcome", F.lit("no_answer")).alias("outcome"),
             *(F.when(never_asked, NONE).otherwise(F.col(name)).alias(name) for name in FIELDS),
+            *(FAULTS if with_faults else ()),
         )

@@ -10,7 +10,8 @@ from pyspark.ml.feature import CountVectorizer, HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postsift.sources.storage import Tally, materialize
+from postsift.functions.text import WORD_BUCKETS
+from postsift.sources.storage import materialize
 
 # Weights are kept as multiples of this. Their sums are then exact in any order, and the noise that
 # the order of a distributed sum leaves in a fit does not reach the predictions.
@@ -35,13 +36,13 @@ class Regression:
     iterations: int = 20
     features: int = 1 << 18
 
-    def fit_named(self, examples: DataFrame, classes: int) -> tuple[list[str], np.ndarray, np.ndarray]:
-        """The commonest feature names that occur in more than one example, their weights and the biases."""
+    def fit_words(self, examples: DataFrame, classes: int) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """For features that are ``hashed_words``: the buckets that occur at all, their weights and the biases."""
         examples, sizes = _with_class_sizes(examples.withColumn("count", F.lit(1)), classes)
         names = []
         if sizes.any():
-            counter = CountVectorizer(inputCol="features", outputCol="present", binary=True, minDF=2)
-            vocabulary = counter.setVocabSize(self.features).fit(examples)
+            counter = CountVectorizer(inputCol="features", outputCol="present", binary=True, vocabSize=WORD_BUCKETS)
+            vocabulary = counter.fit(examples)
             names, examples = vocabulary.vocabulary, vocabulary.transform(examples)
         return names, *self._fit(examples, len(names), sizes)
 
@@ -73,6 +74,7 @@ class Regression:
 
 
 def _with_class_sizes(examples: DataFrame, classes: int) -> tuple[DataFrame, np.ndarray]:
-    sizes = (F.zeroifnull(F.sum(F.when(F.col("label") == label, F.col("count")))) for label in range(classes))
-    tally = Tally(sizes=F.array(*sizes))
-    return materialize(tally.over(examples)), np.array(tally["sizes"])
+    examples, sizes = materialize(examples), np.zeros(classes, np.int64)
+    for label, size in examples.groupBy("label").sum("count").collect():
+        sizes[label] = size
+    return examples, sizes

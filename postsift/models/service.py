@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import http.client
 import logging
+import math
 import socket
 import threading
 import time
+import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, suppress
@@ -15,12 +17,13 @@ from functools import partial
 from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postsift.operators.bags import missing_rows, shortfall
 from postsift.operators.replies import RequestSettings, parse_replies, render_request
 from postsift.session import task_count
-from postsift.sources.storage import materialize
+from postsift.sources.storage import MARK_SUCCESS, Tally, exists, find, make_folder, new_folder, stage
 from postsift.sources.tables import Table
 
 # Every executor asks the service on its own machine, so capacity grows with the cluster.
@@ -29,6 +32,7 @@ TIMEOUT_SECONDS = 120
 
 Transport = Callable[[str], tuple[int, str]]
 _CALL = pa.struct({"requested_micros": pa.int64(), "status": pa.int32(), "latency_ms": pa.int32(), "body": pa.string()})
+_FINISHED = "_FINISHED"
 # monotonically_increasing_id counts a task's rows in its lower 33 bits.
 _ROW_IDS_PER_TASK = 1 << 33
 
@@ -79,6 +83,8 @@ def _call(transport: Transport, request: str | None) -> dict | None:
     start = time.monotonic()
     try:
         call["status"], call["body"] = transport(request)
+    except MemoryError:
+        raise
     except Exception as error:
         logging.getLogger(__name__).info("The service gave no answer: %r", error)
         if not isinstance(error, TimeoutError):
@@ -94,9 +100,10 @@ class LiveService:
     the whole cluster shares. With a ``call_log``, every call is appended to that table in the form
     of ``schemas.REPLIES``, for the jobs that monitor the service or reuse its answers.
 
-    ``extract`` makes the calls right away and keeps the replies in the shared folder, so that neither
-    a second action nor a later loss of an executor asks again. Only a task that is lost while it
-    runs repeats its calls. In a stream, use it inside ``foreachBatch``.
+    ``extract`` makes the calls right away, in waves of about ``rows_per_task`` rows for each task, and
+    stores each wave when it ends. A lost task therefore repeats only that many calls, and a second
+    action none. With a ``progress`` folder, a job that was stopped repeats only the wave under way, even
+    if it has more rows by then. Each job needs a folder of its own. In a stream, use ``foreachBatch``.
     """
 
     transport: Transport = HttpTransport()
@@ -104,8 +111,33 @@ class LiveService:
     concurrency: int = 4
     tasks: int | None = None
     call_log: Table | None = None
-
-    def extract(self, posts: DataFrame) -> DataFrame:
+    rows_per_task: int = 2000
+    progress: str | None = None
+
+    def extract(self, posts: DataFrame, with_faults: bool = False) -> DataFrame:
+        spark, tasks = posts.sparkSession, self.tasks or task_count(posts.sparkSession)
+        folder, unasked = self._resume(posts)
+        for wave in _waves(unasked, tasks * self.rows_per_task):
+            path = f"{folder}/{uuid.uuid4().hex}"
+            wave.repartition(tasks).withColumn("_call", self._calls()).write.options(**MARK_SUCCESS).parquet(path)
+            if self.call_log:
+                self._record(spark.read.parquet(path).where(F.col("text").isNotNull()).coalesce(tasks), tasks)
+        make_folder(spark, f"{folder}/{_FINISHED}")
+        asked = spark.read.parquet(*_stored_waves(spark, folder)).select(*posts.columns, "_call")
+        return parse_replies(asked, "_call.status", "_call.body", with_faults).drop("_call")
+
+    def _resume(self, posts: DataFrame) -> tuple[str, DataFrame]:
+        """The folder for the waves and the rows that it lacks. An unfinished one is used if it has only these rows."""
+        spark = posts.sparkSession
+        root = self.progress or new_folder(spark, "calls")
+        earlier = find(spark, root, "[0-9]*")
+        if earlier and not exists(spark, f"{earlier[-1]}/{_FINISHED}") and (waves := _stored_waves(spark, earlier[-1])):
+            posts, asked = stage(posts), spark.read.parquet(*waves).drop("_call")
+            if set(asked.columns) == set(posts.columns) and shortfall(asked, posts).isEmpty():
+                return earlier[-1], missing_rows(posts, asked)
+        return f"{root}/{len(earlier):010d}", posts
+
+    def _calls(self) -> Column:
         ask, concurrency = partial(_call, self.transport), self.concurrency
 
         @F.arrow_udf("struct<requested_micros: bigint, status: int, latency_ms: int, body: string>")
@@ -114,12 +146,8 @@ class LiveService:
                 for requests in batches:
                     yield pa.array(list(pool.map(ask, requests.to_pylist())), _CALL)
 
-        text, tasks = F.col("text"), self.tasks or task_count(posts.sparkSession)
-        request = F.when(text.isNotNull(), render_request(text, self.settings))
-        asked = materialize(posts.repartition(tasks).withColumn("_call", call_service.asNondeterministic()(request)))
-        if self.call_log:
-            self._record(asked.where(text.isNotNull()), tasks)
-        return parse_replies(asked, "_call.status", "_call.body").drop("_call")
+        text = F.col("text")
+        return call_service.asNondeterministic()(F.when(text.isNotNull(), render_request(text, self.settings)))
 
     def _record(self, asked: DataFrame, tasks: int) -> None:
         """Log the calls under new ids. The tasks take turns at the ids, which needs no global order."""
@@ -135,3 +163,22 @@ class LiveService:
                 "_call.body",
             )
         )
+
+
+def _stored_waves(spark: SparkSession, folder: str) -> list[str]:
+    return [mark.removesuffix("/_SUCCESS") for mark in find(spark, folder, "*/_SUCCESS")]
+
+
+def _waves(rows: DataFrame, rows_per_wave: int) -> Iterator[DataFrame]:
+    """The rows, computed once, in parts of about this size that can each be read without the others."""
+    spark, size = rows.sparkSession, Tally(rows=F.count("*"))
+    rows = stage(size.over(rows))
+    count = math.ceil(size["rows"] / rows_per_wave)
+    if count <= 1:
+        yield rows
+        return
+    folder = new_folder(spark, "waves")
+    wave = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), count)
+    numbered = rows.withColumn("wave_number", wave).hint("rebalance", "wave_number")
+    numbered.write.partitionBy("wave_number").parquet(folder)
+    yield from (spark.read.schema(rows.schema).parquet(path) for path in find(spark, folder, "wave_number=*"))

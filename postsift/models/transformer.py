@@ -11,6 +11,9 @@ from postsift.sources.storage import open_folder
 
 MODEL_FILE = "model.onnx"
 TOKENIZER_FILE = "tokenizer.json"
+TRIAL_TEXTS = ["The river has flooded the old town.", "Good morning."]
+_INPUTS = ("input_ids", "attention_mask", "token_type_ids")
+_INPUT_TYPES = {"tensor(int64)": np.int64, "tensor(int32)": np.int32}
 _PAD_TOKEN = "[PAD]"
 _PREFERRED_PROVIDERS = ("CUDAExecutionProvider", "CPUExecutionProvider")
 
@@ -19,13 +22,16 @@ def transformer_model(folder: str, batch_size: int = 32, max_tokens: int = MODEL
     """The classifier whose ``model.onnx`` and ``tokenizer.json`` lie in ``folder``.
 
     The folder is a URI or an absolute path that every executor can open; tasks read the model from
-    there themselves. Merge a low-rank adapter into the model before exporting it.
+    there themselves. To serve a transformer with a separate adapter, see ``adapted_model``.
     """
     return BatchModel(lambda: load_transformer(folder, max_tokens), batch_size)
 
 
 def load_transformer(folder: str, max_tokens: int = MODEL_TOKENS) -> Predict:
-    """Open the model on a GPU if there is one, and otherwise on the cores that the task was given."""
+    """Open the model on a GPU if there is one, and otherwise on the cores that the task was given.
+
+    It is tried on two sentences right away, so that a model which can score nothing fails here.
+    """
     import onnxruntime
     from tokenizers import Tokenizer
 
@@ -43,7 +49,9 @@ def load_transformer(folder: str, max_tokens: int = MODEL_TOKENS) -> Predict:
     options.intra_op_num_threads = task.cpus() if task else 1
     providers = [name for name in _PREFERRED_PROVIDERS if name in onnxruntime.get_available_providers()]
     session = onnxruntime.InferenceSession(read(MODEL_FILE), options, providers=providers)
-    wanted = [model_input.name for model_input in session.get_inputs()]
+    wanted = {model_input.name: model_input.type for model_input in session.get_inputs()}
+    if not (set(wanted) <= set(_INPUTS) and set(wanted.values()) <= set(_INPUT_TYPES)):
+        raise ValueError(f"The model in {folder} takes {wanted}, but only integer {_INPUTS} can be supplied.")
 
     def predict(texts: list[str]) -> np.ndarray:
         encoded = [tokenizer.encode(text.lower()).ids for text in texts]
@@ -51,11 +59,8 @@ def load_transformer(folder: str, max_tokens: int = MODEL_TOKENS) -> Predict:
         attended = np.arange(lengths.max()) < lengths[:, None]
         input_ids = np.full(attended.shape, pad_id, dtype=np.int64)
         input_ids[attended] = np.concatenate(encoded)
-        inputs = {
-            "input_ids": input_ids,
-            "attention_mask": attended.astype(np.int64),
-            "token_type_ids": np.zeros_like(input_ids),
-        }
-        return session.run(None, {name: inputs[name] for name in wanted})[0]
+        inputs = dict(zip(_INPUTS, (input_ids, attended, np.zeros_like(input_ids))))
+        return session.run(None, {name: inputs[name].astype(_INPUT_TYPES[kind]) for name, kind in wanted.items()})[0]
 
+    predict(TRIAL_TEXTS)
     return predict

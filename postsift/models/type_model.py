@@ -4,21 +4,22 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsift.functions.text import letter_runs
+from postsift.functions.text import hashed_words
 from postsift.models.regression import Regression
 from postsift.models.saving import load_settings, load_vectors, save_model, vector_table
 from postsift.models.vocabulary import Vocabulary
+from postsift.operators.lookup import Lookup
 
 TYPE_REGRESSION = Regression(penalty=1.0, l1_share=0.9)
-MAX_TYPES = 256
 
 
 @dataclass(frozen=True)
 class TypeModel:
-    """Each distinct token of the whole text adds a weight to each type, and the best type wins."""
+    """Each distinct word of the whole text adds a weight to each type, and the best type wins."""
 
     vocabulary: Vocabulary
     types: list[str | None]
@@ -27,22 +28,24 @@ class TypeModel:
     @classmethod
     def train(cls, examples: DataFrame, regression: Regression = TYPE_REGRESSION) -> TypeModel:
         """Learn from rows of ``text`` and ``disaster_type``. Without any, the model predicts null."""
-        types = sorted(name for (name,) in examples.select("disaster_type").distinct().take(MAX_TYPES + 1)) or [None]
-        if len(types) > MAX_TYPES:
-            raise ValueError(f"The labels have over {MAX_TYPES} types. Map them to a fixed list first.")
-        label = F.array_position(F.lit(types).cast("array<string>"), F.col("disaster_type")) - 1
-        tokens, weights, biases = regression.fit_named(
-            examples.select(letter_runs(F.col("text")).alias("features"), label.alias("label")), len(types)
-        )
-        return cls(Vocabulary(vector_table(examples.sparkSession, tokens, weights), len(types)), types, biases.tolist())
+        spark = examples.sparkSession
+        types = sorted(name for (name,) in examples.select("disaster_type").distinct().collect()) or [None]
+        numbers = pa.table({"disaster_type": pa.array(types, pa.string()), "label": range(len(types))})
+        labels = Lookup(spark.createDataFrame(numbers), "disaster_type")
+        numbered = labels.attach(examples.select("text", "disaster_type"))
+        rows = numbered.select(hashed_words(F.col("text")).alias("features"), "label")
+        tokens, weights, biases = regression.fit_words(rows, len(types))
+        return cls(Vocabulary(vector_table(spark, tokens, weights), len(types), hashed=True), types, biases.tolist())
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TypeModel:
         settings = load_settings(spark, folder)
-        return cls(Vocabulary(load_vectors(spark, folder), len(settings["types"])), **settings)
+        vocabulary = Vocabulary(load_vectors(spark, folder), len(settings["types"]), settings.pop("hashed", False))
+        return cls(vocabulary, **settings)
 
     def save(self, folder: str) -> None:
-        save_model(folder, self.vocabulary.table, {"types": self.types, "biases": self.biases})
+        settings = {"types": self.types, "biases": self.biases, "hashed": self.vocabulary.hashed}
+        save_model(folder, self.vocabulary.table, settings)
 
     def predict(self, posts: DataFrame, name: str = "predicted_type") -> DataFrame:
         """Add the most likely type of each row's ``text``."""

@@ -11,10 +11,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postsift.functions.text import digest, letter_runs
+from postsift.functions.text import digest, hashed_words, letter_runs
 from postsift.operators.columns import with_column_once
 from postsift.operators.lookup import Lookup, broadcast_limit
-from postsift.sources.storage import stage
+from postsift.sources.storage import refuse_stream, stage
 
 # The supplied models read 512 tokens, two of which mark the start and the end of the text.
 MODEL_TOKENS = 512
@@ -50,10 +50,12 @@ class TokenVectors:
         """Load a table of ``token`` and ``vector``; None if it is beyond the broadcast limit."""
         most_rows = broadcast_limit(table.sparkSession) // (_BYTES_PER_TOKEN + 8 * width)
         fetched = table.select("token", "vector").limit(most_rows + 1).toArrow()
-        if len(fetched) > most_rows:
-            return None
-        vectors = pc.list_flatten(fetched["vector"]).to_numpy().reshape(len(fetched), width)
-        return cls(fetched["token"].combine_chunks(), vectors)
+        return cls.of(fetched, width) if len(fetched) <= most_rows else None
+
+    @classmethod
+    def of(cls, table: pa.Table, width: int) -> TokenVectors:
+        vectors = pc.list_flatten(table["vector"]).to_numpy().reshape(len(table), width)
+        return cls(table["token"].combine_chunks(), vectors)
 
     def vector(self, token: str) -> np.ndarray:
         return self.vectors[self.tokens.to_pylist().index(token)]
@@ -61,27 +63,27 @@ class TokenVectors:
     def sums(self, texts: pa.Array, max_tokens: int | None, distinct: bool) -> dict[str, np.ndarray]:
         """The fields that ``Vocabulary.with_sums`` describes, one entry per text. Repeats cost nothing."""
         encoded = texts.dictionary_encode(null_encoding="encode")
-        sums = self._sums(encoded.dictionary, max_tokens, distinct)
+        sums = self.token_sums(split_letter_runs(encoded.dictionary), max_tokens, distinct)
         return {name: values[encoded.indices.to_numpy()] for name, values in sums.items()}
 
-    def _sums(self, texts: pa.Array, max_tokens: int | None, distinct: bool) -> dict[str, np.ndarray]:
-        runs = split_letter_runs(texts)
+    def token_sums(self, runs: pa.ListArray, max_tokens: int | None, distinct: bool) -> dict[str, np.ndarray]:
+        """The same for texts that are already split into tokens."""
         run_counts = pc.list_value_length(runs).fill_null(0).to_numpy().astype(np.int64)
-        row = np.repeat(np.arange(len(texts)), run_counts)
+        row = np.repeat(np.arange(len(runs)), run_counts)
         entry = pc.index_in(runs.flatten(), self.tokens).fill_null(-1).to_numpy()
         counted, token_counts = entry >= 0, run_counts
         if max_tokens is not None and run_counts.max(initial=0) > max_tokens:
             counted &= np.arange(len(row)) - (run_counts.cumsum() - run_counts)[row] < max_tokens
             token_counts = np.minimum(run_counts, max_tokens)
         row, entry = row[counted], entry[counted]
-        known = np.bincount(row, minlength=len(texts))
+        known = np.bincount(row, minlength=len(runs))
         if distinct:
             pairs = np.sort(row << 32 | entry)
             pairs = pairs[np.diff(pairs, prepend=-1) != 0]
             row, entry = pairs >> 32, pairs & 0xFFFFFFFF
-        total = np.zeros((len(texts), self.vectors.shape[1]))
+        total = np.zeros((len(runs), self.vectors.shape[1]))
         for dimension, weights in enumerate(self.vectors.T):
-            total[:, dimension] = np.bincount(row, weights[entry], len(texts))
+            total[:, dimension] = np.bincount(row, weights[entry], len(runs))
         return {"total": total, "runs": run_counts, "tokens": token_counts, "known": known}
 
 
@@ -91,11 +93,13 @@ class Vocabulary:
     Within the broadcast limit every task holds it and texts are summed in place, an Arrow batch at
     a time, which is several times faster than Spark's interpreted array functions. Beyond the limit
     the tokens of each distinct text are joined with the table.
+
+    A text's tokens are its runs of a to z or, if ``hashed``, the buckets of its words in any script.
     """
 
-    def __init__(self, table: DataFrame, width: int):
+    def __init__(self, table: DataFrame, width: int, hashed: bool = False):
         self.table = table.select("token", "vector")
-        self.width = width
+        self.width, self.hashed = width, hashed
         self._in_memory = TokenVectors.fetch(self.table, width)
         self._lookup = Lookup(self.table, "token") if self._in_memory is None else None
 
@@ -104,28 +108,30 @@ class Vocabulary:
     ) -> DataFrame:
         """Add the struct ``name``, which is null where ``text`` is.
 
-        ``runs`` counts the text's letter runs, ``tokens`` those within ``max_tokens`` and ``known``
+        ``runs`` counts all the text's tokens, ``tokens`` those within ``max_tokens`` and ``known``
         the tokens that are in the vocabulary. ``total`` is the sum of their vectors, with each token
         counted once if ``distinct``.
         """
+        refuse_stream(rows)
         if self._in_memory is None:
             keyed = stage(rows.withColumn("_text_key", digest(text)))
             sums = self._joined_sums(keyed.select("_text_key", text.alias("_text")), name, max_tokens, distinct)
             return Lookup(sums, "_text_key").attach(keyed).select(*rows.columns, name)
 
-        vectors, width = self._in_memory, self.width
+        add_up, width = self._in_memory.token_sums if self.hashed else self._in_memory.sums, self.width
 
         @F.arrow_udf(_SUMS)
         def sum_token_vectors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in batches:
-                sums = vectors.sums(texts, max_tokens, distinct)
+                sums = add_up(texts, max_tokens, distinct)
                 sums["total"] = pa.ListArray.from_arrays(np.arange(len(texts) + 1) * width, sums["total"].ravel())
                 yield pa.StructArray.from_arrays(list(sums.values()), list(sums), mask=texts.is_null())
 
-        return with_column_once(rows, name, sum_token_vectors(text))
+        return with_column_once(rows, name, sum_token_vectors(hashed_words(text) if self.hashed else text))
 
     def _joined_sums(self, texts: DataFrame, name: str, max_tokens: int | None, distinct: bool) -> DataFrame:
-        split = texts.dropna().distinct().select("_text_key", letter_runs(F.col("_text")).alias("all"))
+        tokenize = hashed_words if self.hashed else letter_runs
+        split = texts.dropna().distinct().select("_text_key", tokenize(F.col("_text")).alias("all"))
         tokens = F.col("all") if max_tokens is None else F.slice("all", 1, max_tokens)
         uses = (
             split.select("_text_key", F.size("all").cast("bigint").alias("runs"), tokens.alias("tokens"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +23,17 @@ class Classifier(Protocol):
         """
 
 
+@dataclass(frozen=True)
+class Rejecting:
+    """A classifier that fails, instead of guessing, on the texts that ``cannot_read`` marks."""
+
+    classifier: Classifier
+    cannot_read: Callable[[Column], Column]
+
+    def with_margin(self, rows: DataFrame, text: Column, name: str) -> DataFrame:
+        return self.classifier.with_margin(rows, F.when(~self.cannot_read(text), text), name)
+
+
 def score(posts: DataFrame, classifier: Classifier, text_column: str = "text", name: str = "margin") -> DataFrame:
     """Add the classifier's margin as ``name``. Blank text never reaches the model and gives null."""
     text = F.col(text_column)

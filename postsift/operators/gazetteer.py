@@ -15,25 +15,32 @@ def most_populous_first() -> list[Column]:
     return [population.isNull().alias("uncounted"), (-population).alias("smallness"), F.col("place_id")]
 
 
+def with_lineage(places: DataFrame) -> DataFrame:
+    """Add each place's ``country``, its ``lineage`` (the ids from the place itself up to the top) and the
+    lower-cased names of its ``ancestors``."""
+    forest = places.withColumnRenamed("parent_id", "parent").withColumns(
+        {"node": F.col("place_id"), "value": F.array(F.struct("place_id", "place_name"))}
+    )
+    names = F.col("value.place_name")
+    derived = {
+        "country": F.element_at(names, -1),
+        "lineage": F.col("value.place_id"),
+        "ancestors": F.transform(F.slice(names, 2, F.size(names)), lambda name: F.lower(name)),
+    }
+    return fold_to_roots(forest, F.concat).withColumns(derived).drop("node", "value")
+
+
 class Gazetteer:
     """A table of places, each inside its ``parent_id``, prepared once for resolving locations.
 
-    ``places`` is that table with each place's ``country``, its ``lineage`` (the ids from the place
-    itself up to the top) and the lower-cased names of its ``ancestors``.
+    The attribute ``places`` is that table ``with_lineage``. Recurring jobs can store it and start from
+    the stored copy, which saves walking the hierarchy.
     """
 
     def __init__(self, places: DataFrame):
-        forest = places.withColumnRenamed("parent_id", "parent").withColumns(
-            {"node": F.col("place_id"), "value": F.array(F.struct("place_id", "place_name"))}
-        )
-        names = F.col("value.place_name")
-        derived = {
-            "country": F.element_at(names, -1),
-            "lineage": F.col("value.place_id"),
-            "ancestors": F.transform(F.slice(names, 2, F.size(names)), lambda name: F.lower(name)),
-        }
-        self.places = fold_to_roots(forest, F.concat).withColumns(derived).drop("node", "value")
-        place = F.struct(*most_populous_first(), "place_name", "kind", "latitude", "longitude", *derived)
+        self.places = places if "lineage" in places.columns else with_lineage(places)
+        fields = ["place_name", "kind", "latitude", "longitude", "country", "lineage", "ancestors"]
+        place = F.struct(*most_populous_first(), *fields)
         # A list holds the places that share a name. Its size has nothing to do with the reports.
         by_name = self.places.groupBy(F.lower("place_name").alias("_name"))
         self._namesakes = Lookup(by_name.agg(F.sort_array(F.collect_list(place)).alias("_namesakes")), "_name")
@@ -49,11 +56,12 @@ class Gazetteer:
         regions = F.transform(F.slice(pieces, 2, F.size(pieces)), folded)
 
         def ranked(place: Column) -> Column:
-            return F.struct(-F.size(F.array_intersect(regions, place.ancestors)), place.alias("place"))
+            return F.struct(-F.size(F.array_intersect("_regions", place.ancestors)), place.alias("place"))
 
         needs_regions = (F.size(namesakes) > 1) & location.contains(",")
         best = F.when(needs_regions, F.array_min(F.transform(namesakes, ranked)).place).otherwise(namesakes[0])
         found = self._namesakes.attach(reports.withColumn("_name", stated(before_comma(location))))
+        found = with_column_once(found, "_regions", F.when(needs_regions, regions))
         candidates = F.zeroifnull(F.array_size(namesakes)).cast("bigint")
         return with_column_once(found, "place", best).select(*reports.columns, candidates.alias("candidates"), "place")
 

@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,20 +23,25 @@ WEEK_DAYS = 7
 
 # The text comes last for logs whose messages have no partition and offset.
 _MESSAGE_ORDER = ("msg_timestamp", "msg_partition", "msg_offset", "text")
+_RUNS = (
+    "id string, text string, valid_from timestamp, valid_to timestamp, "
+    "messages bigint, chunk bigint, run bigint, is_cut boolean"
+)
 
 
 def text_versions(posts: DataFrame, chunks: int | None = None) -> DataFrame:
     """One row per run of consecutive messages of a post with the same text, with its validity.
 
     One post may have a large share of all messages, so no window covers a whole post. The ordered
-    messages are cut into ``chunks`` of even size and runs are found within each. Only a post's first
-    and last run in a chunk can continue in another, so just those are stitched together; the runs
-    between them only need their numbers.
+    messages are shuffled once, into ``chunks`` of even size, and runs are found within each. Only the
+    posts at a chunk's two ends can continue in another, and of those only the first and last run, so
+    just these are stitched together; the runs between them only need their numbers.
     """
     chunks = chunks or task_count(posts.sparkSession)
     runs = materialize(_runs_within_chunks(posts.where(is_filled(F.col("id"))), chunks))
     run = F.col("run")
     is_edge = (run == 1) | F.col("valid_to").isNull()
+    whole, runs = runs.where(~F.col("is_cut")).withColumn("version_no", run), runs.where("is_cut")
 
     edges = _number_edge_runs(runs.where(is_edge))
     is_closed = F.bool_and(F.col("valid_to").isNotNull())
@@ -41,7 +52,7 @@ def text_versions(posts: DataFrame, chunks: int | None = None) -> DataFrame:
     )
     offsets = edges.where(run > 2).select("id", "chunk", (F.col("version_no") - run).alias("offset"))
     inner = runs.where(~is_edge).join(offsets, ["id", "chunk"]).withColumn("version_no", F.col("offset") + run)
-    versions = stitched.unionByName(inner.select(stitched.columns))
+    versions = stitched.union(inner.select(stitched.columns)).union(whole.select(stitched.columns))
     return versions.withColumn("version_no", F.col("version_no").cast("int"))
 
 
@@ -58,18 +69,38 @@ def _number_edge_runs(edges: DataFrame) -> DataFrame:
 
 
 def _runs_within_chunks(posts: DataFrame, chunks: int) -> DataFrame:
-    """Runs of equal text per post and chunk, numbered from 1. The last one has no ``valid_to``."""
-    in_chunk = Window.partitionBy("id", "chunk")
-    in_order = in_chunk.orderBy(*_MESSAGE_ORDER)
-    return (
-        posts.repartitionByRange(chunks, "id", *_MESSAGE_ORDER)
-        .withColumn("chunk", F.spark_partition_id())
-        .repartitionById(chunks, "chunk")
-        .withColumn("changed", ~F.col("text").eqNullSafe(F.lag("text").over(in_order)))
-        .withColumn("run", F.count_if("changed").over(in_order))
-        .groupBy("id", "chunk", "run", "text")
-        .agg(F.min("msg_timestamp").alias("valid_from"), F.count("*").alias("messages"))
-        .withColumn("valid_to", F.lead("valid_from").over(in_chunk.orderBy("run")))
+    """Runs of equal text per post and chunk, numbered from 1. The last one has no ``valid_to``.
+
+    A window would shuffle the sorted texts again, so each Arrow batch is taken as a chunk where it lies.
+    """
+
+    def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk, batch in enumerate(batches, TaskContext.get().partitionId() << 32):
+            yield _runs(batch, chunk)
+
+    ordered = posts.repartitionByRange(chunks, "id", *_MESSAGE_ORDER).sortWithinPartitions("id", *_MESSAGE_ORDER)
+    return ordered.select("id", "text", "msg_timestamp").mapInArrow(find_runs, _RUNS)
+
+
+def _runs(messages: pa.RecordBatch, chunk: int) -> pa.RecordBatch:
+    def changes(name: str) -> np.ndarray:
+        return np.append(True, pc.not_equal(messages[name][1:], messages[name][:-1]).to_numpy(zero_copy_only=False))
+
+    new_post = changes("id")
+    starts = np.flatnonzero(new_post | changes("text"))
+    runs, is_first, numbers = messages.take(starts), new_post[starts], np.arange(len(starts))
+    post = np.cumsum(is_first) - 1
+    return pa.record_batch(
+        {
+            "id": runs["id"],
+            "text": runs["text"],
+            "valid_from": runs["msg_timestamp"],
+            "valid_to": runs["msg_timestamp"].take(pa.array(numbers + 1, mask=np.append(is_first[1:], True))),
+            "messages": np.diff(starts, append=len(messages)),
+            "chunk": np.full(len(starts), chunk),
+            "run": numbers - np.flatnonzero(is_first)[post] + 1,
+            "is_cut": (post == 0) | (post == post[-1]),
+        }
     )
 
 
@@ -78,7 +109,8 @@ def offset_audit(log: DataFrame, block_size: int = OFFSETS_PER_BLOCK) -> DataFra
 
     A message is late if one at a smaller offset has a later timestamp. Partitions are walked in
     blocks of ``block_size`` offsets, and each block is told how the blocks before it ended by one
-    extra row, so even the largest partition is spread over many tasks.
+    extra row, so even the largest partition is spread over many tasks. Messages without an offset, as in
+    a log of files, cannot be audited: they get a row of their own with only their number.
     """
     keys = ["topic", "msg_partition"]
     offset, micros = F.col("msg_offset"), F.col("micros")
@@ -99,6 +131,7 @@ def offset_audit(log: DataFrame, block_size: int = OFFSETS_PER_BLOCK) -> DataFra
     )
     by_offset = Window.partitionBy(*keys, "block").orderBy(offset)
     step = offset - F.lag(offset).over(by_offset)
+    without_offset = log.where(offset.isNull()).groupBy(*keys).agg(F.count("*").alias("messages"))
     return (
         messages.unionByName(carried_over)
         .withColumns({"skipped": F.greatest(step - 1, F.lit(0)), "lateness": F.max(micros).over(by_offset) - micros})
@@ -113,6 +146,7 @@ def offset_audit(log: DataFrame, block_size: int = OFFSETS_PER_BLOCK) -> DataFra
             F.count_if(F.col("lateness") > 0).alias("late_messages"),
             F.expr("max(lateness) div 1000").alias("max_lateness_ms"),
         )
+        .unionByName(without_offset, allowMissingColumns=True)
     )
 
 

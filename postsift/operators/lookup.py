@@ -6,13 +6,15 @@ Every broadcast join that this package asks for is made here, on data of a known
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postsift.session import task_count
-from postsift.sources.storage import Tally, materialize, stage
+from postsift.sources.storage import Tally, materialize, refuse_stream, stage
 
 BROADCAST_SETTING = "spark.postsift.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -54,6 +56,7 @@ class Lookup:
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join the table to ``rows`` on the key. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``."""
+        refuse_stream(rows)
         return rows.join(F.broadcast(self.table), self.key, how) if self.is_small else self._salted_join(rows, how)
 
     def prefilter(self, rows: DataFrame) -> DataFrame:
@@ -78,10 +81,13 @@ class Lookup:
 
         # A row's place in the staged files tells even equal rows apart, and is the same on a retry.
         placed = rows.withColumn("_row_hash", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+        has_key = reduce(and_, (F.col(name).isNotNull() for name in self.key))
         salts = F.coalesce("_salts", F.lit(1))
-        spread_rows = salted(placed, F.pmod("_row_hash", salts)).drop("_row_hash")
+        spread_rows = salted(placed.where(has_key), F.pmod("_row_hash", salts)).drop("_row_hash")
         copied_entries = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-        return spread_rows.join(copied_entries.hint("merge"), [*self.key, "_salt"], how).drop("_salt")
+        joined = spread_rows.join(copied_entries.hint("merge"), [*self.key, "_salt"], how).drop("_salt")
+        # A null key matches nothing, so its rows need not be shuffled.
+        return joined.unionByName(rows.where(~has_key), allowMissingColumns=True) if how in ("left", "anti") else joined
 
     def _hot_keys(self, rows: DataFrame, row_count: int) -> DataFrame:
         """The hash of each key that fills more than one slice of the rows, and how many it fills.

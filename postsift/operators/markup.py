@@ -12,6 +12,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
+from html.entities import html5
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"?|=\s*+'[^']*+'?|=)*+"""
 # Groups: text before the markup, name of a script or style, slash of an end tag, tag, attributes.
@@ -26,6 +27,8 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+# In an attribute only a whole name is a reference, and not before "=": a link's "&region=" stays.
+_REFERENCE = re.compile(r"&(#[0-9a-z]+;?|[0-9a-z]++(?:;|(?!=)))", re.ASCII | re.IGNORECASE)
 _CLASS_NAME = re.compile(r"\S+", re.ASCII)
 # The HTML elements that never have content.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -80,10 +83,14 @@ def wrapper_finder(layout: Layout) -> Callable[[str | None], list[dict]]:
 def _attribute(attributes: str, wanted: str) -> str | None:
     for name, *value in _ATTRIBUTE.findall(attributes):
         if name.lower() == wanted:
-            return _decoded("".join(value))
+            return _REFERENCE.sub(_resolved, "".join(value))
     return None
 
 
+def _resolved(reference: re.Match) -> str:
+    return _decoded(reference[0]) if reference[1][0] == "#" else html5.get(reference[1], reference[0])
+
+
 def _decoded(text: str) -> str:
     try:
         return unescape(text)

@@ -28,12 +28,11 @@ def encode_messages(records: DataFrame) -> DataFrame:
 def inspect_messages(messages: DataFrame) -> DataFrame:
     """Add each message's ``id`` and ``text``, and the ``reason`` why it is unusable, if it is.
 
-    Unusable messages have a null text. A missing id and text of only white space are no reasons.
+    Unusable messages have a null text. A missing id and text of only white space are no reasons, and
+    nor are bytes that are no UTF-8: they are read as U+FFFD.
     """
     value, post = F.col("msg_value"), F.col("_post")
-    parsed = F.from_json(
-        F.try_validate_utf8(value.cast("string")), _POST, {"columnNameOfCorruptRecord": "unreadable"}
-    )
+    parsed = F.from_json(F.make_valid_utf8(value.cast("string")), _POST, {"columnNameOfCorruptRecord": "unreadable"})
     reason = (
         F.when(F.zeroifnull(F.octet_length(value)) == 0, "no_value")
         .when(post.isNull() | post.unreadable.isNotNull(), "not_an_object")

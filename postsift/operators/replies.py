@@ -13,6 +13,8 @@ from postsift.functions.times import utc_date, utc_hour_start
 from postsift.operators.columns import with_column_once
 
 FIELDS = ("location", "disaster")
+# What a failed call can add to its outcome: a status other than 200, or an answer that is no JSON.
+FAULTS = {"http_status": "int", "answer": "string"}
 OUTCOMES = ("no_answer", "http_error", "bad_body", "invalid_json", "ok")
 TEXT_SLOT = "{text}"
 PROMPT = """\
@@ -71,11 +73,13 @@ def strip_fence(answer: Column) -> Column:
     return F.when(answer.contains(_FENCE), fenced).otherwise(answer)
 
 
-def parse_replies(replies: DataFrame, status_column: str = "status", body_column: str = "body") -> DataFrame:
+def parse_replies(
+    replies: DataFrame, status_column: str = "status", body_column: str = "body", with_faults: bool = False
+) -> DataFrame:
     """Add ``outcome``, ``location`` and ``disaster`` to calls with an HTTP status and a body.
 
     Every row is kept. A call that failed in any way has the string ``None`` in both fields and an
-    outcome that says how. A valid answer that lacks a member has null there.
+    outcome that says how. A valid answer that lacks a member has null there. ``with_faults`` adds ``FAULTS``.
     """
     status, body = F.col(status_column), F.col(body_column)
     member, response, answer, parsed = map(F.col, ("_member", "_response", "_answer", "_parsed"))
@@ -98,6 +102,8 @@ def parse_replies(replies: DataFrame, status_column: str = "status", body_column
         .otherwise("ok")
     )
     fields = {name: F.when(parsed.isNull(), NONE).otherwise(parsed[name]) for name in FIELDS}
+    if with_faults:
+        fields |= {"http_status": F.nullif(status, F.lit(200)), "answer": F.when(parsed.isNull(), answer)}
     return replies.withColumns({"outcome": outcome, **fields}).drop(*steps)
 
 

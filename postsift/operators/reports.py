@@ -20,10 +20,11 @@ from postsift.operators.replies import parse_replies
 class Extractor(Protocol):
     """A backend that names the place and the kind of the disaster in a post."""
 
-    def extract(self, posts: DataFrame) -> DataFrame:
+    def extract(self, posts: DataFrame, with_faults: bool = False) -> DataFrame:
         """Add ``outcome``, ``location`` and ``disaster`` for each row's ``text``.
 
         Every row is kept, also when its extraction fails. A null text is not asked about.
+        ``with_faults`` also adds the columns of ``replies.FAULTS``.
         """
 
 
@@ -106,13 +107,14 @@ def find_repairs(reports: DataFrame, replies: DataFrame) -> Lookup:
     usable = (F.col("outcome") == "ok") & (is_known(F.col("location")) | is_known(F.col("disaster")))
     failed_texts = reports.where(fell_back()).select(digest(F.col("TWEET")).alias("_text_key"))
     needed = Lookup(failed_texts.distinct(), "_text_key")
+    calls = replies.select(digest(F.col("sentence")).alias("_text_key"), "reply_id", "status", "body")
     repairs = (
-        parse_replies(needed.prefilter(replies.withColumn("_text_key", digest(F.col("sentence")))))
+        parse_replies(needed.attach(calls, "semi"))
         .where(usable)
         .groupBy("_text_key")
         .agg(F.max_by(F.struct("location", "disaster"), "reply_id").alias("_repair"))
     )
-    return Lookup(repairs.join(needed.table, "_text_key", "semi"), "_text_key")
+    return Lookup(repairs, "_text_key")
 
 
 def apply_repairs(reports: DataFrame, repairs: Lookup) -> DataFrame:

@@ -2,64 +2,66 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, CountVectorizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postsift.functions.text import digest, words
+from postsift.functions.text import WORD_BUCKETS, digest, word_buckets, words
 from postsift.operators.lookup import Lookup
-from postsift.sources.storage import Tally, materialize
+from postsift.operators.ranking import top_per_group
+from postsift.sources.storage import materialize
 
 NO_CLUSTER = -1
-_VOCABULARY_SIZE = 1 << 16
 _TERMS_PER_CLUSTER = 8
 
 
 def find_themes(reports: DataFrame, count: int = 30, seed: int = 0) -> DataFrame:
     """Add each report's ``cluster``, that cluster's ``top_terms`` and its size, ``cluster_reports``.
 
-    Spherical k-means runs on the TF-IDF vectors of the distinct texts, so a much-repeated post does
-    not pull a cluster towards itself. A small table gets fewer than ``count`` clusters. Texts that
-    have no word to compare them by get ``NO_CLUSTER``.
+    Spherical k-means runs on the TF-IDF vectors of all hashed words of the distinct texts, so a
+    much-repeated post does not pull a cluster towards itself. There are ``count`` clusters unless the
+    texts have fewer different vectors. Texts that have no word to compare them by get ``NO_CLUSTER``.
     """
+    if count < 2:
+        raise ValueError("Ask for at least two clusters.")
     terms = F.filter(F.array_distinct(words(F.col("tweet"))), lambda word: word.rlike(r"\p{L}"))
     key = digest(F.col("tweet")).alias("_text_key")
-    tally = Tally(texts=F.count("*"))
     texts = reports.groupBy("tweet").count().select(key, "count", terms.alias("terms"))
     # The starting centres are drawn by position, so a fixed order makes the clusters repeatable.
-    texts = materialize(tally.over(texts.sortWithinPartitions("_text_key")))
+    assigned = materialize(_cluster(materialize(texts.sortWithinPartitions("_text_key")), count, seed))
 
-    assigned, descriptions = _cluster(texts, min(count, math.isqrt(tally["texts"] // 2)), seed)
-    clusters = Lookup(assigned.select("_text_key", "cluster", F.col("count").alias("_reports")), "_text_key")
-    sizes = Lookup(clusters.table.groupBy("cluster").agg(F.sum("_reports").alias("cluster_reports")), "cluster")
-    top_terms = F.get(F.lit(descriptions).cast("array<string>"), "cluster")
-    clustered = sizes.attach(clusters.attach(reports.select("*", key)))
-    return clustered.select(*reports.columns, "cluster", top_terms.alias("top_terms"), "cluster_reports")
+    sizes = assigned.groupBy("cluster").agg(F.sum("count").alias("cluster_reports"))
+    descriptions = Lookup(sizes.join(_top_terms(assigned), "cluster", "left"), "cluster")
+    clustered = Lookup(assigned.select("_text_key", "cluster"), "_text_key").attach(reports.select("*", key))
+    return descriptions.attach(clustered).select(*reports.columns, "cluster", "top_terms", "cluster_reports")
 
 
-def _cluster(texts: DataFrame, count: int, seed: int) -> tuple[DataFrame, list[str]]:
-    """The texts with their ``cluster``, and the heaviest words of each cluster's centre."""
-    unclustered = texts.withColumn("cluster", F.lit(NO_CLUSTER)), []
-    if count < 2:
-        return unclustered
-    counter = CountVectorizer(inputCol="terms", outputCol="present", minDF=2, vocabSize=_VOCABULARY_SIZE).fit(texts)
-    vocabulary, present = counter.vocabulary, counter.transform(texts)
-    if not vocabulary:
+def _cluster(texts: DataFrame, count: int, seed: int) -> DataFrame:
+    unclustered = texts.withColumn("cluster", F.lit(NO_CLUSTER))
+    if texts.where(F.size("terms") > 0).isEmpty():
         return unclustered
+    hashed = texts.withColumn("buckets", word_buckets(F.col("terms")))
+    # Centres are dense, so only the buckets that occur get a dimension.
+    counter = CountVectorizer(inputCol="buckets", outputCol="present", vocabSize=WORD_BUCKETS).fit(hashed)
+    present = counter.transform(hashed)
     weighted = IDF(inputCol="present", outputCol="features").fit(present).transform(present)
-    vectors = materialize(weighted.drop("terms", "present"))
+    vectors = materialize(weighted.drop("buckets", "present"))
     has_weight = F.exists(F.unwrap_udt("features")["values"], lambda weight: weight > 0)
     comparable = vectors.where(has_weight)
     if comparable.isEmpty():
         return unclustered
-
     model = KMeans(k=count, seed=seed, distanceMeasure="cosine", predictionCol="cluster").fit(comparable)
-    descriptions = []
-    for centre in model.clusterCenters():
-        heaviest = sorted(zip(centre.round(9), vocabulary), reverse=True)[:_TERMS_PER_CLUSTER]
-        descriptions.append(", ".join(word for weight, word in heaviest if weight > 0))
     rest = vectors.where(~has_weight).withColumn("cluster", F.lit(NO_CLUSTER))
-    return model.transform(comparable).unionByName(rest), descriptions
+    return model.transform(comparable).unionByName(rest).drop("features")
+
+
+def _top_terms(texts: DataFrame) -> DataFrame:
+    """Per cluster, the words that many of its texts and few others have."""
+    uses = texts.select("cluster", F.explode("terms").alias("word")).groupBy("cluster", "word").count()
+    everywhere = F.sum("count").over(Window.partitionBy("word"))
+    weighed = uses.withColumn("weight", F.col("count") * F.log((texts.count() + 1) / (everywhere + 1)))
+    telling = weighed.where((F.col("weight") > 0) & (F.col("cluster") != NO_CLUSTER))
+    best = top_per_group(telling, ["cluster"], [F.desc("weight"), "word"], _TERMS_PER_CLUSTER, "rank")
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word"))).word
+    return best.groupBy("cluster").agg(F.array_join(in_order, ", ").alias("top_terms"))

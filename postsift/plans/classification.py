@@ -1,9 +1,7 @@
 """Queries that run, measure and monitor the classifiers."""
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from postsift.models.batched import BatchModel
 from postsift.models.transformer import transformer_model
 from postsift.operators import evaluation, hashtags
 from postsift.operators.classify import classify, positives
@@ -11,8 +9,6 @@ from postsift.operators.messages import decode_messages
 from postsift.plans.inputs import Inputs
 
 TRANSFORMER_SETTING = "spark.postsift.transformerFolder"
-# What a text holds in place of a picture or another embedded object.
-_EMBEDDED_OBJECT = "\N{OBJECT REPLACEMENT CHARACTER}"
 
 
 def classify_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,14 +20,7 @@ def classify_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_posts_adapter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify each crawled post with the adapter network, which rejects texts with an embedded object."""
     data = Inputs(spark, data_dir)
-    network = data.adapter_network()
-
-    def predict(texts: list[str]) -> np.ndarray:
-        if any(_EMBEDDED_OBJECT in text for text in texts):
-            raise ValueError("The network cannot read embedded objects.")
-        return network.logits(texts)
-
-    return classify(data.texts("daily_posts"), BatchModel(lambda: predict))
+    return classify(data.texts("daily_posts"), data.adapter_model())
 
 
 def classify_posts_transformer(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:

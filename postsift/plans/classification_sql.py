@@ -20,7 +20,10 @@ LINEAR_VERDICTS = f"""
     FROM {scored("daily_posts")}
 """
 
-NETWORK_VERDICTS = f"""
+
+def network_verdicts(source: str) -> str:
+    """The source's rows with the adapter network's ``prediction``, ``confidence`` and ``status``."""
+    return f"""
     WITH cells AS (
         SELECT layer, n // n_cols AS r, n % n_cols AS c, cell
         FROM (SELECT layer, n_cols, unnest(cells) AS cell, unnest(range(len(cells))) AS n FROM model_layers)
@@ -33,7 +36,7 @@ NETWORK_VERDICTS = f"""
         ) GROUP BY r, c
     ), tokens AS (
         SELECT text, unnest(['[CLS]'] || {letter_runs("text")}[1:510] || ['[SEP]']) AS token
-        FROM (SELECT DISTINCT text FROM daily_posts WHERE NOT {is_blank("text")})
+        FROM (SELECT DISTINCT text FROM {source} WHERE NOT {is_blank("text")})
     ), embedded AS (
         SELECT text, coalesce(embedding, (SELECT embedding FROM model_vocab WHERE token = '[UNK]')) AS e
         FROM tokens LEFT JOIN model_vocab USING (token)
@@ -46,10 +49,13 @@ NETWORK_VERDICTS = f"""
         SELECT text, sum(cell * x) FILTER (r = 1) - sum(cell * x) FILTER (r = 0) AS z
         FROM hidden JOIN cells USING (c) WHERE layer = 'head' GROUP BY text
     )
-    SELECT id, text, run_date, coalesce(z > 0, false)::INT AS prediction, {confidence("z")} AS confidence,
+    SELECT s.*, coalesce(z > 0, false)::INT AS prediction, {confidence("z")} AS confidence,
            CASE WHEN z IS NULL THEN 'blank' ELSE 'ok' END AS status
-    FROM daily_posts LEFT JOIN margins USING (text)
-"""
+    FROM {source} s LEFT JOIN margins USING (text)
+    """
+
+
+NETWORK_VERDICTS = network_verdicts("daily_posts")
 
 NETWORK_VERDICTS_WITH_ERRORS = f"""
     SELECT id, text, run_date, if(fails, 0, prediction) AS prediction, if(fails, 0, confidence) AS confidence,

@@ -1,15 +1,25 @@
 """The models and lookup tables that a data folder supplies."""
 
+import uuid
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postsift.models.adapter import AdapterNetwork
+from postsift.functions.text import has_embedded_object
+from postsift.models.adapter import MATRICES, Adapter, adapted_model
+from postsift.models.base_model import BaseModel
 from postsift.models.linear import LinearModel
 from postsift.models.recorded import RecordedReplies
-from postsift.operators.classify import positives
+from postsift.operators.classify import Classifier, Rejecting, positives
 from postsift.operators.disaster_types import DisasterTypes
 from postsift.operators.gazetteer import Gazetteer
 from postsift.sources.dataset import Dataset
+from postsift.sources.storage import new_folder
+from postsift.sources.tables import CatalogTable
+
+# Mean embeddings need no padding, so large batches cost nothing.
+_EMBEDDING_BATCH = 2048
 
 
 class Inputs(Dataset):
@@ -24,11 +34,22 @@ class Inputs(Dataset):
     def both_models(self) -> dict[str, LinearModel]:
         return {"live": self.live_model(), "candidate": self.candidate_model()}
 
-    def adapter_network(self) -> AdapterNetwork:
-        return AdapterNetwork.from_tables(self.table("model_vocab"), self.table("model_layers"))
+    def base_and_adapter(self) -> tuple[BaseModel, Adapter]:
+        """The tables' small network, stored in two separate parts and opened from there."""
+        names = ["base", *MATRICES]
+        rows = self.table("model_layers").where(F.col("layer").isin(names)).take(len(names))
+        matrices = {row.layer: np.reshape(row.cells, (row.n_rows, row.n_cols)) for row in rows}
+        base = BaseModel.store(self.table("model_vocab"), matrices.pop("base"), new_folder(self.spark, "base-model"))
+        folder = new_folder(self.spark, "adapter")
+        Adapter(**matrices).save(self.spark, folder)
+        return base, Adapter.load(self.spark, folder)
+
+    def adapter_model(self) -> Classifier:
+        """That network as a classifier. It fails on texts with an embedded object."""
+        return Rejecting(adapted_model(*self.base_and_adapter(), _EMBEDDING_BATCH), has_embedded_object)
 
     def recorded_replies(self) -> RecordedReplies:
-        return RecordedReplies(self.table("extractor_replies"))
+        return RecordedReplies.from_calls(self.table("extractor_replies"))
 
     def disaster_types(self) -> DisasterTypes:
         return DisasterTypes(self.table("disaster_terms"))
@@ -36,6 +57,11 @@ class Inputs(Dataset):
     def gazetteer(self) -> Gazetteer:
         return Gazetteer(self.table("places"))
 
+    def new_report_table(self) -> CatalogTable:
+        """An unused table in the session's catalog, whose files lie in the shared folder."""
+        path = new_folder(self.spark, "reports")
+        return CatalogTable(self.spark, f"disaster_reports_{uuid.uuid4().hex}", options={"path": path})
+
     def positive_posts(self) -> DataFrame:
         """The crawled posts that the live model takes for real disasters."""
         return positives(self.texts("daily_posts"), self.live_model()).drop("confidence")

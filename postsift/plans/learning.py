@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from postsift.jobs import training
+from postsift.jobs.report import append_reports
 from postsift.models.linear import LinearModel
 from postsift.models.offline import TrainedModels
 from postsift.models.place_tagger import PlaceTagger
 from postsift.models.type_model import TypeModel
 from postsift.operators.evaluation import judged
 from postsift.operators.extraction_quality import typed_disasters
-from postsift.operators.reports import build_reports
 from postsift.operators.themes import find_themes
 from postsift.plans.inputs import Inputs
 from postsift.sources.storage import new_folder
@@ -34,17 +34,22 @@ def train_location_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fine_tune_adapter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the adapter network's low-rank adapter and head from the labels."""
+    """Refresh the low-rank adapter and head that the report job serves on its frozen base, from the labels."""
     data, folder = Inputs(spark, data_dir), new_folder(spark, "adapter")
-    return training.tune_adapter(data.table("post_labels"), data.adapter_network(), folder).predictions
+    return training.tune_adapter(data.table("post_labels"), *data.base_and_adapter(), folder).predictions
 
 
 def self_trained_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic's reports from models trained on the labels alone, with no supplied weights or service."""
+    """Run the report job with models trained on the labels outside the holdout, and no supplied weights or service."""
     data = Inputs(spark, data_dir)
-    labels = data.texts("post_labels")
+    labels, table = data.texts("post_labels").where("not holdout"), data.new_report_table()
     extractor = TrainedModels(TypeModel.train(typed_disasters(labels)), PlaceTagger.train(typed_disasters(labels)))
-    return build_reports(data.topic().read(), LinearModel.train(judged(labels)), extractor)
+    classifier, folder = LinearModel.train(judged(labels)), new_folder(spark, "models")
+    classifier.save(f"{folder}/disaster")
+    extractor.type_model.save(f"{folder}/type")
+    extractor.tagger.save(spark, f"{folder}/place")
+    append_reports(data.topic(), classifier, extractor, table)
+    return table.read()
 
 
 def cluster_untyped_reports(spark: SparkSession, data_dir: str) -> DataFrame:

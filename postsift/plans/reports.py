@@ -1,34 +1,49 @@
-"""Queries that fill and maintain the report table. Each returns the table as it is afterwards."""
-
-import uuid
+"""Queries that fill and maintain the report table. Most return the table as it is afterwards."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postsift import schemas
+from postsift.functions.text import has_embedded_object
 from postsift.jobs import report, upkeep
 from postsift.jobs.daily import DailyRun
 from postsift.operators import reports
+from postsift.operators.classify import Rejecting
 from postsift.plans.inputs import Inputs
 from postsift.sources.storage import new_folder, stage
-from postsift.sources.tables import CatalogTable, FileTable
+from postsift.sources.tables import DatedTable, FileTable
 from postsift.sources.topics import FileTopic
 from postsift.sources.versioned import VersionedTable
 
 
-def _new_report_table(spark: SparkSession) -> CatalogTable:
-    return CatalogTable(spark, f"disaster_reports_{uuid.uuid4().hex}", options={"path": new_folder(spark, "reports")})
-
-
 def disaster_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report every message about a real disaster, with its type and place, into a new table."""
-    data, table = Inputs(spark, data_dir), _new_report_table(spark)
+    data = Inputs(spark, data_dir)
+    table = data.new_report_table()
     report.append_reports(data.topic(), data.live_model(), data.recorded_replies(), table)
     return table.read()
 
 
+def adapter_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the report job on a frozen base model and an adapter that is stored apart, and so can be swapped."""
+    data = Inputs(spark, data_dir)
+    table = data.new_report_table()
+    report.append_reports(data.topic(), data.adapter_model(), data.recorded_replies(), table)
+    return table.read()
+
+
+def report_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the report job with a classifier that cannot read embedded objects, and list every model failure."""
+    data, failures = Inputs(spark, data_dir), FileTable(spark, new_folder(spark, "failures"), schemas.FAILURES)
+    classifier = Rejecting(data.live_model(), has_embedded_object)
+    report.append_reports(data.topic(), classifier, data.recorded_replies(), data.new_report_table(), failures=failures)
+    return failures.read()
+
+
 def append_reports_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the report job on top of the history, before and on the topic's last day. Repeats pile up."""
-    data, table = Inputs(spark, data_dir), _new_report_table(spark)
+    data = Inputs(spark, data_dir)
+    table = data.new_report_table()
     table.append(data.reports())
     if days := data.days("topic_messages", "msg_timestamp"):
         classifier, extractor = data.live_model(), data.recorded_replies()
@@ -39,7 +54,8 @@ def append_reports_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_new_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the posts that the history lacks, twice over: rereading the topic appends nothing more."""
-    data, table = Inputs(spark, data_dir), _new_report_table(spark)
+    data = Inputs(spark, data_dir)
+    table = data.new_report_table()
     table.append(data.reports())
     without_id = FileTable(spark, new_folder(spark, "reports-without-id"))
     classifier, extractor = data.live_model(), data.recorded_replies()
@@ -61,7 +77,7 @@ def upsert_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from pages to reports: backfill the earlier days, run the latest day, then retry that day."""
     data, folder = Inputs(spark, data_dir), new_folder(spark, "daily-run")
-    table, topic = FileTable(spark, f"{folder}/reports"), FileTopic(spark, f"{folder}/log")
+    table, topic = DatedTable(spark, f"{folder}/reports"), FileTopic(spark, f"{folder}/log")
     if days := data.days("search_pages", "fetched_at"):
         pages = data.pages()
         job = DailyRun(f"{folder}/daily-files", topic, data.live_model(), data.recorded_replies(), table)

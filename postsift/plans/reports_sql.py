@@ -1,9 +1,28 @@
 """The results of ``reports.py`` in DuckDB SQL."""
 
+from postsift.plans.classification_sql import network_verdicts
 from postsift.plans.shared_sql import DECODED, HISTORY, PARSED_REPLIES, REPORTS, extracted, is_known, scored, utc
 
 DISASTER_REPORTS = f"WITH {REPORTS} SELECT * FROM reports"
 
+REPORTS_OF_THE_NETWORK = f"""
+    WITH {DECODED}, {PARSED_REPLIES}, verdicts AS ({network_verdicts("decoded")})
+    SELECT id AS "ID", text AS "TWEET", disaster AS "DISASTER", location AS "LOCATION",
+           confidence::FLOAT AS "CONFIDENCE", msg_timestamp AS "PROCESSING_TIMESTAMP"
+    FROM {extracted("verdicts")} WHERE prediction = 1 AND NOT contains(text, chr(65532))
+"""
+
+MODEL_FAILURES = f"""
+    WITH {DECODED}, {PARSED_REPLIES}
+    SELECT msg_partition, msg_offset, id, text, 'classify' AS stage, 'error' AS reason,
+           NULL::INT AS http_status, NULL::VARCHAR AS answer
+    FROM decoded WHERE contains(text, chr(65532))
+    UNION ALL
+    SELECT msg_partition, msg_offset, id, text, 'extract', outcome,
+           if(outcome = 'http_error', reply_status, NULL), if(outcome = 'invalid_json', answer, NULL)
+    FROM {extracted(scored("decoded"))} WHERE prediction = 1 AND outcome <> 'ok' AND NOT contains(text, chr(65532))
+"""
+
 TABLE_AFTER_TWO_RUNS = f"""
     WITH {REPORTS}, {HISTORY}
     SELECT * FROM history

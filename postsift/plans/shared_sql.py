@@ -99,7 +99,7 @@ LINEAGE = """
         FROM walk
     )"""
 
-# DuckDB reads neither single-quoted strings nor text after the object; unit tests cover those.
+# DuckDB reads no single-quoted strings, invalid UTF-8 or text after the object; unit tests cover those.
 DECODED = f"""
     inspected AS (
         SELECT *, object ->> 'id' AS id, object ->> 'text' AS text
@@ -129,7 +129,7 @@ PARSED_REPLIES = f"""
                     ELSE 'ok' END AS outcome
         FROM responses
     ), parsed AS (
-        SELECT reply_id, sentence, requested_at, latency_ms, outcome,
+        SELECT reply_id, sentence, requested_at, latency_ms, outcome, status, answer,
                CASE WHEN outcome = 'ok' THEN answer ->> '$.location' ELSE 'None' END AS location,
                CASE WHEN outcome = 'ok' THEN answer ->> '$.disaster' ELSE 'None' END AS disaster
         FROM outcomes
@@ -139,7 +139,7 @@ PARSED_REPLIES = f"""
 def extracted(source: str) -> str:
     """A subquery: the source's rows with the first reply to their ``text``. It needs ``PARSED_REPLIES``."""
     return f"""(
-        SELECT s.*, coalesce(r.outcome, 'no_answer') AS outcome,
+        SELECT s.*, coalesce(r.outcome, 'no_answer') AS outcome, r.status AS reply_status, r.answer,
                CASE WHEN reply_id IS NULL THEN 'None' ELSE r.location END AS location,
                CASE WHEN reply_id IS NULL THEN 'None' ELSE r.disaster END AS disaster
         FROM {source} s

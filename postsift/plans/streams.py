@@ -3,12 +3,17 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postsift import schemas
+from postsift.functions.text import has_embedded_object
+from postsift.functions.times import Days
+from postsift.operators.bags import missing_rows
+from postsift.operators.classify import Rejecting
 from postsift.operators.messages import describe_messages
 from postsift.plans.inputs import Inputs
 from postsift.sources.feed_files import FeedFiles
-from postsift.sources.storage import new_folder
+from postsift.sources.storage import new_folder, stage
 from postsift.sources.tables import FileTable
 from postsift.sources.topics import FileTopic
 from postsift.streaming.live_tables import DisasterAlerts, HourlyCounts, LatestPosts
@@ -30,6 +35,23 @@ def incremental_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def stream_recover_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append to a named table through a classifier outage on the latest day, then recover the missed reports."""
+    data, progress = Inputs(spark, data_dir), new_folder(spark, "progress")
+    table, log = data.new_report_table(), FileTable(spark, new_folder(spark, "log"), schemas.MESSAGES)
+    table.append(data.reports())
+    before_recovery = table.read()
+    if days := data.days("topic_messages", "msg_timestamp"):
+        topic, classifier, extractor = FileTopic(spark, log.path), data.live_model(), data.recorded_replies()
+        for due, fails_on in ((days.without_last(), has_embedded_object), (Days.of(days.last), F.isnotnull)):
+            log.append(data.texts("topic_messages").where(due.hold_instant(F.col("msg_timestamp"))))
+            report_new_messages(topic, Rejecting(classifier, fails_on), extractor, table, progress)
+        before_recovery = stage(table.read())
+        report_new_messages(topic, classifier, extractor, table, progress)
+    recovered = missing_rows(table.read(), before_recovery).withColumn("RECOVERED", F.lit(True))
+    return before_recovery.withColumn("RECOVERED", F.lit(False)).unionByName(recovered)
+
+
 def stream_distinct_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each version of a post once, however often it is crawled or resent."""
     data, table = Inputs(spark, data_dir), FileTable(spark, new_folder(spark, "reports"))

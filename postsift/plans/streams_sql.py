@@ -1,9 +1,16 @@
 """The final results of ``streams.py`` in DuckDB SQL."""
 
-from postsift.plans.shared_sql import DECODED, LINEAGE, REPORTS, resolved, scored, typed
+from postsift.plans.shared_sql import DECODED, HISTORY, LINEAGE, REPORTS, resolved, scored, typed, utc
 
 DISTINCT_REPORTS_WITHOUT_TIME = f"WITH {REPORTS} SELECT DISTINCT * EXCLUDE (processing_timestamp) FROM reports"
 
+TABLE_AFTER_RECOVERY = f"""
+    WITH {REPORTS}, {HISTORY}, outage AS (SELECT max({utc("msg_timestamp")})::DATE AS day FROM topic_messages)
+    SELECT *, false AS "RECOVERED" FROM history
+    UNION ALL
+    SELECT *, contains(tweet, chr(65532)) OR processing_timestamp >= (SELECT day FROM outage) FROM reports
+"""
+
 LATEST_POSTS = f"""
     WITH {DECODED}
     SELECT id, text, prediction, score AS confidence, min(msg_timestamp) OVER (PARTITION BY id) AS first_seen,

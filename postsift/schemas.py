@@ -12,6 +12,10 @@ REPORTS = (
     "PROCESSING_TIMESTAMP timestamp"
 )
 REPORT_COLUMNS = ("ID", "TWEET", "DISASTER", "LOCATION", "CONFIDENCE", "PROCESSING_TIMESTAMP")
+FAILURES = (
+    "msg_partition int, msg_offset bigint, id string, text string, "
+    "stage string, reason string, http_status int, answer string, detail string"
+)
 MODEL_LAYERS = "layer string, n_rows int, n_cols int, cells array<double>"
 
 TABLES = {

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
@@ -16,7 +17,7 @@ from postsift.functions.times import Days
 from postsift.functions.urls import percent_decode
 from postsift.operators.csv_files import FILE_PREFIX, file_records, posts_in
 from postsift.session import default_settings, task_count
-from postsift.sources.storage import ANY_FILE_AGE, make_folder, open_folder
+from postsift.sources.storage import file_stream_options, find, make_folder, open_folder
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -39,7 +40,8 @@ def many_small_files(spark: SparkSession) -> AbstractContextManager:
 class FeedFiles:
     """The files ``<folder>/<feed>/<prefix>YYYY-MM-DD.csv``. Files with other names are never opened.
 
-    As everywhere in Spark, folders whose name starts with a dot or an underscore are hidden.
+    As everywhere in Spark, folders whose name starts with a dot or an underscore are hidden. A feed
+    with such a name causes a warning.
     """
 
     spark: SparkSession
@@ -52,6 +54,7 @@ class FeedFiles:
 
     def files(self, days: Days | None = None) -> DataFrame:
         """One row per file that is not empty: ``file_path``, from the feed on, and ``content``."""
+        self._warn_of_hidden_feeds()
         with many_small_files(self.spark):
             return self._named(self.spark.read.format("binaryFile").options(**self._options(days)).load(self.folder))
 
@@ -64,8 +67,9 @@ class FeedFiles:
 
     def record_stream(self) -> DataFrame:
         """The records of each file as it appears, however late. Files must appear complete."""
+        self._warn_of_hidden_feeds()
         reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-        files = reader.options(**self._options(), **ANY_FILE_AGE).load(self.folder)
+        files = reader.options(**self._options(), **file_stream_options(self.spark)).load(self.folder)
         return file_records(self._named(files), self.prefix)
 
     def unpack(self, files: DataFrame) -> None:
@@ -90,6 +94,10 @@ class FeedFiles:
         written = files.select("file_path", "content").mapInArrow(write_files, "file_path string")
         written.write.format("noop").mode("append").save()
 
+    def _warn_of_hidden_feeds(self) -> None:
+        if hidden := find(self.spark, self.folder, f"[._]*/{self.prefix}????-??-??.csv"):
+            warnings.warn(f"Spark skips {len(hidden)} files in hidden folders, such as {hidden[0]}.", stacklevel=3)
+
     def _options(self, days: Days | None = None) -> dict[str, str]:
         dates = "{" + ",".join(day.isoformat() for day in days.dates()) + "}" if days else "????-??-??"
         return {"recursiveFileLookup": "true", "pathGlobFilter": f"{self.prefix}{dates}.csv"}

@@ -15,11 +15,12 @@ from typing import Any
 from pyarrow.fs import FileSystem, SubTreeFileSystem
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from postsift.session import is_local
+from postsift.session import is_local, task_count
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-# By default a file stream ignores files that were last changed a week before the newest one.
-ANY_FILE_AGE = {"maxFileAge": "36500d"}
+BATCH_SETTING = "spark.postsift.maxBatchBytes"
+# Makes a writer leave a file named _SUCCESS once the folder is complete.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 # Spark splits a scan no finer than the first of these, and never inside a Parquet row group.
 SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 ROW_GROUP_BYTES = 128 * 1024 * 1024
@@ -57,6 +58,22 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """The most input that a stream takes at once, so that a backlog is drained in steps that each count."""
+    return int(spark.conf.get(BATCH_SETTING, str(ROW_GROUP_BYTES * task_count(spark))))
+
+
+def file_stream_options(spark: SparkSession) -> dict[str, str]:
+    # By default a file stream ignores files that were last changed a week before the newest one.
+    return {"maxFileAge": "36500d", "maxBytesPerTrigger": str(batch_bytes(spark))}
+
+
+def refuse_stream(rows: DataFrame) -> None:
+    """For steps that may have to store their input, so that they behave alike at every size."""
+    if rows.isStreaming:
+        raise ValueError("This step takes a batch. In a stream, call it inside foreachBatch.")
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table. The limit lets Spark see that it is empty and plan no work for it."""
     return spark.createDataFrame([], schema).limit(0)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
+from datetime import date
 from typing import Protocol
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -11,15 +12,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postsift import schemas
+from postsift.functions.times import utc_date
+from postsift.operators.bags import missing_rows, repeat_rows
 from postsift.session import task_count
-from postsift.sources.storage import Tally, exists, materialize, no_rows
+from postsift.sources.storage import MARK_SUCCESS, Tally, exists, find, materialize, no_rows
 
+REPORT_TIME = "PROCESSING_TIMESTAMP"
 _FILE_FORMATS = ("parquet", "orc", "json", "csv")
+_BY_DAY_AND_BATCH = ("filed_under", "batch")
+_NO_BATCH = -1
 
 
 class Table(Protocol):
     """What a job needs from its target."""
 
+    spark: SparkSession
+
     def read(self) -> DataFrame:
         """The rows that the table holds now."""
 
@@ -56,7 +64,63 @@ class FileTable:
 
     def append_batch(self, rows: DataFrame, batch: int) -> None:
         """Append a numbered batch exactly once: writing the number again replaces its rows."""
-        _replace_partitions(rows.withColumn("batch", F.lit(batch)), "batch", self.path)
+        _replace_partitions(rows.withColumn("batch", F.lit(batch)), self.path, "batch")
+
+
+@dataclass(frozen=True)
+class DatedTable(FileTable):
+    """A ``FileTable`` with a folder per UTC day of ``time_column``, so that a day is read without the others."""
+
+    time_column: str = REPORT_TIME
+
+    def read_days(self, days: Iterable[date]) -> DataFrame:
+        """The rows of these days. Other days' folders are neither listed nor opened."""
+        days, folders = list(days), find(self.spark, self.path, "[^._]*")
+        names = [folder.rpartition("/")[2].partition("filed_under=")[2] for folder in folders]
+        if not all(names):
+            raise ValueError(f"{self.path} also holds rows that are not filed by day.")
+        wanted = [folder for folder, name in zip(folders, names) if name in map(date.isoformat, days)]
+        if not wanted:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(f"{self.schema}, filed_under date, batch bigint").option("basePath", self.path)
+        return reader.parquet(*wanted).where(F.col("filed_under").isin(days)).drop(*_BY_DAY_AND_BATCH)
+
+    def append(self, rows: DataFrame) -> int:
+        filed = self._filed(rows, _NO_BATCH)
+        return append_counted(filed, "parquet", lambda writer: writer.partitionBy(*_BY_DAY_AND_BATCH).save(self.path))
+
+    def append_batch(self, rows: DataFrame, batch: int) -> None:
+        _replace_partitions(self._filed(rows, batch), self.path, *_BY_DAY_AND_BATCH)
+
+    def _filed(self, rows: DataFrame, batch: int) -> DataFrame:
+        filed = rows.withColumns({"filed_under": utc_date(F.col(self.time_column)), "batch": F.lit(batch)})
+        # Otherwise every task would leave a small file in the folder of every day.
+        return filed.hint("rebalance", "filed_under")
+
+
+def append_once(table: Table, reports: DataFrame, batch: int, notes: str) -> None:
+    """Append a numbered batch of reports to any table, so that repeating the call adds only what is missing.
+
+    A table that cannot replace a batch has to be compared instead. Before the first attempt, how often it
+    already holds each of the batch's rows is noted in the folder ``notes``. Only the batch's span of time
+    is read for that. There must be one writer at a time.
+    """
+    if isinstance(table, FileTable):
+        table.append_batch(reports, batch)
+        return
+    spark, notes = reports.sparkSession, f"{notes}/{batch}"
+    first, last = reports.agg(F.unix_micros(F.min(REPORT_TIME)), F.unix_micros(F.max(REPORT_TIME))).first()
+    in_span = F.col(REPORT_TIME).between(*(F.timestamp_micros(F.lit(end)) for end in (first, last)))
+    present = table.read().where(in_span | F.col(REPORT_TIME).isNull()).select(reports.columns)
+    if noted := find(spark, notes, "*/_SUCCESS"):
+        earlier = repeat_rows(spark.read.parquet(noted[0].removesuffix("/_SUCCESS")), "_earlier")
+        table.append(materialize(missing_rows(reports.unionByName(earlier), present)))
+        return
+    is_new = F.col("_is_new")
+    both = reports.withColumn("_is_new", F.lit(True)).unionByName(present.withColumn("_is_new", F.lit(False)))
+    counts = both.groupBy(reports.columns).agg(F.when(F.bool_or(is_new), F.count_if(~is_new)).alias("_earlier"))
+    counts.where("_earlier > 0").write.options(**MARK_SUCCESS).parquet(f"{notes}/{len(find(spark, notes, '*'))}")
+    table.append(reports)
 
 
 @dataclass(frozen=True)
@@ -72,11 +136,11 @@ class DailySummary:
 
     def replace_days(self, summary: DataFrame) -> None:
         """Replace the days that ``summary`` covers, each by a single file, and leave the others alone."""
-        _replace_partitions(summary.repartition(task_count(self.spark), "day"), "day", self.path)
+        _replace_partitions(summary.repartition(task_count(self.spark), "day"), self.path, "day")
 
 
-def _replace_partitions(rows: DataFrame, column: str, path: str) -> None:
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+def _replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -103,20 +167,41 @@ class ConnectorTable:
     """A named table in a database or warehouse, reached through JDBC or the vendor's Spark format.
 
     ``options`` are the connector's own settings, such as its address and credentials. Jobs that read
-    the table before they append to it need it to exist.
+    the table before they append to it need it to exist. Through JDBC, which would otherwise use a single
+    connection, ``readers`` tasks each read a range of ``split_column``.
     """
 
     spark: SparkSession
     name: str
     format: str = "jdbc"
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    split_column: str = REPORT_TIME
+    readers: int = 16
 
     def read(self) -> DataFrame:
-        return self.spark.read.format(self.format).options(**self._settings).load()
+        return self._load({**self._splits(), **self._settings})
 
     def append(self, rows: DataFrame) -> int:
         return append_counted(rows, self.format, lambda writer: writer.options(**self._settings).save())
 
+    def _splits(self) -> dict[str, str]:
+        if self.format != "jdbc" or "partitioncolumn" in map(str.lower, self.options):
+            return {}
+        ends = f"(SELECT MIN({self.split_column}) AS lowest, MAX({self.split_column}) AS highest FROM {self.name}) ends"
+        found = self._load({**self.options, "dbtable": ends})
+        low, high = found.select(*(found[index].cast("string") for index in (0, 1))).first()
+        if low is None:
+            return {}
+        return {
+            "partitionColumn": self.split_column,
+            "lowerBound": low,
+            "upperBound": high,
+            "numPartitions": str(self.readers),
+        }
+
+    def _load(self, options: Mapping[str, str]) -> DataFrame:
+        return self.spark.read.format(self.format).options(**options).load()
+
     @property
     def _settings(self) -> dict[str, str]:
         return {**self.options, "dbtable": self.name}

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from postsift import schemas
 from postsift.functions.times import Days, utc_date
-from postsift.sources.storage import ANY_FILE_AGE, exists, find, no_rows, spread
+from postsift.sources.storage import batch_bytes, exists, file_stream_options, find, no_rows, spread
 from postsift.sources.tables import append_counted
 
 DEFAULT_TOPIC = "disaster-posts"
@@ -32,6 +32,8 @@ _KAFKA_COLUMNS = {
 _PRODUCER_OPTIONS = {"kafka.retries": "3", "kafka.request.timeout.ms": "30000", "kafka.max.block.ms": "30000"}
 _TIME_HEADER = "msg_timestamp_micros"
 _SENDER_TIME = 0
+# Kafka limits a batch by its messages, not by their bytes.
+_USUAL_MESSAGE_BYTES = 512
 
 
 class Topic(Protocol):
@@ -41,7 +43,7 @@ class Topic(Protocol):
         """Everything retained from the earliest message on, or only what is stamped on ``days``."""
 
     def read_stream(self) -> DataFrame:
-        """The same as a stream."""
+        """The same as a stream, in batches of bounded size."""
 
     def append(self, messages: DataFrame) -> int:
         """Send keyless messages and return their number. A failed write raises."""
@@ -55,13 +57,11 @@ class FileTopic:
     """A log kept as Parquet. ``append`` files messages by day, so reading one day skips the others.
 
     Partitions and offsets are given out by a broker, so messages appended here have none.
-    ``max_bytes_per_batch`` cuts a large backlog into several batches of a stream.
     """
 
     spark: SparkSession
     path: str
     name: str = DEFAULT_TOPIC
-    max_bytes_per_batch: int | None = None
 
     def read(self, days: Days | None = None) -> DataFrame:
         if not exists(self.spark, self.path):
@@ -75,9 +75,7 @@ class FileTopic:
 
     def read_stream(self) -> DataFrame:
         reader = self.spark.readStream.schema(schemas.MESSAGES).option("recursiveFileLookup", True)
-        if self.max_bytes_per_batch:
-            reader = reader.option("maxBytesPerTrigger", self.max_bytes_per_batch)
-        return reader.options(**ANY_FILE_AGE).parquet(self.path).where(F.col("topic") == self.name)
+        return reader.options(**file_stream_options(self.spark)).parquet(self.path).where(F.col("topic") == self.name)
 
     def append(self, messages: DataFrame) -> int:
         self._refuse_to_hide("*.parquet")
@@ -122,7 +120,8 @@ class KafkaTopic:
         return log.where(days.hold_instant(F.col("msg_timestamp"))) if days else log
 
     def read_stream(self) -> DataFrame:
-        return self._renamed(self.spark.readStream.format("kafka").options(**self._read_options()).load())
+        options = {"maxOffsetsPerTrigger": batch_bytes(self.spark) // _USUAL_MESSAGE_BYTES + 1, **self._read_options()}
+        return self._renamed(self.spark.readStream.format("kafka").options(**options).load())
 
     def append(self, messages: DataFrame) -> int:
         options = self._write_options()

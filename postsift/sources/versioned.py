@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsift import schemas
-from postsift.sources.storage import Tally, find, no_rows, stage
+from postsift.sources.storage import MARK_SUCCESS, Tally, find, no_rows, stage
 
 _COMMIT_MARKER = re.compile(r"(.*/v(\d+)-\d+-(full|changes))/_SUCCESS")
 
@@ -93,8 +93,7 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         attempt = len(find(self.spark, self.path, f"v{version:010d}-*"))
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/v{version:010d}-{attempt:04d}-{kind}")
+        rows.write.options(**MARK_SUCCESS).parquet(f"{self.path}/v{version:010d}-{attempt:04d}-{kind}")
 
     def _commits(self, before: int | None = None) -> list[_Commit]:
         """The latest whole version and the changes after it, each in its last complete attempt."""

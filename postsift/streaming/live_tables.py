@@ -18,11 +18,12 @@ from postsift.operators.disaster_types import DisasterTypes
 from postsift.operators.gazetteer import Gazetteer
 from postsift.operators.incidents import ALERT_KEY, confirmed_alerts
 from postsift.operators.messages import decode_messages
-from postsift.operators.reports import Extractor, build_reports
-from postsift.sources.storage import Tally
-from postsift.sources.tables import FileTable
+from postsift.operators.reports import Extractor, to_reports
+from postsift.sources.storage import Tally, materialize
+from postsift.sources.tables import DatedTable
 from postsift.sources.topics import Topic
 from postsift.sources.versioned import VersionedTable
+from postsift.streaming.journal import ReportStream
 from postsift.streaming.runs import RunSummary, progress_folder, run_available
 
 _LATEST_POSTS = (
@@ -88,11 +89,11 @@ class HourlyCounts:
         return VersionedTable(self.spark, self.path, _HOURLY_COUNTS)
 
     def update(self, topic: Topic) -> RunSummary:
-        writer = topic.read_stream().writeStream.foreachBatch(self._add)
-        return run_available(self.spark, writer, progress_folder(self.path))
+        stream = ReportStream(self.spark, progress_folder(self.path), self.classifier, self.extractor, self._add)
+        return stream.run(decode_messages(topic.read_stream()))
 
-    def _add(self, messages: DataFrame, batch: int) -> None:
-        new = self.types.normalize(build_reports(messages, self.classifier, self.extractor)).select(
+    def _add(self, positives: DataFrame, batch: int) -> None:
+        new = self.types.normalize(to_reports(positives)).select(
             utc_hour_start(F.col("PROCESSING_TIMESTAMP")).alias("hour_start"),
             "disaster_type",
             F.lit(1).alias("reports"),
@@ -126,12 +127,16 @@ class DisasterAlerts:
     def table(self) -> VersionedTable:
         return VersionedTable(self.spark, self.path, _ALERTS, key=ALERT_KEY)
 
+    @property
+    def sightings(self) -> DatedTable:
+        return DatedTable(self.spark, f"{self.path}/sightings", _SIGHTINGS, "seen_at")
+
     def update(self, topic: Topic) -> RunSummary:
-        writer = topic.read_stream().writeStream.foreachBatch(self._add)
-        return run_available(self.spark, writer, progress_folder(self.path))
+        stream = ReportStream(self.spark, progress_folder(self.path), self.classifier, self.extractor, self._add)
+        return stream.run(decode_messages(topic.read_stream()))
 
-    def _add(self, messages: DataFrame, batch: int) -> None:
-        reports = build_reports(messages, self.classifier, self.extractor).where(is_filled(F.col("ID"))).drop("TWEET")
+    def _add(self, positives: DataFrame, batch: int) -> None:
+        reports = to_reports(positives).where(is_filled(F.col("ID"))).drop("TWEET")
         new = (
             self.gazetteer.located(self.types.typed(reports))
             .withColumn("day", utc_date(F.col("PROCESSING_TIMESTAMP")))
@@ -139,8 +144,7 @@ class DisasterAlerts:
             .agg(F.min("PROCESSING_TIMESTAMP").alias("seen_at"))
         )
         touched = Tally(days=F.collect_set("day"))
-        sightings = FileTable(self.spark, f"{self.path}/sightings", _SIGHTINGS)
-        sightings.append_batch(touched.over(new), batch)
+        new = materialize(touched.over(new))
         if touched["days"]:
-            recount = sightings.read().where(F.col("day").isin(touched["days"]))
-            self.table.upsert(confirmed_alerts(recount, self.quorum), batch)
+            self.sightings.append_batch(new, batch)
+            self.table.upsert(confirmed_alerts(self.sightings.read_days(touched["days"]), self.quorum), batch)

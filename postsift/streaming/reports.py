@@ -1,12 +1,14 @@
 """Streams that append to a report table, each report exactly once.
 
-Every batch is written under its number. A batch that is replayed after a stop replaces its own
-rows, and no watermark is set, so nothing is ever dropped for being late.
+Each keeps a journal, so a stop adds no report twice and a failing classifier loses none. No watermark
+is set, so nothing is ever dropped for being late. A table of files keeps the stream's progress in its
+own folder; any other table needs a ``progress`` folder to be named.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,56 +17,70 @@ from pyspark.sql import functions as F
 
 from postsift import schemas
 from postsift.functions.text import digest
-from postsift.operators.classify import Classifier, positives
+from postsift.operators.classify import Classifier
 from postsift.operators.markup import Layout
 from postsift.operators.messages import decode_messages
 from postsift.operators.pages import SEARCH_RESULTS, extract_posts
 from postsift.operators.reports import Extractor, to_reports
-from postsift.sources.storage import ANY_FILE_AGE
-from postsift.sources.tables import FileTable
+from postsift.sources.storage import file_stream_options
+from postsift.sources.tables import FileTable, Table, append_once
 from postsift.sources.topics import Topic
-from postsift.streaming.runs import RunSummary, progress_folder, run_available
+from postsift.streaming.journal import ReportStream
+from postsift.streaming.runs import RunSummary, progress_folder
 
 PAGE_REPORTS = f"page_id bigint, pos int, {schemas.REPORTS}"
 
 
-def report_new_messages(topic: Topic, classifier: Classifier, extractor: Extractor, table: FileTable) -> RunSummary:
-    """Report the messages that have arrived since the last run."""
-    return _append_reports(decode_messages(topic.read_stream()), classifier, extractor, table)
+def report_new_messages(
+    topic: Topic, classifier: Classifier, extractor: Extractor, table: Table, progress: str | None = None
+) -> RunSummary:
+    """Report the messages that have arrived since the last run, and those that could not be scored before."""
+    return _append_reports(decode_messages(topic.read_stream()), classifier, extractor, table, progress)
 
 
-def report_distinct_posts(topic: Topic, classifier: Classifier, extractor: Extractor, table: FileTable) -> RunSummary:
+def report_distinct_posts(
+    topic: Topic, classifier: Classifier, extractor: Extractor, table: Table, progress: str | None = None
+) -> RunSummary:
     """Report each pair of id and text once. Repeats are dropped before either model sees them.
 
     The stream remembers 32 bytes per pair, for good, since a repeat may come at any time.
     """
     posts = decode_messages(topic.read_stream()).withColumn("post_key", digest(F.to_json(F.struct("id", "text"))))
     unseen = posts.where(_first_nearby(F.col("post_key"))).dropDuplicates(["post_key"])
-    return _append_reports(unseen, classifier, extractor, table)
+    return _append_reports(unseen, classifier, extractor, table, progress)
 
 
 def report_new_pages(
-    folder: str, classifier: Classifier, extractor: Extractor, table: FileTable, layout: Layout = SEARCH_RESULTS
+    folder: str,
+    classifier: Classifier,
+    extractor: Extractor,
+    table: Table,
+    layout: Layout = SEARCH_RESULTS,
+    progress: str | None = None,
 ) -> RunSummary:
     """Report the posts on the pages newly stored in a Parquet folder, into a ``PAGE_REPORTS`` table."""
-    pages = table.spark.readStream.schema(schemas.SEARCH_PAGES).options(**ANY_FILE_AGE).parquet(folder)
-    posts = extract_posts(pages.drop("url"), layout)
-    return _append_reports(
-        posts, classifier, extractor, table, lambda rows: to_reports(rows, "fetched_at", keep=["page_id", "pos"])
-    )
+    reader = table.spark.readStream.schema(schemas.SEARCH_PAGES).options(**file_stream_options(table.spark))
+    posts = extract_posts(reader.parquet(folder).drop("url"), layout)
+    project = partial(to_reports, time_column="fetched_at", keep=["page_id", "pos"])
+    return _append_reports(posts, classifier, extractor, table, progress, project)
 
 
 def _append_reports(
     posts: DataFrame,
     classifier: Classifier,
     extractor: Extractor,
-    table: FileTable,
+    table: Table,
+    progress: str | None,
     project: Callable[[DataFrame], DataFrame] = to_reports,
 ) -> RunSummary:
-    def write_batch(batch: DataFrame, number: int) -> None:
-        table.append_batch(project(extractor.extract(positives(batch, classifier))), number)
+    if progress is None and not isinstance(table, FileTable):
+        raise ValueError("Name a folder in which the stream into this table can keep its progress.")
+    folder = progress or progress_folder(table.path)
+
+    def deliver(positives: DataFrame, number: int) -> None:
+        append_once(table, project(positives), number, f"{folder}/held-before")
 
-    return run_available(table.spark, posts.writeStream.foreachBatch(write_batch), progress_folder(table.path))
+    return ReportStream(posts.sparkSession, folder, classifier, extractor, deliver).run(posts)
 
 
 def _first_nearby(key: Column) -> Column:

@@ -27,10 +27,17 @@ _STREAM_SETTINGS = {
 
 @dataclass(frozen=True)
 class RunSummary:
-    """What one run took from its source: messages, pages or files."""
+    """What one run took from its source: messages, pages or files.
+
+    A report stream also counts the posts on which each model failed, and those that it has now scored
+    after the classifier failed on them in an earlier run.
+    """
 
     batches: int
     rows_read: int
+    classifier_failures: int = 0
+    extractor_failures: int = 0
+    recovered: int = 0
 
 
 def run_available(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> RunSummary:
@@ -42,9 +49,8 @@ def run_available(spark: SparkSession, writer: DataStreamWriter, checkpoint: str
     finally:
         query.stop()
     sizes = [progress.numInputRows for progress in query.recentProgress if progress.numInputRows]
-    summary = RunSummary(len(sizes), sum(sizes))
-    log.info("%s: %s", checkpoint, summary)
-    return summary
+    log.info("%s: read %d rows in %d batches", checkpoint, sum(sizes), len(sizes))
+    return RunSummary(len(sizes), sum(sizes))
 
 
 def progress_folder(table_path: str) -> str:

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from postsift import schemas
+from postsift.models.batched import BatchModel
 from postsift.models.linear import LinearModel
 from postsift.models.recorded import RecordedReplies
 from postsift.models.service import LiveService
@@ -129,10 +130,37 @@ def flood_model(spark):
     return LinearModel.from_weights(frame(spark, "token string, weight double", [("flood", 2.0)]))
 
 
+def noting_model(folder):
+    """A model that decides like ``flood_model``, and a function that lists the texts it has scored."""
+    notes = folder / "scored.txt"
+    notes.touch()
+
+    def predict(texts):
+        with notes.open("a") as file:
+            file.writelines(f"{text}\n" for text in texts)
+        return [[0, 1.5 if "flood" in text else -0.5] for text in texts]
+
+    return BatchModel(lambda: predict), lambda: notes.read_text().splitlines()
+
+
 def recorded(spark, answers):
     """An extractor from a dict of text to ``(location, disaster)``."""
     rows = [(number, text, at(1), 200, 1, reply_body(*fields)) for number, (text, fields) in enumerate(answers.items())]
-    return RecordedReplies(frame(spark, "extractor_replies", rows))
+    return RecordedReplies.from_calls(frame(spark, "extractor_replies", rows))
+
+
+class StopsHalfway:
+    """A target whose first appends each write a single row and then fail."""
+
+    def __init__(self, target, failures=1):
+        self.target, self.failures, self.read = target, failures, target.read
+
+    def append(self, rows):
+        self.failures -= 1
+        if self.failures < 0:
+            return self.target.append(rows)
+        self.target.append(rows.limit(1))
+        raise OSError("The connection broke.")
 
 
 class FakeService:

@@ -1,57 +1,90 @@
-"""Writes an ``AdapterNetwork`` as the two files that a transformer is served from.
+"""Writes small models as the two files that a transformer is served from.
 
-This gives the tests a real ONNX model with known answers. The ``onnx`` package is not needed: the
+This gives the tests real ONNX models with known answers. The ``onnx`` package is not needed: the
 few Protocol Buffers messages are encoded here, keyed by their field numbers in ``onnx.proto``.
 """
 
 import numpy as np
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers, processors
 
-from postsift.models.adapter import END, START, UNKNOWN
+from postsift.models.base_model import END, LAYER_FILE, START, UNKNOWN
 from postsift.models.transformer import MODEL_FILE, TOKENIZER_FILE
 from postsift.sources.storage import open_folder
 
-INT64, DOUBLE = 7, 11
+INT32, INT64, DOUBLE = 6, 7, 11
+WORD_PIECES = ["[UNK]", "[PAD]", "[CLS]", "[SEP]", "flood", "##ing", "##s", "the"]
 
 
-def export_network(network, folder):
-    for name, content in ((TOKENIZER_FILE, _tokenizer(network).to_str().encode()), (MODEL_FILE, _model(network))):
-        with open_folder(str(folder)).open_output_stream(name) as file:
-            file.write(content)
-    return str(folder)
-
-
-def _tokenizer(network):
-    ids = {token: number for number, token in enumerate(network.embeddings.tokens.to_pylist())}
-    tokenizer = Tokenizer(models.WordLevel(ids, UNKNOWN))
-    tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex("[^a-z]+"), "removed")
-    tokenizer.post_processor = processors.BertProcessing((END, ids[END]), (START, ids[START]))
-    return tokenizer
-
-
-def _model(network):
+def export_network(data, folder, with_head=True):
+    """The network in a data folder's tables, as a classifier or as only its encoder and base layer."""
+    base, adapter = data.base_and_adapter()
+    layer, vocabulary = base.load().layer, data.table("model_vocab").toArrow()
     constants = {
-        "embeddings": network.embeddings.vectors,
-        "merged": (network.base + network.scaling * network.up @ network.down).T,
-        "head": network.head.T,
-        "axis": np.array([1]),
+        "embeddings": np.array(vocabulary["embedding"].to_pylist()),
+        "merged": adapter.merged_with(layer).T,
+        "head": adapter.head.T,
     }
+    head = [
+        _node("MatMul", "mean merged", "hidden"),
+        _node("Relu", "hidden", "active"),
+        _node("MatMul", "active head", "out"),
+    ]
     nodes = [
         _node("Gather", "embeddings input_ids", "embedded"),
+        *_masked_sum("total"),
+        _node("ReduceSum", "mask axis", "length"),
+        _node("Div", "total length", "mean"),
+        *(head if with_head else [_node("Unsqueeze", "mean axis", "out")]),
+    ]
+    tokenizer = _tokenizer(
+        models.WordLevel, vocabulary["token"].to_pylist(), pre_tokenizers.Split(Regex("[^a-z]+"), "removed")
+    )
+    with open_folder(str(folder)).open_output_stream(LAYER_FILE) as file:
+        np.save(file, layer)
+    return _write(folder, tokenizer, nodes, constants, {"input_ids": INT64, "attention_mask": INT64})
+
+
+def export_piece_counter(folder, input_type=INT64, **other_inputs):
+    """A WordPiece model whose outputs count each of ``WORD_PIECES`` in a text, given token types of 0."""
+    size = len(WORD_PIECES)
+    constants = {"pieces": np.eye(size), "types": np.array([np.zeros(size), np.ones(size)])}
+    nodes = [
+        _node("Gather", "pieces input_ids", "by_piece"),
+        _node("Gather", "types token_type_ids", "by_type"),
+        _node("Add", "by_piece by_type", "embedded"),
+        *_masked_sum("out"),
+    ]
+    inputs = dict.fromkeys(["input_ids", "attention_mask", "token_type_ids"], input_type) | other_inputs
+    tokenizer = _tokenizer(models.WordPiece, WORD_PIECES, pre_tokenizers.BertPreTokenizer())
+    return _write(folder, tokenizer, nodes, constants, inputs)
+
+
+def _masked_sum(output):
+    return [
         _node("Cast", "attention_mask", "mask", to=DOUBLE),
         _node("Unsqueeze", "mask axis", "mask_row"),
         _node("MatMul", "mask_row embedded", "total_row"),
-        _node("Squeeze", "total_row axis", "total"),
-        _node("ReduceSum", "mask axis", "length"),
-        _node("Div", "total length", "mean"),
-        _node("MatMul", "mean merged", "hidden"),
-        _node("Relu", "hidden", "active"),
-        _node("MatMul", "active head", "logits"),
+        _node("Squeeze", "total_row axis", output),
     ]
-    inputs = [_value("input_ids", INT64), _value("attention_mask", INT64)]
-    tensors = [_tensor(name, array) for name, array in constants.items()]
-    graph = _message({1: nodes, 2: "classifier", 5: tensors, 11: inputs, 12: _value("logits", DOUBLE)})
-    return _message({1: 8, 7: graph, 8: _message({2: 14})})
+
+
+def _tokenizer(kind, tokens, splitter):
+    ids = {token: number for number, token in enumerate(tokens)}
+    tokenizer = Tokenizer(kind(ids, unk_token=UNKNOWN))
+    tokenizer.pre_tokenizer = splitter
+    tokenizer.post_processor = processors.BertProcessing((END, ids[END]), (START, ids[START]))
+    return tokenizer
+
+
+def _write(folder, tokenizer, nodes, constants, inputs):
+    tensors = [_tensor(name, array) for name, array in {**constants, "axis": np.array([1])}.items()]
+    values = [_value(name, element_type) for name, element_type in inputs.items()]
+    graph = _message({1: nodes, 2: "model", 5: tensors, 11: values, 12: _value("out", DOUBLE)})
+    model = _message({1: 8, 7: graph, 8: _message({2: 14})})
+    for name, content in ((TOKENIZER_FILE, tokenizer.to_str().encode()), (MODEL_FILE, model)):
+        with open_folder(str(folder)).open_output_stream(name) as file:
+            file.write(content)
+    return str(folder)
 
 
 def _node(operator, inputs, output, **integers):

@@ -12,7 +12,7 @@ ONE_ROW_PER_MODEL = ("evaluate_classifier", "calibrate_confidence")
 
 @pytest.fixture(scope="module", autouse=True)
 def transformer(spark, empty_dir, tmp_path_factory):
-    folder = export_network(Inputs(spark, empty_dir).adapter_network(), tmp_path_factory.mktemp("transformer"))
+    folder = export_network(Inputs(spark, empty_dir), tmp_path_factory.mktemp("transformer"))
     spark.conf.set(TRANSFORMER_SETTING, folder)
     yield
     spark.conf.unset(TRANSFORMER_SETTING)

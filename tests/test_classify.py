@@ -10,14 +10,16 @@ from pyspark.errors import PythonException
 
 from postsift.functions import scores
 from postsift.functions.text import is_blank, strip
+from postsift.models.adapter import Adapter, adapted_model
+from postsift.models.base_model import BaseModel
 from postsift.models.batched import BatchModel, score_texts
-from postsift.models.transformer import transformer_model
+from postsift.models.transformer import load_transformer, transformer_model
 from postsift.models.vocabulary import split_letter_runs
 from postsift.operators.classify import classify
 from postsift.plans import classification, classification_sql
 from postsift.plans.inputs import Inputs
 from tests.helpers import assert_matches_sql, assert_rows, flood_model, frame, rows_of
-from tests.onnx_export import export_network
+from tests.onnx_export import DOUBLE, INT32, INT64, WORD_PIECES, export_network, export_piece_counter
 
 CHARACTERS = [chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code <= 0xDFFF]
 
@@ -112,6 +114,34 @@ def test_a_model_that_fails_to_load_fails_the_job(spark, tmp_path):
 
 
 def test_an_onnx_model_gives_the_verdicts_of_the_network_it_was_made_from(spark, each_dir, tmp_path):
-    folder = export_network(Inputs(spark, each_dir).adapter_network(), tmp_path)
+    folder = export_network(Inputs(spark, each_dir), tmp_path)
     verdicts = classification.classify_posts_transformer(spark, each_dir, folder)
     assert_matches_sql(verdicts, classification_sql.NETWORK_VERDICTS, each_dir)
+
+
+@pytest.mark.parametrize("input_type", [INT64, INT32])
+def test_word_pieces_are_lower_cased_padded_and_cut_at_512(tmp_path, input_type):
+    predict = load_transformer(export_piece_counter(tmp_path, input_type))
+    counts = predict(["The FLOODING!", "floods " * 300 + "the"])
+    assert [{piece: count for piece, count in zip(WORD_PIECES, row) if count} for row in counts] == [
+        {"[CLS]": 1, "the": 1, "flood": 1, "##ing": 1, "[UNK]": 1, "[SEP]": 1},
+        {"[CLS]": 1, "flood": 255, "##s": 255, "[SEP]": 1},
+    ]
+
+
+@pytest.mark.parametrize("fault", [{"attention_mask": DOUBLE}, {"position_ids": INT64}])
+def test_a_model_with_unusable_inputs_fails_when_it_is_loaded(tmp_path, fault):
+    with pytest.raises(ValueError, match="can be supplied"):
+        load_transformer(export_piece_counter(tmp_path, **fault))
+
+
+def test_an_adapter_is_served_on_an_onnx_encoder(spark, each_dir, tmp_path):
+    data = Inputs(spark, each_dir)
+    model = adapted_model(BaseModel(export_network(data, tmp_path, with_head=False)), data.base_and_adapter()[1])
+    assert_matches_sql(classify(data.table("daily_posts"), model), classification_sql.NETWORK_VERDICTS, each_dir)
+
+
+def test_an_adapter_that_does_not_fit_its_base_fails_the_job(spark, odd_dir):
+    base, _ = Inputs(spark, odd_dir).base_and_adapter()
+    with pytest.raises(PythonException, match="does not fit"):
+        classify(texts_frame(spark, ["a"]), adapted_model(base, Adapter.untrained(np.eye(3)))).collect()

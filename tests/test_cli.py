@@ -3,7 +3,9 @@ import json
 import pytest
 
 from postsift.cli import main
+from postsift.plans.inputs import Inputs
 from postsift.plans.registry import QUERIES
+from tests.onnx_export import export_network
 
 
 @pytest.fixture
@@ -25,10 +27,10 @@ def test_the_single_steps_the_stream_and_the_daily_run_agree(spark, run, tmp_pat
         f"daily --pages {{data}}/search_pages.parquet --files {{out}}/files2 --log {{out}}/log2 {models} "
         "--output {out}/daily --since 2025-01-01 --day 2025-12-31"
     )
-    tables = [spark.read.parquet(str(tmp_path / name)).drop("batch") for name in ("batch", "streamed", "daily")]
-    batch, streamed, daily = (sorted(table.collect(), key=str) for table in tables)
+    tables = [spark.read.parquet(str(tmp_path / name)) for name in ("batch", "streamed", "daily")]
+    batch, streamed, daily = (sorted(table.drop("batch", "filed_under").collect(), key=str) for table in tables)
     assert batch == streamed == daily != []
-    assert appended == f"{len(batch)} reports appended"
+    assert appended.startswith(f"ReportCounts(reports={len(batch)}, classifier_failures=0")
 
 
 def test_the_report_job_takes_a_trained_model(spark, run):
@@ -40,6 +42,18 @@ def test_the_report_job_takes_a_trained_model(spark, run):
     assert not spark.table("reports_of_trained_model").isEmpty()
 
 
+def test_a_new_adapter_is_tuned_and_streams_reports_into_a_named_table(spark, run, data_root, tmp_path):
+    export_network(Inputs(spark, str(data_root / "sf0.001")), tmp_path, with_head=False)
+    assert "accuracy" in run("tune --labels {data}/post_labels.parquet --base {out} --output {out}/adapter")
+    run("answers --replies {data}/extractor_replies.parquet --output {out}/answers")
+    spark.read.parquet(str(data_root / "sf0.001" / "topic_messages.parquet")).write.parquet(str(tmp_path / "log"))
+    run(
+        "stream --log {out}/log --base {out} --adapter {out}/adapter --answers {out}/answers "
+        "--table reports_of_tuned_adapter --progress {out}/progress"
+    )
+    assert not spark.table("reports_of_tuned_adapter").where("DISASTER != 'None'").isEmpty()
+
+
 def test_a_layout_file_replaces_the_selectors(run, tmp_path):
     (tmp_path / "layout.json").write_text(json.dumps({"wrapper": {"tag": "table"}, "piece": {"tag": "td"}, "step": 1}))
     counts = run("crawl --pages {data}/search_pages.parquet --files {out}/files --layout {out}/layout.json")

@@ -132,3 +132,14 @@ def test_a_failed_write_fails_the_job(spark, tmp_path, feeds):
 def test_unpacking_stays_inside_the_folder(spark, feeds):
     with pytest.raises(PythonException, match="would leave the folder"):
         feeds.unpack(frame(spark, "daily_files", [("../posts_2025-05-01.csv", "")]))
+
+
+@pytest.mark.parametrize("day", [None, MAY_1])
+def test_a_folder_with_both_layouts_is_published_in_full(spark, tmp_path, day):
+    folder = tmp_path / "files"
+    DailyCsv(spark, str(folder)).write(frame(spark, "daily_posts", [("a", "crawled", MAY_1)]))
+    for feed in ("feed", "_hidden"):
+        (folder / feed).mkdir()
+        (folder / feed / "posts_2025-05-01.csv").write_text("id,text\nb,left\nc,here\n")
+    with pytest.warns(UserWarning, match="_hidden"):
+        assert publish(spark, str(folder), FileTopic(spark, str(tmp_path / "log")), day) == 3

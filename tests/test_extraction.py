@@ -111,7 +111,7 @@ def test_the_first_recorded_call_answers_even_if_it_failed(spark, either_join):
     replies = [(number, text, at(1), status, 1, reply_body(place, "flood")) for number, text, status, place in calls]
     posts = frame(spark, "text string", [("a",), ("b",), ("b",), ("B",), (None,)])
     assert_rows(
-        RecordedReplies(frame(spark, "extractor_replies", replies)).extract(posts),
+        RecordedReplies.from_calls(frame(spark, "extractor_replies", replies)).extract(posts),
         [("a", "http_error", "None", "None"), ("B", "no_answer", "None", "None"), (None, "no_answer", "None", "None")]
         + [("b", "ok", None, "flood")] * 2,
     )
@@ -137,7 +137,7 @@ def test_logged_calls_can_stand_in_for_the_service(spark, tmp_path):
     logged = rows_of(call_log.read().select("reply_id", "latency_ms"))
     assert len(logged) == len(dict(logged)) == 60
     assert all(latency >= 0 for _, latency in logged)
-    assert_rows(RecordedReplies(call_log.read()).extract(posts), answers[0])
+    assert_rows(RecordedReplies.from_calls(call_log.read()).extract(posts), answers[0])
 
 
 def test_calls_of_one_task_overlap(spark):

@@ -19,6 +19,7 @@ def nothing_is_small(spark):
 @pytest.mark.parametrize(
     "query",
     [
+        classification.classify_posts_adapter,
         classification.classifier_drift,
         classification.compare_classifiers,
         extraction.dictionary_extraction,

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from postsift.functions import scores
 from postsift.jobs import training
-from postsift.models.adapter import TUNED_LAYERS, Tuning, fine_tune, gradients
+from postsift.models.adapter import MATRICES, adapted_model
+from postsift.models.base_model import BaseModel
 from postsift.models.linear import LinearModel
 from postsift.models.place_tagger import PlaceTagger
+from postsift.models.tuning import fine_tune, gradients
 from postsift.models.type_model import TypeModel
 from postsift.operators.classify import classify, score
 from postsift.operators.evaluation import judged
@@ -20,6 +22,7 @@ from postsift.operators.themes import NO_CLUSTER, find_themes
 from postsift.plans import analytics_sql, learning
 from postsift.plans.inputs import Inputs
 from tests.helpers import assert_rows, at, frame, message_rows, read_table, rows_of, run_sql, write_tables
+from tests.onnx_export import export_network
 
 
 def holdout_texts(data_dir, typed_only=False):
@@ -103,11 +106,12 @@ def test_with_nothing_to_learn_from_the_commonest_label_wins(spark, examples, pr
     assert PlaceTagger.train(labels).predict(post).first().predicted_place is None
 
 
-def test_self_trained_reports_agree_with_labels_that_were_held_back(spark, data_dir, tmp_path):
+def test_self_trained_reports_agree_with_held_back_labels_and_ignore_misleading_ones(spark, data_dir, tmp_path):
     labels = read_table(data_dir, "post_labels")
     unseen = {str(label_id): judgement for label_id, _, *judgement, holdout in labels if holdout}
     messages = message_rows((key, text, at(1)) for key, (text, *_) in unseen.items())
-    folder = write_tables(tmp_path, {"post_labels": [row for row in labels if not row[-1]], "topic_messages": messages})
+    misleading = [(*row[:3], 1 - (row[3] or 0), "picnic", "the", True) for row in labels]
+    folder = write_tables(tmp_path, {"post_labels": labels + misleading * 3, "topic_messages": messages})
     reported = {key: (kind, place) for key, _, kind, place, *_ in rows_of(learning.self_trained_reports(spark, folder))}
 
     assert mean((key in reported) == label for key, (_, label, *_) in unseen.items() if label is not None) >= 0.8
@@ -116,38 +120,67 @@ def test_self_trained_reports_agree_with_labels_that_were_held_back(spark, data_
     assert mean(found[1].lower() == str(true[1]).lower() for found, true in pairs) >= 0.7
 
 
+def test_words_of_any_script_are_learned_even_if_seen_once(spark, either_join):
+    examples = [("Наводнение затопило город", 1, "flood"), ("Вкусный пирог", 0, "none"), ("地震 発生", 1, "quake")]
+    labels = frame(
+        spark, "text string, is_disaster int, disaster_type string", examples * 5 + [("Ωκεανός", 1, "flood")]
+    )
+    texts = ["НАВОДНЕНИЕ", "пирог вкусный", "地震 発生", "ωκεανός", "unseen"]
+    posts = frame(spark, "text string", list(zip(texts)))
+    flood, pie, quake, seen_once, unseen = map(dict(rows_of(score(posts, LinearModel.train(labels)))).get, texts)
+    assert pie < 0 < min(flood, quake) and seen_once > unseen
+    types = dict(rows_of(TypeModel.train(labels).predict(posts)))
+    assert [types[text] for text in texts[:3]] == ["flood", "none", "quake"]
+
+
+def test_hundreds_of_types_can_be_told_apart(spark):
+    examples = [(f"word{number} today", f"type {number}") for number in range(300)]
+    labels = frame(spark, "text string, disaster_type string", examples * 4)
+    assert TypeModel.train(labels).predict(labels).where("predicted_type != disaster_type").isEmpty()
+
+
 def test_adapter_gradients_match_finite_differences(spark, odd_dir):
-    network, random = Inputs(spark, odd_dir).adapter_network(), np.random.default_rng(0)
+    (base, adapter), random = Inputs(spark, odd_dir).base_and_adapter(), np.random.default_rng(0)
     x, adapter_x, y = random.normal(size=(9, 16)) / 20, random.normal(size=(9, 16)) / 20, random.integers(2, size=9)
+    layer = base.load().layer
 
     def loss(net):
-        logits = np.maximum(x @ net.base.T + 4 * adapter_x @ (net.up @ net.down).T, 0) @ net.head.T
+        logits = np.maximum(x @ layer.T + 4 * adapter_x @ (net.up @ net.down).T, 0) @ net.head.T
         return np.mean(np.logaddexp(*logits.T) - logits[np.arange(9), y])
 
-    for name, gradient in gradients(network, x, adapter_x, y).items():
+    for name, gradient in gradients(layer, adapter, x, adapter_x, y).items():
         nudge = random.normal(size=gradient.shape) * 1e-7
-        change = loss(replace(network, **{name: getattr(network, name) + nudge})) - loss(network)
+        change = loss(replace(adapter, **{name: getattr(adapter, name) + nudge})) - loss(adapter)
         assert change == pytest.approx(np.sum(gradient * nudge), rel=1e-3)
 
 
 def test_tuning_lowers_the_holdout_loss_whatever_the_partitioning(spark, data_root):
     data = Inputs(spark, str(data_root / "sf0.1"))
-    network, labels = data.adapter_network(), judged(data.table("post_labels"))
+    (base, adapter), labels = data.base_and_adapter(), judged(data.table("post_labels"))
 
     def holdout_loss(net):
         agreement = F.col("margin") * (2 * F.col("is_disaster") - 1)
-        return score(labels.where("holdout"), net).agg(F.avg(scores.log_loss(agreement))).first()[0]
+        scored = score(labels.where("holdout"), adapted_model(base, net))
+        return scored.agg(F.avg(scores.log_loss(agreement))).first()[0]
 
-    tuned, again = (fine_tune(network, labels.where("NOT holdout").repartition(parts), Tuning()) for parts in (1, 5))
-    assert holdout_loss(tuned) < holdout_loss(network)
-    assert tuned.base is network.base and tuned.down.shape == (8, 16)
-    assert all(np.array_equal(getattr(tuned, name), getattr(again, name)) for name in TUNED_LAYERS)
+    tuned, again = (fine_tune(base, adapter, labels.where("NOT holdout").repartition(parts)) for parts in (1, 5))
+    assert holdout_loss(tuned) < holdout_loss(adapter)
+    assert tuned.down.shape == (8, 16)
+    assert all(np.array_equal(getattr(tuned, name), getattr(again, name)) for name in MATRICES)
+
+
+def test_tuning_on_an_onnx_encoder_mends_a_ruined_head(spark, data_dir, tmp_path):
+    data = Inputs(spark, data_dir)
+    _, adapter = data.base_and_adapter()
+    base, ruined = BaseModel(export_network(data, tmp_path, with_head=False)), replace(adapter, head=-adapter.head)
+    measures = training.tune_adapter(data.table("post_labels"), base, ruined, str(tmp_path / "adapter")).measures
+    assert measures["previous_accuracy"] < 0.2 and measures["accuracy"] > 0.85
 
 
 def test_tuning_without_training_rows_leaves_the_verdicts_as_they_were(spark, odd_dir, tmp_path):
     data = Inputs(spark, odd_dir)
     labels = data.table("post_labels").where("holdout")
-    result = training.tune_adapter(labels, data.adapter_network(), str(tmp_path / "adapter"))
+    result = training.tune_adapter(labels, *data.base_and_adapter(), str(tmp_path / "adapter"))
     assert all(row[2:4] == row[4:] for row in rows_of(result.predictions))
     assert result.measures["accuracy"] == result.measures["previous_accuracy"] > 0
 
@@ -161,6 +194,11 @@ def test_themes_separate_texts_about_different_things(spark):
     assert all(theme.split()[-1] in terms and size == 40 for theme, _, terms, size in summary)
 
 
+def test_a_few_texts_of_rare_words_get_the_clusters_asked_for(spark):
+    found = find_themes(frame(spark, "tweet string", [("sinkhole",), ("locusts",), ("оползень",)]), count=3)
+    assert_rows(found.select("tweet", "top_terms"), [(word, word) for word in ("sinkhole", "locusts", "оползень")])
+
+
 @pytest.mark.parametrize("shared_word", ["", "same"])
 def test_texts_without_telling_words_are_left_unclustered(spark, shared_word):
     found = find_themes(frame(spark, "tweet string", [(f"{shared_word} {number}",) for number in range(20)]))

@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from postsift.jobs.publish import republish_lost
+from postsift.jobs.publish import publish_posts, republish_lost
 from postsift.jobs.summaries import quarantine_messages, store_post_sketches
 from postsift.operators import history
 from postsift.operators.messages import decode_messages
@@ -31,6 +31,8 @@ ACCEPTED = [
     (b'{"id": true, "text": ["flood", {"a": 3}]}', "true", '["flood",{"a":3}]'),
     (b' {"id": "", "text": " "}', "", " "),
     (b'{"text": "x", "unreadable": "yes", "_corrupt_record": "yes"}', None, "x"),
+    (b'{"text": "a\xffb"}', None, "a\ufffdb"),
+    (b'{"id": "a", "text": "ok"}\xff', "a", "ok"),
 ]
 REJECTED = [
     (None, "no_value"),
@@ -41,7 +43,7 @@ REJECTED = [
     (b'{"id": "a", "text": "x"', "not_an_object"),
     (b'{"text": "x", "id": oops}', "not_an_object"),
     (b'{"text": "x",}', "not_an_object"),
-    (b'{"text": "\xff"}', "not_an_object"),
+    (b'{"text"\xff: "x"}', "not_an_object"),
     (b'{"ID": "a", "Text": "x"}', "no_text"),
     (b'{"text": "x", "text": null}', "no_text"),
     (b'{"text": ""}', "empty_text"),
@@ -56,6 +58,19 @@ def test_every_message_is_either_accepted_or_quarantined(spark, tmp_path):
     assert_rows(quarantined.read().select("msg_value", "reason"), REJECTED)
 
 
+def test_a_repeated_quarantine_run_adds_only_new_messages(spark, tmp_path):
+    messages = [(None, None, "t", None, case[0], at(1), 0) for case in ACCEPTED + REJECTED]
+    for copies in (1, 1, 2):
+        tables = quarantine_messages(frame(spark, "topic_messages", messages * copies), str(tmp_path))
+        assert [table.read().count() for table in tables] == [copies * len(ACCEPTED), copies * len(REJECTED)]
+
+
+def test_the_audit_counts_messages_without_an_offset(spark, tmp_path):
+    log = FileTopic(spark, str(tmp_path))
+    publish_posts(frame(spark, "daily_posts", [("a", "x", date(2025, 5, 1))] * 3), log)
+    assert_rows(history.offset_audit(log.read()), [(log.name, None, 3, *[None] * 6)])
+
+
 def test_posts_come_back_from_the_log_unchanged(spark, each_dir):
     log = rows_of(topic.publish_posts(spark, each_dir))
     assert all(json.loads(document) == {"id": key, "text": text} for _, _, document, _, key, text in log)

@@ -160,3 +160,15 @@ def test_a_crawl_replaces_its_own_day_only(spark, tmp_path):
 
     assert crawl(stored((2, "<p>Sign in")), folder) == CrawlCounts(wrappers=0, posts=0)
     assert rows_of(files.read()) == [(date(2025, 5, 1), "a", "one")]
+
+
+@pytest.mark.parametrize(
+    ("written", "meant"),
+    [
+        ("AB?x=1&region=us&copy=2&notes", "AB?x=1&region=us&copy=2&notes"),
+        ("a&amp;b&#38;c&reg;&reg-&no;", "a&b&c®®-&no;"),
+    ],
+)
+def test_links_are_decoded_as_a_browser_does(written, meant):
+    (wrapper,) = wrapper_finder(SEARCH_RESULTS)(post_markup(written, "text"))
+    assert wrapper["href"].endswith(f"/{meant}")

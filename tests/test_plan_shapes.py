@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from postsift.functions.times import Days
 from postsift.jobs.publish import publish_posts
-from postsift.operators import csv_files, pages, replies, trends
-from postsift.operators.reports import build_reports, stage_counts
+from postsift.operators import csv_files, history, pages, replies, trends
+from postsift.operators.messages import decode_messages
+from postsift.operators.reports import build_reports, find_repairs, stage_counts
 from postsift.plans import extraction
 from postsift.plans.inputs import Inputs
 from postsift.sources.storage import spread
+from postsift.sources.tables import DatedTable, FileTable
 from postsift.sources.topics import FileTopic
-from tests.helpers import plan_of
+from tests.helpers import at, frame, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -74,6 +76,43 @@ def test_one_day_of_a_file_topic_is_found_by_its_folder(data, tmp_path):
     assert re.search(r"PartitionFilters: .*msg_date", plan_of(topic.read(Days.of(date(2025, 5, 1)))))
 
 
+def test_one_day_of_reports_or_sightings_is_found_by_its_folder(data, tmp_path):
+    table = DatedTable(data.spark, str(tmp_path))
+    table.append(data.reports())
+    table.append_batch(data.reports(), 0)
+    one_day = table.read_days([date(2025, 4, 1)])
+    assert re.search(r"PartitionFilters: .*filed_under", plan_of(one_day))
+    assert [file.count("=2025-04-01/") for file in one_day.inputFiles()] == [1, 1]
+
+    FileTable(data.spark, table.path).append(data.reports())
+    with pytest.raises(ValueError, match="not filed by day"):
+        table.read_days([date(2025, 4, 1)])
+
+
+def test_versions_shuffle_all_texts_once_and_then_only_those_at_the_cuts(data, monkeypatch):
+    stored = []
+    monkeypatch.setattr(history, "materialize", lambda runs: stored.append(runs) or runs)
+    history.text_versions(decode_messages(data.table("topic_messages")), chunks=4)
+    assert count("Exchange", plan_of(stored[0])) == 1
+    assert stored[0].where("is_cut").select("id").distinct().count() <= 2 * 4
+
+
+def test_only_positive_rows_are_shuffled_to_a_large_reply_table(data, no_broadcasts):
+    plan = plan_of(stage_counts(data.table("topic_messages"), data.live_model(), data.recorded_replies()))
+    assert count("SortMergeJoin", plan) == 1
+    assert sorted(re.findall(r"PushedFilters: \[(\w+)\(_text_key\)", plan)) == ["IsNotNull", "IsNull"]
+
+
+def test_only_the_replies_that_a_repair_needs_are_parsed(spark, either_join, monkeypatch):
+    parsed = []
+    monkeypatch.setattr(
+        "postsift.operators.reports.parse_replies", lambda calls: parsed.append(calls) or replies.parse_replies(calls)
+    )
+    calls = frame(spark, "extractor_replies", [(number, f"text {number}", at(1), 200, 1, "") for number in range(9)])
+    find_repairs(frame(spark, "report_history", [("a", "text 3", "None", "None", 0.5, at(1))]), calls)
+    assert parsed[0].count() == 1
+
+
 def test_a_scan_is_dealt_out_only_if_it_is_neither_tiny_nor_large(spark, tmp_path):
     scan, cores = spark.range(100, numPartitions=1), spark.sparkContext.defaultParallelism
     (tmp_path / "tiny").write_bytes(bytes(100))

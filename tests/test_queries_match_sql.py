@@ -47,6 +47,7 @@ STATEMENTS = {
     extraction.evaluate_extraction: extraction_sql.EXTRACTION_MEASURES,
     extraction.ungrounded_locations: extraction_sql.UNGROUNDED_LOCATIONS,
     reports.disaster_reports: reports_sql.DISASTER_REPORTS,
+    reports.adapter_reports: reports_sql.REPORTS_OF_THE_NETWORK,
     reports.append_reports_rerun: reports_sql.TABLE_AFTER_TWO_RUNS,
     reports.append_new_reports: reports_sql.TABLE_WITH_NEW_POSTS,
     reports.upsert_reports: reports_sql.CURRENT_REPORTS,
@@ -63,6 +64,7 @@ STATEMENTS = {
     analytics.place_rollup: analytics_sql.PLACE_ROLLUP,
     analytics.incident_episodes: analytics_sql.EPISODES,
     streams.incremental_reports: reports_sql.DISASTER_REPORTS,
+    streams.stream_recover_reports: streams_sql.TABLE_AFTER_RECOVERY,
     streams.stream_latest_posts: streams_sql.LATEST_POSTS,
     streams.stream_hourly_counts: streams_sql.HOURLY_COUNTS,
     streams.stream_disaster_alerts: streams_sql.ALERTS,

@@ -14,20 +14,24 @@ from postsift.jobs.daily import DailyCounts, DailyRun
 from postsift.jobs.report import append_new_reports, append_reports, merge_reports
 from postsift.jobs.summaries import store_daily_counts
 from postsift.models.batched import BatchModel
+from postsift.operators.classify import Rejecting
+from postsift.operators.outcomes import ReportCounts
 from postsift.operators.reports import build_reports
 from postsift.plans import reports, streams
 from postsift.plans.inputs import Inputs
-from postsift.sources.tables import CatalogTable, FileTable
+from postsift.sources.tables import CatalogTable, DatedTable, FileTable
 from postsift.sources.topics import FileTopic
 from postsift.sources.versioned import VersionedTable
 from tests import brute_force
 from tests.helpers import (
     FakeService,
+    StopsHalfway,
     assert_rows,
     at,
     flood_model,
     frame,
     message_rows,
+    noting_model,
     read_table,
     recorded,
     reply_body,
@@ -43,20 +47,6 @@ PAGES = [
 ]
 
 
-class StopsHalfway:
-    """A target whose first appends each write a single row and then fail."""
-
-    def __init__(self, target, failures=1):
-        self.target, self.failures, self.read = target, failures, target.read
-
-    def append(self, rows):
-        self.failures -= 1
-        if self.failures < 0:
-            return self.target.append(rows)
-        self.target.append(rows.limit(1))
-        raise OSError("The connection broke.")
-
-
 @pytest.fixture
 def calls(tmp_path):
     return FakeService(tmp_path)
@@ -64,7 +54,7 @@ def calls(tmp_path):
 
 @pytest.fixture
 def daily(spark, tmp_path, calls):
-    topic, table = FileTopic(spark, str(tmp_path / "log")), FileTable(spark, str(tmp_path / "reports"))
+    topic, table = FileTopic(spark, str(tmp_path / "log")), DatedTable(spark, str(tmp_path / "reports"))
     return DailyRun(str(tmp_path / "files"), topic, flood_model(spark), calls.service(), table, retry_delay_seconds=0)
 
 
@@ -72,7 +62,7 @@ def test_the_report_job_appends_to_a_named_table(spark, calls):
     log = topic_of(spark, [(None, "flood Ash", at(1, 7)), ("b", "picnic", at(1))])
     table = CatalogTable(spark, "appended_reports")
     assert table.read().isEmpty()
-    assert [append_reports(log, flood_model(spark), calls.service(), table) for _ in range(2)] == [1, 1]
+    assert [append_reports(log, flood_model(spark), calls.service(), table).reports for _ in range(2)] == [1, 1]
     assert spark.table("appended_reports").columns == list(schemas.REPORT_COLUMNS)
     assert_rows(table.read(), [(None, "flood Ash", "flood", "Ash", 0.8176, at(1, 7))] * 2)
 
@@ -85,7 +75,7 @@ def test_tasks_that_die_once_change_neither_rows_nor_counts(spark, tmp_path):
 
     log = topic_of(spark, [(str(number), "flood", at(1)) for number in range(100)])
     table = FileTable(spark, str(tmp_path))
-    assert append_reports(log, BatchModel(load), recorded(spark, {}), table) == 100
+    assert append_reports(log, BatchModel(load), recorded(spark, {}), table) == ReportCounts(100, 0, 100)
     assert_rows(table.read().select("ID"), [(str(number),) for number in range(100)])
 
 
@@ -102,6 +92,15 @@ def test_a_repeated_daily_run_does_nothing_twice_but_takes_late_pages(spark, dai
     assert_rows(daily.table.read().select("ID", "PROCESSING_TIMESTAMP"), [("a", at(1, 6))] * 4 + [("", at(2, 6))] * 2)
 
 
+def test_a_repeated_daily_run_classifies_only_what_the_classifier_failed_on(spark, daily, tmp_path):
+    pages, (model, scored) = frame(spark, "search_pages", PAGES), noting_model(tmp_path)
+    picky = replace(daily, classifier=Rejecting(daily.classifier, lambda text: text.contains("Elm")))
+    assert picky.run(pages, Days(MAY_1, MAY_2)) == DailyCounts(7, 6, 6, 3, classifier_failures=2)
+    assert replace(daily, classifier=model).run(pages, Days(MAY_1, MAY_2)) == DailyCounts(7, 6, 0, 2)
+    assert replace(daily, classifier=model).run(pages, Days(MAY_1, MAY_2)) == DailyCounts(7, 6, 0, 0)
+    assert scored() == ["flood Elm"]
+
+
 def test_a_step_that_stops_halfway_is_completed_by_its_retry(spark, daily):
     flaky = replace(daily, topic=StopsHalfway(daily.topic), table=StopsHalfway(daily.table))
     flaky.run(frame(spark, "search_pages", PAGES), MAY_1)
@@ -142,7 +141,7 @@ def test_only_new_posts_are_extracted_and_appended(spark, tmp_path, calls):
     posts += [(None, "flood Elm", at(2)), (None, "flood Elm", at(2)), ("", "flood Elm", at(2))]
     job = (topic_of(spark, posts), flood_model(spark), calls.service(), table, without_id)
 
-    assert [append_new_reports(*job), append_new_reports(*job)] == [(1, 3), (0, 0)]
+    assert [counts.reports for _ in range(2) for counts in append_new_reports(*job)] == [1, 3, 0, 0]
     assert calls.texts() == ["flood Ash"] + ["flood Elm"] * 3
     assert_rows(table.read().select("ID", "LOCATION"), [("old", "Oak"), ("new", "Ash")])
     assert_rows(without_id.read().select("ID", "CONFIDENCE"), [(None, 0.8176), (None, 0.8176), ("", 0.8176)])
@@ -174,7 +173,7 @@ def test_appended_reports_can_be_repaired_and_appended_to_again(spark, tmp_path)
     table = VersionedTable(spark, str(tmp_path), upkeep.REPAIRABLE_REPORTS)
     job = (topic_of(spark, [("1", "flood", at(1))]), flood_model(spark), recorded(spark, {}), table)
     replies = frame(spark, "extractor_replies", [(1, "flood", at(2), 200, 1, reply_body("Ash", "flood"))])
-    assert [append_reports(*job), append_reports(*job)] == [1, 1]
+    assert [append_reports(*job).reports for _ in range(2)] == [1, 1]
     upkeep.repair_reports(table, replies)
     append_reports(*job)
     assert_rows(table.read().select("LOCATION"), [("Ash",), ("Ash",), ("None",)])

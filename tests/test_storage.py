@@ -108,6 +108,17 @@ def test_a_warehouse_table_is_appended_to_by_name(spark, connector):
     assert "not-a-secret" not in repr(table)
 
 
+def test_a_database_table_is_read_by_several_tasks(spark, connector):
+    connector.rows = frame(spark, "lowest int, highest int", [(3, 90)])
+    ConnectorTable(spark, "REPORTS", split_column="N", readers=4).read()
+    splits = {"partitionColumn": "N", "lowerBound": "3", "upperBound": "90", "numPartitions": "4"}
+    assert connector.options == {"dbtable": "REPORTS", **splits}
+
+    connector.rows = frame(spark, "lowest int, highest int", [(None, None)])
+    ConnectorTable(spark, "EMPTY").read()
+    assert connector.options == {"dbtable": "EMPTY"}
+
+
 def test_kafka_messages_are_keyless_and_keep_the_senders_time(spark, connector):
     topic = KafkaTopic(spark, "broker.example:9092")
     topic.append(frame(spark, "msg_value binary, msg_timestamp timestamp", [(b"ours", at(1, 6))]))

@@ -12,12 +12,13 @@ from postsift.plans import reports_sql, streams, streams_sql
 from postsift.plans.inputs import Inputs
 from postsift.session import default_settings
 from postsift.sources.feed_files import FeedFiles
-from postsift.sources.tables import FileTable
+from postsift.sources.storage import BATCH_SETTING, batch_bytes
+from postsift.sources.tables import DatedTable, FileTable
 from postsift.sources.topics import FileTopic
 from postsift.sources.versioned import VersionedTable
 from postsift.streaming.live_tables import DisasterAlerts, HourlyCounts, LatestPosts
 from postsift.streaming.publish import publish_new_files
-from postsift.streaming.reports import report_distinct_posts, report_new_messages
+from postsift.streaming.reports import PAGE_REPORTS, report_distinct_posts, report_new_messages, report_new_pages
 from postsift.streaming.runs import RunSummary, replay
 from tests.helpers import (
     FakeService,
@@ -31,6 +32,7 @@ from tests.helpers import (
     rows_of,
     run_sql,
 )
+from tests.odd_tables import post_markup
 
 NOTHING_NEW = RunSummary(batches=0, rows_read=0)
 
@@ -105,12 +107,22 @@ def test_no_writer_hides_the_messages_that_a_log_already_holds(spark, tmp_path,
     assert topic.read().count() == 1
 
 
-def test_a_backlog_can_be_cut_into_batches(spark, tmp_path, topic, deliver, models):
+def test_every_stream_drains_a_backlog_in_bounded_batches(spark, tmp_path, topic, deliver, models):
+    pages, feed = FileTable(spark, str(tmp_path / "pages"), schemas.SEARCH_PAGES), tmp_path / "feeds" / "feed"
+    feed.mkdir(parents=True)
     for day in (1, 2, 3):
         deliver(("a", "flood", at(day)))
-    table = FileTable(spark, str(tmp_path / "reports"))
-    assert report_new_messages(FileTopic(spark, topic.path, max_bytes_per_batch=1), *models, table) == RunSummary(3, 3)
-    assert table.read().count() == 3
+        pages.append(frame(spark, pages.schema, [(day, "", at(day), post_markup("a", "flood"))]))
+        (feed / f"posts_2025-05-0{day}.csv").write_text("id,text\na,flood\n")
+    table, page_table = FileTable(spark, str(tmp_path / "a")), FileTable(spark, str(tmp_path / "b"), PAGE_REPORTS)
+    published = FileTopic(spark, str(tmp_path / "published"))
+
+    assert 0 < batch_bytes(spark) <= 1 << 30
+    with default_settings(spark, {BATCH_SETTING: "1"}):
+        assert report_new_messages(topic, *models, table) == RunSummary(3, 3)
+        assert report_new_pages(pages.path, *models, page_table) == RunSummary(3, 3)
+        assert publish_new_files(FeedFiles(spark, str(feed.parent)), published, str(tmp_path / "c")) == RunSummary(3, 3)
+    assert [target.read().count() for target in (table, page_table, published)] == [3, 3, 3]
 
 
 def test_repeats_never_reach_the_extractor(spark, tmp_path, topic, deliver):
@@ -184,7 +196,7 @@ def test_an_alert_comes_with_the_third_post_and_is_then_updated(
     assert alerts_after(("a", at(1, 5)), ("a", at(1, 6)), ("b", at(1, 7)), ("", at(1, 7)), ("c", at(2))) == []
     assert alerts_after(("c", at(1, 9))) == [(date(2025, 5, 1), "flood", 4, at(1, 9), 3)]
     deliver(("d", "flood", at(1, 1)))
-    interrupted(lambda: job.update(topic), FileTable, "append_batch")
+    interrupted(lambda: job.update(topic), DatedTable, "append_batch")
     assert alerts_after(("e", at(3))) == [(date(2025, 5, 1), "flood", 4, at(1, 7), 4)]
 
 
