@@ -25,15 +25,15 @@ _LOSS = "loss"
 class Tuning:
     """Settings of ``fine_tune``. Rank and alpha belong to the adapter; dropout acts on its input.
 
-    One example in ``validation_every`` is set aside to judge each round. Tuning ends once ``patience``
-    rounds in a row have not lowered their loss by ``min_gain``.
+    One example in ``validation_every`` is set aside to judge each epoch. Tuning ends once ``patience``
+    epochs in a row have not lowered their loss by ``min_gain``.
     """
 
     dropout: float = 0.05
     learning_rate: float = 0.003
     batch_size: int = 32
     rows_per_shard: int = 2048
-    max_rounds: int = 200
+    max_epochs: int = 200
     validation_every: int = 5
     patience: int = 3
     min_gain: float = 0.002
@@ -44,7 +44,7 @@ def fine_tune(base: BaseModel, adapter: Adapter, examples: DataFrame, tuning: Tu
     """Tune an adapter and its head on rows of ``label_id``, ``text`` and ``is_disaster``.
 
     The base stays frozen, so each text is encoded once; one on which it fails is left out. The examples
-    are hashed into shards of bounded size. In each round every shard runs Adam from the shared weights
+    are hashed into shards of bounded size. In each epoch every shard runs Adam from the shared weights
     and Spark averages the results (iterative parameter mixing). The adapter that validates best is
     returned, which may be the one given. It does not depend on how the input is ordered or partitioned.
     """
@@ -53,12 +53,12 @@ def fine_tune(base: BaseModel, adapter: Adapter, examples: DataFrame, tuning: Tu
         return adapter
     frozen = Resident(base.load)
     shards = materialize(_encoded_shards(frozen, examples, math.ceil(total / tuning.rows_per_shard)))
-    best, best_loss, best_round = adapter, math.inf, 0
-    for number in range(tuning.max_rounds + 1):
-        loss, following = _mixed_round(frozen, adapter, shards, tuning, number)
+    best, best_loss, best_epoch = adapter, math.inf, 0
+    for number in range(tuning.max_epochs + 1):
+        loss, following = _mixed_epoch(frozen, adapter, shards, tuning, number)
         if loss < best_loss - tuning.min_gain:
-            best, best_loss, best_round = adapter, loss, number
-        if number - best_round >= tuning.patience:
+            best, best_loss, best_epoch = adapter, loss, number
+        if number - best_epoch >= tuning.patience:
             break
         adapter = following
     return best
@@ -76,10 +76,10 @@ def _encoded_shards(frozen: Resident, examples: DataFrame, shard_count: int) ->
     return shards.agg(F.sort_array(encoded).alias("rows")).select("shard", "rows.x", "rows.y").where(F.size("y") > 1)
 
 
-def _mixed_round(
+def _mixed_epoch(
     frozen: Resident, adapter: Adapter, shards: DataFrame, tuning: Tuning, number: int
 ) -> tuple[float, Adapter]:
-    """The validation loss of ``adapter``, and the adapter after one more round."""
+    """The validation loss of ``adapter``, and the adapter after one more epoch."""
 
     def train_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         layer = frozen.get().layer

@@ -86,7 +86,7 @@ class HourlyCounts:
 
     @property
     def table(self) -> VersionedTable:
-        return VersionedTable(self.spark, self.path, _HOURLY_COUNTS)
+        return VersionedTable(self.spark, self.path, _HOURLY_COUNTS, key=["hour_start", "disaster_type"])
 
     def update(self, topic: Topic) -> RunSummary:
         stream = ReportStream(self.spark, progress_folder(self.path), self.classifier, self.extractor, self._add)
@@ -98,13 +98,15 @@ class HourlyCounts:
             "disaster_type",
             F.lit(1).alias("reports"),
             F.col("CONFIDENCE").alias("max_confidence"),
+            F.lit(True).alias("is_new"),
         )
-        counts = (
-            new.unionByName(self.table.read(before=batch))
-            .groupBy("hour_start", "disaster_type")
-            .agg(F.sum("reports").alias("reports"), F.max("max_confidence").alias("max_confidence"))
+        both = new.unionByName(self.table.read(before=batch), allowMissingColumns=True)
+        counts = both.groupBy(*self.table.key).agg(
+            F.sum("reports").alias("reports"),
+            F.max("max_confidence").alias("max_confidence"),
+            F.bool_or("is_new").alias("has_changed"),
         )
-        self.table.replace(counts, batch)
+        self.table.upsert(counts.where("has_changed").drop("has_changed"), batch)
 
 
 @dataclass(frozen=True)
