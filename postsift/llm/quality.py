@@ -11,12 +11,14 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postsift.llm.frames import WORD, attach, indexes, let, or_empty, split_words, total, with_fields
+from postsift.operators.columns import with_column_once
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -26,8 +28,8 @@ SYMBOL = r"[#*$%&|<>]"
 MIN_LOG_RATIO = math.log(2 / 3)
 # Case and punctuation say much about quality, so runs of punctuation are tokens and nothing is folded.
 _TOKEN = r"[\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]+"
-_BIGRAM_FACTOR = 1_000_003
 _MAX_BUCKETS = 1 << 20
+_PLACE_MASK = (1 << 31) - 1
 
 
 @dataclass(frozen=True)
@@ -40,23 +42,23 @@ class QualityModel:
         """The mean log-ratio of all unigrams and bigrams of the text, or 0 if it has none."""
         weights = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>")
 
-        def mean(buckets: Column) -> Column:
-            summed = F.aggregate(buckets, F.lit(0.0), lambda so_far, bucket: so_far + weights[bucket])
-            return summed / F.greatest(F.size(buckets), F.lit(1))
+        def mean(tokens: Column) -> Column:
+            def weigh(token: Column, at: Column) -> Column:
+                unigram, bigram = _buckets(token, F.get(tokens, at - 1), len(self.log_ratios))
+                return F.get(weights, unigram) + F.get(weights, bigram)
 
-        return let(gram_buckets(text, len(self.log_ratios)), mean)
+            summed = F.aggregate(F.transform(tokens, weigh), F.lit(0.0), lambda so_far, weight: so_far + weight)
+            return summed / F.greatest(2 * F.size(tokens), F.lit(1))
 
+        return let(_tokens(text), mean)
 
-def gram_buckets(text: Column, buckets: int) -> Column:
-    """The hash bucket of every token of the text, then that of every two neighbouring tokens."""
 
-    def with_bigrams(unigrams: Column) -> Column:
-        seconds = F.slice(unigrams, 2, F.size(unigrams))
-        bigrams = F.transform(seconds, lambda second, at: (unigrams[at] * _BIGRAM_FACTOR + second) % buckets)
-        return F.concat(unigrams, bigrams)
-
-    tokens = F.regexp_extract_all(or_empty(text), F.lit(_TOKEN), 0)
-    return let(F.transform(tokens, lambda token: F.pmod(F.xxhash64(token), buckets)), with_bigrams)
+def hashed_grams(docs: DataFrame, buckets: int, *keep: str) -> DataFrame:
+    """The ``keep`` columns with the ``bucket`` of each n-gram. The steps compile to one loop over a text's tokens."""
+    split = with_column_once(docs, "tokens", _tokens(F.col("text")))
+    placed = split.select(*keep, "tokens", F.posexplode("tokens").alias("at", "token"))
+    both = _buckets(F.col("token"), F.get("tokens", F.col("at") - 1), buckets)
+    return placed.select(*keep, F.explode(F.array(*both)).alias("bucket"))
 
 
 def fit_quality_model(docs: DataFrame, trusted: DataFrame, buckets: int = 16_384, prior: float = 10.0) -> QualityModel:
@@ -67,11 +69,11 @@ def fit_quality_model(docs: DataFrame, trusted: DataFrame, buckets: int = 16_384
     repeated or null trusted ids change nothing, and without any trusted text all weights are 0.
     Only the two counts of each bucket leave the executors.
     """
-    if not 0 < buckets <= _MAX_BUCKETS or prior <= 0:
-        raise ValueError(f"Use 1 to {_MAX_BUCKETS} buckets and a positive prior.")
+    if not 0 < buckets <= _MAX_BUCKETS or buckets.bit_count() > 1 or prior <= 0:
+        raise ValueError(f"Use a positive prior, and a power of two up to {_MAX_BUCKETS} as the number of buckets.")
     trusted_ids = trusted.select("doc_id").distinct().withColumn("is_trusted", F.lit(True))
     marked, is_trusted = attach(docs.select("doc_id", "text"), F.col("doc_id"), trusted_ids)
-    grams = marked.select(is_trusted, F.explode(gram_buckets(F.col("text"), buckets)).alias("bucket"))
+    grams = hashed_grams(marked, buckets, is_trusted)
     counts = grams.groupBy("bucket").agg(F.count("*").alias("raw"), F.count(is_trusted).alias("target")).collect()
     share = sum(row.target for row in counts) / max(1, sum(row.raw for row in counts))
     log_ratios = [0.0] * buckets
@@ -107,6 +109,15 @@ def keep_good_documents(docs: DataFrame, model: QualityModel, min_log_ratio: flo
     return judged.where("kept").select("row.*")
 
 
+def _tokens(text: Column) -> Column:
+    return F.regexp_extract_all(or_empty(text), F.lit(_TOKEN), 0)
+
+
+def _buckets(token: Column, previous: Column, buckets: int) -> tuple[Column, Column]:
+    """The buckets of a token's unigram and of the bigram that it ends. The first token follows a null."""
+    return F.hash(token).bitwiseAND(buckets - 1), F.xxhash64(previous, token).bitwiseAND(buckets - 1).cast("int")
+
+
 def _measures(text: Column, model: QualityModel) -> Column:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
 
@@ -125,23 +136,34 @@ def _measures(text: Column, model: QualityModel) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting the windows by their 64-bit hash puts equal ones side by side, in n log n for any text."""
+    """Sorting puts equal windows side by side, in n log n for any text.
 
-    def windows(hashes: Column) -> Column:
-        def window(start: Column) -> Column:
-            digest = F.xxhash64(hashes[start], *(hashes[start + step] for step in range(1, REPEAT_WINDOW)))
-            return F.struct(digest.alias("digest"), start.alias("start"))
+    Plain numbers sort far faster than words, so all windows are first sorted by a short hash with their
+    start in its low bits. Only those whose hash has a twin are then compared by their words.
+    """
 
-        return F.sort_array(F.transform(indexes(F.size(hashes) - REPEAT_WINDOW + 1), window))
+    def with_twins(items: Column, alike: Callable[[Column, Column], Column]) -> Column:
+        def pick(ordered: Column) -> Column:
+            places = indexes(F.size(ordered) - 1)
+            firsts = F.filter(places, lambda at: alike(F.get(ordered, at), F.get(ordered, at + 1)))
+            both = let(firsts, lambda found: F.array_union(found, F.transform(found, lambda at: at + 1)))
+            return F.transform(both, lambda at: ordered[at])
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(window: Column, at: Column) -> Column:
-            return (window.digest == F.get(ordered, at - 1).digest) | (window.digest == F.get(ordered, at + 1).digest)
+        return let(F.sort_array(items), pick)
 
-        return F.sort_array(F.filter(ordered, has_twin).start)
+    def window(start: Column) -> list[Column]:
+        return [F.get(words, start + step if step else start) for step in range(REPEAT_WINDOW)]
 
     def covered(starts: Column) -> Column:
-        return total(F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW))))
-
-    word_hashes = F.transform(words, lambda word: F.xxhash64(word))
-    return let(let(let(word_hashes, windows), repeated_starts), covered)
+        added = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW)))
+        return total(added)
+
+    all_starts = indexes(F.size(words) - REPEAT_WINDOW + 1)
+    hashed = F.transform(all_starts, lambda start: F.xxhash64(*window(start)).bitwiseAND(~_PLACE_MASK).bitwiseOR(start))
+    similar = with_twins(hashed, lambda one, other: one.bitwiseOR(_PLACE_MASK) >= other)
+    starts = F.transform(similar, lambda packed: packed.bitwiseAND(_PLACE_MASK).cast("int"))
+    spelled = F.transform(
+        starts, lambda start: F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
+    )
+    repeated = with_twins(spelled, lambda one, other: one.words == other.words)
+    return let(F.sort_array(repeated.start), covered)

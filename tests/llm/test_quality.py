@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postsift.llm import queries
-from postsift.llm.quality import QualityModel, fit_quality_model, gram_buckets, judge_quality, keep_good_documents
+from postsift.llm.quality import QualityModel, fit_quality_model, hashed_grams, judge_quality, keep_good_documents
 from postsift.llm.tables import read_texts, trusted_documents
 from tests.helpers import assert_rows, frame, plan_of, read_table, rows_of
 from tests.llm.brute_force import quality_measures
@@ -45,8 +45,8 @@ def test_scores_are_mean_log_ratios_of_the_two_multinomials(spark):
     rows = [(number, text_of(prose(number, 30)) + " !!" * (number % 3)) for number in range(12)] + [(None, None)]
     docs = documents(spark, rows)
     model = fit_quality_model(docs, ids(spark, [0, 3, 3, 6, None, 77]), buckets=64, prior=1.0)
-    grams = dict(rows_of(docs.select("doc_id", gram_buckets(F.col("text"), 64))))
-    assert len(grams[1]) == 31 + 30
+    grams = dict(rows_of(hashed_grams(docs, 64, "doc_id").groupBy("doc_id").agg(F.collect_list("bucket")))) | {None: ()}
+    assert len(grams[1]) == 2 * 31
     raw, target = Counter(sum(grams.values(), ())), Counter(grams[0] + grams[3] + grams[6])
     weights = {gram: math.log((target[gram] + 1) / (raw[gram] * target.total() / raw.total() + 1)) for gram in raw}
     expected = {doc_id: sum(map(weights.get, own)) / max(1, len(own)) for doc_id, own in grams.items()}
@@ -58,7 +58,9 @@ def test_held_out_junk_is_rejected_and_good_documents_stay(spark, data_dir):
     model = fit_quality_model(docs, trusted_documents(spark, data_dir).where("doc_id % 2 = 0"))
     kept = dict(rows_of(judge_quality(docs, model).where("not base_failed").select("doc_id", "kept")))
     outcomes = Counter(
-        (quality, kept[doc_id]) for doc_id, quality, _ in read_table(data_dir, "labels") if doc_id % 2 and doc_id in kept
+        (quality, kept[doc_id])
+        for doc_id, quality, _ in read_table(data_dir, "labels")
+        if doc_id % 2 and doc_id in kept
     )
     assert outcomes[1, True] > 100 and outcomes[0, False] > 8
     assert outcomes[1, False] == outcomes[0, True] == 0
