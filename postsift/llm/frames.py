@@ -89,6 +89,15 @@ def settle(rows: DataFrame) -> DataFrame:
         return stage(rows)
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, key: str) -> DataFrame:
+    """An inner join of rows with aggregates by their ``key``, in which one key may have most of the rows.
+
+    Adaptive execution splits a hot key over many tasks only if neither side is aggregated in the stage
+    of the join, so the aggregates are stored first.
+    """
+    return rows.join(settle(totals), key)
+
+
 def with_total_before(rows: DataFrame, group: str, order: Sequence[str], amount: Column, name: str) -> DataFrame:
     """Add the sum of ``amount`` over the earlier rows of each group, however large the group is.
 

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postsift.llm.arrays import Words, as_lists, bounds_of, owners, portions, ranges, starts_run
-from postsift.llm.frames import attach, let, row_key, settle, split_words, with_fields
+from postsift.llm.frames import attach, join_totals, let, row_key, settle, split_words, with_fields
 from postsift.session import task_count
 from postsift.sources.storage import Tally
 
@@ -44,7 +44,9 @@ def long_factors(docs: DataFrame, min_words: int = MIN_WORDS, max_anchor_copies:
     return _factors(docs, min_words, max_anchor_copies).drop("doc")
 
 
-def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, max_anchor_copies: int = MAX_ANCHOR_COPIES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_words: int = MIN_WORDS, max_anchor_copies: int = MAX_ANCHOR_COPIES
+) -> DataFrame:
     """Remove every word in a window of ``min_words`` words that also starts anywhere else.
 
     All occurrences go, also those within one document, and windows are judged on the input. Adds
@@ -107,7 +109,7 @@ def _excerpts_worth_parsing(texts: DataFrame, min_words: int, max_anchor_copies:
     shares = F.ceil(F.col("copies") / max_anchor_copies)
     block = F.pmod(F.xxhash64("anchor", F.pmod(F.xxhash64("doc", "start"), shares)), blocks)
     placed = F.struct("start", "words", block.alias("block"), (shares > 1).alias("is_spread"))
-    return excerpts.join(anchors, "anchor").groupBy("doc").agg(F.collect_set(placed))
+    return join_totals(excerpts, anchors, "anchor").groupBy("doc").agg(F.collect_set(placed))
 
 
 def _anchor(texts: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
@@ -224,7 +226,9 @@ def _digests(words: Words, places: np.ndarray, width: int) -> list[bytes]:
 def _match_across_blocks(windows: DataFrame, min_words: int) -> DataFrame:
     """A factor for each window that has no match in its own block but whose digest another block lists."""
     place = F.struct("doc_id", "start")
-    seen = windows.groupBy("digest").agg(F.count("*"), F.min(place), F.max(place)).toDF("digest", "blocks", "one", "other")
+    seen = windows.groupBy("digest").agg(
+        F.count("*").alias("blocks"), F.min(place).alias("one"), F.max(place).alias("other")
+    )
     source = F.when(place == F.col("one"), F.col("other")).otherwise(F.col("one"))
     unmatched = windows.where(F.col("n_words") < min_words)
     return unmatched.join(seen.where(F.col("blocks") > 1), "digest").select(
