@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postsift.llm.arrays import bounds_of, owners, ranges
-from postsift.llm.frames import attach, indexes, row_key, settle
+from postsift.llm.frames import attach, indexes, join_totals, row_key, settle
 from postsift.llm.shingle_sets import Similarity, ordered_sets
 from postsift.operators.graphs import connected_components
 from postsift.operators.lookup import Lookup
@@ -146,7 +146,7 @@ class _PrefixJoin:
             self._slices(largest.places).alias("inner"),
             self._slices(F.sum("places") - largest.places).alias("outer"),
         )
-        members = members.join(shapes.where(F.col("outer") > 0), "hub")
+        members = join_totals(members, shapes.where(F.col("outer") > 0), "hub")
         inner, outer, in_core = F.col("inner"), F.col("outer"), F.col("label") == F.col("core")
         side = F.when(in_core, outer + _deal(inner)).otherwise(_deal(outer))
         partners = indexes(F.when(in_core, outer).otherwise(outer + inner))
@@ -158,7 +158,9 @@ class _PrefixJoin:
         """A row for each ``hub`` and set in its bundle, with the ``positions`` of the n-grams that put it there."""
         size, shared = F.col("size"), F.size("grams")
         prefix = F.slice("grams", 1, shared - F.ceil(size * self.similarity.percent / 100) + 1)
-        postings = self.sets.select("set_id", size, shared.alias("shared"), F.posexplode(prefix).alias("position", "gram"))
+        postings = self.sets.select(
+            "set_id", size, shared.alias("shared"), F.posexplode(prefix).alias("position", "gram")
+        )
         lists = postings.groupBy("gram").agg(
             F.min(F.struct(size - F.col("shared"), "set_id")).set_id.alias("hub"),
             F.min(size).alias("smallest"),
@@ -166,7 +168,7 @@ class _PrefixJoin:
         )
         # The positional filter, against the partner that asks for the least.
         remaining = (F.col("shared") - F.col("position")).cast("bigint")
-        matched = postings.join(lists.where(F.col("length") > 1), "gram")
+        matched = join_totals(postings, lists.where(F.col("length") > 1), "gram")
         members = settle(
             matched.where(self.similarity.reached(remaining, size, F.col("smallest")))
             .groupBy("hub", "set_id")
@@ -181,7 +183,7 @@ class _PrefixJoin:
             F.min(F.struct("rarer_grams", "set_id")).set_id.alias("centre"),
             F.count("*").alias("length"),
         )
-        return members.join(bundles.where(F.col("length") > 1), "hub").select(
+        return join_totals(members, bundles.where(F.col("length") > 1), "hub").select(
             "hub",
             "set_id",
             "positions",
