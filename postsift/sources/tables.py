@@ -14,13 +14,15 @@ from pyspark.sql.types import StructType
 from postsift import schemas
 from postsift.functions.times import utc_date
 from postsift.operators.bags import missing_rows, repeat_rows
-from postsift.session import task_count
+from postsift.session import default_settings, task_count
 from postsift.sources.storage import MARK_SUCCESS, Tally, exists, find, materialize, no_rows
 
 REPORT_TIME = "PROCESSING_TIMESTAMP"
 _FILE_FORMATS = ("parquet", "orc", "json", "csv")
 _BY_DAY_AND_BATCH = ("filed_under", "batch")
 _NO_BATCH = -1
+# Each day gets a file of its own anyway, so merging small days into one task saves nothing.
+_DAYS_IN_PARALLEL = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
 
 
 class Table(Protocol):
@@ -87,10 +89,12 @@ class DatedTable(FileTable):
 
     def append(self, rows: DataFrame) -> int:
         filed = self._filed(rows, _NO_BATCH)
-        return append_counted(filed, "parquet", lambda writer: writer.partitionBy(*_BY_DAY_AND_BATCH).save(self.path))
+        with default_settings(rows.sparkSession, _DAYS_IN_PARALLEL):
+            return append_counted(filed, "parquet", lambda files: files.partitionBy(*_BY_DAY_AND_BATCH).save(self.path))
 
     def append_batch(self, rows: DataFrame, batch: int) -> None:
-        _replace_partitions(self._filed(rows, batch), self.path, *_BY_DAY_AND_BATCH)
+        with default_settings(rows.sparkSession, _DAYS_IN_PARALLEL):
+            _replace_partitions(self._filed(rows, batch), self.path, *_BY_DAY_AND_BATCH)
 
     def _filed(self, rows: DataFrame, batch: int) -> DataFrame:
         filed = rows.withColumns({"filed_under": utc_date(F.col(self.time_column)), "batch": F.lit(batch)})
