@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postsift.llm.frames import WORD, attach, indexes, let, or_empty, split_words, total, with_fields
+from postsift.llm.frames import WORD, attach, let, or_empty, split_words, total, with_fields
 from postsift.operators.columns import with_column_once
 
 MIN_WORDS = 50
@@ -144,9 +144,9 @@ def _repeated_words(words: Column) -> Column:
 
     def with_twins(items: Column, alike: Callable[[Column, Column], Column]) -> Column:
         def pick(ordered: Column) -> Column:
-            places = indexes(F.size(ordered) - 1)
-            firsts = F.filter(places, lambda at: alike(F.get(ordered, at), F.get(ordered, at + 1)))
-            both = let(firsts, lambda found: F.array_union(found, F.transform(found, lambda at: at + 1)))
+            places = F.sequence(F.lit(1), F.greatest(F.size(ordered), F.lit(1)))
+            seconds = F.filter(places, lambda at, before: alike(F.get(ordered, before), F.get(ordered, at)))
+            both = let(seconds, lambda found: F.array_union(found, F.transform(found, lambda at: at - 1)))
             return F.transform(both, lambda at: ordered[at])
 
         return let(F.sort_array(items), pick)
@@ -158,8 +158,10 @@ def _repeated_words(words: Column) -> Column:
         added = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW)))
         return total(added)
 
-    all_starts = indexes(F.size(words) - REPEAT_WINDOW + 1)
-    hashed = F.transform(all_starts, lambda start: F.xxhash64(*window(start)).bitwiseAND(~_PLACE_MASK).bitwiseOR(start))
+    def short_hash(last_word: Column, start: Column) -> Column:
+        return F.xxhash64(*window(start)[:-1], last_word).bitwiseAND(~_PLACE_MASK).bitwiseOR(start)
+
+    hashed = F.transform(F.slice(words, REPEAT_WINDOW, F.size(words)), short_hash)
     similar = with_twins(hashed, lambda one, other: one.bitwiseOR(_PLACE_MASK) >= other)
     starts = F.transform(similar, lambda packed: packed.bitwiseAND(_PLACE_MASK).cast("int"))
     spelled = F.transform(
