@@ -24,7 +24,7 @@ from postsift.operators.outcomes import ReportCounts, is_positive, is_unscored
 from postsift.operators.pages import SEARCH_RESULTS
 from postsift.operators.reports import Extractor, reported_posts
 from postsift.sources.daily_csv import DailyCsv
-from postsift.sources.storage import Tally, stage
+from postsift.sources.storage import Scratch, Tally, stage
 from postsift.sources.tables import DatedTable, Table
 from postsift.sources.topics import Topic
 
@@ -69,9 +69,10 @@ class DailyRun:
         """Process the pages fetched on one day or a range of days."""
         days = Days.of(days)
         files = DailyCsv(pages.sparkSession, self.folder)
-        crawled = self._with_one_retry("crawl", lambda: crawl(pages, self.folder, days, self.layout))
-        sent = self._with_one_retry("publish", lambda: self._publish(files, days))
-        reported = self._with_one_retry("report", lambda: self._report(days))
+        with Scratch(pages.sparkSession):
+            crawled = self._with_one_retry("crawl", lambda: crawl(pages, self.folder, days, self.layout))
+            sent = self._with_one_retry("publish", lambda: self._publish(files, days))
+            reported = self._with_one_retry("report", lambda: self._report(days))
         counts = DailyCounts(crawled.wrappers, crawled.posts, sent, *astuple(reported))
         log.info("%s to %s: %s", days.first, days.last, counts)
         return counts

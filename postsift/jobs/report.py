@@ -17,7 +17,7 @@ from postsift.operators.messages import decode_messages
 from postsift.operators.outcomes import OutcomeTally, ReportCounts, failures_in, is_positive, is_unscored, outcomes_of
 from postsift.operators.ranking import first_per_group
 from postsift.operators.reports import Extractor, current_reports, newest_first, reported_posts, to_reports
-from postsift.sources.storage import Tally, stage
+from postsift.sources.storage import Scratch, Tally, stage
 from postsift.sources.tables import Table
 from postsift.sources.topics import Topic
 from postsift.sources.versioned import VersionedTable
@@ -38,7 +38,8 @@ def append_reports(
     The table has no key: a message that is read again is reported again. The messages on which either
     model failed are counted and, if ``failures`` is given, appended to it in the form of ``schemas.FAILURES``.
     """
-    return append_classified(classify(decode_messages(topic.read(days)), classifier), extractor, table, failures)
+    with Scratch(table.spark):
+        return append_classified(classify(decode_messages(topic.read(days)), classifier), extractor, table, failures)
 
 
 def append_classified(
@@ -46,11 +47,12 @@ def append_classified(
 ) -> ReportCounts:
     """Report the positive ones among classified posts. Reports, failures and counts stem from the same model calls."""
     tally = OutcomeTally()
-    outcomes = tally.over(outcomes_of(posts, extractor, with_faults=failures is not None))
-    if failures is not None:
-        outcomes = stage(outcomes)
-        failures.append(failures_in(outcomes))
-    table.append(to_reports(outcomes.where(is_positive())))
+    with Scratch(posts.sparkSession):
+        outcomes = tally.over(outcomes_of(posts, extractor, with_faults=failures is not None))
+        if failures is not None:
+            outcomes = stage(outcomes)
+            failures.append(failures_in(outcomes))
+        table.append(to_reports(outcomes.where(is_positive())))
     if tally.counts.classifier_failures:
         log.warning("The classifier failed on %d posts, which are not reported.", tally.counts.classifier_failures)
     return tally.counts
@@ -67,16 +69,17 @@ def append_new_reports(
     """
     has_id = is_filled(F.col("id"))
     unscored = Tally(with_id=F.count_if(is_unscored() & has_id), without_id=F.count_if(is_unscored() & ~has_id))
-    posts = stage(unscored.over(classify(decode_messages(topic.read()), classifier)).where(is_positive()))
-
-    earliest = first_per_group(posts.where(has_id), ["id"], ["msg_timestamp", "msg_partition", "msg_offset"])
-    new = earliest.join(reported_posts(table.read()).select("id").distinct(), "id", "anti")
-    anonymous = posts.where(~has_id).drop("msg_partition", "msg_offset")
-    anonymous = missing_rows(anonymous, reported_posts(without_id.read()))
-    return (
-        replace(append_classified(new, extractor, table), classifier_failures=unscored["with_id"]),
-        replace(append_classified(anonymous, extractor, without_id), classifier_failures=unscored["without_id"]),
-    )
+    with Scratch(table.spark):
+        posts = stage(unscored.over(classify(decode_messages(topic.read()), classifier)).where(is_positive()))
+
+        earliest = first_per_group(posts.where(has_id), ["id"], ["msg_timestamp", "msg_partition", "msg_offset"])
+        new = earliest.join(reported_posts(table.read()).select("id").distinct(), "id", "anti")
+        anonymous = posts.where(~has_id).drop("msg_partition", "msg_offset")
+        anonymous = missing_rows(anonymous, reported_posts(without_id.read()))
+        return (
+            replace(append_classified(new, extractor, table), classifier_failures=unscored["with_id"]),
+            replace(append_classified(anonymous, extractor, without_id), classifier_failures=unscored["without_id"]),
+        )
 
 
 def merge_reports(reports: DataFrame, table: VersionedTable) -> None:

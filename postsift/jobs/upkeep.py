@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from postsift import schemas
 from postsift.operators.classify import Classifier, classify
 from postsift.operators.reports import apply_repairs, collapse_copies, find_repairs
-from postsift.sources.storage import Tally, stage
+from postsift.sources.storage import Scratch, Tally, stage
 from postsift.sources.tables import FileTable
 from postsift.sources.versioned import VersionedTable
 
@@ -27,10 +27,11 @@ def repair_reports(table: VersionedTable, replies: DataFrame) -> bool:
     The table has the schema ``REPAIRABLE_REPORTS``. The report jobs can keep appending to it.
     """
     reports = table.read().fillna({"REPAIRED": False})
-    repairs = find_repairs(reports, replies)
-    if repairs.table.isEmpty():
-        return False
-    table.replace(apply_repairs(reports, repairs))
+    with Scratch(table.spark):
+        repairs = find_repairs(reports, replies)
+        if repairs.table.isEmpty():
+            return False
+        table.replace(apply_repairs(reports, repairs))
     return True
 
 
@@ -44,21 +45,22 @@ def rescore_reports(table: VersionedTable, classifier: Classifier, withdrawn: Fi
     version = table.next_version()
     reports = table.read(before=version)
     is_positive = F.col("prediction") == 1
-    rescored = classify(reports.withColumnRenamed("CONFIDENCE", "old"), classifier, "TWEET").withColumns(
-        {
-            "new": F.when(is_positive, F.col("confidence").cast("float")).otherwise(F.col("old")),
-            "stays": is_positive | (F.col("status") == "error"),
-        }
-    )
-    stays = F.col("stays")
-    tally = Tally(withdrawn=F.count_if(~stays), updated=F.count_if(~F.col("new").eqNullSafe(F.col("old"))))
-    rescored = stage(tally.over(rescored.drop("confidence")))
+    with Scratch(table.spark):
+        rescored = classify(reports.withColumnRenamed("CONFIDENCE", "old"), classifier, "TWEET").withColumns(
+            {
+                "new": F.when(is_positive, F.col("confidence").cast("float")).otherwise(F.col("old")),
+                "stays": is_positive | (F.col("status") == "error"),
+            }
+        )
+        stays = F.col("stays")
+        tally = Tally(withdrawn=F.count_if(~stays), updated=F.count_if(~F.col("new").eqNullSafe(F.col("old"))))
+        rescored = stage(tally.over(rescored.drop("confidence")))
 
-    def as_reports(rows: DataFrame, confidence: str) -> DataFrame:
-        return rows.withColumnRenamed(confidence, "CONFIDENCE").select(reports.columns)
+        def as_reports(rows: DataFrame, confidence: str) -> DataFrame:
+            return rows.withColumnRenamed(confidence, "CONFIDENCE").select(reports.columns)
 
-    if tally["withdrawn"]:
-        withdrawn.append_batch(as_reports(rescored.where(~stays), "old"), version)
-    if tally["withdrawn"] or tally["updated"]:
-        table.replace(as_reports(rescored.where(stays), "new"), version)
+        if tally["withdrawn"]:
+            withdrawn.append_batch(as_reports(rescored.where(~stays), "old"), version)
+        if tally["withdrawn"] or tally["updated"]:
+            table.replace(as_reports(rescored.where(stays), "new"), version)
     return tally["withdrawn"]

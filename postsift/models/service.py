@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from postsift.operators.bags import missing_rows, shortfall
 from postsift.operators.replies import RequestSettings, parse_replies, render_request
 from postsift.session import task_count
-from postsift.sources.storage import MARK_SUCCESS, Tally, exists, find, make_folder, new_folder, stage
+from postsift.sources.storage import MARK_SUCCESS, Tally, exists, find, make_folder, new_folder, scratch_folder, stage
 from postsift.sources.tables import Table
 
 # Every executor asks the service on its own machine, so capacity grows with the cluster.
@@ -177,7 +177,7 @@ def _waves(rows: DataFrame, rows_per_wave: int) -> Iterator[DataFrame]:
     if count <= 1:
         yield rows
         return
-    folder = new_folder(spark, "waves")
+    folder = scratch_folder(spark, "waves")
     wave = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), count)
     numbered = rows.withColumn("wave_number", wave).hint("rebalance", "wave_number")
     numbered.write.partitionBy("wave_number").parquet(folder)

@@ -1,17 +1,20 @@
 """File system access, and intermediate results kept in the folder that all executors share.
 
-Results kept there survive the loss of an executor. This package does not delete them, so give the
-folder an expiry rule.
+Results kept there survive the loss of an executor. Jobs delete their own when they are done with them.
+Those behind a DataFrame that is handed to the caller must stay, so give the folder an expiry rule.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 import re
 import tempfile
+import threading
 import uuid
 from typing import Any
 
+from py4j.protocol import Py4JError
 from pyarrow.fs import FileSystem, SubTreeFileSystem
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -25,6 +28,8 @@ MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 ROW_GROUP_BYTES = 128 * 1024 * 1024
 _BYTES_WORTH_A_TASK = 128 * 1024
+# For each thread inside a ``Scratch`` block, the folders made in its innermost one.
+_scratch_folders: dict[int, list[str]] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,6 +50,54 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Like ``new_folder``, but the enclosing ``Scratch`` block, if there is one, deletes it."""
+    folder = new_folder(spark, label)
+    _scratch_folders.get(threading.get_ident(), []).append(folder)
+    return folder
+
+
+class Scratch:
+    """A block that deletes the intermediate results made inside it when it ends, with or without an error.
+
+    These are the folders that ``stage`` and ``scratch_folder`` named on this thread, and no others.
+    A DataFrame that reads one of them cannot be used after the block. Blocks may be nested.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._made: list[str] = []
+        self._kept: list[str] = []
+
+    def __enter__(self) -> Scratch:
+        self._outer = _scratch_folders.get(threading.get_ident())
+        _scratch_folders[threading.get_ident()] = self._made
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        del _scratch_folders[threading.get_ident()]
+        if self._outer is not None:
+            self._outer.extend(self._kept)
+            _scratch_folders[threading.get_ident()] = self._outer
+        self._delete(self._made)
+
+    def keep_only_latest(self) -> None:
+        """Delete all results but the latest, which outlives the block unless a later call replaces it."""
+        folders = self._kept + self._made
+        self._made.clear()
+        self._kept = folders[-1:]
+        self._delete(folders[:-1])
+
+    def _delete(self, folders: list[str]) -> None:
+        """A folder that stays behind is no reason to fail, and so to repeat, a job that has done its work."""
+        for folder in folders:
+            try:
+                path, file_system = _locate(self._spark, folder)
+                file_system.delete(path, True)
+            except Py4JError:
+                logging.getLogger(__name__).warning("Could not delete %s.", folder, exc_info=True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, so that several later steps can read them."""
     shared_folder(rows.sparkSession)
@@ -53,7 +106,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def stage(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, as Parquet: readers can prune columns and Spark knows the true size."""
-    folder = new_folder(rows.sparkSession, "stage")
+    folder = scratch_folder(rows.sparkSession, "stage")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from postsift.operators.classify import Classifier, classify
 from postsift.operators.outcomes import OutcomeTally, ReportCounts, is_positive, outcomes_of
 from postsift.operators.reports import Extractor
-from postsift.sources.storage import MARK_SUCCESS, exists, find, make_folder
+from postsift.sources.storage import MARK_SUCCESS, Scratch, exists, find, make_folder
 from postsift.streaming.runs import RunSummary, run_available
 
 # A recovery is named after the last unit whose unscored posts it takes over.
@@ -88,16 +88,18 @@ class ReportStream:
         number = max(source, max(begun, default=-1) + 1)
         unit = _Unit(number, kind, source, f"{self.folder}/journal/{number:010d}-{kind}-{source}")
         tally = OutcomeTally()
-        outcomes = tally.over(outcomes_of(classify(posts, self.classifier), self.extractor))
-        sorted_out = outcomes.withColumn("kind", F.when(is_positive(), "positive").otherwise("unscored"))
-        sorted_out.write.options(**MARK_SUCCESS).partitionBy("kind").parquet(unit.path)
+        with Scratch(self.spark):
+            outcomes = tally.over(outcomes_of(classify(posts, self.classifier), self.extractor))
+            sorted_out = outcomes.withColumn("kind", F.when(is_positive(), "positive").otherwise("unscored"))
+            sorted_out.write.options(**MARK_SUCCESS).partitionBy("kind").parquet(unit.path)
         self._deliver(unit)
         return tally.counts
 
     def _deliver(self, unit: _Unit) -> None:
         positives, mark = f"{unit.path}/kind=positive", f"{unit.path}/_DELIVERED"
         if exists(self.spark, positives) and not exists(self.spark, mark):
-            self.deliver(self.spark.read.parquet(positives), unit.number)
+            with Scratch(self.spark):
+                self.deliver(self.spark.read.parquet(positives), unit.number)
         make_folder(self.spark, mark)
 
     def _units(self) -> list[_Unit]:

@@ -19,7 +19,7 @@ from postsift.operators.gazetteer import Gazetteer
 from postsift.operators.incidents import ALERT_KEY, confirmed_alerts
 from postsift.operators.messages import decode_messages
 from postsift.operators.reports import Extractor, to_reports
-from postsift.sources.storage import Tally, materialize
+from postsift.sources.storage import Scratch, Tally, materialize
 from postsift.sources.tables import DatedTable
 from postsift.sources.topics import Topic
 from postsift.sources.versioned import VersionedTable
@@ -68,7 +68,8 @@ class LatestPosts:
         return run_available(self.spark, writer, progress_folder(self.path))
 
     def _store(self, changed: DataFrame, batch: int) -> None:
-        self.table.upsert(classify(changed, self.classifier).drop("status"), batch)
+        with Scratch(self.spark):
+            self.table.upsert(classify(changed, self.classifier).drop("status"), batch)
 
 
 @dataclass(frozen=True)
