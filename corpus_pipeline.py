@@ -16,6 +16,7 @@ from postsift.llm.secret_scans import redact_secrets
 from postsift.llm.shingle_sets import Similarity
 from postsift.llm.tables import read_table, read_texts, trusted_documents
 from postsift.llm.tokens import token_count
+from postsift.sources.storage import Scratch
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +54,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet to the shared folder and reread."""
+    """Apply the stages to the folder's documents. Each result is written as Parquet to the shared folder and reread.
+
+    Once a result is written, the one before it and the stage's working tables are deleted, so the folder
+    holds at most two copies of the corpus.
+    """
     rows = read_texts(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        rows = settle(stage(spark, rows, sf_dir))
+    with Scratch(spark) as scratch:
+        for _, stage in STAGES:
+            rows = settle(stage(spark, rows, sf_dir))
+            scratch.keep_only_latest()
     return rows

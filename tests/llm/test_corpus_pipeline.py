@@ -2,6 +2,7 @@ import pytest
 
 from corpus_pipeline import STAGES, run
 from postsift.llm.tables import SCHEMAS, read_table
+from postsift.sources import storage
 from tests.helpers import frame
 from tests.llm.samples import assert_clutter_kept, edited, odd_documents, prose, records, text_of, with_clutter
 
@@ -43,8 +44,10 @@ def test_each_stage_takes_out_what_was_planted_for_it(spark, folder, tmp_path):
     assert {(row["text"], row["n_chars"]) for row in records(docs)} == {(text, len(text)) for text in texts.values()}
 
 
-def test_the_run_packs_what_all_stages_kept(spark, folder):
+def test_the_run_packs_what_all_stages_kept_and_leaves_only_that(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "shared_folder", lambda spark: str(tmp_path))
     assert sorted(row["doc_id"] for row in records(run(spark, folder))) == [*CLEAN, 105]
+    assert len(list(tmp_path.iterdir())) == 1
 
 
 @pytest.mark.parametrize(("name", "stage"), STAGES)
