@@ -14,6 +14,7 @@ from postsift.sources.storage import stage
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+_HOT_ID_ROWS = 16
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -48,6 +49,23 @@ def row_key(id_column: str = "doc_id") -> Column:
     return F.unhex(F.concat(F.lpad(F.hex(number), 16, "0"), F.lpad(F.hex(check), 8, "0")))
 
 
+def has_hot_id(docs: DataFrame) -> bool:
+    """Whether so many rows have one ``doc_id``, or none, that equal ones could overload the task of their ``row_key``.
+
+    Only the ids are read.
+    """
+    return not docs.groupBy("doc_id").count().where(F.col("count") > _HOT_ID_ROWS).isEmpty()
+
+
+def at_most_twice(rows: DataFrame) -> DataFrame:
+    """Each distinct row once, or twice if it is repeated, which is enough to tell that it has a copy.
+
+    Repeats are counted where they are read, so a task sends on one of them however many it has.
+    """
+    counted = rows.groupBy(*rows.columns).count()
+    return settle(counted.withColumn("count", F.explode(indexes(F.least("count", F.lit(2))))).drop("count"))
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that hides none of the caller's."""
     taken = {column.lower() for column in rows.columns}

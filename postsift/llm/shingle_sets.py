@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsift.llm.arrays import Words, as_lists, bounds_of, owners, ranges, scramble, starts_run
-from postsift.llm.frames import row_key
+from postsift.llm.frames import at_most_twice, has_hot_id, row_key
+from postsift.operators.lookup import Lookup
 from postsift.session import task_count
 
 _BLOCK_BYTES = 6 * 1024 * 1024
@@ -46,10 +47,20 @@ def ordered_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
     ``grams`` has the 64-bit hashes of the shingles that other documents may have too, rarest first.
     The remaining ones would precede them, but match nothing and so count only in ``size``. Equal sets
     have the same ``set_id``. It is null, and ``grams`` empty, if too few shingles are shared for any link.
+
+    Rows that are equal in id and text would all fall into one block. Where there may be many, two stand
+    in for them, and all are then given the set of these two.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text", row_key().alias("doc"))
+    if not has_hot_id(texts):
+        return _order_in_blocks(texts, similarity)
+    sets = _order_in_blocks(at_most_twice(texts), similarity).drop("doc_id").dropDuplicates(["doc"])
+    return Lookup(sets, "doc").attach(texts.drop("text"))
+
+
+def _order_in_blocks(texts: DataFrame, similarity: Similarity) -> DataFrame:
     (size,) = texts.agg(F.zeroifnull(F.sum(F.zeroifnull(F.octet_length("text")) + _ROW_BYTES))).first()
-    count = max(math.ceil(size / _BLOCK_BYTES), task_count(docs.sparkSession))
+    count = max(math.ceil(size / _BLOCK_BYTES), task_count(texts.sparkSession))
 
     def blocks():
         return texts.select("*", F.pmod(F.xxhash64("doc"), count).alias("block")).groupBy("block")

@@ -25,7 +25,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postsift.llm.arrays import Words, as_lists, bounds_of, owners, portions, ranges, starts_run
-from postsift.llm.frames import attach, join_totals, let, row_key, settle, split_words, with_fields
+from postsift.llm.frames import (
+    at_most_twice,
+    attach,
+    has_hot_id,
+    join_totals,
+    let,
+    row_key,
+    settle,
+    split_words,
+    with_fields,
+)
 from postsift.session import task_count
 from postsift.sources.storage import Tally
 
@@ -39,7 +49,8 @@ def long_factors(docs: DataFrame, min_words: int = MIN_WORDS, max_anchor_copies:
     """Stretches of ``min_words`` words or more that also stand elsewhere, with one such other place.
 
     The columns are ``doc_id``, ``start``, ``n_words``, ``source_doc_id`` and ``source_start``, in words
-    from 0. Factors overlap, and together they cover exactly what ``remove_repeats`` removes.
+    from 0. Factors overlap, and together they cover exactly what ``remove_repeats`` removes. Of many
+    rows that are equal in id and text, two stand for all.
     """
     return _factors(docs, min_words, max_anchor_copies).drop("doc")
 
@@ -75,6 +86,8 @@ def _factors(docs: DataFrame, min_words: int, max_anchor_copies: int) -> DataFra
     if min_words < 1:
         raise ValueError("A window needs at least one word.")
     texts = docs.select(row_key().alias("doc"), F.col("doc_id").cast("bigint"), "text")
+    if has_hot_id(texts):
+        texts = at_most_twice(texts)
     worth_parsing = _excerpts_worth_parsing(texts, min_words, max_anchor_copies)
     marked, listed = attach(texts, F.col("doc"), worth_parsing, expect_few=False)
 

@@ -59,6 +59,13 @@ def odd_documents():
     ]
 
 
+def much_repeated_rows():
+    """Hundreds of rows that are equal in id and text, copies without an id, and a near copy of each text."""
+    with_id, without_id = prose("with an id", 90), prose("without an id", 90)
+    repeats = [(8001, text_of(with_id)), (None, text_of(without_id)), (8002, None)] * 200
+    return [*repeats, (8003, text_of(with_id, ["more"])), (None, text_of(without_id, ["more"]))]
+
+
 def documents(spark, rows):
     return frame(spark, DOCS, rows)
 

@@ -3,13 +3,14 @@ from collections import Counter
 
 import pytest
 
-from postsift.llm import queries
+from postsift.llm import queries, substring_dedup
 from postsift.llm.substring_dedup import long_factors, remove_repeats
 from tests.helpers import assert_rows, read_table, rows_of
 from tests.llm.brute_force import kept_text, removed_words, sha256
 from tests.llm.samples import (
     assert_clutter_kept,
     documents,
+    much_repeated_rows,
     odd_documents,
     prose,
     records,
@@ -62,6 +63,18 @@ def test_removal_without_broadcasts(spark, no_broadcasts):
     assert_like_brute_force(spark, corpus(), 35)
 
 
+def test_much_repeated_rows_do_not_meet_in_one_block(spark, monkeypatch):
+    parse = substring_dedup._parse
+
+    def parse_small_block(block, min_words):
+        if len(block) >= 200:
+            raise MemoryError
+        return parse(block, min_words)
+
+    monkeypatch.setattr(substring_dedup, "_parse", parse_small_block)
+    assert_like_brute_force(spark, [*corpus()[:20], *much_repeated_rows()], 35)
+
+
 def test_a_match_that_crosses_the_end_of_a_factor_is_found(spark):
     words = [f"u{number}" for number in range(45)]
     rows = [(1, text_of(words)), (2, text_of(words[:40])), (3, text_of(words[10:]))]
