@@ -81,10 +81,8 @@ def assert_rows(result, expected, tolerance=1e-7):
 
 def run_sql(statement, data_dir):
     with duckdb.connect() as connection:
-        for name in schemas.TABLES:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                connection.read_parquet(str(path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
