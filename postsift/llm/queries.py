@@ -17,7 +17,7 @@ from postsift.llm.license_scans import labels_of, scan_licenses
 from postsift.llm.packing import pack
 from postsift.llm.page_archive import archive_pages, list_archived_pages
 from postsift.llm.quality import fit_quality_model, judge_quality
-from postsift.llm.secret_scans import BASE_SIGNATURES, scan_secrets
+from postsift.llm.secret_scans import BASE_SIGNATURES, SIGNATURES, scan_secrets
 from postsift.llm.shingle_sets import Similarity
 from postsift.llm.substring_dedup import remove_repeats
 from postsift.llm.tables import read_table, read_texts, trusted_documents
@@ -78,16 +78,25 @@ def license_scans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document has a credential or a part of one, with counts and a digest of the three basic kinds."""
+    """Where each document has a credential or a part of one, with counts and a digest of the three basic kinds.
+
+    The span of a basic kind is its whole match, so that of an assignment begins at the name.
+    """
     kinds = [signature.kind for signature in BASE_SIGNATURES]
 
+    def span(found: Column) -> Column:
+        start = F.when(found.kind.isin(kinds), found.match_start).otherwise(found.start)
+        rank = F.array_position(F.lit([signature.kind for signature in SIGNATURES]), found.kind)
+        return F.struct(start.alias("start"), rank.alias("rank"), found.end.alias("end"), found.kind.alias("kind"))
+
     def of_kinds(*wanted: str) -> Column:
         return F.filter("findings", lambda found: found.kind.isin(*wanted))
 
     def listed(findings: Column) -> Column:
         return F.array_join(F.transform(findings, lambda at: F.concat_ws(":", at.kind, at.start, at.end)), ",")
 
-    return scan_secrets(_documents(spark, data_dir)).select(
+    scanned = scan_secrets(_documents(spark, data_dir))
+    return scanned.withColumn("findings", F.sort_array(F.transform("findings", span))).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),

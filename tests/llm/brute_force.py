@@ -130,7 +130,7 @@ def base_secrets(text):
     assign = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     spans = sorted(
-        (found.start(group), rank, f"{kind}:{found.start(group)}:{found.end(group)}")
+        (found.start(), rank, f"{kind}:{found.start()}:{found.end()}")
         for rank, (kind, pattern, group, least) in enumerate(kinds)
         for found in re.finditer(pattern, text or "", re.ASCII)
         if len(found[group]) >= least
