@@ -69,9 +69,14 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(f"[{_WORD_CHARACTERS}]+"), 0)
 
 
+def word_bucket(word: Column) -> Column:
+    """The number of a word's hash bucket."""
+    return F.pmod(F.hash(word), WORD_BUCKETS)
+
+
 def word_buckets(some_words: Column) -> Column:
     """The hash bucket of each word, as a name. Models over these know every word and still have a fixed size."""
-    return F.transform(some_words, lambda word: F.pmod(F.hash(word), WORD_BUCKETS).cast("string"))
+    return F.transform(some_words, lambda word: word_bucket(word).cast("string"))
 
 
 def hashed_words(text: Column) -> Column:

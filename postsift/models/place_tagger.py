@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from postsift.functions.text import strip
 from postsift.models.regression import Regression, bucket_of
 from postsift.models.saving import load_settings, load_vectors, save_model, vector_table
-from postsift.operators.columns import with_column_once
+from postsift.operators.columns import with_column_from_weights, with_column_once
 
 TAGGER_REGRESSION = Regression(penalty=0.1, features=1 << 17)
 
@@ -22,7 +22,6 @@ _TOKEN = r"(?U)([\p{L}\p{M}\p{Nd}]++|\S)\s*+"
 # endings of itself and of the next token, and its use of capitals.
 _CONTEXTS = ((0,), (-1,), (1,), (-2, -1), (1, 2), (-1, 1), (-3, -2), (2, 3))
 _ENDING_LENGTH = 3
-_FEATURES_PER_TOKEN = len(_CONTEXTS) + 3
 
 
 @dataclass(frozen=True)
@@ -47,7 +46,8 @@ class PlaceTagger:
         position = F.col("position")
         inside = (start >= 0) & position.between(start, start + length - 1)
         tokens = texts.select("*", F.posexplode("_written").alias("position", "token")).select(
-            _features(F.col("token"), position).alias("features"), F.when(inside, 1).otherwise(0).alias("label")
+            F.array(*_features(F.col("token"), position)).alias("features"),
+            F.when(inside, 1).otherwise(0).alias("label"),
         )
         weights, biases = regression.fit_hashed(tokens, classes=2)
         return cls(weights[:, 1], float(biases[1]))
@@ -61,25 +61,36 @@ class PlaceTagger:
 
     def predict(self, posts: DataFrame, name: str = "predicted_place") -> DataFrame:
         """Add the place in each row's ``text``, as it is written there, or null if there is none."""
-        weights, bias = self.weights, self.bias
 
-        @F.arrow_udf("array<int>")
-        def best_run(texts: pa.Array) -> pa.Array:
-            per_text = (weights[buckets.values.to_numpy()].reshape(-1, _FEATURES_PER_TOKEN) for buckets in texts)
-            return pa.array([_best_run(tokens.sum(axis=1) + bias) for tokens in per_text], pa.list_(pa.int32()))
+        def best_run(tokens: Column, weights: Column) -> Column:
+            def scored(token: Column, position: Column) -> Column:
+                odds = sum(weights[bucket_of(feature, len(self.weights))] for feature in _features(token, position))
+                return _run(position, F.lit(1), odds + self.bias)
 
-        features = F.coalesce(F.flatten(F.transform("_written", _features)), F.array())
-        run = best_run(F.transform(features, lambda feature: bucket_of(feature, len(weights))))
-        tagged = with_column_once(_tokenized(posts), "_run", run)
-        pieces = F.slice(F.regexp_extract_all("text", F.lit(_TOKEN), 0), F.col("_run")[0] + 1, F.col("_run")[1])
+            return _best_run(F.transform(tokens, scored))
+
+        weights = pa.array(self.weights, pa.float64())
+        tagged = with_column_from_weights(_tokenized(posts), "_run", F.col("_written"), weights, best_run)
+        pieces = F.slice(F.regexp_extract_all("text", F.lit(_TOKEN), 0), F.col("_run.start") + 1, F.col("_run.length"))
         return tagged.select(*posts.columns, F.nullif(strip(F.array_join(pieces, "")), F.lit("")).alias(name))
 
 
-def _best_run(odds: np.ndarray) -> tuple[int, int]:
-    """Start and length of the run of positive odds with the largest sum. Without one the length is 0."""
-    edges = np.flatnonzero(np.diff(odds > 0, prepend=False, append=False))
-    start, end = max(zip(edges[::2], edges[1::2]), key=lambda run: odds[slice(*run)].sum(), default=(0, 0))
-    return start, end - start
+def _run(start: Column, length: Column, odds: Column) -> Column:
+    return F.struct(start.alias("start"), length.alias("length"), odds.alias("odds"))
+
+
+def _best_run(tokens: Column) -> Column:
+    """The first run of positive odds with the largest sum, from runs of one token. Without one the length is 0."""
+
+    def step(runs: Column, token: Column) -> Column:
+        last, best = runs.last, runs.best
+        longer = _run(last.start, last.length + 1, last.odds + token.odds)
+        run = F.when(token.start == last.start + last.length, longer).otherwise(token)
+        return F.struct(run.alias("last"), F.when(run.odds > best.odds, run).otherwise(best).alias("best"))
+
+    empty = _run(F.lit(0), F.lit(0), F.lit(0.0))
+    positive = F.filter(tokens, lambda token: token.odds > 0)
+    return F.aggregate(positive, F.struct(empty.alias("last"), empty.alias("best")), step).best
 
 
 def _tokens(text: Column) -> Column:
@@ -91,11 +102,11 @@ def _tokenized(posts: DataFrame) -> DataFrame:
     return with_column_once(written, "_words", F.transform("_written", lambda token: F.lower(token)))
 
 
-def _features(token: Column, position: Column) -> Column:
+def _features(token: Column, position: Column) -> list[Column]:
     nearby = {distance: F.get("_words", position + distance) for context in _CONTEXTS for distance in context}
     parts = [
         *([nearby[distance] for distance in context] for context in _CONTEXTS),
         *([F.substring(nearby[distance], -_ENDING_LENGTH, _ENDING_LENGTH)] for distance in (0, 1)),
         [token == nearby[0], token == F.upper(token)],
     ]
-    return F.array(*(F.hash(F.lit(kind), *values) for kind, values in enumerate(parts)))
+    return [F.hash(F.lit(kind), *values) for kind, values in enumerate(parts)]

@@ -11,8 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postsift.functions.text import digest, hashed_words, letter_runs
-from postsift.operators.columns import with_column_once
+from postsift.functions.text import WORD_BUCKETS, digest, hashed_words, letter_runs, word_bucket, words
+from postsift.operators.columns import with_column_from_weights, with_column_once
 from postsift.operators.lookup import Lookup, broadcast_limit
 from postsift.sources.storage import refuse_stream, stage
 
@@ -90,11 +90,12 @@ class TokenVectors:
 class Vocabulary:
     """A table of ``token`` and ``vector``, of any size, whose vectors all have ``width`` numbers.
 
-    Within the broadcast limit every task holds it and texts are summed in place, an Arrow batch at
-    a time, which is several times faster than Spark's interpreted array functions. Beyond the limit
+    Within the broadcast limit every task holds it and texts are summed in place. Beyond the limit
     the tokens of each distinct text are joined with the table.
 
     A text's tokens are its runs of a to z or, if ``hashed``, the buckets of its words in any script.
+    Runs are split and summed an Arrow batch at a time, which is several times faster than Spark's
+    interpreted array functions. Buckets are made by Spark and summed there, without a Python worker.
     """
 
     def __init__(self, table: DataFrame, width: int, hashed: bool = False):
@@ -118,7 +119,10 @@ class Vocabulary:
             sums = self._joined_sums(keyed.select("_text_key", text.alias("_text")), name, max_tokens, distinct)
             return Lookup(sums, "_text_key").attach(keyed).select(*rows.columns, name)
 
-        add_up, width = self._in_memory.token_sums if self.hashed else self._in_memory.sums, self.width
+        if self.hashed:
+            return self._with_bucket_sums(rows, text, name, max_tokens, distinct)
+
+        add_up, width = self._in_memory.sums, self.width
 
         @F.arrow_udf(_SUMS)
         def sum_token_vectors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -127,7 +131,31 @@ class Vocabulary:
                 sums["total"] = pa.ListArray.from_arrays(np.arange(len(texts) + 1) * width, sums["total"].ravel())
                 yield pa.StructArray.from_arrays(list(sums.values()), list(sums), mask=texts.is_null())
 
-        return with_column_once(rows, name, sum_token_vectors(hashed_words(text) if self.hashed else text))
+        return with_column_once(rows, name, sum_token_vectors(text))
+
+    def _with_bucket_sums(
+        self, rows: DataFrame, text: Column, name: str, max_tokens: int | None, distinct: bool
+    ) -> DataFrame:
+        names, vectors = self._in_memory.tokens, self._in_memory.vectors
+        entries = pc.index_in(pa.array(np.arange(WORD_BUCKETS)).cast(names.type), names)
+        by_bucket = pa.ListArray.from_arrays(np.arange(len(names) + 1) * self.width, vectors.ravel()).take(entries)
+
+        def sums(buckets: Column, vector_of: Column) -> Column:
+            def add(total: Column, bucket: Column) -> Column:
+                return F.coalesce(F.zip_with(total, vector_of[bucket], lambda so_far, weight: so_far + weight), total)
+
+            tokens = buckets if max_tokens is None else F.slice(buckets, 1, max_tokens)
+            known = F.filter(tokens, lambda bucket: vector_of[bucket].isNotNull())
+            zeros = F.array_repeat(F.lit(0.0), self.width)
+            fields = F.struct(
+                F.aggregate(F.array_distinct(tokens) if distinct else tokens, zeros, add).alias("total"),
+                F.size(buckets).cast("bigint").alias("runs"),
+                F.size(tokens).cast("bigint").alias("tokens"),
+                F.size(known).cast("bigint").alias("known"),
+            )
+            return F.when(buckets.isNotNull(), fields)
+
+        return with_column_from_weights(rows, name, F.transform(words(text), word_bucket), by_bucket, sums)
 
     def _joined_sums(self, texts: DataFrame, name: str, max_tokens: int | None, distinct: bool) -> DataFrame:
         tokenize = hashed_words if self.hashed else letter_runs

@@ -1,5 +1,8 @@
 """Control over how often Spark evaluates an expensive column."""
 
+from collections.abc import Callable
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,3 +15,20 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     nondeterministic, this still lets filters on other columns reach the scan.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def with_column_from_weights(
+    rows: DataFrame, name: str, inputs: Column, weights: pa.Array, score: Callable[[Column, Column], Column]
+) -> DataFrame:
+    """Add ``score(inputs, weights)``, evaluated once per row, for a long array that all rows share.
+
+    The array reaches each task once, as the result of a subquery. A literal would be spelled out in
+    every description of the plan, and a joined column would be copied into every row.
+    """
+    one_row = pa.table({"weights": pa.ListArray.from_arrays([0, len(weights)], weights)})
+    shared = rows.sparkSession.createDataFrame(one_row).scalar()
+    held = with_column_once(rows, "_inputs", inputs).withColumn("_weights", shared)
+    # Spark keeps a column out of the rows only if it is used once, so ``score`` gets it as a variable.
+    scores = F.transform(F.array("_weights"), lambda bound: score(F.col("_inputs"), bound))
+    scored = held.withColumn("_score", scores[0]).drop("_inputs", "_weights")
+    return with_column_once(scored, name, F.col("_score")).drop("_score")
