stream_recover_reports: compare only reports that can differ

Symptom: A stream into a named table reread the whole table for each batch, and marking the recovered rows copied and regrouped all of it.
Evidence: On 600,000 messages the job read 6,531,153 rows, and three comparisons of whole rows, texts included, wrote 220 of its 233 MB of shuffle to find 11,899 recovered reports.
Fix: Filter before comparing. A batch compares texts only where the table has a report with the same id and time, recovery copies and compares only reports from an outage, and named tables always store time statistics so that these filters skip older files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1004 -> 822 s, shuffle 2.83 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 5.28 -> 3.34 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 268 -> 256 MB; at 6 GB of input CPU 2885 -> 2455 s, shuffle 16.10 -> 3.77 GB, spill 0.00 -> 0.00 GB, read 31.35 -> 19.70 GB, longest task 30 -> 33 s, peak JVM execution memory of a task 638 -> 411 MB; with hot keys, at 1 GB of input CPU 875 -> 812 s, shuffle 2.87 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 5.11 -> 3.30 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 268 -> 256 MB.

@@ -14,7 +14,7 @@ from postsift.operators.messages import describe_messages
 from postsift.plans.inputs import Inputs
 from postsift.sources.feed_files import FeedFiles
 from postsift.sources.storage import new_folder, stage
-from postsift.sources.tables import FileTable
+from postsift.sources.tables import REPORT_TIME, FileTable
 from postsift.sources.topics import FileTopic
 from postsift.streaming.live_tables import DisasterAlerts, HourlyCounts, LatestPosts
 from postsift.streaming.publish import publish_new_files
@@ -40,16 +40,20 @@ def stream_recover_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     data, progress = Inputs(spark, data_dir), new_folder(spark, "progress")
     table, log = data.new_report_table(), FileTable(spark, new_folder(spark, "log"), schemas.MESSAGES)
     table.append(data.reports())
-    before_recovery = table.read()
+    # Recovery adds only reports that an outage held up, so no others are copied and compared.
+    in_outage = F.lit(False)
+    before_recovery = table.read().where(in_outage)
     if days := data.days("topic_messages", "msg_timestamp"):
         topic, classifier, extractor = FileTopic(spark, log.path), data.live_model(), data.recorded_replies()
         for due, fails_on in ((days.without_last(), has_embedded_object), (Days.of(days.last), F.isnotnull)):
             log.append(data.texts("topic_messages").where(due.hold_instant(F.col("msg_timestamp"))))
             report_new_messages(topic, Rejecting(classifier, fails_on), extractor, table, progress)
-        before_recovery = stage(table.read())
+            in_outage |= due.hold_instant(F.col(REPORT_TIME)) & fails_on(F.col("TWEET"))
+        before_recovery = stage(table.read().where(in_outage))
         report_new_messages(topic, classifier, extractor, table, progress)
-    recovered = missing_rows(table.read(), before_recovery).withColumn("RECOVERED", F.lit(True))
-    return before_recovery.withColumn("RECOVERED", F.lit(False)).unionByName(recovered)
+    recovered = missing_rows(table.read().where(in_outage), before_recovery).withColumn("RECOVERED", F.lit(True))
+    earlier = table.read().where(~in_outage.eqNullSafe(True)).unionByName(before_recovery)
+    return earlier.withColumn("RECOVERED", F.lit(False)).unionByName(recovered)
 
 
 def stream_distinct_reports(spark: SparkSession, data_dir: str) -> DataFrame:

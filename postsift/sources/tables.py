@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from postsift import schemas
 from postsift.functions.times import utc_date
 from postsift.operators.bags import missing_rows, repeat_rows
-from postsift.session import default_settings, task_count
+from postsift.session import TIME_STATISTICS, default_settings, task_count
 from postsift.sources.storage import MARK_SUCCESS, Tally, exists, find, materialize, no_rows
 
 REPORT_TIME = "PROCESSING_TIMESTAMP"
@@ -113,20 +113,35 @@ def append_once(table: Table, reports: DataFrame, batch: int, notes: str) -> Non
         table.append_batch(reports, batch)
         return
     spark, notes = reports.sparkSession, f"{notes}/{batch}"
-    first, last = reports.agg(F.unix_micros(F.min(REPORT_TIME)), F.unix_micros(F.max(REPORT_TIME))).first()
-    in_span = F.col(REPORT_TIME).between(*(F.timestamp_micros(F.lit(end)) for end in (first, last)))
-    present = table.read().where(in_span | F.col(REPORT_TIME).isNull()).select(reports.columns)
+    present = table.read().where(_in_span_of(reports)).select(reports.columns)
     if noted := find(spark, notes, "*/_SUCCESS"):
         earlier = repeat_rows(spark.read.parquet(noted[0].removesuffix("/_SUCCESS")), "_earlier")
         table.append(materialize(missing_rows(reports.unionByName(earlier), present)))
         return
-    is_new = F.col("_is_new")
-    both = reports.withColumn("_is_new", F.lit(True)).unionByName(present.withColumn("_is_new", F.lit(False)))
-    counts = both.groupBy(reports.columns).agg(F.when(F.bool_or(is_new), F.count_if(~is_new)).alias("_earlier"))
-    counts.where("_earlier > 0").write.options(**MARK_SUCCESS).parquet(f"{notes}/{len(find(spark, notes, '*'))}")
+    # Texts are compared only over the time in which both sides have a report with the same id and time.
+    may_repeat = F.lit(False) if present.isEmpty() else _in_span_of(_held(reports.select("ID", REPORT_TIME), present))
+    counts = _held(reports.where(may_repeat), present.where(may_repeat))
+    counts.write.options(**MARK_SUCCESS).parquet(f"{notes}/{len(find(spark, notes, '*'))}")
     table.append(reports)
 
 
+def _in_span_of(reports: DataFrame) -> Column:
+    """True from the first to the last time of these reports, and for a null time if they have one."""
+    time = F.col(REPORT_TIME)
+    *ends, undated = reports.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time)), F.some(time.isNull())).first()
+    in_span = time.between(*(F.timestamp_micros(F.lit(end)) for end in ends))
+    return (in_span | time.isNull()) if undated else in_span
+
+
+def _held(rows: DataFrame, present: DataFrame) -> DataFrame:
+    """The distinct ``rows`` that ``present`` holds too, with the number of its copies in ``_earlier``."""
+    is_new = F.col("_is_new")
+    stored = present.select(rows.columns).withColumn("_is_new", F.lit(False))
+    both = rows.withColumn("_is_new", F.lit(True)).unionByName(stored)
+    counts = both.groupBy(rows.columns).agg(F.when(F.bool_or(is_new), F.count_if(~is_new)).alias("_earlier"))
+    return counts.where("_earlier > 0")
+
+
 @dataclass(frozen=True)
 class DailySummary:
     """A Parquet table with one folder per ``day``, for summaries that do not grow with a day's rows."""
@@ -163,7 +178,8 @@ class CatalogTable:
         return self.spark.table(self.name)
 
     def append(self, rows: DataFrame) -> int:
-        return append_counted(rows, self.format, lambda writer: writer.options(**self.options).saveAsTable(self.name))
+        with default_settings(rows.sparkSession, TIME_STATISTICS):
+            return append_counted(rows, self.format, lambda files: files.options(**self.options).saveAsTable(self.name))
 
 
 @dataclass(frozen=True)
