reply_consensus: shuffle each call's sentence only once

Symptom: The vote shuffled five times the size of the replies it read.
Evidence: For 19 MB of replies, two shuffles wrote 53 and 46 MB. The first carried the whole sentence on every location and disaster ballot and the second carried it again, while most sentences have too few calls to combine.
Fix: Bring a sentence's parsed calls together in one shuffle and count there. Sentences with over a quarter of a task's rows, found by counting hashes, are still counted per value first, so a hot sentence does not fill one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 253 -> 282 s, shuffle 1.01 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.46 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 260 -> 151 MB; at 6 GB of input CPU 672 -> 630 s, shuffle 6.20 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 2.78 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 436 -> 336 MB; with hot keys, at 1 GB of input CPU 203 -> 264 s, shuffle 1.01 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.46 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 260 -> 151 MB.

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postsift.functions.strict_json import is_one_json_value, one_json_object
 from postsift.functions.text import NONE, stated, strip
 from postsift.functions.times import utc_date, utc_hour_start
 from postsift.operators.columns import with_column_once
+from postsift.operators.lookup import Lookup
+from postsift.session import task_count
 
 FIELDS = ("location", "disaster")
 # What a failed call can add to its outcome: a status other than 200, or an answer that is no JSON.
@@ -34,6 +36,8 @@ code fence and no other text."""
 _MEMBERS = ", ".join(f"{name} string" for name in FIELDS)
 _FENCE = "```"
 _QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
+# The calls about one sentence are brought together only if they make up at most this part of a task.
+_SHARE_OF_A_TASK = 0.25
 
 
 @dataclass(frozen=True)
@@ -140,18 +144,45 @@ def latency_quantiles(replies: DataFrame, accuracy: int = 2000) -> DataFrame:
 def consensus(replies: DataFrame) -> DataFrame:
     """Per sentence, the location and the disaster that most answers agree on, with their votes.
 
-    Votes are counted per value first, so a sentence with many calls is never held in one place.
+    Most sentences have few calls, which are brought together in a single shuffle and counted there.
+    For the others, votes are counted per value first, so that their calls are never held in one place.
     """
-    answered = F.col("outcome") == "ok"
-    ballots = F.array(
-        *(F.struct(F.lit(name).alias("field"), F.when(answered, stated(F.col(name))).alias("value")) for name in FIELDS)
+    keyed = replies.withColumn("_sentence_hash", F.xxhash64("sentence"))
+    sizes = keyed.groupBy("_sentence_hash").count()
+    limit = sizes.agg(F.sum("count")).scalar() * _SHARE_OF_A_TASK / task_count(replies.sparkSession)
+    # Only a few sentences per task can exceed the limit, however large the table is.
+    much_asked = Lookup(sizes.where(F.col("count") > limit).drop("count"), "_sentence_hash")
+
+    answered, candidate = F.col("answered"), ["sentence", "field", "value"]
+    few = _ballots(_answers(much_asked.attach(keyed, "anti")).repartition("sentence")).select(
+        *candidate,
+        F.lit(1).alias("calls"),
+        answered.cast("int").alias("answers"),
+        F.count("*").over(Window.partitionBy(candidate)).alias("votes"),
     )
-    votes = (
-        parse_replies(replies)
-        .select("sentence", answered.alias("answered"), F.inline(ballots))
-        .groupBy("sentence", "field", "value")
-        .agg(F.count("*").alias("votes"), F.count_if("answered").alias("answers"))
+    many = (
+        _ballots(_answers(much_asked.attach(keyed, "semi")))
+        .groupBy(candidate)
+        .agg(F.count("*").alias("calls"), F.count_if(answered).alias("answers"), F.count("*").alias("votes"))
     )
+    return _winners(few).unionByName(_winners(many))
+
+
+def _answers(replies: DataFrame) -> DataFrame:
+    """Per call, its sentence, whether it was ``answered`` and the value that it votes for in each field."""
+    answered = F.col("outcome") == "ok"
+    votes = (F.when(answered, stated(F.col(name))).alias(name) for name in FIELDS)
+    return parse_replies(replies).select("sentence", answered.alias("answered"), *votes)
+
+
+def _ballots(answers: DataFrame) -> DataFrame:
+    """One row per call and ``field``. A null ``value`` casts no vote."""
+    ballots = F.array(*(F.struct(F.lit(name).alias("field"), F.col(name).alias("value")) for name in FIELDS))
+    return answers.select("sentence", "answered", F.inline(ballots))
+
+
+def _winners(ballots: DataFrame) -> DataFrame:
+    """Add up each sentence's ``calls`` and ``answers``, and pick the value with the most ``votes`` per field."""
 
     def winner(name: str) -> list[Column]:
         is_cast = (F.col("field") == name) & F.col("value").isNotNull()
@@ -159,8 +190,8 @@ def consensus(replies: DataFrame) -> DataFrame:
         return [best["value"].alias(name), F.zeroifnull(-best["against"]).alias(f"{name}_votes")]
 
     once_per_call = F.col("field") == FIELDS[0]
-    return votes.groupBy("sentence").agg(
-        F.sum(F.when(once_per_call, F.col("votes"))).alias("calls"),
+    return ballots.groupBy("sentence").agg(
+        F.sum(F.when(once_per_call, F.col("calls"))).alias("calls"),
         F.sum(F.when(once_per_call, F.col("answers"))).alias("answers"),
         *(column for name in FIELDS for column in winner(name)),
     )
